@@ -86,6 +86,11 @@ class Views:
         """Who belonged to each team at each game, and who played."""
         return rosters.roster_status(self.games, self.appearances)
 
+    @cached_property
+    def known_roster(self) -> DataFrame:
+        """The roster at those games for which the team's lineup is known."""
+        return rosters.with_known_lineup(self.roster, self.appearances)
+
     @cached_property
     def shortfall(self) -> DataFrame:
         """How short-handed each team was in each game."""

@@ -18,11 +18,16 @@ MICROS_PER_HOUR = 3_600_000_000
 
 def season_of(day: ColumnOrName) -> Column:
     """The season's label, such as ``2022-23`` from 1 September 2022 to 31 August 2023."""
-    first_year = F.year(F.add_months(day, 1 - SEASON_FIRST_MONTH))
+    first_year = _season_year(day)
     second_year = F.lpad(((first_year + 1) % 100).cast("string"), 2, "0")
     return F.concat(first_year.cast("string"), F.lit("-"), second_year)
 
 
+def season_start(day: ColumnOrName) -> Column:
+    """The first day of the season."""
+    return F.make_date(_season_year(day), F.lit(SEASON_FIRST_MONTH), F.lit(1))
+
+
 def hours(count: Column | int) -> Column:
     """An interval of that many hours."""
     return F.expr("INTERVAL 1 HOUR") * count
@@ -74,3 +79,7 @@ def month_label(time: ColumnOrName) -> Column:
 def bound_or_day_before(bound: ColumnOrName, run_date: ColumnOrName) -> Column:
     """One end of a log request: a missing one means the last day whose games are over."""
     return F.coalesce(bound, F.date_sub(run_date, 1))
+
+
+def _season_year(day: ColumnOrName) -> Column:
+    return F.year(F.add_months(day, 1 - SEASON_FIRST_MONTH))

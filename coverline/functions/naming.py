@@ -1,4 +1,4 @@
-"""Team display names, and camel-case names for feed headers and columns.
+"""Building and comparing team names, and camel-case names for feed headers and columns.
 
 In a camel-case name every run of letters is a word, so a digit ends a word just as an underscore,
 hyphen or space does: ``GAME_ID`` becomes ``gameId`` and ``FG3M`` becomes ``fg3M``.
@@ -15,9 +15,31 @@ _SEPARATORS = "_- "
 _WORD_START = r"(?<!\p{L})(?=\p{L})"
 
 
-def team_display_name(slug: ColumnOrName, nickname: ColumnOrName) -> Column:
-    """Slug and nickname with a space between, or null if either is missing."""
-    return F.concat(slug, F.lit(" "), nickname)
+def team_display_name(slug: ColumnOrName, team_name: ColumnOrName) -> Column:
+    """Slug and name with a space between, or null if either is missing."""
+    return F.concat(slug, F.lit(" "), team_name)
+
+
+def nickname(display_name: ColumnOrName) -> Column:
+    """A display name without its leading slug."""
+    return F.regexp_replace(display_name, r"\A\S+\s+", "")
+
+
+def plain_letters(text: ColumnOrName) -> Column:
+    """Only the letters and digits, in lower case."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]", "")
+
+
+def letter_pairs(text: Column) -> Column:
+    """The hashes of the distinct pairs of adjacent characters. A typo spoils only two of them."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda at: F.hash(F.substr(text, at, F.lit(2)))))
+
+
+def jaccard(first: Column, second: Column) -> Column:
+    """The share of the elements of two sets that are in both."""
+    shared = F.array_size(F.array_intersect(first, second))
+    return F.try_divide(shared, F.array_size(first) + F.array_size(second) - shared)
 
 
 def camel_case(text: ColumnOrName) -> Column:

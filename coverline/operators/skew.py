@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coverline.functions.columns import ColumnOrName, as_column
+from coverline.session import shuffle_partitions
 
 MIN_HOT_ROWS = 10_000
 
@@ -39,7 +40,7 @@ def find_hot_keys(
     Rows are dealt at random into a fixed number of piles, and each pile yields one probe. A key
     with many probes is hot, and its probes cut it into slices of similar size.
     """
-    piles = min(_PROBES_PER_PARTITION * _shuffle_partitions(rows), _MAX_PROBES)
+    piles = min(_PROBES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_PROBES)
     key_hash = F.xxhash64(*keys)
     fields = ["key_hash", *order]
     probes = (
@@ -73,7 +74,7 @@ def salted_join(
     hot = find_hot_keys(rows, [key], [], min_rows)
     if hot is None:
         return rows.join(lookup, key)
-    shares = F.when(hot.is_hot, 4 * _shuffle_partitions(rows)).otherwise(1)
+    shares = F.when(hot.is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.join(replicated, [key, "_salt"]).drop("_salt")
@@ -114,8 +115,8 @@ class Timeline:
     ) -> DataFrame:
         """Add columns, each given as ``{new name: value}``.
 
-        ``previous`` is the last non-null value among earlier rows, ``following`` the value in the
-        next row, and ``earlier_sum`` the sum over earlier rows, which is 0 for the first.
+        ``previous`` is the last non-null value among earlier rows, ``following`` the first among
+        later rows, and ``earlier_sum`` the sum over earlier rows, which is 0 for the first.
         """
         previous, following, sums = previous or {}, following or {}, earlier_sum or {}
         inputs = {name: as_column(c) for name, c in {**previous, **following, **sums}.items()}
@@ -124,7 +125,7 @@ class Timeline:
             earlier = window.rowsBetween(Window.unboundedPreceding, -1)
             return {
                 **{name: F.last(name, ignorenulls=True).over(earlier) for name in previous},
-                **{name: F.lead(name).over(window) for name in following},
+                **{name: F.expr(f"lead({name}) IGNORE NULLS").over(window) for name in following},
                 **{name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums},
             }
 
@@ -134,18 +135,18 @@ class Timeline:
 
         sliced, slice_key = rows.withColumn(_SLICE, self._hot.slice_no), [*self._keys, _SLICE]
         place = f"struct({', '.join(self._order)})"
+        ends = [*((c, "max_by") for c in previous), *((c, "min_by") for c in following)]
         carried = (
             sliced.where(self._hot.is_hot)
             .groupBy(*slice_key)
             .agg(
-                *(F.expr(f"max_by({c}, if({c} IS NULL, NULL, {place})) AS {c}") for c in previous),
-                *(F.expr(f"min_by({c}, {place}) AS {c}") for c in following),
+                *(F.expr(f"{by}({c}, if({c} IS NULL, NULL, {place})) AS {c}") for c, by in ends),
                 *(F.expr(f"sum({c}) AS {c}") for c in sums),
             )
             .withColumns(along(Window.partitionBy(*self._keys).orderBy(_SLICE)))
             .select(*slice_key, F.struct(*inputs).alias("_carried"))
         )
-        completed = {c: F.expr(f"coalesce({c}, _carried.{c})") for c in [*previous, *following]}
+        completed = {c: F.expr(f"coalesce({c}, _carried.{c})") for c, _ in ends}
         completed |= {c: F.expr(f"{c} + coalesce(_carried.{c}, 0)") for c in sums}
         return (
             sliced.withColumns(along(Window.partitionBy(*slice_key).orderBy(*self._order)))
@@ -164,7 +165,3 @@ def _count_up_to(sorted_values: Column, value: Column, max_length: int) -> Colum
         lambda count, stride: count
         + F.when(F.get(sorted_values, count + stride - 1) <= value, stride).otherwise(0),
     )
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.plans import audits, feeds, links, loads, markets, players, teams
+from coverline.plans import audits, feeds, fits, links, loads, markets, players, streams, teams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -20,7 +20,7 @@ def named_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in (feeds, loads, links, markets, teams, players, audits)
+        for module in (feeds, loads, links, markets, teams, players, audits, fits, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverline.session import shuffle_partitions
 from coverline.sources.files import Location
 
 _ARCHIVE_SCHEMA = (
@@ -18,8 +19,8 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 def archive_payloads(payloads: DataFrame, folder: str) -> None:
     """Append the payloads that the archive lacks, as JSON lines under ``feed=…/fetch_date=…``.
 
-    Only the days being archived are read back for the comparison. The rebalance writes few files
-    per day and still splits a day that is too large for one task.
+    Only the days being archived are read back for the comparison. Partitioning by range writes few
+    files per day and still splits a day that is too large for one task.
     """
     spark = payloads.sparkSession
     new = payloads.selectExpr(
@@ -31,7 +32,7 @@ def archive_payloads(payloads: DataFrame, folder: str) -> None:
         new = new.join(held, _IDENTITY, "left_anti")
     (
         new.dropDuplicates(_IDENTITY)
-        .hint("rebalance", *_FOLDERS)
+        .repartitionByRange(shuffle_partitions(spark), *_IDENTITY)
         .write.partitionBy(*_FOLDERS)
         .options(**_JSON_OPTIONS)
         .json(folder, mode="append")

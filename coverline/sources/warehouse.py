@@ -56,6 +56,10 @@ class Warehouse:
         """Where a table is looked for until it is first written."""
         return f"{self._initial}/{spec.name}.parquet"
 
+    def has_written(self, spec: TableSpec) -> bool:
+        """Whether a write to the table has ever completed."""
+        return bool(self._current(spec.name))
+
     def read(self, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
         """A table as it is now. Later writes do not show in the returned DataFrame."""
         if versions := self._current(spec.name):
