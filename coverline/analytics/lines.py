@@ -19,6 +19,7 @@ from coverline.functions.dates import (
     hours_between,
 )
 from coverline.operators.skew import Timeline, salted_join
+from coverline.scratch import checkpoint
 from coverline.sources.schemas import ODDS_VALUES
 
 SIDE = ["event_id", "team_type"]
@@ -63,13 +64,14 @@ def line_history(updates: DataFrame) -> DataFrame:
     """
     quotes = side_updates(updates)
     timeline = Timeline(quotes, SIDE, UPDATE_ORDER)
-    changes = (
+    changes = checkpoint(
         timeline.annotate(
-            timeline.without_hot_copies(quotes),
+            timeline.thin_copies(quotes),
             previous={f"old_{name}": name for name in ODDS_VALUES},
         )
         .withColumns({name: F.expr(f"coalesce({name}, old_{name})") for name in ODDS_VALUES})
         .where(" OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in ODDS_VALUES))
+        .select(*quotes.columns)
     )
     return timeline.annotate(
         changes, following={"valid_to": "fetched_at"}, earlier_sum={"earlier_versions": F.lit(1)}

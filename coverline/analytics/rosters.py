@@ -5,7 +5,7 @@ one player's season. The logs' key allows a player one row per game, so such a g
 of a season's fixtures however large the tables grow.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coverline.analytics.schedule import GAME_ORDER, TEAM_GAME, TEAM_SEASON, dated_logs, team_games
@@ -42,7 +42,8 @@ def roster_status(games: DataFrame, appeared: DataFrame) -> DataFrame:
     )
 
     in_time = Window.orderBy(*GAME_ORDER, "is_fixture").rowsBetween(Window.unboundedPreceding, 0)
-    any_team, this_team = in_time.partitionBy(*PLAYER_SEASON), in_time.partitionBy(*MEMBERSHIP)
+    any_team = in_time.partitionBy("player_id", "season")
+    this_team = in_time.partitionBy("player_id", "season", "team_id")
     latest = {
         f"last_{name}": F.expr(f"last(if(is_fixture, NULL, {name}), true)").over(any_team)
         for name in ("game_id", "team_id", "mins", "pts")
@@ -58,7 +59,7 @@ def roster_status(games: DataFrame, appeared: DataFrame) -> DataFrame:
 
 def player_stints(appeared: DataFrame) -> DataFrame:
     """Each unbroken run of a player's appearances for one team within a season."""
-    season = Window.partitionBy(*PLAYER_SEASON)
+    season = Window.partitionBy("player_id", "season")
     in_time = season.orderBy(*GAME_ORDER)
     return (
         appeared.withColumn("last_team_id", F.lag("team_id").over(in_time))
@@ -73,9 +74,14 @@ def player_stints(appeared: DataFrame) -> DataFrame:
     )
 
 
+def membership_window() -> WindowSpec:
+    """A player's ``roster_status`` rows for one team and season, in order. It needs no shuffle."""
+    return Window.partitionBy("player_id", "season", "team_id").orderBy(*GAME_ORDER)
+
+
 def missed_games(roster: DataFrame) -> DataFrame:
     """The absences in ``roster_status``. Those of one unbroken run share a ``spell_no``."""
-    in_time = Window.partitionBy(*MEMBERSHIP).orderBy(*GAME_ORDER)
+    in_time = membership_window()
     return roster.withColumns(
         {
             "spell_no": F.count_if("available").over(in_time),

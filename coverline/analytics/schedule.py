@@ -78,9 +78,8 @@ def start_time_history(announcements: DataFrame) -> DataFrame:
     order = ["fetched_at", "payload_id", "game_pos"]
     announced = checkpoint(announcements.select("game_id", "game_et", *order))
     timeline = Timeline(announced, ["game_id"], order)
-    changes = timeline.annotate(announced, previous={"earlier_et": "game_et"}).where(
-        "game_et IS DISTINCT FROM earlier_et"
-    )
+    steps = timeline.annotate(timeline.thin_copies(announced), previous={"earlier_et": "game_et"})
+    changes = steps.where("game_et IS DISTINCT FROM earlier_et")
     return timeline.annotate(
         changes, following={"valid_to": "fetched_at"}, earlier_sum={"earlier_versions": F.lit(1)}
     ).selectExpr(

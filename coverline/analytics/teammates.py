@@ -70,25 +70,20 @@ def output_without_player(roster: DataFrame, games: DataFrame) -> DataFrame:
             ),
         )
     )
-    cases = {"with": "player.played", "without": "player.missed"}
-    games_in = {case: f"sum(bit_count(mate.played & {mask}))" for case, mask in cases.items()}
-    means = [
-        F.expr(
-            f"""try_divide(
-                    sum(aggregate(mate.output, 0D,
-                                  (total, game) -> total + if(game.bit & {mask} = 0, 0, game.{stat}))),
-                    {games_in[case]}) AS {stat}_{case}"""
-        )
-        for stat in ("mins", "pts")
-        for case, mask in cases.items()
+    measures = {"games": "count(*)", "mins": "avg(mins)", "pts": "avg(pts)"}
+    split = [
+        F.expr(f"{measure} FILTER (WHERE bit & {mask} != 0) AS {name}_{case}")
+        for name, measure in measures.items()
+        for case, mask in (("with", "played"), ("without", "missed"))
     ]
+    mates = masks.selectExpr(*_BLOCK, "player_id AS teammate_id", "played AS on_court", "output")
     return (
-        masks.alias("player")
-        .join(masks.alias("mate"), _BLOCK)
-        .where("player.player_id != mate.player_id")
-        .where("mate.played & (player.played | player.missed) != 0")
-        .groupBy(*TEAM_SEASON, "player.player_id", F.expr("mate.player_id AS teammate_id"))
-        .agg(*(F.expr(f"{count} AS games_{case}") for case, count in games_in.items()), *means)
+        masks.drop("output")
+        .join(mates, _BLOCK)
+        .where("player_id != teammate_id AND on_court & (played | missed) != 0")
+        .selectExpr("*", "inline(output)")
+        .groupBy(*TEAM_SEASON, "player_id", "teammate_id")
+        .agg(*split)
         .where("games_without > 0")
     )
 

@@ -51,7 +51,7 @@ KINDS = (TEAMS, PLAYERS)
 def as_halves(valid_rows: DataFrame, kind: BoxScoreKind) -> DataFrame:
     """Valid log rows of one kind, as updates to its table of halves."""
     is_base = f"feed = '{kind.base.name}'"
-    return league.of_feeds(valid_rows, kind.base.name, kind.advanced.name).select(
+    return valid_rows.select(
         *kind.base.key,
         F.expr(f"if({is_base}, struct({', '.join(league.BASE_VALUES)}), NULL) AS base"),
         "poss",

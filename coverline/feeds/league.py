@@ -1,14 +1,14 @@
 """League responses: scoreboards, and the header-and-rows result sets of the four log feeds."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.functions.dates import bound_or_day_before, season_of, utc_to_book_time
 from coverline.functions.naming import camel_case, team_display_name
-from coverline.functions.parsing import parse_decimal, parse_id, parse_wall_clock
-from coverline.operators.constraints import violations
+from coverline.functions.parsing import parse_id, parse_sql, parse_wall_clock
+from coverline.operators.constraints import is_valid, violations
 from coverline.operators.spec import TableSpec
 from coverline.sources.bodies import unreadable_reason, with_document
 from coverline.sources.schemas import BOX_STATS, LOG_LIMITS
@@ -65,8 +65,8 @@ def parse_responses(payloads: DataFrame) -> DataFrame:
         "*",
         f"CASE feed {required} END AS required",
         f"if(feed = '{SCOREBOARD}', document.scoreboard.games, NULL) AS games",
-        "if(required IS NULL, NULL, get(document.resultSets, 0).headers) AS headers",
-        "if(required IS NULL, NULL, get(document.resultSets, 0).rowSet) AS row_set",
+        f"if(feed = '{SCOREBOARD}', NULL, get(document.resultSets, 0).headers) AS headers",
+        f"if(feed = '{SCOREBOARD}', NULL, get(document.resultSets, 0).rowSet) AS row_set",
         "coalesce(array_size(games), array_size(row_set), 0) AS listed_items",
     )
     reason = F.coalesce(
@@ -110,52 +110,51 @@ def scoreboard_games(responses: DataFrame) -> DataFrame:
     )
 
 
-def log_rows(responses: DataFrame, feeds: Sequence[TableSpec] = LOG_FEEDS) -> DataFrame:
+def log_rows(
+    responses: DataFrame,
+    feeds: Sequence[TableSpec] = LOG_FEEDS,
+    columns: Iterable[str] = CELL_TYPES,
+) -> DataFrame:
     """One typed row per result-set row of usable responses, whatever the order of the headers.
 
     Header positions are found once per response, so reading a cell is an array access. A cell that
     does not parse, or that the row's feed does not require, is null. ``ragged`` marks a row whose
     ``cells`` do not line up with the headers; its columns mean nothing.
     """
-    senders = {name: [feed.name for feed in feeds if name in feed.types] for name in CELL_TYPES}
-    columns = [name for name in CELL_TYPES if senders[name]]
-    positions = [
-        f"""if(feed IN ({", ".join(map(repr, senders[name]))}),
-               CAST(array_position(headers, '{_header(name)}') AS int) - 1, -1)"""
-        for name in columns
-    ]
-    cells = (
+    senders = {name: [repr(feed.name) for feed in feeds if name in feed.types] for name in columns}
+    positions = {
+        name: f"""if(feed IN ({", ".join(sent_by)}),
+                     int(array_position(headers, '{_header(name)}')) - 1, NULL) AS {name}_at"""
+        for name, sent_by in senders.items()
+        if sent_by
+    }
+    typed = ", ".join(
+        f"{parse_sql(f'get(cells, {name}_at)', CELL_TYPES[name])} AS {name}" for name in positions
+    )
+    # Typing rows before they are exploded keeps later filters from repeating the casts.
+    rows = f"""inline(transform(row_set, (cells, row_pos) -> struct(
+        payload_id, row_pos AS row_pos, feed, fetched_at, {typed},
+        array_size(cells) IS DISTINCT FROM array_size(headers) AS ragged, cells AS cells)))"""
+    return (
         of_feeds(responses, *(feed.name for feed in feeds))
         .where("reason IS NULL")
-        .selectExpr("*", "array_size(headers) AS width", f"array({', '.join(positions)}) AS at")
-        .selectExpr("*", "posexplode(row_set) AS (row_pos, cells)")
-        .selectExpr(
-            "payload_id",
-            "row_pos",
-            "feed",
-            "fetched_at",
-            *(f"get(cells, get(at, {index})) AS {name}" for index, name in enumerate(columns)),
-            "array_size(cells) IS DISTINCT FROM width AS ragged",
-            "cells",
-        )
+        .selectExpr("*", *positions.values())
+        .selectExpr(rows)
     )
-    return cells.withColumns({name: _typed_cell(name) for name in columns})
 
 
 def checked_log_rows(responses: DataFrame, feeds: Sequence[TableSpec] = LOG_FEEDS) -> DataFrame:
-    """``log_rows`` with their ``violations`` of what their feed requires.
+    """``log_rows``, each checked against what its own feed requires."""
 
-    Only a row with violations keeps its raw ``cells``.
-    """
-    found = F.when(F.col("ragged"), F.expr("array(struct('*' column_name, 'ragged' violation))"))
-    for feed in feeds:
-        found = found.when(F.col("feed") == feed.name, violations(feed))
-    return (
-        log_rows(responses, feeds)
-        .withColumn("violations", found)
-        .withColumn("cells", F.expr("if(violations IS NULL, NULL, cells)"))
-        .drop("ragged")
-    )
+    def by_feed(if_ragged: str, rule: Callable[[TableSpec], Column]) -> Column:
+        result = F.when(F.col("ragged"), F.expr(if_ragged))
+        for feed in feeds:
+            result = result.when(F.expr(f"feed = '{feed.name}'"), rule(feed))
+        return result
+
+    ragged = "array(struct('*' AS column_name, 'ragged' AS violation))"
+    checks = {"valid": by_feed("false", is_valid), "violations": by_feed(ragged, violations)}
+    return log_rows(responses, feeds).withColumns(checks).drop("ragged")
 
 
 def header_catalogue(responses: DataFrame) -> DataFrame:
@@ -198,11 +197,6 @@ def _header(column: str) -> str:
     return "MIN" if column == "mins" else column.upper()
 
 
-def _typed_cell(name: str) -> Column:
-    kind = CELL_TYPES[name]
-    return parse_decimal(name) if kind == "double" else F.expr(f"try_cast({name} AS {kind})")
-
-
 def _team_columns(side: str) -> list[Column]:
     team = F.col(f"game.{side}Team")
     slug = team["teamTricode"]

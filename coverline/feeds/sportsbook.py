@@ -13,8 +13,8 @@ from coverline.functions.dates import utc_to_book_time
 from coverline.functions.parsing import (
     MATCHUP_SEPARATOR,
     exact_int,
-    parse_decimal,
     parse_id,
+    parse_sql,
     parse_wall_clock,
     split_matchup,
 )
@@ -153,24 +153,18 @@ def outcomes(snapshots: DataFrame) -> DataFrame:
                AND (odd_type = 'Moneyline' OR array_max(sent.line) IS NOT NULL)"""
         )
     )
-    return (
-        offers.selectExpr("*", "posexplode(sent) AS (outcome_pos, outcome)")
-        .withColumns(
-            {"price": parse_decimal("outcome.oddsAmerican"), "line": parse_decimal("outcome.line")}
-        )
-        .selectExpr(
-            "payload_id",
-            "group_pos",
-            "odd_type",
-            "outcome_pos",
-            "event_id",
-            "outcome.label",
-            "outcome.oddsAmerican AS price_text",
-            "price",
-            "if(odd_type = 'Moneyline', NULL, line) AS line",
-            "fetched_at",
-            "matchup",
-        )
+    return offers.selectExpr("*", "posexplode(sent) AS (outcome_pos, outcome)").selectExpr(
+        "payload_id",
+        "group_pos",
+        "odd_type",
+        "outcome_pos",
+        "event_id",
+        "outcome.label",
+        "outcome.oddsAmerican AS price_text",
+        f"{parse_sql('outcome.oddsAmerican', 'double')} AS price",
+        f"if(odd_type = 'Moneyline', NULL, {parse_sql('outcome.line', 'double')}) AS line",
+        "fetched_at",
+        "matchup",
     )
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coverline.functions.columns import ColumnOrName, as_column, finite
+from coverline.functions.columns import ColumnOrName, as_column
 
 MATCHUP_SEPARATOR = " @ "
 
 # Spark's own casts also take forms such as "NaN", "1d" or a bare year, which no feed means.
-_DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# The limits on digits keep a decimal within the range of a double.
+_DECIMAL = r"\A[+-]?(\d{1,200}(\.\d*)?|\.\d+)([eE][+-]?\d\d?)?\z"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?Z?\z"
 _OUTER_SPACE = r"(?U)\A\s+|\s+\z"
 
@@ -18,10 +19,15 @@ def parse_id(text: ColumnOrName) -> Column:
     return as_column(text).try_cast("bigint")
 
 
-def parse_decimal(text: ColumnOrName) -> Column:
-    """A finite decimal with an optional ASCII sign, so ``+150`` is 150.0 and ``EVEN`` is null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+def parse_sql(text: str, sql_type: str) -> str:
+    """SQL that reads the SQL expression ``text`` as a type.
+
+    A double must be a finite decimal with at most an ASCII sign: ``+150`` is one, ``EVEN`` is not.
+    """
+    value = f"try_cast({text} AS {sql_type})"
+    if sql_type != "double":
+        return value
+    return f"if({text} RLIKE r'{_DECIMAL}', {value}, NULL)"
 
 
 def parse_wall_clock(text: ColumnOrName) -> Column:

@@ -24,15 +24,12 @@ _REJECTS = rejects_of(STATS_PAYLOADS)
 
 def ingest_stats(payloads: DataFrame, warehouse: Warehouse) -> None:
     """The league run: merge all five feeds into their three tables, parsing each body once."""
-    with (
-        cached(league.parse_responses(payloads)) as responses,
-        cached(league.checked_log_rows(responses)) as log_rows,
-    ):
+    with cached(league.parse_responses(payloads)) as responses:
         games = checked_games(responses)
-        rejects = game_rejects(games).unionByName(log_rejects(log_rows))
+        rejects = game_rejects(games).unionByName(log_rejects(league.checked_log_rows(responses)))
         run_together(
             warehouse.spark,
-            *(partial(_merge_logs, log_rows, kind, warehouse) for kind in box_scores.KINDS),
+            *(partial(_merge_logs, responses, kind, warehouse) for kind in box_scores.KINDS),
             partial(_merge_schedule, games, warehouse),
             partial(set_aside, responses, STATS_PAYLOADS, warehouse),
             partial(warehouse.upsert, _REJECTS, rejects),
@@ -61,16 +58,13 @@ def ingest_logs(
     """Merge only team logs, player logs or both, optionally just those of ``only_games``."""
     feeds = [feed for kind in kinds for feed in kind.feeds]
     logs = league.of_feeds(payloads, *(feed.name for feed in feeds))
-    with (
-        cached(league.parse_responses(logs)) as responses,
-        cached(league.checked_log_rows(responses, feeds)) as log_rows,
-    ):
-        wanted = log_rows if only_games is None else log_rows.join(only_games, "game_id", "semi")
+    with cached(league.parse_responses(logs)) as responses:
+        rejects = log_rejects(league.checked_log_rows(responses, feeds))
         run_together(
             warehouse.spark,
-            *(partial(_merge_logs, wanted, kind, warehouse) for kind in kinds),
+            *(partial(_merge_logs, responses, kind, warehouse, only_games) for kind in kinds),
             partial(set_aside, responses, STATS_PAYLOADS, warehouse),
-            partial(warehouse.upsert, _REJECTS, log_rejects(log_rows)),
+            partial(warehouse.upsert, _REJECTS, rejects),
         )
 
 
@@ -115,9 +109,16 @@ def _merge_schedule(checked: DataFrame, warehouse: Warehouse) -> None:
     warehouse.upsert(LEAGUE_GAMES, accepted(checked).withColumn(SEQ, order))
 
 
-def _merge_logs(checked: DataFrame, kind: BoxScoreKind, warehouse: Warehouse) -> None:
+def _merge_logs(
+    responses: DataFrame,
+    kind: BoxScoreKind,
+    warehouse: Warehouse,
+    only_games: DataFrame | None = None,
+) -> None:
     """Store the new halves, then load those keys that have both by now, from this run or others."""
-    arrived = box_scores.as_halves(accepted(checked), kind)
-    warehouse.upsert(kind.halves, arrived)
-    touched = warehouse.lookup(kind.halves, arrived.select("game_id"))
-    warehouse.upsert(kind.table, box_scores.paired(touched, kind))
+    rows = accepted(league.checked_log_rows(responses, kind.feeds))
+    games = league.log_rows(responses, kind.feeds, ["game_id"]).select("game_id")
+    if only_games is not None:
+        rows, games = (part.join(only_games, "game_id", "left_semi") for part in (rows, games))
+    warehouse.upsert(kind.halves, box_scores.as_halves(rows, kind))
+    warehouse.upsert(kind.table, box_scores.paired(warehouse.lookup(kind.halves, games), kind))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverline.analytics.rosters import MEMBERSHIP
+from coverline.analytics.rosters import membership_window
 from coverline.analytics.schedule import (
     GAME_ORDER,
     TEAM_GAME,
@@ -91,7 +91,7 @@ def availability(roster: DataFrame, first_day: date) -> DataFrame:
     since it is how they became known. Role and time out are weighed apart for players who missed
     the last game: a starter who did is probably hurt, while a reserve probably is not.
     """
-    in_time = Window.partitionBy(*MEMBERSHIP).orderBy(*GAME_ORDER)
+    in_time = membership_window()
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     history = {
         "was_out": F.expr("lag(int(NOT available))").over(in_time),

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ def fit_probability(
     rows, hits = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if hits in (0, rows):
         return F.lit((hits + 1) / (rows + 2))
-    model = LogisticRegression(regParam=shrinkage).fit(examples)
+    model = GeneralizedLinearRegression(family="binomial", regParam=shrinkage, tol=1e-3).fit(examples)
     log_odds = _weighted_sum(model.intercept, model.coefficients, features)
     held = f"least(greatest({log_odds}, {-_MAX_LOG_ODDS}D), {_MAX_LOG_ODDS}D)"
     return F.expr(f"round(1 / (1 + exp(-{held})), {_DIGITS})")

@@ -17,11 +17,16 @@ from coverline.scratch import materialize
 # From the first confidence on a link can be trusted; below the second it is not worth a look.
 ACCEPT_CONFIDENCE, REVIEW_CONFIDENCE = 0.8, 0.2
 
+# A name with a typo stays about this alike. The rules' links rarely hold typos, so any more must
+# count for nothing, or the model would learn that only identical names match.
+_SAME_BUT_FOR_A_TYPO = 0.6
+
 _FEATURES = [
-    "array_min(name_likeness)",
-    "array_max(name_likeness)",
-    "array_min(nickname_likeness)",
-    "array_max(nickname_likeness)",
+    *(
+        f"least({pick}({likeness}), {_SAME_BUT_FOR_A_TYPO})"
+        for likeness in ("name_likeness", "nickname_likeness")
+        for pick in ("array_min", "array_max")
+    ),
     "ln(1 + abs(hours_moved))",
 ]
 

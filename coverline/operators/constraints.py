@@ -13,31 +13,33 @@ from coverline.operators.spec import TableSpec
 VIOLATIONS_TYPE = "array<struct<column_name: string, violation: string>>"
 
 
+def is_valid(spec: TableSpec) -> Column:
+    """Whether a row breaks none of a table's rules."""
+    return F.expr(f"({' OR '.join(test for test, _, _ in _rules(spec))}) IS NOT TRUE")
+
+
 def violations(spec: TableSpec) -> Column:
-    """Every column of a row that is ``missing`` or ``too_long``; null for a valid row."""
-    rules = [(f"{name} IS NULL", name, "missing") for name in spec.required]
-    rules += [(f"length({name}) > {n}", name, "too_long") for name, n in spec.max_chars.items()]
-    any_broken = " OR ".join(test for test, _, _ in rules)
+    """Every column of a row that is ``missing`` or ``too_long``."""
     each = ", ".join(
         f"if({test}, struct('{name}' AS column_name, '{kind}' AS violation), NULL)"
-        for test, name, kind in rules
+        for test, name, kind in _rules(spec)
     )
-    return F.expr(f"CASE WHEN {any_broken} THEN array_compact(array({each})) END")
+    return F.expr(f"array_compact(array({each}))")
 
 
 def check(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the ``violations`` column that ``accepted`` and ``rejected`` read."""
-    return rows.withColumn("violations", violations(spec))
+    """Add the columns that ``accepted`` and ``rejected`` read. Only rejects pay for the list."""
+    return rows.withColumns({"valid": is_valid(spec), "violations": violations(spec)})
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked rows that break no rule."""
-    return checked.where("violations IS NULL").drop("violations")
+    return checked.where("valid").drop("valid", "violations")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    """The checked rows that break a rule, with their violations."""
-    return checked.where("violations IS NOT NULL")
+    """The checked rows that break a rule, with their ``violations``."""
+    return checked.where("NOT valid").drop("valid")
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -59,3 +61,11 @@ def require_schema(found: StructType, spec: TableSpec) -> None:
     ]
     if problems:
         raise ValueError(f"{spec.name} differs from its declared schema: {'; '.join(problems)}.")
+
+
+def _rules(spec: TableSpec) -> list[tuple[str, str, str]]:
+    """Each rule as the SQL test for breaking it, its column and the kind of violation."""
+    return [
+        *((f"{name} IS NULL", name, "missing") for name in spec.required),
+        *((f"length({name}) > {most}", name, "too_long") for name, most in spec.max_chars.items()),
+    ]

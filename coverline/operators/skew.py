@@ -6,19 +6,24 @@ divided: every row is processed, and results are the same wherever the cuts fall
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from coverline.functions.columns import ColumnOrName, as_column
 from coverline.session import shuffle_partitions
 
-MIN_HOT_ROWS = 10_000
+# A session setting: keys with fewer rows than this are never worth splitting.
+MIN_HOT_ROWS = "spark.coverline.minHotKeyRows"
+_DEFAULT_MIN_HOT_ROWS = "50000"
 
-# The bound on probes also bounds all that is collected or broadcast in this module.
-_MAX_PROBES = 32_768
+# The bound on probes also bounds all that this module collects or broadcasts.
+_MAX_PROBES = 65_536
 _PROBES_PER_PARTITION = 64
-_PROBES_OF_A_HOT_KEY = 16
+_PROBES_PER_SLICE = 8
 _SLICE = "_slice"
 
 Outputs = Mapping[str, ColumnOrName]
@@ -26,52 +31,55 @@ Outputs = Mapping[str, ColumnOrName]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Expressions over a row: whether its key is hot, and the ordered slice it then falls in."""
+    """Whether a row's key is hot, the ordered slice it then falls in, and if copies fill slices."""
 
     is_hot: Column
     slice_no: Column
+    many_copies: bool
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = MIN_HOT_ROWS
-) -> HotKeys | None:
-    """Find the keys that would fill over a quarter of a shuffle partition, if there are any.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotKeys | None:
+    """Find the keys that would fill a quarter of a shuffle partition or more, if there are any.
 
     Rows are dealt at random into a fixed number of piles, and each pile yields one probe. A key
-    with many probes is hot, and its probes cut it into slices of similar size.
+    with many probes is hot, and every few of its probes mark a cut between two of its slices.
     """
-    piles = min(_PROBES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_PROBES)
-    key_hash = F.xxhash64(*keys)
-    fields = ["key_hash", *order]
+    spark = rows.sparkSession
+    piles = min(_PROBES_PER_PARTITION * shuffle_partitions(spark), _MAX_PROBES)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    fields = {"key_hash": key_hash} | {name: name for name in order}
+    drawn = ", ".join(f"min_by({value}, draw) AS {name}" for name, value in fields.items())
     probes = (
-        rows.select(key_hash.alias("key_hash"), *order, F.rand(0).alias("draw"))
+        rows.withColumn("draw", F.rand(0))
         .groupBy(F.expr(f"floor(draw * {piles})"))
-        .agg(*(F.expr(f"min_by({c}, draw) AS {c}") for c in fields), F.expr("count(*) AS size"))
+        .agg(F.expr(f"struct({drawn}) AS place"), F.expr("count(*) AS pile_rows"))
     )
-    hot = (
-        probes.groupBy("key_hash")
-        .agg(F.collect_list(F.struct(*fields)).alias("cuts"), F.expr("sum(size) AS size"))
-        .where(f"array_size(cuts) >= {_PROBES_OF_A_HOT_KEY} AND size >= {min_rows}")
-    )
-    hashes, cuts = hot.selectExpr(
-        "collect_list(key_hash)", "to_json(sort_array(flatten(collect_list(cuts))))"
-    ).first()
-    if not hashes:
+    in_order = probes.orderBy("place").limit(piles)
+    found = in_order.selectExpr("place.key_hash", "to_json(place)", "pile_rows").collect()
+
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS, _DEFAULT_MIN_HOT_ROWS))
+    hot_hashes, cuts = [], []
+    for key, its_probes in groupby(found, itemgetter(0)):
+        _, places, pile_rows = zip(*its_probes, strict=True)
+        if len(places) >= 2 * _PROBES_PER_SLICE and sum(pile_rows) >= min_rows:
+            hot_hashes.append(key)
+            cuts += places[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
+    if not cuts:
         return None
-    is_hot = key_hash.isin(hashes)
-    sorted_cuts = F.from_json(F.lit(cuts), hot.schema["cuts"].dataType)
-    place = F.struct(key_hash.alias("key_hash"), *order)
-    return HotKeys(is_hot, F.when(is_hot, _count_up_to(sorted_cuts, place, piles)))
+
+    is_hot = F.expr(key_hash).isin(hot_hashes)
+    sorted_cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(probes.schema["place"].dataType))
+    place = F.expr(f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})")
+    slice_no = F.when(is_hot, _count_up_to(sorted_cuts, len(cuts), place))
+    return HotKeys(is_hot, slice_no, many_copies=len(set(cuts)) < len(cuts))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, min_rows: int = MIN_HOT_ROWS
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join that deals a hot key's rows over all partitions by their ``spread_by`` value.
 
     Only the lookup rows of hot keys are replicated.
     """
-    hot = find_hot_keys(rows, [key], [], min_rows)
+    hot = find_hot_keys(rows, [key], order=[])
     if hot is None:
         return rows.join(lookup, key)
     shares = F.when(hot.is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
@@ -88,22 +96,14 @@ class Timeline:
     window. Keys must not be null.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        min_rows: int = MIN_HOT_ROWS,
-    ) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         """Choose the cuts from ``rows``: the rows to be ordered, or a cheaper table like them."""
         self._keys, self._order = list(keys), list(order)
-        self._hot = find_hot_keys(rows, keys, order, min_rows)
+        self._hot = find_hot_keys(rows, keys, order)
 
-    def without_hot_copies(self, rows: DataFrame) -> DataFrame:
-        """Remove repeated rows of hot keys, since no cut can separate copies. Others stay."""
-        if self._hot is None:
-            return rows
-        return rows.where(~self._hot.is_hot).unionByName(rows.where(self._hot.is_hot).distinct())
+    def thin_copies(self, rows: DataFrame) -> DataFrame:
+        """Remove repeated rows if there are enough to crowd a slice, as no cut separates them."""
+        return rows.distinct() if self._hot and self._hot.many_copies else rows
 
     def annotate(
         self,
@@ -156,12 +156,12 @@ class Timeline:
         )
 
 
-def _count_up_to(sorted_values: Column, value: Column, max_length: int) -> Column:
+def _count_up_to(sorted_values: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max_length.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda count, stride: count
-        + F.when(F.get(sorted_values, count + stride - 1) <= value, stride).otherwise(0),
-    )
+
+    def advance(count: Column, stride: Column) -> Column:
+        fits = F.get(sorted_values, count + stride - 1) <= value
+        return F.when(fits, count + stride).otherwise(count)
+
+    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -56,7 +56,7 @@ def scoreboard_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every start time that was announced for each game, to see postponements."""
-    scoreboards = once_each(_responses(spark, data_dir, league.SCOREBOARD))
+    scoreboards = _responses(spark, data_dir, league.SCOREBOARD)
     return start_time_history(accepted(checked_games(scoreboards)))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coverline.analytics.views import Views
 from coverline.models import causes, forecasts, linking, profiles, ratings
 from coverline.plans.players import player_season_rates
+from coverline.scratch import materialize
 
 # Forecasts are fitted on the seasons before this day and made for the games from it on.
 FIRST_FORECAST_DAY = date(2022, 9, 1)
@@ -66,14 +67,16 @@ def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def absence_cause_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each absence spell as an injury, rest, benching or release."""
     views = Views.of(spark, data_dir)
-    return causes.absence_causes(views.known_roster, views.appearances).drop("spell_no")
+    roster = materialize(views.known_roster)
+    return causes.absence_causes(roster, views.appearances).drop("spell_no")
 
 
 def beat_rate_by_absence_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beat rates of short-handed teams, by why their players were out."""
     views = Views.of(spark, data_dir)
-    spells = causes.absence_causes(views.known_roster, views.appearances)
-    return causes.beat_rate_by_cause(views.graded, views.known_roster, spells)
+    roster = materialize(views.known_roster)
+    spells = causes.absence_causes(roster, views.appearances)
+    return causes.beat_rate_by_cause(views.graded, roster, spells)
 
 
 def fuzzy_event_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,18 +37,20 @@ def with_document(payloads: DataFrame, fields: str) -> DataFrame:
     # from_json stops after the first value. The frame around the body exposes whatever follows it.
     framed = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
     frame = f"values array<struct<{fields}>>, closed boolean"
-    direct = _evaluate_once(
-        payloads, "direct", F.from_json(framed, f"{frame}, flawed string", _STRICT_JSON)
-    )
+    direct = F.from_json(framed, f"{frame}, flawed string", _STRICT_JSON)
     # from_json drops a whole list for one misshapen entry. The slower variant cast does not.
     tolerant = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
-    parsed = F.when(
-        F.expr("direct.flawed IS NULL"), F.expr("struct(direct.values, direct.closed)")
-    ).otherwise(tolerant)
-    document = "if(parsed.closed AND array_size(parsed.values) = 1, get(parsed.values, 0), NULL)"
-    return _evaluate_once(direct, "parsed", parsed).selectExpr(
-        *payloads.columns, f"{document} AS document"
-    )
+
+    def repaired(parsed: Column) -> Column:
+        return F.when(parsed["flawed"].isNull(), parsed.dropFields("flawed")).otherwise(tolerant)
+
+    def only_value(parsed: Column) -> Column:
+        values = parsed["values"]
+        return F.when(parsed["closed"] & (F.array_size(values) == 1), values[0])
+
+    # Filters are not pushed through a generator, so none of them can repeat the parsing.
+    document = F.explode(F.transform(F.transform(F.array(direct), repaired), only_value))
+    return payloads.withColumn("document", document)
 
 
 def unreadable_reason() -> Column:
@@ -62,8 +64,3 @@ def unreadable_reason() -> Column:
 def once_each(parsed: DataFrame) -> DataFrame:
     """Drop redelivered responses. Doing so after parsing keeps raw bodies out of the shuffle."""
     return parsed.dropDuplicates(["payload_id"])
-
-
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that no pushed-down filter repeats it."""
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverline.session import shuffle_partitions
+from coverline.session import default_settings, shuffle_partitions
 from coverline.sources.files import Location
 
 _ARCHIVE_SCHEMA = (
@@ -11,6 +11,7 @@ _ARCHIVE_SCHEMA = (
 )
 _FOLDERS = ["feed", "fetch_date"]
 _IDENTITY = [*_FOLDERS, "payload_id"]
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # The default format would cut times to milliseconds.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -41,7 +42,10 @@ def archive_payloads(payloads: DataFrame, folder: str) -> None:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archived payloads, ready for ingestion. Filters on feed and fetch_date skip whole folders."""
-    return spark.read.schema(_ARCHIVE_SCHEMA).options(**_JSON_OPTIONS).json(folder, mode="FAILFAST")
+    reader = spark.read.schema(_ARCHIVE_SCHEMA).options(**_JSON_OPTIONS)
+    # Left alone, Spark starts a task for every day's folder just to list it.
+    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return reader.json(folder, mode="FAILFAST")
 
 
 def read_response_files(spark: SparkSession, path: str, feed: str) -> DataFrame:

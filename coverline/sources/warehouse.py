@@ -7,9 +7,10 @@ their files. Nothing is overwritten or deleted. A table takes one writer at a ti
 """
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,7 @@ from coverline.operators.spec import TableSpec
 from coverline.sources.files import Location
 
 # Up to this size, rewriting a folder costs less than merging it on every read.
-SMALL_FOLDER_BYTES = 128 << 20
+SMALL_FOLDER_BYTES = 16 << 20
 
 _FOLDER_NAME = re.compile(r"(\d+)-(\d+)")
 
@@ -63,10 +64,8 @@ class Warehouse:
     def read(self, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
         """A table as it is now. Later writes do not show in the returned DataFrame."""
         if versions := self._current(spec.name):
-            state = self._scan(spec, versions)
-            folded = merge.fold(state, spec) if len(versions) > 1 else state
-            return folded.selectExpr(*spec.columns)
-        if missing_ok and not self._at(self.plain_path(spec)).exists():
+            return self._state(spec, versions).selectExpr(*spec.columns)
+        if missing_ok and not self._has_initial(spec):
             return self._empty(spec)
         return self.spark.read.schema(spec.ddl).parquet(self.plain_path(spec))
 
@@ -78,9 +77,7 @@ class Warehouse:
         versions = self._current(spec.name)
         state = self._scan(spec, versions) if versions else self._initial_state(spec)
         if versions and self._at(versions[0].path).size() > self._small_folder_bytes:
-            leading = F.col(spec.key[0])
-            low, high = wanted.agg(F.min(leading), F.max(leading)).first()
-            state = state.where(leading.between(low, high))
+            state = state.where(_in_key_range(spec, wanted))
         state = state.join(wanted.distinct(), wanted.columns, "left_semi")
         return merge.fold(state, spec) if len(versions) > 1 else state
 
@@ -94,18 +91,18 @@ class Warehouse:
         versions, number = self._current(spec.name), self._next_number(spec.name)
         if merge.SEQ not in rows.columns:
             rows = rows.withColumn(merge.SEQ, F.expr(f"array({number}L)"))
-        state, first = merge.to_state(rows, spec), number
-        if not versions:
-            state = self._initial_state(spec).unionByName(state)
-        elif outgrown := self._outgrown(versions):
-            state, first = self._scan(spec, outgrown).unionByName(state), outgrown[0].first
-        self._write(spec.name, merge.fold(state, spec), first, number)
+        state, first = merge.reduced(rows, spec), number
+        if outgrown := self._outgrown(versions):
+            state, first = merge.combine(self._state(spec, outgrown), state, spec), outgrown[0].first
+        elif not versions and self._has_initial(spec):
+            state = merge.combine(self._initial_state(spec), state, spec)
+        self._write(spec.name, state, first, number)
 
     def compact(self, spec: TableSpec) -> None:
         """Rewrite a table as one folder, which any Parquet reader can use without merging."""
         versions = self._current(spec.name)
         if len(versions) > 1:
-            self.publish(spec.name, merge.fold(self._scan(spec, versions), spec))
+            self.publish(spec.name, self._state(spec, versions))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that replaces all its earlier versions, and return it as read back."""
@@ -128,11 +125,12 @@ class Warehouse:
         """The bytes that a scan of the whole table reads."""
         return sum(self._at(path).size() for path in self._paths(spec))
 
-    def superseded(self, name: str) -> list[str]:
-        """The folders of a table that no new reader uses, for a retention job to remove."""
-        current = self._current(name)
-        newest = current[-1].last if current else 0
-        return [v.path for v in self._versions(name) if v.last < newest and v not in current]
+    def superseded(self) -> Iterator[str]:
+        """The folders that no new reader uses, for a retention job to remove."""
+        for name in self._at(self._root).children():
+            if current := self._current(name):
+                finished = (v for v in self._versions(name) if v.last < current[-1].last)
+                yield from (version.path for version in finished if version not in current)
 
     def _versions(self, name: str) -> list[_Version]:
         folder = self.path(name)
@@ -169,6 +167,19 @@ class Warehouse:
     def _scan(self, spec: TableSpec, versions: list[_Version]) -> DataFrame:
         return self.spark.read.schema(merge.state_ddl(spec)).parquet(*(v.path for v in versions))
 
+    def _state(self, spec: TableSpec, versions: list[_Version]) -> DataFrame:
+        """Some folders as one. Rows of the oldest outside the others' keys are not shuffled."""
+        oldest = self._scan(spec, versions[:1])
+        if len(versions) == 1:
+            return oldest
+        newer = self._scan(spec, versions[1:])
+        contested = _in_key_range(spec, newer)
+        settled = merge.combine(oldest.where(contested), merge.fold(newer, spec), spec)
+        return oldest.where(~contested).unionByName(settled)
+
+    def _has_initial(self, spec: TableSpec) -> bool:
+        return self._at(self.plain_path(spec)).exists()
+
     def _initial_state(self, spec: TableSpec) -> DataFrame:
         return merge.oldest_state(self.read(spec, missing_ok=True), spec)
 
@@ -178,3 +189,10 @@ class Warehouse:
 
     def _at(self, path: str) -> Location:
         return Location(self.spark, path)
+
+
+def _in_key_range(spec: TableSpec, rows: DataFrame) -> Column:
+    """A filter, which reaches the Parquet scan, for the range of some rows' first key column."""
+    leading = F.col(spec.key[0])
+    low, high = rows.agg(F.min(leading), F.max(leading)).first()
+    return F.lit(False) if low is None else leading.between(low, high)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coverline.session import default_settings
 from coverline.sources.warehouse import Warehouse
 
 # No row is ever dropped for being late, so no watermark ends state. It belongs on disk, not in heap.
@@ -24,17 +25,10 @@ def start(
     It looks for input at an interval such as ``"1 minute"``. Without one, it works through what has
     landed and then ends. Settings for state that the session has made are left as they are.
     """
-    conf = warehouse.spark.conf
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = warehouse.path(f"_streams/{name}")
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
-    try:
-        for key, value in unset.items():
-            conf.set(key, value)
+    with default_settings(warehouse.spark, _STATE_SETTINGS):
         return writer.trigger(**trigger).option("checkpointLocation", progress).start()
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:

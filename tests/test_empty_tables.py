@@ -1,0 +1,13 @@
+"""No query fails for lack of rows."""
+
+import pytest
+
+from coverline.plans.catalog import named_queries
+
+ONE_ROW_PER_TABLE = {"ingest_all_feeds": 5, "stored_table_readback": 6}
+FIXED_ROWS = ONE_ROW_PER_TABLE | {"seed_slug_lookup": 4}
+
+
+@pytest.mark.parametrize(("name", "query"), named_queries().items(), ids=list(named_queries()))
+def test_on_empty_tables(folder, name, query):
+    assert len(folder.run(query).collect()) == FIXED_ROWS.get(name, 0)

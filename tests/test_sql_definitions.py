@@ -1,0 +1,19 @@
+"""Every query that SQL can state returns what its SQL definition does."""
+
+import pytest
+
+from coverline.plans.catalog import named_queries, sql_definitions
+from tests.comparing import assert_same_table, run_sql
+
+QUERIES, DEFINITIONS = named_queries(), sql_definitions()
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_on_the_sample_league(spark, medium, name):
+    assert_same_table(QUERIES[name](spark, medium), run_sql(DEFINITIONS[name], medium))
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_on_an_unruly_league_with_hot_keys(spark, unruly_league, split_hot_keys, name):
+    expected = run_sql(DEFINITIONS[name], unruly_league)
+    assert_same_table(QUERIES[name](spark, unruly_league), expected)
