@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.analytics.lines import SIDE
-from coverline.analytics.rosters import MEMBERSHIP
+from coverline.analytics.rosters import MEMBERSHIP, roster_at
 from coverline.analytics.schedule import TEAM_GAME, TEAM_SEASON
 from coverline.functions.betting import beat_record, share_won
 from coverline.functions.probability import hypergeometric_cdf
@@ -13,7 +13,7 @@ from coverline.functions.probability import hypergeometric_cdf
 MANY_REGULARS_OUT = 3
 
 
-def beat_rate_by_availability(graded: DataFrame, roster: DataFrame) -> DataFrame:
+def beat_rate_by_availability(graded: DataFrame, appeared: DataFrame) -> DataFrame:
     """Each team's record against the spread with and without each of its players, per season."""
     counted = {"games": "true", "covers": "cover_margin > 0", "losses": "cover_margin < 0"}
     counts = [
@@ -23,7 +23,7 @@ def beat_rate_by_availability(graded: DataFrame, roster: DataFrame) -> DataFrame
     ]
     rates = {f"rate_{c}": share_won(f"covers_{c}", f"losses_{c}") for c in ("with", "without")}
     return (
-        roster.join(graded.select(*TEAM_GAME, "cover_margin"), TEAM_GAME)
+        roster_at(graded, appeared)
         .groupBy(*MEMBERSHIP)
         .agg(*counts)
         .withColumns(rates)

@@ -1,6 +1,6 @@
 """Checks on the stored tables for what their constraints cannot catch."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -87,13 +87,8 @@ def box_score_reconciliation(team_logs: DataFrame, player_logs: DataFrame) -> Da
 
 def box_score_rule_checks(team_logs: DataFrame, player_logs: DataFrame) -> DataFrame:
     """The logs that contradict themselves, and the team logs that contradict the final score."""
-    scores = team_logs.groupBy("game_id").agg(
-        F.expr("count(*) AS sides"), F.expr("sum(pts) AS total_pts")
-    )
-    wrong_winner = """sides = 2 AND NOT (2L * pts > total_pts AND wl = 'W'
-                                         OR 2L * pts < total_pts AND wl = 'L')"""
 
-    def broken(logs: DataFrame, spec: TableSpec, rules: dict[str, str]) -> DataFrame:
+    def broken(logs: DataFrame, spec: TableSpec, rules: Mapping[str, str]) -> DataFrame:
         names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in rules.items())
         return logs.selectExpr(
             f"'{spec.name}' AS source_table",
@@ -102,9 +97,19 @@ def box_score_rule_checks(team_logs: DataFrame, player_logs: DataFrame) -> DataF
             f"explode(array({names})) AS broken_rule",
         ).where("broken_rule IS NOT NULL")
 
-    team_rules = _BOX_SCORE_RULES | {"winner": wrong_winner}
-    return broken(team_logs.join(scores, "game_id"), TEAM_GAME_LOGS, team_rules).unionByName(
-        broken(player_logs, PLAYER_GAME_LOGS, _BOX_SCORE_RULES)
+    result = F.struct("team_id", "pts", "wl")
+    head_to_head = (
+        team_logs.groupBy("game_id")
+        .agg(F.expr("count(*) AS logs"), F.min(result).alias("a"), F.max(result).alias("b"))
+        .where("logs = 2")
+        .selectExpr("game_id", "stack(2, a, b.pts, b, a.pts) AS (own, against)")
+        .select("game_id", "own.*", "against")
+    )
+    winner = {"winner": "NOT (pts > against AND wl = 'W' OR pts < against AND wl = 'L')"}
+    return (
+        broken(team_logs, TEAM_GAME_LOGS, _BOX_SCORE_RULES)
+        .unionByName(broken(head_to_head, TEAM_GAME_LOGS, winner))
+        .unionByName(broken(player_logs, PLAYER_GAME_LOGS, _BOX_SCORE_RULES))
     )
 
 
@@ -187,20 +192,18 @@ def _health(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
         f"nanvl({name}, NULL) IS NULL" if kind == "double" else f"{name} IS NULL"
         for name, kind in spec.types.items()
     )
-    keys = (
+    counts = {"row_count": "count(*)", "key_count": "1", "incomplete_rows": f"count_if({incomplete})"}
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
+    counted = (
         warehouse.read(spec)
         .groupBy(*spec.key)
-        .agg(F.expr("count(*) AS copies"), F.expr(f"count_if({incomplete}) AS incomplete"))
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
     )
+    orphans = "0L"
     if parent := _PARENTS.get(spec.name):
-        known = warehouse.read(parent).selectExpr(*parent.key, "true AS has_parent").distinct()
-        keys = keys.join(known, list(parent.key), "left")
-    else:
-        keys = keys.withColumn("has_parent", F.lit(True))
-    return keys.selectExpr(
-        f"'{spec.name}' AS table_name",
-        "coalesce(sum(copies), 0) AS row_count",
-        "count(*) AS key_count",
-        "coalesce(sum(incomplete), 0) AS incomplete_rows",
-        "coalesce(sum(copies) FILTER (WHERE has_parent IS NULL), 0) AS orphan_rows",
+        known = warehouse.read(parent).selectExpr(*parent.key, "true AS known").distinct()
+        counted = counted.groupBy(*parent.key).agg(*totals).join(known, list(parent.key), "left")
+        orphans = "coalesce(sum(row_count) FILTER (WHERE known IS NULL), 0)"
+    return counted.select(
+        F.lit(spec.name).alias("table_name"), *totals, F.expr(f"{orphans} AS orphan_rows")
     )

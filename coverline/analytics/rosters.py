@@ -8,8 +8,9 @@ of a season's fixtures however large the tables grow.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coverline.analytics.schedule import GAME_ORDER, TEAM_GAME, TEAM_SEASON, dated_logs, team_games
+from coverline.analytics.schedule import GAME_ORDER, TEAM_GAME, TEAM_SEASON, dated_logs
 from coverline.functions.columns import finite
+from coverline.functions.dates import season_start, week_number
 
 PLAYER_SEASON = ["season", "player_id"]
 MEMBERSHIP = ["season", "team_id", "player_id"]
@@ -24,36 +25,36 @@ def appearances(games: DataFrame, player_logs: DataFrame) -> DataFrame:
     return dated_logs(player_logs.where(finite("mins") > 0), games)
 
 
-def roster_status(games: DataFrame, appeared: DataFrame) -> DataFrame:
-    """One row per game, team and player who then belongs to it, saying if they were ``available``.
+def roster_at(fixtures: DataFrame, appeared: DataFrame) -> DataFrame:
+    """Repeat each of some teams' dated games for every player who then belongs to the team.
 
-    ``last_mins`` and ``last_pts`` are from the player's latest appearance, which is this game if
-    they were available. ``mean_mins`` and ``mean_pts`` average their appearances for the team so
-    far. Spark computes only the columns that a caller selects.
+    ``available`` says if the player took part. ``last_mins`` and ``last_pts`` are from their latest
+    appearance, which is this game if they did, and ``mean_mins`` averages their appearances for the
+    team so far this season. The fixtures' own columns are passed on, so whatever is known per game
+    is best joined to them first, while there is still one row per team.
 
-    Appearances are merged in time with the games of every team the player has joined, and one
-    window carries the latest appearance forward onto those games.
+    An appearance holds until the player's next one. Both sides are cut into weeks, which makes that
+    range an equi-join on team and week, and divides a busy team's season among many tasks.
     """
-    joined = appeared.groupBy(*MEMBERSHIP).agg(F.expr("min(game_et) AS joined_at"))
-    fixtures = joined.join(team_games(games), TEAM_SEASON).where("game_et >= joined_at")
-    played = appeared.selectExpr(*MEMBERSHIP, *GAME_ORDER, "mins", "pts")
-    merged = played.unionByName(fixtures, allowMissingColumns=True).withColumn(
-        "is_fixture", F.expr("joined_at IS NOT NULL")
+    in_time = Window.partitionBy("player_id", "season").orderBy(*GAME_ORDER)
+    spans = appeared.select(
+        "player_id",
+        *TEAM_SEASON,
+        F.struct(*GAME_ORDER).alias("since"),
+        F.lead(F.struct(*GAME_ORDER)).over(in_time).alias("until"),
+        F.expr("mins AS last_mins"),
+        F.expr("pts AS last_pts"),
+        F.avg("mins").over(membership_window()).alias("mean_mins"),
     )
-
-    in_time = Window.orderBy(*GAME_ORDER, "is_fixture").rowsBetween(Window.unboundedPreceding, 0)
-    any_team = in_time.partitionBy("player_id", "season")
-    this_team = in_time.partitionBy("player_id", "season", "team_id")
-    latest = {
-        f"last_{name}": F.expr(f"last(if(is_fixture, NULL, {name}), true)").over(any_team)
-        for name in ("game_id", "team_id", "mins", "pts")
-    }
-    means = {f"mean_{name}": F.avg(name).over(this_team) for name in ("mins", "pts")}
+    last_day = F.coalesce(F.to_date("until.game_et"), F.add_months(season_start("since.game_et"), 12))
+    weeks = F.sequence(week_number("since.game_et"), week_number(last_day))
+    game = f"struct({', '.join(GAME_ORDER)})"
     return (
-        merged.withColumns(latest | means)
-        .where("is_fixture AND team_id = last_team_id")
-        .withColumn("available", F.expr("game_id = last_game_id"))
-        .selectExpr(*AVAILABILITY_COLUMNS, "game_et", "last_mins", "last_pts", *means)
+        spans.withColumn("week", F.explode(weeks))
+        .join(fixtures.withColumn("week", week_number("game_et")), ["team_id", "week", "season"])
+        .where(f"since <= {game} AND (until IS NULL OR {game} < until)")
+        .withColumn("available", F.expr("game_id = since.game_id"))
+        .drop("week", "since", "until")
     )
 
 
@@ -75,12 +76,12 @@ def player_stints(appeared: DataFrame) -> DataFrame:
 
 
 def membership_window() -> WindowSpec:
-    """A player's ``roster_status`` rows for one team and season, in order. It needs no shuffle."""
+    """A player's games with one team in one season, in order."""
     return Window.partitionBy("player_id", "season", "team_id").orderBy(*GAME_ORDER)
 
 
 def missed_games(roster: DataFrame) -> DataFrame:
-    """The absences in ``roster_status``. Those of one unbroken run share a ``spell_no``."""
+    """The absences in a roster. Those of one unbroken run share a ``spell_no``."""
     in_time = membership_window()
     return roster.withColumns(
         {
@@ -129,6 +130,6 @@ def lineup_shortfall(roster: DataFrame) -> DataFrame:
     )
 
 
-def with_known_lineup(roster: DataFrame, appeared: DataFrame) -> DataFrame:
-    """Leave out the games for which a team has no logs, where everyone only seems to be absent."""
-    return roster.join(appeared.select(*TEAM_GAME).distinct(), TEAM_GAME, "left_semi")
+def known_lineups(appeared: DataFrame) -> DataFrame:
+    """The games and teams with logs. In any other game, everyone only seems to be absent."""
+    return appeared.select(*TEAM_GAME).distinct()

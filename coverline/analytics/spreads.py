@@ -21,7 +21,7 @@ from coverline.functions.betting import (
     usable_price,
 )
 from coverline.functions.columns import finite
-from coverline.functions.probability import binomial_chances, quantile_position
+from coverline.functions.probability import binomial_quantile
 from coverline.sources.schemas import ODDS_VALUES
 
 GRADE_COLUMNS = [
@@ -140,18 +140,14 @@ def beat_rate_intervals(rates: DataFrame, confidence: float = 0.9) -> DataFrame:
     The covers among games redrawn with replacement are binomial, so the interval is read from that
     distribution exactly and nothing needs to be drawn.
     """
-    tail = (1 - confidence) / 2
-    return (
-        rates.where("beat_rate IS NOT NULL")
-        .withColumn("decided", F.expr("covers + losses"))
-        .withColumn("chances", binomial_chances("covers", "decided"))
-        .select(
-            *TEAM_SEASON,
-            "decided",
-            "beat_rate",
-            (quantile_position("chances", tail) / F.col("decided")).alias("rate_low"),
-            (quantile_position("chances", 1 - tail) / F.col("decided")).alias("rate_high"),
-        )
+    tail, decided = (1 - confidence) / 2, F.expr("covers + losses")
+    low, high = (binomial_quantile(decided, "beat_rate", at) / decided for at in (tail, 1 - tail))
+    return rates.where("beat_rate IS NOT NULL").select(
+        *TEAM_SEASON,
+        decided.alias("decided"),
+        "beat_rate",
+        low.alias("rate_low"),
+        high.alias("rate_high"),
     )
 
 

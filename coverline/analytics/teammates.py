@@ -9,18 +9,18 @@ games are counted with bit operations.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.analytics.schedule import TEAM_GAME, TEAM_SEASON, season_timeline, team_games
+from coverline.analytics.rosters import roster_at
+from coverline.analytics.schedule import TEAM_SEASON, season_timeline, team_games
 from coverline.functions.betting import share_won
 from coverline.scratch import checkpoint
 
 _BLOCK = [*TEAM_SEASON, "block"]
 
 
-def pair_beat_rate(graded: DataFrame, roster: DataFrame, games: DataFrame) -> DataFrame:
+def pair_beat_rate(graded: DataFrame, appeared: DataFrame, games: DataFrame) -> DataFrame:
     """A team's record when two of its players both play, when one is out and when both are."""
-    slots = _game_bits(graded, games).select(*TEAM_GAME, "block", "bit", "grade")
     masks = checkpoint(
-        roster.join(slots, TEAM_GAME)
+        roster_at(_game_bits(graded, games), appeared)
         .groupBy(*_BLOCK, "player_id")
         .agg(
             F.expr("bit_or(if(available, bit, 0)) AS played"),
@@ -55,11 +55,10 @@ def pair_beat_rate(graded: DataFrame, roster: DataFrame, games: DataFrame) -> Da
     )
 
 
-def output_without_player(roster: DataFrame, games: DataFrame) -> DataFrame:
+def output_without_player(appeared: DataFrame, games: DataFrame) -> DataFrame:
     """Each teammate's mean minutes and points in the games a player took part in and missed."""
-    slots = _game_bits(team_games(games), games).select(*TEAM_GAME, "block", "bit")
     masks = checkpoint(
-        roster.join(slots, TEAM_GAME)
+        roster_at(_game_bits(team_games(games), games), appeared)
         .groupBy(*_BLOCK, "player_id")
         .agg(
             F.expr("bit_or(if(available, bit, 0)) AS played"),

@@ -84,12 +84,14 @@ class Views:
     @cached_property
     def roster(self) -> DataFrame:
         """Who belonged to each team at each game, and who played."""
-        return rosters.roster_status(self.games, self.appearances)
+        return rosters.roster_at(schedule.team_games(self.games), self.appearances)
 
     @cached_property
     def known_roster(self) -> DataFrame:
         """The roster at those games for which the team's lineup is known."""
-        return rosters.with_known_lineup(self.roster, self.appearances)
+        lineups = rosters.known_lineups(self.appearances)
+        fixtures = schedule.team_games(self.games).join(lineups, schedule.TEAM_GAME, "left_semi")
+        return rosters.roster_at(fixtures, self.appearances)
 
     @cached_property
     def shortfall(self) -> DataFrame:

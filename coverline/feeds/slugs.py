@@ -15,8 +15,8 @@ KNOWN_FIXES = (
 
 
 def league_fixes(fixes: DataFrame, league: str) -> DataFrame:
-    """One league's rows of the lookup."""
-    return fixes.where(F.col("league_slug") == league)
+    """One league's rows of the lookup. A row entered twice is not a second target."""
+    return fixes.where(F.col("league_slug") == league).distinct()
 
 
 def flag_ambiguous(fixes: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def flag_ambiguous(fixes: DataFrame) -> DataFrame:
 
 def flag_added(fixes: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add ``added``: whether an earlier state of the lookup lacked the row."""
-    held = earlier.withColumn("added", F.lit(False))
+    held = earlier.distinct().withColumn("added", F.lit(False))
     return fixes.join(held, SLUG_FIXES.columns, "left").fillna({"added": True})
 
 

@@ -132,18 +132,19 @@ def outcomes(snapshots: DataFrame) -> DataFrame:
     """One row per outcome of each group's first spread, moneyline and total offer.
 
     An offer is skipped if none of its outcomes has a price, or a label, or the line it needs.
-    ``matchup`` is the name under which the same snapshot last lists the event as upcoming, and is
-    null for a game that has begun.
+    The team names are those under which the same snapshot last lists the event as upcoming, and
+    are null for a game that has begun.
     """
     listings = F.reverse(F.filter("events", _is_upcoming_game))
     event_id = parse_id(F.expr("get(offers, 0).eventId"))
+    away_name, home_name = split_matchup(F.expr("get(listings, listing).nameIdentifier"))
     groups = (
         snapshots.withColumn("listings", listings)
         .withColumn("listed_ids", F.transform("listings.eventId", parse_id))
         .selectExpr("*", "posexplode(offer_groups) AS (group_pos, offers)")
         .withColumn("event_id", event_id)
         .withColumn("listing", F.expr("CAST(array_position(listed_ids, event_id) AS int) - 1"))
-        .withColumn("matchup", F.expr("get(listings, listing).nameIdentifier"))
+        .withColumns({"away_team_name": away_name, "home_team_name": home_name})
     )
     offers = (
         groups.withColumn("odd_type", F.explode(F.lit(MARKETS)))
@@ -164,18 +165,14 @@ def outcomes(snapshots: DataFrame) -> DataFrame:
         f"{parse_sql('outcome.oddsAmerican', 'double')} AS price",
         f"if(odd_type = 'Moneyline', NULL, {parse_sql('outcome.line', 'double')}) AS line",
         "fetched_at",
-        "matchup",
+        "away_team_name",
+        "home_team_name",
     )
 
 
 def pre_game_outcomes(snapshots: DataFrame) -> DataFrame:
     """The outcomes of upcoming games, with both team names. In-play prices are left out."""
-    away_name, home_name = split_matchup("matchup")
-    return (
-        outcomes(snapshots)
-        .where("matchup IS NOT NULL")
-        .withColumns({"away_team_name": away_name, "home_team_name": home_name})
-    )
+    return outcomes(snapshots).where("home_team_name IS NOT NULL")
 
 
 def side_odds(snapshots: DataFrame) -> DataFrame:

@@ -71,6 +71,11 @@ def week_start(day: ColumnOrName) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def week_number(time: ColumnOrName) -> Column:
+    """Counts the weeks, from Monday to Sunday, since 1970."""
+    return F.floor((F.unix_date(F.to_date(time)) + 3) / 7)
+
+
 def month_label(time: ColumnOrName) -> Column:
     """The calendar month, such as ``2023-01``."""
     return F.substring_index(F.to_date(time).cast("string"), "-", 2)

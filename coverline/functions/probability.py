@@ -1,68 +1,46 @@
-"""Exact binomial and hypergeometric probabilities as column expressions."""
+"""Exact binomial and hypergeometric probabilities as column expressions.
 
-import math
+Both walk from one outcome to the next by the ratio of their chances, so no factorial is formed.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coverline.functions.columns import ColumnOrName, as_column
 
-_LARGEST_EXACT_FACTORIAL = 20
-
-
-def log_factorial(n: Column) -> Column:
-    """ln(n!), exactly while n! fits 64 bits and by Stirling's series, good to 1e-15, beyond."""
-    x = n.cast("double")
-    inverse_square = F.pow(x, -2)
-    correction = 1 / 12 - inverse_square * (
-        1 / 360 - inverse_square * (1 / 1260 - inverse_square / 1680)
-    )
-    series = (x + 0.5) * F.ln(x) - x + math.log(2 * math.pi) / 2 + correction / x
-    return F.when(n <= _LARGEST_EXACT_FACTORIAL, F.ln(F.factorial(n.cast("int")))).otherwise(series)
-
 
 def hypergeometric_cdf(
     at_most: ColumnOrName, drawn: ColumnOrName, marked: ColumnOrName, total: ColumnOrName
 ) -> Column:
     """The chance that ``drawn`` of ``total`` items hold ``at_most`` of the ``marked`` ones."""
     at_most, drawn, marked, total = map(as_column, (at_most, drawn, marked, total))
-    unmarked = total - marked
-    margins = _log_factorials(marked, unmarked, drawn, total - drawn) - log_factorial(total)
-
-    def chance(hits: Column) -> Column:
-        misses = drawn - hits
-        return F.exp(margins - _log_factorials(hits, marked - hits, misses, unmarked - misses))
-
-    fewest = F.greatest(drawn - unmarked, F.lit(0))
-    tail = F.aggregate(F.sequence(fewest, at_most), F.lit(0.0), lambda sum_, k: sum_ + chance(k))
-    return F.when(at_most < fewest, 0.0).when(at_most >= F.least(drawn, marked), 1.0).otherwise(tail)
-
-
-def binomial_chances(successes: ColumnOrName, trials: ColumnOrName) -> Column:
-    """The chances of 0 to ``trials`` successes when the observed trials are redrawn."""
-    successes, trials = as_column(successes), as_column(trials)
-    rate = successes / trials
-
-    def chance(k: Column) -> Column:
-        ways = log_factorial(trials) - _log_factorials(k, trials - k)
-        return F.when(
-            successes.between(1, trials - 1),
-            F.exp(ways + k * F.ln(rate) + (trials - k) * F.ln(1 - rate)),
-        ).otherwise((k == successes).cast("double"))
+    forced = drawn + marked - total
+    fewest, most = F.greatest(forced, F.lit(0)), F.least(drawn, marked)
 
-    return F.transform(F.sequence(F.lit(0), trials), chance)
+    def one_fewer(hits: Column) -> Column:
+        """The chance of ``hits - 1`` divided by that of ``hits``."""
+        return hits * (hits - forced) / ((marked - hits + 1) * (drawn - hits + 1))
 
+    # Both tails are summed by Horner's rule, in units of the chance of exactly at_most.
+    zero = F.lit(0.0)
+    lower = F.aggregate(F.sequence(fewest, at_most), zero, lambda sum_, k: 1 + sum_ * one_fewer(k))
+    upper = F.aggregate(F.sequence(most, at_most + 1), zero, lambda sum_, k: (1 + sum_) / one_fewer(k))
+    return F.when(at_most < fewest, 0.0).when(at_most >= most, 1.0).otherwise(1 / (1 + upper / lower))
 
-def quantile_position(chances: ColumnOrName, level: float) -> Column:
-    """The first position, from 0, at which an array of chances adds up to ``level``."""
 
-    def advance(state: Column, chance: Column) -> Column:
-        mass = state["mass"] + chance
-        below = state["below"] + (mass < level).cast("int")
-        return F.struct(mass.alias("mass"), below.alias("below"))
+def binomial_quantile(trials: ColumnOrName, rate: ColumnOrName, level: float) -> Column:
+    """The fewest successes that the trials stay at or below with a chance of at least ``level``."""
+    trials, rate = as_column(trials), as_column(rate)
 
-    return F.aggregate(chances, F.expr("struct(0D AS mass, 0 AS below)"), advance)["below"]
+    def state(log_chance: Column, mass: Column, below: Column) -> Column:
+        return F.struct(log_chance.alias("log_chance"), mass.alias("mass"), below.alias("below"))
 
+    def advance(last: Column, successes: Column) -> Column:
+        mass = last["mass"] + F.exp(last["log_chance"])
+        ratio = (trials - successes + 1) / successes * rate / (1 - rate)
+        below = F.when(mass < level, successes).otherwise(last["below"])
+        return state(last["log_chance"] + F.ln(ratio), mass, below)
 
-def _log_factorials(*counts: Column) -> Column:
-    return F.aggregate(F.array(*counts), F.lit(0.0), lambda sum_, n: sum_ + log_factorial(n))
+    none = state(trials * F.ln(1 - rate), F.lit(0.0), trials * 0)
+    walked = F.aggregate(F.sequence(F.lit(1), trials), none, advance)
+    return F.when(rate == 0, 0).when(rate == 1, trials).otherwise(walked["below"])

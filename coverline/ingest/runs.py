@@ -44,7 +44,8 @@ def feeds_to_beat_rates(
     """Ingest both feeds, then publish each team's beat rate with and without each player."""
     _ingest_both(book_payloads, stats_payloads, warehouse, league)
     views = Views(warehouse)
-    return warehouse.publish(BEAT_RATE_REPORT, beat_rate_by_availability(views.graded, views.roster))
+    report = beat_rate_by_availability(views.graded, views.appearances)
+    return warehouse.publish(BEAT_RATE_REPORT, report)
 
 
 def quarantine_all(

@@ -7,6 +7,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coverline.scratch import materialize
+
 # Log-odds are held within this range, so that no probability is exactly 0 or 1.
 _MAX_LOG_ODDS = 12.0
 
@@ -22,10 +24,12 @@ def fit_probability(
     Unless both outcomes occur in ``training``, that is a smoothed share of true labels.
     """
     examples = _examples(training, label, features)
-    rows, hits = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+    rows, hits = examples.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
     if hits in (0, rows):
         return F.lit((hits + 1) / (rows + 2))
-    model = GeneralizedLinearRegression(family="binomial", regParam=shrinkage, tol=1e-3).fit(examples)
+    model = GeneralizedLinearRegression(
+        family="binomial", regParam=shrinkage, weightCol="count", tol=1e-3
+    ).fit(examples)
     log_odds = _weighted_sum(model.intercept, model.coefficients, features)
     held = f"least(greatest({log_odds}, {-_MAX_LOG_ODDS}D), {_MAX_LOG_ODDS}D)"
     return F.expr(f"round(1 / (1 + exp(-{held})), {_DIGITS})")
@@ -40,13 +44,15 @@ def fit_value(training: DataFrame, label: str, features: Sequence[str], shrinkag
     lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         return F.lit(lowest or 0.0)
-    model = LinearRegression(regParam=shrinkage, solver="normal").fit(examples)
-    return F.expr(f"round({_weighted_sum(model.intercept, model.coefficients, features)}, {_DIGITS})")
+    model = LinearRegression(regParam=shrinkage, weightCol="count", solver="normal").fit(examples)
+    return F.round(F.expr(_weighted_sum(model.intercept, model.coefficients, features)), _DIGITS)
 
 
 def _examples(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    values = F.expr(f"CAST(array({', '.join(features)}) AS array<double>)")
-    return rows.select(F.expr(f"double({label}) AS label"), array_to_vector(values).alias("features"))
+    """Examples that agree to two decimals, counted, so that a fit's passes read far fewer rows."""
+    values = ", ".join(f"rint(100 * ({feature})) / 100" for feature in features)
+    counted = rows.groupBy(F.expr(f"double({label}) AS label"), F.expr(f"array({values}) AS values"))
+    return materialize(counted.count()).withColumn("features", array_to_vector(F.col("values")))
 
 
 def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence[str]) -> str:

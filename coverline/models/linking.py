@@ -39,10 +39,11 @@ def link_leftover_events(events: DataFrame, games: DataFrame, max_days: int = 14
     pair = ["event_id", "game_id"]
     rematched = rematch_moved_events(events, games).select(*pair).dropna()
     links = materialize(event_game_pairs(events, games).select(*pair).union(rematched))
-    listed, played = _described(events, "event", "start_date"), _described(games, "game", "game_et")
+    listed = materialize(_described(events, "event", "start_date"))
+    played = materialize(_described(games, "game", "game_et"))
 
     examples = _candidates(listed.join(links, "event_id", "left_semi"), played, max_days)
-    labelled = materialize(examples.join(links.withColumn("linked", F.lit(True)), pair, "left"))
+    labelled = examples.join(links.withColumn("linked", F.lit(True)), pair, "left")
     confidence = fit_probability(labelled, "linked IS TRUE", _FEATURES, shrinkage=0.001)
 
     leftover = listed.join(links, "event_id", "left_anti")
@@ -68,13 +69,14 @@ def link_leftover_events(events: DataFrame, games: DataFrame, max_days: int = 14
 def _described(rows: DataFrame, kind: str, time: str) -> DataFrame:
     """An event's or game's id, its ``clues``, and a struct named ``kind`` of what is compared.
 
-    A clue is either team's slug or name, or both nicknames together.
+    A clue is either team's slug, name or nickname, or both nicknames together.
     """
     sent = ["away_team_name", "home_team_name"]
     names = [plain_letters(name) for name in sent]
     nicknames = [plain_letters(nickname(name)) for name in sent]
     both_nicknames = F.array_join(F.sort_array(F.array(*nicknames)), "@")
-    clues = F.array(F.lower("away_team_slug"), F.lower("home_team_slug"), *names, both_nicknames)
+    slugs = [F.lower("away_team_slug"), F.lower("home_team_slug")]
+    clues = F.array_distinct(F.array(*slugs, *names, *nicknames, both_nicknames))
     compared = F.struct(
         F.col(time).alias("time"),
         F.concat_ws(" @ ", *sent).alias("title"),

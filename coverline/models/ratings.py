@@ -5,8 +5,15 @@ from itertools import batched
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverline.analytics.schedule import TEAM_GAME, TEAM_SEASON, both_sides, with_team_stats
-from coverline.functions.dates import season_start, week_start
+from coverline.analytics.rosters import known_lineups, roster_at
+from coverline.analytics.schedule import (
+    GAME_ORDER,
+    TEAM_GAME,
+    TEAM_SEASON,
+    both_sides,
+    with_team_stats,
+)
+from coverline.functions.dates import season_start, week_number, week_start
 from coverline.operators.ridge import fit_ridge
 from coverline.scratch import materialize
 
@@ -30,7 +37,8 @@ def power_ratings(games: DataFrame, team_logs: DataFrame, tolerance: float = 0.0
         "if(team_type = 'Home', 1, -1) AS value",
         "bigint(home.pts) - away.pts AS home_margin",
     )
-    edges = materialize(sides.groupBy("season").agg(F.expr("avg(home_margin) AS home_edge")))
+    per_season = sides.groupBy("season").agg(F.expr("avg(home_margin) AS home_edge"))
+    edges = F.broadcast(materialize(per_season))
     design = sides.join(edges, "season").withColumn("target", F.expr("home_margin - home_edge"))
     strengths = fit_ridge(design, "game_id", TEAM_SEASON, penalty=1, tolerance=tolerance)
     return strengths.join(edges, "season").selectExpr(
@@ -42,25 +50,25 @@ def power_ratings(games: DataFrame, team_logs: DataFrame, tolerance: float = 0.0
 
 
 def player_impact(
-    graded: DataFrame,
-    roster: DataFrame,
-    appeared: DataFrame,
-    penalty: float = 50,
-    tolerance: float = 0.008,
+    graded: DataFrame, appeared: DataFrame, penalty: float = 50, tolerance: float = 0.008
 ) -> DataFrame:
-    """The points against the spread that each player's absence costs, given all other absences."""
-    lineups = appeared.select(*TEAM_GAME).distinct()
-    results = (
+    """The points against the spread that each player's absence costs, given all other absences.
+
+    This is a ridge regression of the home team's cover margin on who was out on either side.
+    """
+    lineups = known_lineups(appeared)
+    fixtures = (
         graded.where("team_type = 'Home'")
         .join(lineups, TEAM_GAME)
         .join(lineups.toDF("game_id", "opponent_id"), ["game_id", "opponent_id"])
-        .selectExpr("game_id", "team_id AS home_team_id", "cover_margin AS target")
-    )
-    design = (
-        roster.where("NOT available")
-        .join(results, "game_id")
-        .withColumn("value", F.expr("if(team_id = home_team_id, -1, 1)"))
+        .selectExpr(
+            *GAME_ORDER,
+            "season",
+            "cover_margin AS target",
+            "stack(2, team_id, -1, opponent_id, 1) AS (team_id, value)",
+        )
     )
+    design = roster_at(fixtures, appeared).where("NOT available")
     return fit_ridge(design, "game_id", ["player_id"], penalty, tolerance).toDF(
         "player_id", "games_absent", "impact"
     )
@@ -75,7 +83,7 @@ def elo_ratings(games: DataFrame, team_logs: DataFrame, k_factor: float = 20) ->
     meetings = materialize(
         both_sides(with_team_stats(games, team_logs))
         .withColumn("week_start", week_start("game_date"))
-        .withColumn("week", F.datediff("week_start", week_start(season_start("game_date"))))
+        .withColumn("week", week_number("game_date") - week_number(season_start("game_date")))
         .groupBy("week", "week_start", *TEAM_SEASON, "opponent_id")
         .agg(
             F.expr("count(*) AS games"),

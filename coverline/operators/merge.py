@@ -25,10 +25,10 @@ class _Contest(NamedTuple):
     seq: str
     pick: str
 
-    def entry(self, prefix: str = "") -> str:
-        """SQL for what a row enters: a struct that sorts by ``seq``, or null if it has nothing."""
-        fields = ", ".join(prefix + name for name in (self.seq, *self.columns))
-        return f"if({prefix}{self.seq} IS NULL, NULL, struct({fields}))"
+    def winner(self) -> str:
+        """The SQL aggregate. A row enters a struct that sorts by ``seq``, unless it has no value."""
+        entry = f"struct({', '.join([self.seq, *self.columns])})"
+        return f"{self.pick}(if({self.seq} IS NULL, NULL, {entry}))"
 
 
 def sequence(time: str, *tie_breakers: str) -> Column:
@@ -70,19 +70,14 @@ def oldest_state(stored: DataFrame, spec: TableSpec) -> DataFrame:
 
 def fold(state: DataFrame, spec: TableSpec) -> DataFrame:
     """Reduce state to one row per key."""
-    winners = [F.expr(f"{c.pick}({c.entry()}) AS by_{c.seq}") for c in _contests(spec)]
-    return _unpack(state.groupBy(*spec.key).agg(*winners), spec)
-
-
-def combine(older: DataFrame, newer: DataFrame, spec: TableSpec) -> DataFrame:
-    """Fold two states that each have one row per key, by a join that aggregates nothing again."""
-    of_two = {"max": "greatest", "min": "least"}
-    winners = [
-        f"{of_two[c.pick]}({c.entry('older.')}, {c.entry('newer.')}) AS by_{c.seq}"
-        for c in _contests(spec)
-    ]
-    both = older.alias("older").join(newer.alias("newer"), list(spec.key), "full")
-    return _unpack(both.selectExpr(*spec.key, *winners), spec)
+    contests = _contests(spec)
+    source = {name: f"by_{c.seq}.{name}" for c in contests for name in (*c.columns, c.seq)}
+    layout = [*spec.columns, *(c.seq for c in contests)]
+    return (
+        state.groupBy(*spec.key)
+        .agg(*(F.expr(f"{c.winner()} AS by_{c.seq}") for c in contests))
+        .selectExpr(*(source.get(name, name) for name in layout))
+    )
 
 
 def reduced(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -109,13 +104,6 @@ def change_summary(before: DataFrame, after: DataFrame, spec: TableSpec) -> Data
     )
 
 
-def _unpack(winners: DataFrame, spec: TableSpec) -> DataFrame:
-    contests = _contests(spec)
-    source = {name: f"by_{c.seq}.{name}" for c in contests for name in (*c.columns, c.seq)}
-    layout = [*spec.columns, *(c.seq for c in contests)]
-    return winners.selectExpr(*(source.get(name, name) for name in layout))
-
-
 def _contests(spec: TableSpec) -> list[_Contest]:
     apart = [
         *(_Contest([name], seq_of(name), "max") for name in spec.keep_present),

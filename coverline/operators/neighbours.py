@@ -112,24 +112,34 @@ def _cells_in_reach(sites: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 
 def _search(visits: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
-    """For each visit, the ``nearest`` points among the sites of the visited cell."""
+    """For each visit, the ``nearest`` points among the sites of the visited cell.
+
+    The functions are nested so that they travel with the task, and executors need no install.
+    """
     match = pa.struct([("distance", pa.float64()), ("neighbour_id", pa.int64())])
 
     def matrix(table: pa.Table) -> np.ndarray:
         return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
+    def closest(block: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        squared = sum((block[:, [axis]] - column) ** 2 for axis, column in enumerate(targets.T))
+        rows, distances, picks = np.arange(len(block)), [], []
+        for _ in range(count):
+            picks.append(squared.argmin(axis=1))
+            distances.append(np.sqrt(squared[rows, picks[-1]]))
+            squared[rows, picks[-1]] = np.inf
+        return np.column_stack(distances), np.column_stack(picks)
+
     def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         ids = residents["ids"].combine_chunks()
         by_id = np.argsort(ids.flatten().to_numpy())
         targets = matrix(residents)[ids.value_parent_indices().to_numpy()[by_id]]
-        distances, picks = [], []
-        for block in np.array_split(matrix(visitors), 1 + len(visitors) // 256):
-            squared = sum((block[:, [axis]] - column) ** 2 for axis, column in enumerate(targets.T))
-            picks.append(np.argsort(squared, axis=1, kind="stable")[:, :wanted])
-            distances.append(np.sqrt(np.take_along_axis(squared, picks[-1], axis=1)))
-        chosen = np.concatenate(picks)
-        fields = [np.concatenate(distances).ravel(), ids.flatten().take(by_id[chosen.ravel()])]
-        offsets = np.arange(len(visitors) + 1, dtype="int32") * chosen.shape[1]
+        count = min(wanted, len(targets))
+        blocks = np.array_split(matrix(visitors), 1 + len(visitors) // 64)
+        parts = zip(*(closest(block, targets, count) for block in blocks), strict=True)
+        distances, picks = (np.concatenate(part).ravel() for part in parts)
+        fields = [distances, ids.flatten().take(by_id[picks])]
+        offsets = np.arange(len(visitors) + 1, dtype="int32") * count
         nearest = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, type=match))
         return visitors.select(["group", "vector"]).append_column("nearest", nearest)
 

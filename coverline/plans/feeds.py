@@ -31,7 +31,7 @@ def count_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def odds_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per outcome of each snapshot's spread, moneyline and total markets."""
     outcomes = sportsbook.outcomes(once_each(_snapshots(spark, data_dir)))
-    return outcomes.drop("fetched_at", "matchup")
+    return outcomes.drop("fetched_at", "away_team_name", "home_team_name")
 
 
 def odds_wide(spark: SparkSession, data_dir: str) -> DataFrame:

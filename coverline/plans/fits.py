@@ -28,7 +28,7 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_player_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points against the spread that each player's absence costs."""
     views = Views.of(spark, data_dir)
-    return ratings.player_impact(views.graded, views.roster, views.appearances)
+    return ratings.player_impact(views.graded, views.appearances)
 
 
 def cover_probability_model(

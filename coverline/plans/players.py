@@ -51,7 +51,7 @@ def player_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def beat_rate_by_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a team beats the spread with and without each of its players."""
     views = Views.of(spark, data_dir)
-    return absences.beat_rate_by_availability(views.graded, views.roster)
+    return absences.beat_rate_by_availability(views.graded, views.appearances)
 
 
 def most_missed_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +75,10 @@ def line_move_by_absences(spark: SparkSession, data_dir: str) -> DataFrame:
 def teammate_pair_beat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A team's beat rate with both, one or neither of two players."""
     views = Views.of(spark, data_dir)
-    return teammates.pair_beat_rate(views.graded, views.roster, views.games)
+    return teammates.pair_beat_rate(views.graded, views.appearances, views.games)
 
 
 def teammate_output_without_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who takes over the minutes and points when a player is out."""
     views = Views.of(spark, data_dir)
-    return teammates.output_without_player(views.roster, views.games)
+    return teammates.output_without_player(views.appearances, views.games)

@@ -4,7 +4,7 @@ WITH known AS (
 )
 SELECT *, count(*) OVER (PARTITION BY league_slug, book_slug) > 1 AS ambiguous
 FROM (
-    SELECT *, false AS added FROM slug_fixes
+    SELECT DISTINCT *, false AS added FROM slug_fixes
     UNION ALL
     SELECT *, true FROM (FROM known EXCEPT FROM slug_fixes)
 )

@@ -65,21 +65,25 @@ class Warehouse:
         """A table as it is now. Later writes do not show in the returned DataFrame."""
         if versions := self._current(spec.name):
             return self._state(spec, versions).selectExpr(*spec.columns)
-        if missing_ok and not self._has_initial(spec):
+        if missing_ok and not self._at(self.plain_path(spec)).exists():
             return self._empty(spec)
         return self.spark.read.schema(spec.ddl).parquet(self.plain_path(spec))
 
-    def lookup(self, spec: TableSpec, wanted: DataFrame) -> DataFrame:
-        """The merged state of the rows that match ``wanted``, which holds leading key columns.
+    def key_range(self, spec: TableSpec, wanted: DataFrame) -> DataFrame:
+        """Merged state that includes all rows within the range of ``wanted``'s first key column.
 
-        Files are sorted by key, so in a large table the range of wanted keys skips most pages.
+        Files are sorted by key and ids rise with time, so this skips most of a large table.
         """
         versions = self._current(spec.name)
-        state = self._scan(spec, versions) if versions else self._initial_state(spec)
-        if versions and self._at(versions[0].path).size() > self._small_folder_bytes:
-            state = state.where(_in_key_range(spec, wanted))
-        state = state.join(wanted.distinct(), wanted.columns, "left_semi")
-        return merge.fold(state, spec) if len(versions) > 1 else state
+        if not versions:
+            return self._initial_state(spec)
+        state = self._state(spec, versions)
+        is_small = self._at(versions[0].path).size() <= self._small_folder_bytes
+        return state if is_small else state.where(_in_key_range(spec, wanted))
+
+    def lookup(self, spec: TableSpec, wanted: DataFrame) -> DataFrame:
+        """The merged state of the rows that match ``wanted``, which holds leading key columns."""
+        return self.key_range(spec, wanted).join(wanted.distinct(), wanted.columns, "left_semi")
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Merge rows into a table by key. Rows without a ``seq`` apply in the order of the calls.
@@ -91,12 +95,12 @@ class Warehouse:
         versions, number = self._current(spec.name), self._next_number(spec.name)
         if merge.SEQ not in rows.columns:
             rows = rows.withColumn(merge.SEQ, F.expr(f"array({number}L)"))
-        state, first = merge.reduced(rows, spec), number
-        if outgrown := self._outgrown(versions):
-            state, first = merge.combine(self._state(spec, outgrown), state, spec), outgrown[0].first
-        elif not versions and self._has_initial(spec):
-            state = merge.combine(self._initial_state(spec), state, spec)
-        self._write(spec.name, state, first, number)
+        state, first = merge.to_state(rows, spec), number
+        if not versions:
+            state = self._initial_state(spec).unionByName(state)
+        elif outgrown := self._outgrown(versions):
+            state, first = self._scan(spec, outgrown).unionByName(state), outgrown[0].first
+        self._write(spec.name, merge.fold(state, spec), first, number)
 
     def compact(self, spec: TableSpec) -> None:
         """Rewrite a table as one folder, which any Parquet reader can use without merging."""
@@ -174,12 +178,9 @@ class Warehouse:
             return oldest
         newer = self._scan(spec, versions[1:])
         contested = _in_key_range(spec, newer)
-        settled = merge.combine(oldest.where(contested), merge.fold(newer, spec), spec)
+        settled = merge.fold(oldest.where(contested).unionByName(newer), spec)
         return oldest.where(~contested).unionByName(settled)
 
-    def _has_initial(self, spec: TableSpec) -> bool:
-        return self._at(self.plain_path(spec)).exists()
-
     def _initial_state(self, spec: TableSpec) -> DataFrame:
         return merge.oldest_state(self.read(spec, missing_ok=True), spec)
 

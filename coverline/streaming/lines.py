@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverline.analytics.lines import home_spread_quotes, hourly_bars, spread_steps
+from coverline.operators.skew import salted_join
 from coverline.operators.spec import TableSpec
 from coverline.scratch import cached
 from coverline.sources.warehouse import Warehouse
@@ -62,9 +63,8 @@ def standing_alerts(warehouse: Warehouse) -> DataFrame:
 def _update_alerts(new_quotes: DataFrame, warehouse: Warehouse, points: float) -> None:
     warehouse.upsert(_QUOTES, new_quotes)
     touched = new_quotes.groupBy("event_id").agg(F.expr("min(fetched_at) AS since"))
-    events = touched.select("event_id")
-    raised = warehouse.lookup(ALERTS, events).selectExpr("update_id", "true AS raised")
-    with cached(_quotes_to_recheck(warehouse.lookup(_QUOTES, events), touched)) as quotes:
+    raised = warehouse.key_range(ALERTS, new_quotes).selectExpr("update_id", "true AS raised")
+    with cached(_quotes_to_recheck(warehouse.key_range(_QUOTES, new_quotes), touched)) as quotes:
         verdicts = (
             spread_steps(quotes)
             .where("old_line IS NOT NULL")
@@ -77,7 +77,7 @@ def _update_alerts(new_quotes: DataFrame, warehouse: Warehouse, points: float) -
 
 def _quotes_to_recheck(quotes: DataFrame, touched: DataFrame) -> DataFrame:
     """Each event's quotes ``since`` its earliest new one, and the last quote before those."""
-    history = quotes.join(touched, "event_id")
+    history = salted_join(quotes, touched, "event_id", spread_by="update_id")
     lead_in = (
         history.where("fetched_at < since")
         .groupBy("event_id")

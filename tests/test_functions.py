@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from fractions import Fraction
-from math import comb, lgamma
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,14 +75,9 @@ def test_american_prices(apply):
     assert apply(betting.usable_price, "double", -100, 99, NAN) == [-100, None, None]
 
 
-def test_log_factorial(apply):
-    counts = 0, 1, 20, 21, 500, 10**9
-    expected = [lgamma(n + 1) for n in counts]
-    assert apply(probability.log_factorial, "bigint", *counts) == pytest.approx(expected, rel=1e-14)
-
-
 def test_hypergeometric_tail_matches_exact_fractions(spark):
     cases = [(k, n, marked, 30) for k in (0, 3, 9) for n in (1, 9, 29) for marked in (0, 12, 30)]
+    cases += [(k, 2000, 2000, 4000) for k in (5, 980, 1995)]
     found = frame(spark, "k long, n long, marked long, total long", cases).select(
         probability.hypergeometric_cdf("k", "n", "marked", "total")
     )

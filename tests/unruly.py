@@ -71,7 +71,7 @@ def _stored_tables(chance: random.Random) -> dict[str, list[dict]]:
                     number, team, player, mins, pts=chance.randint(0, 9), **_stats(chance)
                 )
     fixes = [("HOOP", "LONG", "T01"), ("HOOP", "T02", "T03"), ("HOOP", "T03", "T04")]
-    fixes += [("HOOP", "TWO", "T05"), ("HOOP", "TWO", "T06"), ("hoop", "T01", "T07")]
+    fixes += [("HOOP", "TWO", "T05"), ("HOOP", "TWO", "T06"), ("hoop", "T01", "T07"), fixes[0]]
     return {
         "league_games": games,
         "book_events": events,
