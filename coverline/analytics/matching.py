@@ -42,9 +42,8 @@ def event_crosswalk(events: DataFrame, games: DataFrame) -> DataFrame:
     return (
         event_game_pairs(events, games)
         .join(chosen, MATCH_KEY)
-        .selectExpr(
-            "event_id", "game_id", "game_date", "events_for_game", "event_id = chosen_id AS is_chosen"
-        )
+        .withColumn("is_chosen", F.expr("event_id = chosen_id"))
+        .select("event_id", "game_id", "game_date", "events_for_game", "is_chosen")
     )
 
 
@@ -62,7 +61,7 @@ def register_crosswalk_function(events: DataFrame, games: DataFrame) -> None:
 
 
 def feed_coverage(events: DataFrame, games: DataFrame) -> DataFrame:
-    """Which games are in the schedule, in the sportsbook or in both, paired by day and away slug."""
+    """Which games are in the schedule, the sportsbook or both, paired by day and away slug."""
     scheduled = games.selectExpr(
         "away_team_slug", "game_date AS day", "game_date", "true AS in_league"
     )
@@ -114,7 +113,8 @@ def suggest_slug_fixes(events: DataFrame, games: DataFrame) -> DataFrame:
     def by_fixture(rows: DataFrame, slug: str) -> DataFrame:
         return rows.selectExpr(
             "game_date",
-            f"""stack(2, true, home_team_slug, away_team_slug, false, away_team_slug, home_team_slug)
+            f"""stack(2, true, home_team_slug, away_team_slug,
+                         false, away_team_slug, home_team_slug)
                 AS (at_home, {slug}, opponent)""",
         )
 

@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.analytics.matching import MATCH_KEY, chosen_events
-from coverline.analytics.schedule import TEAM_GAME
+from coverline.analytics.schedule import TEAM_GAME, team_games
 from coverline.functions.columns import finite
 from coverline.operators.constraints import require_schema
 from coverline.operators.spec import TableSpec
@@ -186,13 +186,59 @@ def game_completeness(
     ).withColumn("status", F.expr(status))
 
 
+def refetch_windows(games: DataFrame, team_logs: DataFrame, player_logs: DataFrame) -> DataFrame:
+    """Per log table, the runs of consecutive days with a game for which a team has no logs.
+
+    Each run is one date range to request again. A request names one season, so no run spans two.
+    """
+
+    def lacking(logs: DataFrame, spec: TableSpec) -> DataFrame:
+        unlogged = team_games(games).join(logs.select(*TEAM_GAME).distinct(), TEAM_GAME, "anti")
+        return unlogged.withColumn("log_table", F.lit(spec.name))
+
+    # By now there is at most a row per table and day.
+    day_no = F.row_number().over(Window.partitionBy("log_table", "season").orderBy("game_date"))
+    return (
+        lacking(team_logs, TEAM_GAME_LOGS)
+        .unionByName(lacking(player_logs, PLAYER_GAME_LOGS))
+        .groupBy("log_table", "season", "game_date")
+        .agg(F.expr("count(DISTINCT game_id) AS games"))
+        .withColumn("run", F.unix_date("game_date") - day_no)
+        .groupBy("log_table", "season", "run")
+        .agg(
+            F.expr("min(game_date) AS date_from"),
+            F.expr("max(game_date) AS date_to"),
+            F.expr("sum(games) AS games"),
+        )
+        .drop("run")
+    )
+
+
+def stale_stored_odds(odds: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored values that are missing or differ from the closing ones in the log of updates."""
+    markets = """stack(3, 'spread', spread_line, close_spread,
+                          'moneyline', odds_moneyline, close_moneyline,
+                          'total', total_points_line, close_total)
+                 AS (market, stored_value, closing_value)"""
+    return (
+        odds.join(lines, list(TEAM_ODDS.key))
+        .selectExpr(*TEAM_ODDS.key, markets)
+        .withColumn("stored_value", finite("stored_value"))
+        .where("closing_value IS NOT NULL AND stored_value IS DISTINCT FROM closing_value")
+    )
+
+
 def _health(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     require_schema(warehouse.stored_schema(spec), spec)
     incomplete = " OR ".join(
         f"nanvl({name}, NULL) IS NULL" if kind == "double" else f"{name} IS NULL"
         for name, kind in spec.types.items()
     )
-    counts = {"row_count": "count(*)", "key_count": "1", "incomplete_rows": f"count_if({incomplete})"}
+    counts = {
+        "row_count": "count(*)",
+        "key_count": "1",
+        "incomplete_rows": f"count_if({incomplete})",
+    }
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
     counted = (
         warehouse.read(spec)

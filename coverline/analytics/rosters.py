@@ -1,8 +1,8 @@
 """Who belonged to a team and who played, inferred from the logs since no feed has rosters.
 
 A player belongs to the team of their latest appearance in the season. All windows here run over
-one player's season. The logs' key allows a player one row per game, so such a group stays the size
-of a season's fixtures however large the tables grow.
+one player's season, which cannot be a hot group: the logs' key gives a player at most one of each
+game's rows, and more data means more players, not longer seasons.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -15,6 +15,16 @@ from coverline.functions.dates import season_start, week_number
 PLAYER_SEASON = ["season", "player_id"]
 MEMBERSHIP = ["season", "team_id", "player_id"]
 AVAILABILITY_COLUMNS = ["game_id", "team_id", "player_id", "game_date", "season", "available"]
+SPELL_COLUMNS = [
+    "team_id",
+    "player_id",
+    "first_game_id",
+    "season",
+    "first_date",
+    "last_date",
+    "games_missed",
+    "return_date",
+]
 
 # A regular is a player who got at least half of regulation time in their last game.
 REGULAR_MINUTES = 24
@@ -46,7 +56,8 @@ def roster_at(fixtures: DataFrame, appeared: DataFrame) -> DataFrame:
         F.expr("pts AS last_pts"),
         F.avg("mins").over(membership_window()).alias("mean_mins"),
     )
-    last_day = F.coalesce(F.to_date("until.game_et"), F.add_months(season_start("since.game_et"), 12))
+    season_end = F.add_months(season_start("since.game_et"), 12)
+    last_day = F.coalesce(F.to_date("until.game_et"), season_end)
     weeks = F.sequence(week_number("since.game_et"), week_number(last_day))
     game = f"struct({', '.join(GAME_ORDER)})"
     return (
@@ -92,7 +103,10 @@ def missed_games(roster: DataFrame) -> DataFrame:
 
 
 def absence_spells(roster: DataFrame) -> DataFrame:
-    """Each run of consecutive games that a player missed, and the day they were back, if any."""
+    """Each run of consecutive games that a player missed, and the day they were back, if any.
+
+    ``mean_mins`` is what the player averaged for the team until then.
+    """
     return (
         missed_games(roster)
         .groupBy(*MEMBERSHIP, "spell_no")
@@ -102,28 +116,20 @@ def absence_spells(roster: DataFrame) -> DataFrame:
             F.expr("max(game_date) AS last_date"),
             F.expr("count(*) AS games_missed"),
             F.expr("max_by(next_date, struct(game_et, game_id)) AS return_date"),
-        )
-        .selectExpr(
-            "team_id",
-            "player_id",
-            "first_game_id",
-            "season",
-            "first_date",
-            "last_date",
-            "games_missed",
-            "return_date",
+            F.expr("min_by(mean_mins, struct(game_et, game_id)) AS mean_mins"),
         )
     )
 
 
 def lineup_shortfall(roster: DataFrame) -> DataFrame:
     """How short-handed each team was in each game for which its lineup is known."""
+    regular = f"last_mins >= {REGULAR_MINUTES}"
     return (
         roster.groupBy(*TEAM_GAME, "season")
         .agg(
             F.expr("count(*) AS roster_size"),
             F.expr("count_if(NOT available) AS absent_players"),
-            F.expr(f"count_if(NOT available AND last_mins >= {REGULAR_MINUTES}) AS absent_regulars"),
+            F.expr(f"count_if(NOT available AND {regular}) AS absent_regulars"),
             F.expr("sum(if(available, 0, mean_mins)) AS missing_mins"),
         )
         .where("absent_players < roster_size")

@@ -26,7 +26,7 @@ def line_error_quantiles(graded: DataFrame, pcts: Sequence[int] = (5, 25, 50, 75
 
 
 def quoted_events(updates: DataFrame) -> DataFrame:
-    """About how many different events were quoted per month. ``ALL`` merges the months' sketches."""
+    """About how many different events were quoted per month. ``ALL`` merges those sketches."""
     return (
         _by_month(updates)
         .agg(

@@ -154,8 +154,9 @@ def beat_rate_intervals(rates: DataFrame, confidence: float = 0.9) -> DataFrame:
 def team_over_rate(sides: DataFrame) -> DataFrame:
     """How often each team's games went over the points total, per season."""
     overs, unders = F.expr("count_if(excess > 0)"), F.expr("count_if(excess < 0)")
+    excess = F.expr("bigint(pts) + opponent_pts") - finite("total_points_line")
     return (
-        sides.withColumn("excess", F.expr("bigint(pts) + opponent_pts") - finite("total_points_line"))
+        sides.withColumn("excess", excess)
         .where("excess IS NOT NULL")
         .groupBy(*TEAM_SEASON)
         .agg(
@@ -173,7 +174,8 @@ def flat_stake_returns(sides: DataFrame) -> DataFrame:
     """What one unit per game on each team returned, against the spread and on the moneyline."""
     bets = sides.selectExpr(
         *TEAM_SEASON,
-        """stack(2, 'Spread', odds_spread, cover_margin, 'Moneyline', odds_moneyline, double(margin))
+        """stack(2, 'Spread', odds_spread, cover_margin,
+                    'Moneyline', odds_moneyline, double(margin))
            AS (market, price, won_by)""",
     ).where(usable_price("price").isNotNull() & F.col("won_by").isNotNull())
     gain = F.when(F.col("won_by") > 0, payout("price")).otherwise(F.signum("won_by"))

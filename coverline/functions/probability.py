@@ -22,10 +22,11 @@ def hypergeometric_cdf(
         return hits * (hits - forced) / ((marked - hits + 1) * (drawn - hits + 1))
 
     # Both tails are summed by Horner's rule, in units of the chance of exactly at_most.
-    zero = F.lit(0.0)
-    lower = F.aggregate(F.sequence(fewest, at_most), zero, lambda sum_, k: 1 + sum_ * one_fewer(k))
-    upper = F.aggregate(F.sequence(most, at_most + 1), zero, lambda sum_, k: (1 + sum_) / one_fewer(k))
-    return F.when(at_most < fewest, 0.0).when(at_most >= most, 1.0).otherwise(1 / (1 + upper / lower))
+    up_to, down_to = F.sequence(fewest, at_most), F.sequence(most, at_most + 1)
+    lower = F.aggregate(up_to, F.lit(0.0), lambda tail, hits: 1 + tail * one_fewer(hits))
+    upper = F.aggregate(down_to, F.lit(0.0), lambda tail, hits: (1 + tail) / one_fewer(hits))
+    chance = 1 / (1 + upper / lower)
+    return F.when(at_most < fewest, 0.0).when(at_most >= most, 1.0).otherwise(chance)
 
 
 def binomial_quantile(trials: ColumnOrName, rate: ColumnOrName, level: float) -> Column:

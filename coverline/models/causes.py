@@ -13,7 +13,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverline.analytics.rosters import MEMBERSHIP, PLAYER_SEASON, REGULAR_MINUTES, missed_games
+from coverline.analytics.rosters import (
+    MEMBERSHIP,
+    PLAYER_SEASON,
+    REGULAR_MINUTES,
+    SPELL_COLUMNS,
+    absence_spells,
+    missed_games,
+)
 from coverline.analytics.schedule import TEAM_GAME
 from coverline.functions.betting import beat_record
 from coverline.scratch import materialize
@@ -50,25 +57,16 @@ def absence_causes(roster: DataFrame, appeared: DataFrame) -> DataFrame:
     come back and either joined another team that season or stayed away for good. Otherwise it is
     ``injury`` if that is the likelier kind, or else ``rest`` for a regular and ``benching``.
     """
-    spells = materialize(
-        missed_games(roster)
-        .groupBy(*_SPELL)
-        .agg(
-            F.expr("min_by(game_id, struct(game_et, game_id)) AS first_game_id"),
-            F.expr("min(game_date) AS first_date"),
-            F.expr("max(game_date) AS last_date"),
-            F.expr("count(*) AS games_missed"),
-            F.expr("max(mean_mins) AS mean_mins"),
-            F.expr("count(next_date) = count(*) AS returned"),
-        )
-    )
+    returned = F.col("return_date").isNotNull()
+    spells = materialize(absence_spells(roster).withColumn("returned", returned))
     # Both are small: roles are fixed, and no spell is longer than a season.
     lengths = spells.groupBy(F.expr(f"{_ROLE} AS role"), "games_missed", "returned").count()
     played = roster.where("available").groupBy(F.expr(f"{_ROLE} AS role")).count()
     rates = fit_absence_rates(lengths.toPandas(), played.toPandas())
 
-    last_in_season = appeared.groupBy(*PLAYER_SEASON).agg(F.expr("max(game_date) AS seen_anywhere"))
-    last_for_team = appeared.groupBy("team_id", "player_id").agg(F.expr("max(game_date) AS seen_here"))
+    last_seen = F.max("game_date")
+    last_in_season = appeared.groupBy(*PLAYER_SEASON).agg(last_seen.alias("seen_anywhere"))
+    last_for_team = appeared.groupBy("team_id", "player_id").agg(last_seen.alias("seen_here"))
     cause = f"""CASE
         WHEN NOT returned AND seen_anywhere > first_date THEN 'release'
         WHEN seen_here <= first_date AND games_missed >= {RELEASE_GAMES} THEN 'release'
@@ -78,7 +76,7 @@ def absence_causes(roster: DataFrame, appeared: DataFrame) -> DataFrame:
         spells.withColumn("p_injury", _injury_chance(rates))
         .join(last_in_season, PLAYER_SEASON)
         .join(last_for_team, ["team_id", "player_id"])
-        .selectExpr(*spells.columns, "p_injury", f"{cause} AS cause")
+        .selectExpr(*SPELL_COLUMNS, "spell_no", "mean_mins", "p_injury", f"{cause} AS cause")
     )
 
 
@@ -108,7 +106,7 @@ def fit_absence_rates(lengths: pd.DataFrame, played: pd.DataFrame) -> AbsenceRat
     spells, ended = lengths["count"].to_numpy(float), lengths["returned"].to_numpy(float)
     further = lengths["games_missed"].to_numpy(float) - 1
     starts = by_role(played, played["count"].to_numpy(float))
-    rates = AbsenceRates(hurt=0.02, still_hurt=0.8, left_out=share(by_role(lengths, spells), starts))
+    rates = AbsenceRates(0.02, 0.8, left_out=share(by_role(lengths, spells), starts))
     for _ in range(_FITTING_STEPS):
         start, per_game, end = rates.injury_log_odds()[lengths["role"].to_numpy(int)].T
         injuries = spells * (1 + np.tanh((start + per_game * further + end * ended) / 2)) / 2

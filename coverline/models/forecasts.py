@@ -101,10 +101,8 @@ def availability(roster: DataFrame, first_day: date) -> DataFrame:
         "last_played": F.expr("max(if(available, game_date, NULL))").over(earlier),
     }
     key = [*TEAM_GAME, "player_id", "available"]
-    past, future = _split(
-        roster.withColumns(history).where("was_out IS NOT NULL").select(*key, "game_date", *history),
-        first_day,
-    )
+    examples = roster.withColumns(history).where("was_out IS NOT NULL")
+    past, future = _split(examples.select(*key, "game_date", *history), first_day)
     signals = ["role", "share", "was_out_before"]
     time_out = "ln(1 + coalesce(datediff(game_date, last_played), 0))"
     features = [*signals, *(f"was_out * {signal}" for signal in ("1", time_out, *signals))]

@@ -51,8 +51,9 @@ def fit_value(training: DataFrame, label: str, features: Sequence[str], shrinkag
 def _examples(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Examples that agree to two decimals, counted, so that a fit's passes read far fewer rows."""
     values = ", ".join(f"rint(100 * ({feature})) / 100" for feature in features)
-    counted = rows.groupBy(F.expr(f"double({label}) AS label"), F.expr(f"array({values}) AS values"))
-    return materialize(counted.count()).withColumn("features", array_to_vector(F.col("values")))
+    examples = rows.selectExpr(f"double({label}) AS label", f"array({values}) AS values")
+    counted = materialize(examples.groupBy("label", "values").count())
+    return counted.withColumn("features", array_to_vector(F.col("values")))
 
 
 def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence[str]) -> str:

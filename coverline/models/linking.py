@@ -92,9 +92,9 @@ def _candidates(listed: DataFrame, played: DataFrame, max_days: int) -> DataFram
     Events and games are merged in time under each clue, so a common clue costs a sort and never a
     product of the two.
     """
-    clues = listed.selectExpr("event_id", "event.time", "explode(clues) AS clue").unionByName(
-        played.selectExpr("game_id", "game.time", "explode(clues) AS clue"), allowMissingColumns=True
-    )
+    event_clues = listed.selectExpr("event_id", "event.time", "explode(clues) AS clue")
+    game_clues = played.selectExpr("game_id", "game.time", "explode(clues) AS clue")
+    clues = event_clues.unionByName(game_clues, allowMissingColumns=True)
     pairs = (
         Timeline(clues, ["clue"], ["time", "game_id", "event_id"])
         .annotate(clues, previous={"before": "game_id"}, following={"after": "game_id"})
@@ -118,7 +118,7 @@ def _candidates(listed: DataFrame, played: DataFrame, max_days: int) -> DataFram
 
 
 def _likeness(part: str) -> Column:
-    """How alike each of the two teams is, with the sides as listed or swapped if that fits better."""
+    """How alike each of the two teams is, with the sides swapped if that fits better."""
     ours, theirs = F.col(f"event.{part}"), F.col(f"game.{part}")
     straight = [jaccard(ours[side], theirs[side]) for side in (0, 1)]
     swapped = [jaccard(ours[side], theirs[1 - side]) for side in (0, 1)]

@@ -25,9 +25,8 @@ def standard_profiles(rates: DataFrame, per_season: bool) -> DataFrame:
             *PLAYER_SEASON, *_RATES, f"{'season' if per_season else repr('ALL')} AS peers"
         )
     )
-    moments = rated.groupBy("peers").agg(
-        *(F.expr(f"struct(avg({r}) AS mean, stddev_pop({r}) AS spread) AS usual_{r}") for r in _RATES)
-    )
+    usual = (f"struct(avg({r}) AS mean, stddev_pop({r}) AS spread) AS usual_{r}" for r in _RATES)
+    moments = rated.groupBy("peers").agg(*map(F.expr, usual))
     scores = (f"coalesce(try_divide({r} - usual_{r}.mean, usual_{r}.spread), 0)" for r in _RATES)
     # At most one row per season is broadcast.
     return rated.join(F.broadcast(moments), "peers").selectExpr(

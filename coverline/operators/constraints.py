@@ -43,11 +43,19 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Pick and order a table's columns by name, whatever their case, widening types as needed."""
-    lowered = rows.toDF(*(name.lower() for name in rows.columns))
-    if unclear := [name for name in spec.columns if lowered.columns.count(name) != 1]:
+    """Pick and order a table's columns by name, widening types as needed.
+
+    Case and underscores do not matter, so ``eventId`` and ``EVENTID`` both fill ``event_id``.
+    """
+
+    def folded(name: str) -> str:
+        return name.lower().replace("_", "")
+
+    declared = {folded(name): name for name in spec.columns}
+    names = [declared.get(folded(name), name) for name in rows.columns]
+    if unclear := [name for name in spec.columns if names.count(name) != 1]:
         raise ValueError(f"{spec.name} needs exactly one source column for each of {unclear}.")
-    return lowered.to(StructType.fromDDL(spec.ddl))
+    return rows.toDF(*names).to(StructType.fromDDL(spec.ddl))
 
 
 def require_schema(found: StructType, spec: TableSpec) -> None:

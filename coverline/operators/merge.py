@@ -26,7 +26,7 @@ class _Contest(NamedTuple):
     pick: str
 
     def winner(self) -> str:
-        """The SQL aggregate. A row enters a struct that sorts by ``seq``, unless it has no value."""
+        """The SQL aggregate. Each row with a value enters a struct that sorts by ``seq``."""
         entry = f"struct({', '.join([self.seq, *self.columns])})"
         return f"{self.pick}(if({self.seq} IS NULL, NULL, {entry}))"
 

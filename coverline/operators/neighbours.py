@@ -54,7 +54,7 @@ def _first(rows: DataFrame, count: int, *order: str) -> DataFrame:
 
 
 def _sites(points: DataFrame, wanted: int) -> DataFrame:
-    """Distinct vectors with their lowest ``ids``. Ties go to low ids, so no others can be picked."""
+    """Distinct vectors with their lowest ``ids``. Ties go to low ids, so no others can win."""
     return (
         _first(points, wanted, "id")
         .groupBy(*_SITE)

@@ -68,7 +68,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return None
 
     is_hot = F.expr(key_hash).isin(hot_hashes)
-    sorted_cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(probes.schema["place"].dataType))
+    cut_type = probes.schema["place"].dataType
+    sorted_cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type))
     place = F.expr(f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})")
     slice_no = F.when(is_hot, _count_up_to(sorted_cuts, len(cuts), place))
     return HotKeys(is_hot, slice_no, many_copies=len(set(cuts)) < len(cuts))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.analytics import quality
+from coverline.analytics import lines, quality
 from coverline.analytics.views import Views
 from coverline.feeds import box_scores, league
 from coverline.operators import merge
@@ -40,6 +40,19 @@ def odds_side_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.odds_side_mismatches(Views.of(spark, data_dir).odds)
 
 
+def stale_stored_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored odds that are not the closing line, so that their games are graded wrongly."""
+    views = Views.of(spark, data_dir)
+    closing = lines.opening_closing_lines(views.updates, views.events)
+    return quality.stale_stored_odds(views.odds, closing)
+
+
+def refetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges to request and backfill, so that every scheduled game has its logs."""
+    views = Views.of(spark, data_dir)
+    return quality.refetch_windows(views.games, views.team_logs, views.player_logs)
+
+
 def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored player statistics that the landed responses would overwrite."""
     views = Views.of(spark, data_dir)

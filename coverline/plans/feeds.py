@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coverline.analytics.schedule import start_time_history
 from coverline.analytics.views import Views
-from coverline.feeds import box_scores, league, monitoring, sportsbook
+from coverline.feeds import box_scores, league, monitoring, slugs, sportsbook
 from coverline.ingest.stats import checked_games
 from coverline.operators.constraints import accepted
 from coverline.scratch import new_folder
@@ -23,6 +23,12 @@ def sportsbook_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return sportsbook.upcoming_events(once_each(_snapshots(spark, data_dir)))
 
 
+def translated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upcoming games of each snapshot with the league's slugs, to try out the lookup."""
+    events, fixes = sportsbook_events(spark, data_dir), Views.of(spark, data_dir).slug_fixes
+    return slugs.translate_slugs(events, fixes, sportsbook.DEFAULT_LEAGUE)
+
+
 def count_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of events and offer groups in each snapshot."""
     return once_each(sportsbook.offer_counts(_snapshots(spark, data_dir)))

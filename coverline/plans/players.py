@@ -35,7 +35,7 @@ def player_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of games that a player missed."""
-    return rosters.absence_spells(Views.of(spark, data_dir).roster)
+    return rosters.absence_spells(Views.of(spark, data_dir).roster).select(*rosters.SPELL_COLUMNS)
 
 
 def lineup_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:

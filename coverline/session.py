@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,16 +34,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those of some settings that the session has not made."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply some settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``changed_settings``, but settings that the session has made itself stay."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return changed_settings(spark, unset)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:

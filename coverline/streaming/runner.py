@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from coverline.session import default_settings
 from coverline.sources.warehouse import Warehouse
 
-# No row is ever dropped for being late, so no watermark ends state. It belongs on disk, not in heap.
+# No row is dropped for being late, so no watermark ends state. It belongs on disk, not in memory.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

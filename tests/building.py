@@ -87,16 +87,16 @@ def game(number: int, home: int = 1, away: int = 2, day: float = 0, **changes) -
 
 
 def event(number: int, home: int = 1, away: int = 2, day: float = 0, **changes) -> dict:
-    start = TIP_OFF + timedelta(days=day)
-    return {"event_id": number, "start_date": start, "league_slug": "HOOP"} | _teams(home, away) | changes
+    row = {"event_id": number, "start_date": TIP_OFF + timedelta(days=day), "league_slug": "HOOP"}
+    return row | _teams(home, away) | changes
 
 
-def odds(event_id: int | None, side: str | None, spread=None, moneyline=None, total=None, price=None) -> dict:
+def odds(event_id, side, spread=None, moneyline=None, total=None, price=None) -> dict:
     values = dict(zip(schemas.ODDS_VALUES, (moneyline, price, spread, total), strict=True))
     return {"event_id": event_id, "team_type": side, **values}
 
 
-def update(number: int, hours: float, event_id: int | None = 1, side: str | None = "Home", **values) -> dict:
+def update(number: int, hours: float, event_id=1, side="Home", **values) -> dict:
     return {"update_id": number, "fetched_at": at(hours), **odds(event_id, side, **values)}
 
 
@@ -127,7 +127,8 @@ def offer(event_id, market: str, *outcomes: tuple) -> dict:
 
 
 def spread_offer(event_id, home_line: float, home: int = 1, away: int = 2) -> dict:
-    return offer(event_id, "Spread", (name(away), "-108", -home_line), (name(home), "-112", home_line))
+    outcomes = (name(away), "-108", -home_line), (name(home), "-112", home_line)
+    return offer(event_id, "Spread", *outcomes)
 
 
 def category(groups: list | None, title: str = "Game Lines", subcategory=4511) -> dict:

@@ -10,8 +10,9 @@ from tests.comparing import rows_of
 
 def test_a_days_work(spark, folder, tmp_path, capsys):
     scores, lineup = [b.team_log(1, 1, 110), b.team_log(1, 2, 100)], [b.player_log(1, 1, 10)]
+    listing = b.listing(7, teamShortName2="ONE")
     folder.put(
-        book_payloads=[b.snapshot(1, [b.listing(7, teamShortName2="ONE")], [[b.spread_offer(7, -4)]])],
+        book_payloads=[b.snapshot(1, [listing], [[b.spread_offer(7, -4)]])],
         stats_payloads=[
             b.scoreboard(1, b.announced("0001")),
             b.log_response(2, "team_base", *scores),
@@ -20,8 +21,8 @@ def test_a_days_work(spark, folder, tmp_path, capsys):
             b.log_response(5, "player_advanced", *lineup),
         ],
     )
-    root, landing, grades, mirror = (str(tmp_path / n) for n in ("w", "landing", "grades", "mirror"))
-    b.write_rows(tmp_path / "landing" / "0.parquet", "odds_updates", [b.update(1, 9, 7, spread=-11)])
+    root, landing, grades, mirror = (str(tmp_path / n) for n in ("root", "in", "grades", "mirror"))
+    b.write_rows(tmp_path / "in" / "0.parquet", "odds_updates", [b.update(1, 9, 7, spread=-11)])
 
     main(["seed-slugs", "--warehouse", root, "--fix", "CUP", "ONE", "T01"])
     main(["beat-rates", "--landed", folder.path, "--warehouse", root, "--league", "CUP"])

@@ -55,13 +55,11 @@ def test_intervals_are_the_exact_bootstrap_percentiles(spark):
     def percentile(covers, losses, level):
         n = covers + losses
         ways = (comb(n, k) * covers**k * losses ** (n - k) for k in range(n + 1))
-        return next(k for k, total in enumerate(accumulate(ways)) if Fraction(total, n**n) >= level) / n
+        return sum(Fraction(total, n**n) < level for total in accumulate(ways)) / n
 
-    records = [(0, 4), (1, 0), (1, 1), (3, 7), (41, 41), (1500, 900)]
-    rates = frame(
-        spark,
-        "season string, team_id long, covers long, losses long, beat_rate double",
-        [("s", team, c, x, c / (c + x)) for team, (c, x) in enumerate(records)] + [("s", 9, 0, 0, None)],
-    )
-    expected = [(team, percentile(*r, 0.05), percentile(*r, 0.95)) for team, r in enumerate(records)]
+    records = dict(enumerate([(0, 4), (1, 0), (1, 1), (3, 7), (41, 41), (1500, 900)]))
+    decided = [("s", team, won, lost, won / (won + lost)) for team, (won, lost) in records.items()]
+    schema = "season string, team_id long, covers long, losses long, beat_rate double"
+    rates = frame(spark, schema, [*decided, ("s", 9, 0, 0, None)])
+    expected = [(team, percentile(*r, 0.05), percentile(*r, 0.95)) for team, r in records.items()]
     assert rows_of(beat_rate_intervals(rates), "team_id", "rate_low", "rate_high") == expected

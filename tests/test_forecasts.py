@@ -13,7 +13,8 @@ from tests.comparing import assert_same_table, rows_of
 def test_cover_probabilities_rank_and_score_better_than_a_coin(spark, large):
     found = fits.cover_probability_model(spark, large).toPandas()
     covers, losses = found.covered.sum(), (~found.covered).sum()
-    area = (found.p_cover.rank()[found.covered].sum() - covers * (covers + 1) / 2) / (covers * losses)
+    rank_sum = found.p_cover.rank()[found.covered].sum()
+    area = (rank_sum - covers * (covers + 1) / 2) / (covers * losses)
     assert len(found) >= 1000
     assert area >= 0.54
     assert -np.log(np.where(found.covered, found.p_cover, 1 - found.p_cover)).mean() < np.log(2)
@@ -24,7 +25,8 @@ def test_predicted_totals_beat_the_earlier_mean(spark, large):
     logs = pd.read_parquet(f"{large}/team_game_logs.parquet")
     earlier = logs[logs.game_id.isin(games.game_id)].groupby("game_id").pts.sum(min_count=2).mean()
     found = fits.total_points_model(spark, large).toPandas()
-    error, baseline = (np.linalg.norm(found.total_pts - guess) for guess in (found.predicted_pts, earlier))
+    error = np.linalg.norm(found.total_pts - found.predicted_pts)
+    baseline = np.linalg.norm(found.total_pts - earlier)
     assert len(found) >= 1000
     assert error <= 0.98 * baseline
 

@@ -1,7 +1,6 @@
 """Column expressions, on hand-picked values."""
 
 from datetime import date, datetime, timedelta
-from fractions import Fraction
 from math import comb
 
 import pytest
@@ -23,7 +22,8 @@ def apply(spark):
 
 def test_a_season_starts_in_september(apply):
     days = date(2023, 8, 31), date(2023, 9, 1), date(1999, 12, 1), date(2009, 2, 28), None
-    assert apply(dates.season_of, "date", *days) == ["2022-23", "2023-24", "1999-00", "2008-09", None]
+    seasons = ["2022-23", "2023-24", "1999-00", "2008-09", None]
+    assert apply(dates.season_of, "date", *days) == seasons
 
 
 def test_clock_arithmetic_ignores_the_hour_that_the_sessions_zone_skips(apply):
@@ -82,7 +82,7 @@ def test_hypergeometric_tail_matches_exact_fractions(spark):
         probability.hypergeometric_cdf("k", "n", "marked", "total")
     )
     expected = [
-        sum(Fraction(comb(m, i) * comb(total - m, n - i), comb(total, n)) for i in range(min(k, n) + 1))
+        sum(comb(m, i) * comb(total - m, n - i) for i in range(min(k, n) + 1)) / comb(total, n)
         for k, n, m, total in cases
     ]
     assert [row[0] for row in found.collect()] == pytest.approx(expected, rel=1e-11)

@@ -41,10 +41,12 @@ def test_planted_causes_of_absence_are_recovered(folder):
 
 
 def test_disguised_events_find_their_games_and_strays_find_none(folder, medium):
-    games, events = (pd.read_parquet(f"{medium}/{t}.parquet") for t in ("league_games", "book_events"))
+    games = pd.read_parquet(f"{medium}/league_games.parquet")
+    events = pd.read_parquet(f"{medium}/book_events.parquet")
     teams = ["home_team_slug", "away_team_slug"]
-    same = events.merge(games[["game_id", "game_et", *teams]].rename(columns={"game_et": "start_date"}))
-    held_out = same.drop_duplicates("game_id", keep=False).sample(90, random_state=0).set_index("event_id")
+    same = events.merge(games, left_on=["start_date", *teams], right_on=["game_et", *teams])
+    listed_once = same.drop_duplicates("game_id", keep=False).set_index("event_id")
+    held_out = listed_once.sample(90, random_state=0)
     truth, strays = held_out.game_id.iloc[:60], held_out.game_id.iloc[60:]
 
     # The slugs and the typo are made up, so that no rule can match these events.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverline.analytics.quality import table_health
 from coverline.analytics.views import Views
 from coverline.feeds.box_scores import PLAYERS
+from coverline.functions.naming import camel_case_columns
 from coverline.ingest import odds, runs, stats, upkeep
 from coverline.ingest.quarantine import quarantine_of, rejects_of
 from coverline.plans.catalog import sql_definitions
@@ -24,7 +25,8 @@ def test_runs_over_any_split_of_the_payloads_end_alike_and_a_rerun_changes_nothi
     landed, warehouse = Views.of(spark, folder.path), folder.warehouse(small_folder_bytes=0)
     for part in range(3):
         in_part = F.pmod(F.hash("payload_id"), 3) == part
-        runs.ingest_all(landed.book_payloads.where(in_part), landed.stats_payloads.where(in_part), warehouse)
+        book, league = landed.book_payloads.where(in_part), landed.stats_payloads.where(in_part)
+        runs.ingest_all(book, league, warehouse)
 
     tables = {
         "ingest_odds": odds_overview(warehouse),
@@ -41,7 +43,8 @@ def test_runs_over_any_split_of_the_payloads_end_alike_and_a_rerun_changes_nothi
 
 
 def test_stored_odds_stop_at_the_last_pre_game_line(folder):
-    warehouse = folder.put(team_odds=[b.odds(1, "Home", spread=-1, total=200, moneyline=b.NAN)]).warehouse()
+    stored = b.odds(1, "Home", spread=-1, total=200, moneyline=b.NAN)
+    warehouse = folder.put(team_odds=[stored]).warehouse()
     snapshots = [
         b.snapshot(3, [b.listing(1, state="STARTED")], [[b.spread_offer(1, -20)]]),
         b.snapshot(2, [b.listing(1)], [[b.spread_offer(1, -4)]]),
@@ -64,8 +67,9 @@ def test_what_cannot_load_is_kept_once_with_its_reasons(folder):
 
     quarantined = warehouse.read(quarantine_of(schemas.BOOK_PAYLOADS))
     assert rows_of(quarantined, "reason", "body") == [("bad_json", "<html>\n")]
-    rejects = warehouse.read(rejects_of(schemas.BOOK_PAYLOADS)).select("row_pos", F.inline("violations"))
-    assert rows_of(rejects) == [(1, "home_team_slug", "too_long"), (1, "start_date", "missing")]
+    rejects = warehouse.read(rejects_of(schemas.BOOK_PAYLOADS))
+    reasons = rows_of(rejects.select("row_pos", F.inline("violations")))
+    assert reasons == [(1, "home_team_slug", "too_long"), (1, "start_date", "missing")]
     assert warehouse.published(odds.AMBIGUOUS_SLUGS).count() == 2
     assert rows_of(warehouse.read(schemas.BOOK_EVENTS), "event_id") == [(1,)]
 
@@ -99,14 +103,15 @@ def test_a_backfill_loads_only_its_days_which_default_to_yesterday(folder):
     games = [b.game(n, day=n) for n in range(3)]
     warehouse = folder.put(league_games=games, team_game_logs=[b.team_log(2, 1, 50)]).warehouse()
     logs = [b.team_log(n, 1) for n in range(4)]
-    payloads = folder.rows(
-        "stats_payloads", [b.log_response(1, "team_base", *logs), b.log_response(2, "team_advanced", *logs)]
-    )
+    responses = [b.log_response(1, "team_base", *logs), b.log_response(2, "team_advanced", *logs)]
 
-    stats.backfill_logs(payloads, warehouse, run_date=date(2023, 1, 6))
-    assert rows_of(warehouse.read(schemas.TEAM_GAME_LOGS), "game_id", "pts") == [("0001", 100), ("0002", 50)]
-    stats.backfill_logs(payloads, warehouse, date(2023, 2, 1), first_day=date(2023, 1, 6))
-    assert rows_of(warehouse.read(schemas.TEAM_GAME_LOGS), "game_id", "pts") == [("0001", 100), ("0002", 100)]
+    def backfill(**days):
+        stats.backfill_logs(folder.rows("stats_payloads", responses), warehouse, **days)
+        return rows_of(warehouse.read(schemas.TEAM_GAME_LOGS), "game_id", "pts")
+
+    assert backfill(run_date=date(2023, 1, 6)) == [("0001", 100), ("0002", 50)]
+    later = backfill(run_date=date(2023, 2, 1), first_day=date(2023, 1, 6))
+    assert later == [("0001", 100), ("0002", 100)]
 
 
 def test_a_first_run_needs_no_tables_and_survives_a_broken_feed(spark, folder, tmp_path):
@@ -128,9 +133,11 @@ def test_seeding_twice_adds_nothing_and_an_invalid_row_refuses_all(folder):
 
 def test_a_copy_matches_columns_by_name_and_overwrites_by_key(folder):
     target = folder.warehouse()
+    first = folder.rows("book_events", [b.event(1)])
+    upkeep.copy_table(camel_case_columns(first), schemas.BOOK_EVENTS, target)
     for home_name in ("Zed", " Ñew "):
         events = folder.rows("book_events", [b.event(1, home_team_name=home_name)])
-        shuffled = events.select(*(F.col(name).alias(name.upper()) for name in reversed(events.columns)))
+        shuffled = events.selectExpr(*(f"{c} AS {c.upper()}" for c in reversed(events.columns)))
         upkeep.copy_table(shuffled, schemas.BOOK_EVENTS, target)
         assert_same_table(target.read(schemas.BOOK_EVENTS), events)
     with pytest.raises(ValueError, match="start_date"):

@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 def test_archiving_keeps_every_payload_exactly_and_once(spark, folder, tmp_path):
     # The bodies are made up to be awkward.
     bodies = [None, "", ' {"a":\r\n"ñ \U0001f3c0\\n"}\n', "\x00\t<html>"]
-    payloads = [b.payload(n, body, "odd/feed=1", hours=30 * n + 1e-7) for n, body in enumerate(bodies)]
+    payloads = [b.payload(n, body, "odd/feed=1", 30 * n + 1e-7) for n, body in enumerate(bodies)]
     archive = str(tmp_path / "archive")
     archive_payloads(folder.rows("stats_payloads", payloads[:3] * 2), archive)
     archive_payloads(folder.rows("stats_payloads", payloads[1:]), archive)

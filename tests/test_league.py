@@ -18,20 +18,21 @@ def test_a_scoreboard_keeps_leading_zeros_and_wall_clock_times(folder):
 
 
 def test_cells_are_found_by_header(folder):
-    folder.put(
-        stats_payloads=[
-            b.result_set(1, "team_advanced", ["TEAM_ID", "PTS", "GAME_ID", "POSS"], [[1, 9, "01", 98]]),
-            b.result_set(2, "team_advanced", ["POSS", "GAME_ID", "TEAM_ID"], [["98"], ["98", "01", "1"]]),
-            b.result_set(3, "team_advanced", ["poss", "GAME_ID", "TEAM_ID"], [[98, "01", 1]]),
-        ]
-    )
+    tables = {
+        1: (["TEAM_ID", "PTS", "GAME_ID", "POSS"], [[1, 9, "01", 98]]),
+        2: (["POSS", "GAME_ID", "TEAM_ID"], [["98"], ["98", "01", "1"]]),
+        3: (["poss", "GAME_ID", "TEAM_ID"], [[98, "01", 1]]),
+    }
+    folder.put(stats_payloads=[b.result_set(n, "team_advanced", *t) for n, t in tables.items()])
     columns = "payload_id", "row_pos", "game_id", "team_id", "pts", "poss"
     assert rows_of(folder.run(feeds.decode_result_set), *columns) == [
         (1, 0, "01", 1, None, 98),
         (2, 1, "01", 1, None, 98),
     ]
-    assert rows_of(folder.run(loads.enforce_constraints)) == [("team_advanced", 2, 0, "*", "ragged")]
-    assert rows_of(folder.run(loads.quarantine_payloads), "payload_id", "reason") == [(3, "bad_headers")]
+    violations = folder.run(loads.enforce_constraints)
+    assert rows_of(violations) == [("team_advanced", 2, 0, "*", "ragged")]
+    quarantined = folder.run(loads.quarantine_payloads)
+    assert rows_of(quarantined, "payload_id", "reason") == [(3, "bad_headers")]
 
 
 def test_a_box_score_takes_the_last_valid_row_of_each_half(folder):
@@ -43,15 +44,17 @@ def test_a_box_score_takes_the_last_valid_row_of_each_half(folder):
             b.log_response(4, "team_base", b.team_log(1, 1, 92, wl="Won", ast="n/a")),
         ]
     )
-    assert rows_of(folder.run(feeds.team_box_scores), "team_id", "pts", "mins", "poss") == [(1, 91, 47, 80)]
-    assert rows_of(folder.run(feeds.unpaired_log_rows)) == [("team_advanced", "0001", 2, 2, 1, b.at(1))]
+    scores, unpaired = folder.run(feeds.team_box_scores), folder.run(feeds.unpaired_log_rows)
+    assert rows_of(scores, "team_id", "pts", "mins", "poss") == [(1, 91, 47, 80)]
+    assert rows_of(unpaired) == [("team_advanced", "0001", 2, 2, 1, b.at(1))]
     violations = rows_of(folder.run(loads.enforce_constraints), "column_name", "violation")
     assert violations == [("ast", "missing"), ("wl", "too_long")]
 
 
 def test_missing_request_dates_default_to_the_day_or_the_day_before(folder):
     night = {"fetched_at": datetime(2023, 9, 2, 4, 59)}
-    folder.put(stats_payloads=[b.payload(1, None, "scoreboard") | night, b.payload(2, "", "team_base") | night])
+    requests = b.payload(1, None, "scoreboard"), b.payload(2, "", "team_base")
+    folder.put(stats_payloads=[request | night for request in requests])
     assert rows_of(folder.run(feeds.request_windows), "window_from", "window_days", "season") == [
         (date(2023, 8, 31), 1, "2022-23"),
         (date(2023, 9, 1), 1, "2023-24"),

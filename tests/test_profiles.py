@@ -46,12 +46,14 @@ def test_similar_players_are_the_true_nearest(spark, medium):
         for player, vector in zip(rows.player_id, standard_scores(rows).to_numpy(), strict=True)
     ]
     found = fits.similar_players(spark, medium)
-    assert_same_table(found, frame(spark, RESULT, list(brute_force(points, 5))).toDF(*found.columns))
+    expected = frame(spark, RESULT, list(brute_force(points, 5)))
+    assert_same_table(found, expected.toDF(*found.columns))
 
 
 def test_roles_are_tight_clusters(spark, medium):
     rates = players.player_season_rates(spark, medium).where("total_poss >= 200")
-    found = rates.join(fits.player_role_clusters(spark, medium), ["season", "player_id"], "full").toPandas()
+    roles = fits.player_role_clusters(spark, medium)
+    found = rates.join(roles, ["season", "player_id"], "full").toPandas()
     profiles = standard_scores(found)
     means = profiles.groupby(found.role_id).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means.to_numpy(), axis=2)

@@ -12,8 +12,10 @@ from coverline.plans import fits, players, teams
 @pytest.fixture
 def results(unruly_league):
     """Each game between two teams that both have a log."""
-    games = pd.read_parquet(f"{unruly_league}/league_games.parquet").query("home_team_id != away_team_id")
-    points = pd.read_parquet(f"{unruly_league}/team_game_logs.parquet").set_index(["game_id", "team_id"]).pts
+    schedule = pd.read_parquet(f"{unruly_league}/league_games.parquet")
+    logs = pd.read_parquet(f"{unruly_league}/team_game_logs.parquet")
+    games = schedule.query("home_team_id != away_team_id")
+    points = logs.set_index(["game_id", "team_id"]).pts
     for side in ("home", "away"):
         games = games.join(points.rename(side), ["game_id", f"{side}_team_id"], how="inner")
     year = games.game_et.dt.year - (games.game_et.dt.month < 9)
@@ -36,7 +38,8 @@ def test_power_ratings_solve_their_defining_equations(spark, unruly_league, resu
             for team, opponent, sign in ((home, away, 1), (away, home, -1)):
                 system.loc[team, [team, opponent]] += [1, -1]
                 margins[team] += sign * (game.margin - games.margin.mean())
-        assert list(rated.rating) == pytest.approx(100 + np.linalg.solve(system, margins), abs=0.004)
+        strengths = np.linalg.solve(system, margins)
+        assert list(rated.rating) == pytest.approx(100 + strengths, abs=0.004)
         assert list(rated.games) == list(np.diag(system) - 1)
         assert rated.home_edge.to_numpy() == pytest.approx(games.margin.mean())
 
@@ -53,8 +56,10 @@ def test_elo_equals_playing_the_weeks_one_by_one(spark, unruly_league, results):
         for team, own in surprises.items():
             before = rating[season, team]
             rating[season, team] += 20 * sum(own)
-            expected[season, team, week] = pytest.approx((len(own), before, rating[season, team]), rel=1e-12)
-    assert {row[:3]: row[3:] for row in fits.elo_ratings(spark, unruly_league).collect()} == expected
+            after = rating[season, team]
+            expected[season, team, week] = pytest.approx((len(own), before, after), rel=1e-12)
+    found = fits.elo_ratings(spark, unruly_league).collect()
+    assert {row[:3]: row[3:] for row in found} == expected
 
 
 def test_player_impacts_are_the_ridge_solution(spark, unruly_league):

@@ -9,8 +9,12 @@ from tests.comparing import assert_same_table, rows_of, run_sql
 
 
 def test_the_sql_function_takes_the_team_as_its_argument(spark, folder):
-    folder.put(book_events=[b.event(1), b.event(2, 3, 4), b.event(3, day=1)], league_games=[b.game(1), b.game(2, 3, 4)])
-    assert rows_of(folder.run(links.team_event_crosswalk, team="T02")) == [(1, "0001", date(2023, 1, 4))]
+    folder.put(
+        book_events=[b.event(1), b.event(2, 3, 4), b.event(3, day=1)],
+        league_games=[b.game(1), b.game(2, 3, 4)],
+    )
+    away_team = folder.run(links.team_event_crosswalk, team="T02")
+    assert rows_of(away_team) == [(1, "0001", date(2023, 1, 4))]
     assert rows_of(spark.sql("SELECT event_id FROM team_event_crosswalk('T03')")) == [(2,)]
     assert folder.run(links.team_event_crosswalk, team="' OR ''='").isEmpty()
 
@@ -22,13 +26,15 @@ def test_only_the_newest_listing_of_a_game_is_graded(folder):
         team_odds=[b.odds(1, "Away", 9), b.odds(2, "Home", -4), b.odds(2, "Away", b.NAN)],
         team_game_logs=[b.team_log(1, 1, 104), b.team_log(1, 2, 100)],
     )
-    assert rows_of(folder.run(teams.grade_spreads), "team_id", "event_id", "grade") == [(1, 2, "push")]
+    grades = folder.run(teams.grade_spreads)
+    assert rows_of(grades, "team_id", "event_id", "grade") == [(1, 2, "push")]
     assert rows_of(folder.run(teams.team_beat_rate)) == [("2022-23", 1, 1, 0, 1, 0, None)]
 
 
 def test_a_player_belongs_to_the_team_of_their_latest_appearance(folder):
     games = [b.game(n, 1, 9, day=n) for n in (1, 2, 3, 5, 6, 7, 300)] + [b.game(4, 2, 9, day=4)]
-    logs = [b.player_log(n, team, 10) for n, team in ((2, 1), (4, 2), (6, 1))] + [b.player_log(3, 1, 10, 0)]
+    logs = [b.player_log(n, team, 10) for n, team in ((2, 1), (4, 2), (6, 1))]
+    logs.append(b.player_log(3, 1, 10, mins=0))
     folder.put(league_games=games, player_game_logs=logs)
 
     assert rows_of(folder.run(players.player_availability), "game_id", "team_id", "available") == [
@@ -50,7 +56,7 @@ def test_form_carries_over_the_blocks_of_a_very_long_season(folder, split_hot_ke
         league_games=[b.game(n, day=n / 10) for n in numbers],
         book_events=[b.event(day, day=day) for day in range(212)],
         team_odds=[b.odds(day, "Home", day % 5) for day in range(212)],
-        team_game_logs=[b.team_log(n, team, 100 + n * team % 7) for n in numbers for team in (1, 2)],
+        team_game_logs=[b.team_log(n, t, 100 + n * t % 7) for n in numbers for t in (1, 2)],
     )
     expected = run_sql(sql_definitions()["rolling_team_form"], folder.path)
     assert expected.num_rows == 2100

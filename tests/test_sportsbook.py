@@ -12,7 +12,11 @@ ODDS = ("event_id", "team_type", *b.schemas.ODDS_VALUES)
 
 
 def test_a_snapshot_becomes_events_and_odds(folder):
-    events = [b.listing("101", teamShortName1="LONG"), b.listing(102, 3, 4), b.listing(103, state="STARTED")]
+    events = [
+        b.listing("101", teamShortName1="LONG"),
+        b.listing(102, 3, 4),
+        b.listing(103, state="STARTED"),
+    ]
     groups = [
         [
             b.spread_offer("101", -5.5),
@@ -62,7 +66,8 @@ def test_only_the_first_category_subcategory_and_offer_count(folder):
 
 def test_a_market_without_lines_is_dropped_and_its_neighbours_stay(folder):
     group = [b.offer(1, "Spread", (HOME, "-110")), b.offer(None, "Moneyline", (HOME, "-200"))]
-    found = folder.put(book_payloads=[b.snapshot(1, [b.listing(1)], [None, group])]).run(feeds.odds_wide)
+    folder.put(book_payloads=[b.snapshot(1, [b.listing(1)], [None, group])])
+    found = folder.run(feeds.odds_wide)
     assert rows_of(found, *ODDS) == [(1, "Home", -200, None, None, None)]
 
 

@@ -62,7 +62,8 @@ def test_a_late_update_fills_gaps_but_overwrites_nothing(land, run):
 
 def test_a_late_snapshot_changes_no_newer_value(land, run):
     for number, hours, home in ((1, 5, 1), (2, 1, 3)):
-        snapshot = b.snapshot(number, [b.listing(1, home)], [[b.spread_offer(1, hours, home)]], hours)
+        groups = [[b.spread_offer(1, hours, home)]]
+        snapshot = b.snapshot(number, [b.listing(1, home)], groups, hours)
         warehouse = run(ingest.stream_snapshots, land("book_payloads", snapshot))
     assert rows_of(warehouse.read(schemas.TEAM_ODDS), "spread_line") == [(-5,), (5,)]
     assert rows_of(warehouse.read(schemas.BOOK_EVENTS), "home_team_slug") == [("T01",)]
@@ -81,11 +82,13 @@ def test_halves_wait_for_each_other_and_can_be_corrected_apart(land, run):
 
 def test_late_quotes_add_alter_and_withdraw_alerts(land, run):
     def deliver(*updates, crash_after=None):
-        warehouse = run(lines.stream_move_alerts, land("odds_updates", *updates), crash_after=crash_after)
+        stream = land("odds_updates", *updates)
+        warehouse = run(lines.stream_move_alerts, stream, crash_after=crash_after)
         return rows_of(lines.standing_alerts(warehouse), "update_id", "old_line", "new_line")
 
     assert deliver(b.update(1, 1, spread=0), b.update(2, 9, spread=3)) == [(2, 0, 3)]
-    assert deliver(b.update(3, 3, spread=-2), crash_after="home_spread_quotes") == [(2, -2, 3), (3, 0, -2)]
+    late = b.update(3, 3, spread=-2)
+    assert deliver(late, crash_after="home_spread_quotes") == [(2, -2, 3), (3, 0, -2)]
     assert deliver(b.update(4, 5, spread=2), b.update(2, 9, spread=3)) == [(3, 0, -2), (4, -2, 2)]
     assert deliver(b.update(5, 10, spread=5), crash_after="line_move_alerts")[-1] == (5, 3, 5)
 
@@ -106,11 +109,13 @@ def test_feed_health_tells_deliveries_from_payloads(land, run):
     run(health.stream_feed_health, land("stats_payloads", good))
     again = land("stats_payloads", good, b.payload(2, "", "scoreboard"))
     warehouse = run(health.stream_feed_health, again, crash_after=health.FEED_HEALTH.name)
-    assert rows_of(warehouse.read(health.FEED_HEALTH)) == [("scoreboard", date(2023, 1, 4), 3, 2, 1, b.at(1))]
+    days = rows_of(warehouse.read(health.FEED_HEALTH))
+    assert days == [("scoreboard", date(2023, 1, 4), 3, 2, 1, b.at(1))]
 
 
 def test_links_appear_once_whichever_side_comes_first(land, run):
-    run(games.stream_links, land("book_events", b.event(1)), land("league_games", b.game(2, day=900)))
+    events = land("book_events", b.event(1))
+    run(games.stream_links, events, land("league_games", b.game(2, day=900)))
     events = land("book_events", b.event(2, day=900), b.event(3))
     warehouse = run(games.stream_links, events, land("league_games", b.game(1)))
     links = rows_of(games.streamed_links(warehouse), "event_id", "game_id")
@@ -118,7 +123,8 @@ def test_links_appear_once_whichever_side_comes_first(land, run):
 
 
 def test_a_game_is_graded_once_when_its_second_score_arrives(folder, land, run):
-    folder.put(league_games=[b.game(1)], book_events=[b.event(1)], team_odds=[b.odds(1, "Home", -3)])
+    folder.put(league_games=[b.game(1)], book_events=[b.event(1)])
+    folder.put(team_odds=[b.odds(1, "Home", -3)])
     warehouse = run(games.stream_beat_rates, land("team_game_logs", b.team_log(1, 1, 104)))
     assert warehouse.read(games.BEAT_RATES).isEmpty()
     second = land("team_game_logs", b.team_log(1, 2, 100))

@@ -35,7 +35,7 @@ def test_any_delivery_equals_applying_updates_in_order(spark, tmp_path, small_fo
     chance = random.Random(small_folder_bytes)
     stored = [(key, "stored", chance.choice([1.0, NAN]), -1) for key in range(2000)]
     updates = [
-        (chance.randrange(1990, 2010), f"v{n}", chance.choice([None, NAN, n / 2]), n, [-(n // 3), n])
+        (chance.randrange(1990, 2010), str(n), chance.choice([None, NAN, n / 2]), n, [-(n // 3), n])
         for n in range(100)
     ]
     frame(spark, SPEC.ddl, stored).write.parquet(str(tmp_path / "things.parquet"))

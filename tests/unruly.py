@@ -7,6 +7,7 @@ deliberately broken responses, is made up for the tests.
 import json
 import random
 
+from coverline.feeds.league import LOG_FEED_NAMES
 from tests import building as b
 
 _ODD_NUMBERS = [None, b.NAN, float("inf"), 0.0, -0.0]
@@ -46,7 +47,8 @@ def _odds_values(chance: random.Random) -> dict:
 
 def _stats(chance: random.Random) -> dict:
     counts = {stat: chance.randint(0, 3) for stat in b.schemas.BOX_STATS if stat != "pts"}
-    return counts | {"wl": chance.choice("WLw"), "poss": _usually(chance, chance.randint(60, 99), 0)}
+    poss = _usually(chance, chance.randint(60, 99), 0)
+    return counts | {"wl": chance.choice("WLw"), "poss": poss}
 
 
 def _stored_tables(chance: random.Random) -> dict[str, list[dict]]:
@@ -63,7 +65,8 @@ def _stored_tables(chance: random.Random) -> dict[str, list[dict]]:
             sides = _usually(chance, ["Home", "Away"], ["Home"], ["Away", "home"], [])
             odds += [b.odds(len(events), side, **_odds_values(chance)) for side in sides]
         for team in _usually(chance, [home, away], [home], [home, away, 9], []):
-            team_logs[number, team] = b.team_log(number, team, chance.randint(99, 103), **_stats(chance))
+            pts = chance.randint(99, 103)
+            team_logs[number, team] = b.team_log(number, team, pts, **_stats(chance))
             for seat in chance.sample(range(5), _usually(chance, 3, 0, 5)):
                 player = 10 * _usually(chance, team, team, team, 2) + seat
                 mins = _usually(chance, chance.choice([8.5, 24, 31.25]), 0, b.NAN, float("inf"))
@@ -99,62 +102,81 @@ def _damaged(chance: random.Random, payload: dict) -> dict:
     }
 
 
-def _snapshot(chance: random.Random, number: int) -> dict:
-    def event_id():
-        known = chance.choice([1, 2, 3, 5_000_000_000])
-        return _usually(chance, str(known), known, None, "ev-1", "1.5")
-
-    def listing():
-        entry = b.listing(
-            event_id(),
-            state=_usually(chance, "NOT_STARTED", "STARTED", None),
-            startDate=_usually(chance, "2023-03-12T07:30:00.1234560Z", "2023-03-12T02:30:00Z", "TBD"),
-            teamShortName1=_usually(chance, "T02", "LONG", "LONGER", "TWO", "ÑÖÉ", None),
-            nameIdentifier=_usually(
-                chance, "T02 Club @ T01 Club", " T01 Club\t @  T02 Club @ X", "A@B", "é" * 31 + " @ B"
-            ),
+def _event_id(chance: random.Random):
+    known = chance.choice([1, 2, 3, 5_000_000_000])
+    return _usually(chance, str(known), known, None, "ev-1", "1.5")
+
+
+def _listing(chance: random.Random):
+    odd_names = " T01 Club\t @ \u00a0T02 Club @ X", "A@B", "é" * 31 + " @ B"
+    entry = b.listing(
+        _event_id(chance),
+        state=_usually(chance, "NOT_STARTED", "STARTED", None),
+        startDate=_usually(chance, "2023-03-12T07:30:00.1234560Z", "2023-03-12T02:30:00Z", "TBD"),
+        teamShortName1=_usually(chance, "T02", "LONG", "LONGER", "TWO", "ÑÖÉ", None),
+        nameIdentifier=_usually(chance, "T02 Club @ T01 Club", *odd_names),
+    )
+    return _usually(chance, entry, entry | {"eventStatus": "soon"}, None, 5)
+
+
+def _offer(chance: random.Random) -> dict:
+    market = chance.choice(["Spread", "Moneyline", "Total", "Other"])
+    labels = ["Over", "Under"] if market == "Total" else [b.name(1), b.name(2)]
+    outcomes = [
+        (
+            _usually(chance, chance.choice(labels), "T01 Clup", "Over", None),
+            _usually(chance, f"{chance.randint(-300, 300):+d}", 150, "110.5", "EVEN", "−110", None),
+            _usually(chance, chance.randint(-9, 9) / 2, "+3.5", "NaN", None),
         )
-        return _usually(chance, entry, entry | {"eventStatus": "soon"}, None, 5)
+        for _ in range(chance.randint(0, 3))
+    ]
+    return b.offer(_event_id(chance), market, *outcomes)
 
-    def outcome(labels):
-        price = _usually(chance, f"{chance.randint(-300, 300):+d}", 150, "110.5", "EVEN", "−110", None)
-        line = _usually(chance, chance.randint(-9, 9) / 2, "+3.5", "NaN", None)
-        return _usually(chance, chance.choice(labels), "T01 Clup", "Over", None), price, line
 
-    def offer():
-        market = chance.choice(["Spread", "Moneyline", "Total", "Other"])
-        labels = ["Over", "Under"] if market == "Total" else [b.name(1), b.name(2)]
-        return b.offer(event_id(), market, *(outcome(labels) for _ in range(chance.randint(0, 3))))
+def _snapshot(chance: random.Random, number: int) -> dict:
+    events = [_listing(chance) for _ in range(chance.randint(0, 6))]
+    groups = [
+        _usually(chance, [_offer(chance) for _ in range(5)], None, [])
+        for _ in range(chance.randint(0, 5))
+    ]
+    events = _usually(chance, events, events, None, "none")
+    return _damaged(chance, b.snapshot(number, events, groups))
 
-    events = [listing() for _ in range(chance.randint(0, 6))]
-    groups = [_usually(chance, [offer() for _ in range(5)], None, []) for _ in range(chance.randint(0, 5))]
-    return _damaged(chance, b.snapshot(number, _usually(chance, events, events, None, "none"), groups))
 
+def _game_id(chance: random.Random) -> str | None:
+    return _usually(chance, f"{chance.choice([1, 1, 2, 3, 900, 901]):04d}", None, "9" * 26, "0777")
 
-def _response(chance: random.Random, number: int) -> dict:
-    feed = chance.choice(["scoreboard", "team_base", "team_advanced", "player_base", "player_advanced"])
 
-    def game_id():
-        return _usually(chance, f"{chance.choice([1, 1, 2, 3, 900, 901]):04d}", None, "9" * 26, "0777")
+def _announced(chance: random.Random) -> dict:
+    game_et = _usually(chance, f"2023-10-{chance.randint(19, 21)}T19:30:00Z", "TBD", None)
+    odd_team = {"teamId": "3", "teamTricode": "FOUR", "teamName": None}
+    flaws = _usually(chance, {}, {"awayTeam": odd_team}, {"homeTeam": 1})
+    return b.announced(_game_id(chance), game_et, **flaws)
+
 
-    def announced():
-        game_et = _usually(chance, f"2023-10-{chance.randint(19, 21)}T19:30:00Z", "TBD", None)
-        odd_team = {"teamId": "3", "teamTricode": "FOUR", "teamName": None}
-        return b.announced(game_id(), game_et, **_usually(chance, {}, {"awayTeam": odd_team}, {"homeTeam": 1}))
+def _cells(chance: random.Random, columns: list[str]):
+    log = b.player_log(0, chance.randint(1, 3), chance.choice([10, 11]), 47.98, **_stats(chance))
+    spoilt = {chance.choice(columns): chance.choice([None, "n/a", "31:20", "7", 2.5, 2**40])}
+    log |= {"game_id": _game_id(chance), "tov": chance.choice([1, 2.75])}
+    log |= _usually(chance, {}, spoilt)
+    row = [log[column] for column in columns]
+    return _usually(chance, row, row[1:], [*row, 1], None, "row")
 
-    def log():
-        row = b.player_log(0, chance.randint(1, 3), chance.choice([10, 11, 20]), 47.98, **_stats(chance))
-        spoilt = {chance.choice(list(row)): chance.choice([None, "n/a", "31:20", "7", 2.5, 2**40])}
-        return row | {"game_id": game_id(), "tov": chance.choice([1, 2.75])} | _usually(chance, {}, spoilt)
 
-    if feed == "scoreboard":
-        response = b.scoreboard(number, *(announced() for _ in range(chance.randint(0, 9))))
+def _result_set(chance: random.Random, number: int) -> dict:
+    columns = b.SPECS["player_game_logs"].columns
+    chance.shuffle(columns)
+    headers = ["MIN" if column == "mins" else column.upper() for column in columns]
+    headers[0] = _usually(chance, headers[0], None, "PTS", "a--b_c2d", "_")
+    rows = [_cells(chance, columns) for _ in range(chance.randint(0, 8))]
+    return b.result_set(number, chance.choice(LOG_FEED_NAMES), headers, rows)
+
+
+def _response(chance: random.Random, number: int) -> dict:
+    if chance.random() < 0.2:
+        response = b.scoreboard(number, *(_announced(chance) for _ in range(chance.randint(0, 9))))
     else:
-        columns = chance.sample(sorted(log()), len(log()))
-        headers = ["MIN" if column == "mins" else column.upper() for column in columns]
-        headers = _usually(chance, headers, *([odd, *headers[1:]] for odd in (None, "PTS", "a--b_c2d", "_")))
-        rows = [[cells[column] for column in columns] for cells in (log() for _ in range(chance.randint(0, 8)))]
-        rows = [_usually(chance, row, row[1:], [*row, 1], None, "row") for row in rows]
-        response = b.result_set(number, feed, headers, rows)
-    bounds = {end: chance.choice([None, b.at(24 * chance.choice(_DAYS)).date()]) for end in ("date_from", "date_to")}
-    return _damaged(chance, response) | bounds | {"feed": _usually(chance, feed, feed, feed, "injuries")}
+        response = _result_set(chance, number)
+    for bound in ("date_from", "date_to"):
+        response[bound] = chance.choice([None, b.at(24 * chance.choice(_DAYS)).date()])
+    return _damaged(chance, response) | _usually(chance, {}, {}, {}, {"feed": "injuries"})
