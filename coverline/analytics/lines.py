@@ -190,7 +190,7 @@ def spread_steps(quotes: DataFrame) -> DataFrame:
 
 def _with_start(quotes: DataFrame, events: DataFrame) -> DataFrame:
     starts = events.select("event_id", book_time_to_utc("start_date").alias("start_utc"))
-    return salted_join(quotes, starts, "event_id", spread_by="update_id")
+    return salted_join(quotes, starts, ["event_id"], spread_by="update_id")
 
 
 def _by_update_order(pick: str, value: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverline.functions.dates import LEAGUE_ZONE, book_time_to_utc, season_of, utc_to_zone
+from coverline.operators.skew import salted_join
 
 MATCH_KEY = ["game_date", "home_team_slug"]
 CROSSWALK_FUNCTION = "team_event_crosswalk"
@@ -40,8 +41,7 @@ def event_crosswalk(events: DataFrame, games: DataFrame) -> DataFrame:
     """All pairs of event and game, marking the one event that counts for a relisted game."""
     chosen = chosen_events(events).withColumnRenamed("event_id", "chosen_id")
     return (
-        event_game_pairs(events, games)
-        .join(chosen, MATCH_KEY)
+        salted_join(dated_events(events), games.join(chosen, MATCH_KEY), MATCH_KEY, "event_id")
         .withColumn("is_chosen", F.expr("event_id = chosen_id"))
         .select("event_id", "game_id", "game_date", "events_for_game", "is_chosen")
     )
@@ -68,14 +68,18 @@ def feed_coverage(events: DataFrame, games: DataFrame) -> DataFrame:
     listed = dated_events(events).selectExpr(
         "away_team_slug", "game_date AS day", "game_date AS event_date", "true AS in_odds"
     )
-    return scheduled.join(listed, ["away_team_slug", "day"], "full").drop("day")
+    # This is a full outer join in two parts, because Spark can split a skewed key in each of those.
+    key = ["away_team_slug", "day"]
+    unlisted = scheduled.join(listed.distinct(), key, "left_anti")
+    paired = listed.join(scheduled, key, "left")
+    return unlisted.unionByName(paired, allowMissingColumns=True).drop("day")
 
 
 def unmatched(events: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The dated events that match no game, and the games that match no event."""
     listed = dated_events(events)
     return (
-        listed.join(games.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti"),
+        listed.join(games, MATCH_KEY, "left_anti"),
         games.join(listed.select(*MATCH_KEY).distinct(), MATCH_KEY, "left_anti"),
     )
 

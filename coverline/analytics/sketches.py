@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coverline.functions.dates import month_label
 
 _QUANTILE_ACCURACY = 10_000  # Ranks are off by at most 0.01 percent.
-_HLL_LOG2_BUCKETS = 14  # Distinct counts have a standard error of 0.8 percent.
+_LOG2_KEPT_HASHES = 14  # Distinct counts have a standard error of 0.8 percent.
 _TRACKED_EVENTS = 4_000  # Counts are off by less than 0.1 percent of a month's rows.
 
 
@@ -26,18 +26,22 @@ def line_error_quantiles(graded: DataFrame, pcts: Sequence[int] = (5, 25, 50, 75
 
 
 def quoted_events(updates: DataFrame) -> DataFrame:
-    """About how many different events were quoted per month. ``ALL`` merges those sketches."""
+    """About how many different events were quoted per month. ``ALL`` merges those sketches.
+
+    A sketch keeps the smallest hashes, so neither the order of rows nor repeats change an estimate.
+    """
+    merged = F.theta_union_agg("events", _LOG2_KEPT_HASHES)
     return (
         _by_month(updates)
         .agg(
             F.expr("count(*) AS deliveries"),
-            F.hll_sketch_agg("event_id", _HLL_LOG2_BUCKETS).alias("events"),
+            F.theta_sketch_agg("event_id", _LOG2_KEPT_HASHES).alias("events"),
         )
         .withColumn("fetch_month", month_label("month"))
         .rollup("fetch_month")
         .agg(
             F.expr("sum(deliveries) AS deliveries"),
-            F.hll_sketch_estimate(F.hll_union_agg("events")).alias("events_estimate"),
+            F.theta_sketch_estimate(merged).alias("events_estimate"),
         )
         .fillna("ALL")
     )

@@ -11,7 +11,7 @@ from coverline.functions.parsing import parse_id, parse_sql, parse_wall_clock
 from coverline.operators.constraints import is_valid, violations
 from coverline.operators.spec import TableSpec
 from coverline.sources.bodies import unreadable_reason, with_document
-from coverline.sources.schemas import BOX_STATS, LOG_LIMITS
+from coverline.sources.schemas import BOX_STATS, PLAYER_GAME_LOGS, TEAM_GAME_LOGS
 
 SCOREBOARD = "scoreboard"
 
@@ -28,15 +28,21 @@ CELL_TYPES = {
 BASE_VALUES = ("wl", "mins", *BOX_STATS)
 
 
-def _log_feed(name: str, key: tuple[str, ...], values: tuple[str, ...]) -> TableSpec:
+def _log_feed(
+    name: str, key: tuple[str, ...], values: tuple[str, ...], table: TableSpec
+) -> TableSpec:
+    """What a feed must send to fill its part of a table, which may cut a decimal to 32 bits."""
     types = {column: CELL_TYPES[column] for column in key + values}
-    return TableSpec(name, types, key, {c: n for c, n in LOG_LIMITS.items() if c in types})
+    cut = [c for c, kind in types.items() if (kind, table.types[c]) == ("double", "int")]
+    max_chars = {c: most for c, most in table.max_chars.items() if c in types}
+    return TableSpec(name, types, key, max_chars, max_abs=dict.fromkeys(cut, 2**31 - 1))
 
 
-TEAM_BASE = _log_feed("team_base", ("game_id", "team_id"), BASE_VALUES)
-TEAM_ADVANCED = _log_feed("team_advanced", TEAM_BASE.key, ("poss",))
-PLAYER_BASE = _log_feed("player_base", ("game_id", "team_id", "player_id"), BASE_VALUES)
-PLAYER_ADVANCED = _log_feed("player_advanced", PLAYER_BASE.key, ("poss",))
+_TEAM_KEY, _PLAYER_KEY = ("game_id", "team_id"), ("game_id", "team_id", "player_id")
+TEAM_BASE = _log_feed("team_base", _TEAM_KEY, BASE_VALUES, TEAM_GAME_LOGS)
+TEAM_ADVANCED = _log_feed("team_advanced", _TEAM_KEY, ("poss",), TEAM_GAME_LOGS)
+PLAYER_BASE = _log_feed("player_base", _PLAYER_KEY, BASE_VALUES, PLAYER_GAME_LOGS)
+PLAYER_ADVANCED = _log_feed("player_advanced", _PLAYER_KEY, ("poss",), PLAYER_GAME_LOGS)
 LOG_FEEDS = (TEAM_BASE, TEAM_ADVANCED, PLAYER_BASE, PLAYER_ADVANCED)
 LOG_FEED_NAMES = [feed.name for feed in LOG_FEEDS]
 

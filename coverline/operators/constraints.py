@@ -19,7 +19,7 @@ def is_valid(spec: TableSpec) -> Column:
 
 
 def violations(spec: TableSpec) -> Column:
-    """Every column of a row that is ``missing`` or ``too_long``."""
+    """Every column of a row that is ``missing``, ``too_long`` or ``too_large``."""
     each = ", ".join(
         f"if({test}, struct('{name}' AS column_name, '{kind}' AS violation), NULL)"
         for test, name, kind in _rules(spec)
@@ -76,4 +76,5 @@ def _rules(spec: TableSpec) -> list[tuple[str, str, str]]:
     return [
         *((f"{name} IS NULL", name, "missing") for name in spec.required),
         *((f"length({name}) > {most}", name, "too_long") for name, most in spec.max_chars.items()),
+        *((f"abs({name}) > {most}", name, "too_large") for name, most in spec.max_abs.items()),
     ]

@@ -75,18 +75,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return HotKeys(is_hot, slice_no, many_copies=len(set(cuts)) < len(cuts))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
     """Inner join that deals a hot key's rows over all partitions by their ``spread_by`` value.
 
     Only the lookup rows of hot keys are replicated.
     """
-    hot = find_hot_keys(rows, [key], order=[])
+    hot = find_hot_keys(rows, keys, order=[])
     if hot is None:
-        return rows.join(lookup, key)
+        return rows.join(lookup, keys)
     shares = F.when(hot.is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(replicated, [key, "_salt"]).drop("_salt")
+    return salted.join(replicated, [*keys, "_salt"]).drop("_salt")
 
 
 class Timeline:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, key, length limits and merge rules.
+    """A table's columns, key, limits and merge rules.
 
     When a key is written again, the newest row replaces every column, with two exceptions.
     A ``keep_present`` column may be missing and keeps its newest value that is not.
@@ -17,11 +17,12 @@ class TableSpec:
     types: Mapping[str, str]
     key: tuple[str, ...]
     max_chars: Mapping[str, int] = field(default_factory=dict)
+    max_abs: Mapping[str, int] = field(default_factory=dict)
     keep_present: tuple[str, ...] = ()
     keep_first: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        named = {*self.key, *self.max_chars, *self.keep_present, *self.keep_first}
+        named = {*self.key, *self.max_chars, *self.max_abs, *self.keep_present, *self.keep_first}
         if unknown := named - set(self.types):
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}.")
 

@@ -19,4 +19,6 @@ WHERE value IS NULL
    OR length(value) > CASE WHEN name LIKE '%team_slug' THEN 3 WHEN name LIKE '%team_name' THEN 30
                            WHEN name = 'game_id' THEN 25 WHEN name = 'wl' THEN 1 END
 UNION ALL
+SELECT feed, payload_id, row_pos, name, 'too_large' FROM result_set_cells WHERE too_large
+UNION ALL
 SELECT feed, payload_id, row_pos, '*', 'ragged' FROM result_set_rows WHERE ragged

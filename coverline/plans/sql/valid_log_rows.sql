@@ -3,5 +3,6 @@
 SELECT *, row_number() OVER (PARTITION BY feed, game_id, team_id, player_id
                              ORDER BY fetched_at DESC, payload_id DESC, row_pos DESC) AS recency
 FROM decode_result_set
-ANTI JOIN (SELECT payload_id, row_pos FROM result_set_cells WHERE value IS NULL) USING (payload_id, row_pos)
+ANTI JOIN (SELECT payload_id, row_pos FROM result_set_cells WHERE value IS NULL OR too_large)
+     USING (payload_id, row_pos)
 WHERE length(game_id) <= 25 AND coalesce(length(wl), 0) <= 1

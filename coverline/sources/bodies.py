@@ -24,7 +24,7 @@ def read_payloads(landed: Warehouse, spec: TableSpec) -> DataFrame:
     """
     payloads, cores = landed.read(spec), landed.spark.sparkContext.defaultParallelism
     if landed.size(spec) < cores * _SMALLEST_SPLIT_BYTES:
-        return payloads.repartition(cores, "payload_id")
+        return payloads.repartition(cores)
     return payloads
 
 

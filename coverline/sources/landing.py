@@ -13,8 +13,8 @@ _FOLDERS = ["feed", "fetch_date"]
 _IDENTITY = [*_FOLDERS, "payload_id"]
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# The default format would cut times to milliseconds.
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# The defaults would cut times to milliseconds and refuse the body of a long backfill.
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": 2**31 - 1}
 
 
 def archive_payloads(payloads: DataFrame, folder: str) -> None:

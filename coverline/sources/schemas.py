@@ -17,7 +17,7 @@ _TEAM_LIMITS = {
     "away_team_name": 30,
     "home_team_name": 30,
 }
-LOG_LIMITS = {"game_id": 25, "wl": 1}
+_LOG_LIMITS = {"game_id": 25, "wl": 1}
 
 BOOK_PAYLOADS = TableSpec(
     "book_payloads",
@@ -93,7 +93,7 @@ LEAGUE_GAMES = TableSpec(
         "home_team_name": "string",
     },
     key=("game_id",),
-    max_chars={"game_id": LOG_LIMITS["game_id"], **_TEAM_LIMITS},
+    max_chars={"game_id": _LOG_LIMITS["game_id"], **_TEAM_LIMITS},
 )
 
 TEAM_GAME_LOGS = TableSpec(
@@ -107,7 +107,7 @@ TEAM_GAME_LOGS = TableSpec(
         "mins": "int",
     },
     key=("game_id", "team_id"),
-    max_chars=LOG_LIMITS,
+    max_chars=_LOG_LIMITS,
 )
 
 PLAYER_GAME_LOGS = TableSpec(
@@ -122,7 +122,7 @@ PLAYER_GAME_LOGS = TableSpec(
         "poss": "int",
     },
     key=("game_id", "player_id"),
-    max_chars=LOG_LIMITS,
+    max_chars=_LOG_LIMITS,
     keep_first=("team_id",),
 )
 

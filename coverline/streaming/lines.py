@@ -77,7 +77,7 @@ def _update_alerts(new_quotes: DataFrame, warehouse: Warehouse, points: float) -
 
 def _quotes_to_recheck(quotes: DataFrame, touched: DataFrame) -> DataFrame:
     """Each event's quotes ``since`` its earliest new one, and the last quote before those."""
-    history = salted_join(quotes, touched, "event_id", spread_by="update_id")
+    history = salted_join(quotes, touched, ["event_id"], spread_by="update_id")
     lead_in = (
         history.where("fetched_at < since")
         .groupBy("event_id")

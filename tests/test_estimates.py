@@ -7,6 +7,7 @@ from math import comb
 import pandas as pd
 import pytest
 
+from coverline.analytics.sketches import quoted_events
 from coverline.analytics.spreads import beat_rate_intervals
 from coverline.plans import markets, teams
 from tests.building import frame
@@ -28,6 +29,18 @@ def test_distinct_events(spark, large, updates):
         assert estimate == pytest.approx(exact[month].event_id.nunique(), rel=0.05, abs=2)
 
 
+def test_many_distinct_events_are_estimated_alike_whatever_the_order_and_repeats(spark):
+    log = spark.range(200_000, numPartitions=1).selectExpr(
+        "id AS event_id", "TIMESTAMP_NTZ '2023-01-01' + INTERVAL 1 DAY * (id % 59) AS fetched_at"
+    )
+    once, twice = (
+        rows_of(quoted_events(rows), "fetch_month", "events_estimate")
+        for rows in (log, log.union(log).repartition(7))
+    )
+    assert once == twice
+    assert once[-1] == ("ALL", pytest.approx(200_000, rel=0.05))
+
+
 def test_most_quoted_events(spark, large, updates):
     found = markets.approx_most_quoted_events(spark, large).collect()
     shares = updates.groupby("month").event_id.value_counts(normalize=True)

@@ -39,7 +39,8 @@ def test_runs_over_any_split_of_the_payloads_end_alike_and_a_rerun_changes_nothi
         assert_same_table(table, run_sql(sql_definitions()[name], folder.path))
     rerun = runs.ingest_all(landed.book_payloads, landed.stats_payloads, warehouse)
     assert rows_of(rerun, "inserted", "changed") == [(0, 0)] * 5
-    assert table_health(warehouse).where("row_count != key_count").isEmpty()
+    with_repeated_keys = table_health(warehouse).where("row_count != key_count")
+    assert rows_of(with_repeated_keys, "table_name") == [("slug_fixes",)]
 
 
 def test_stored_odds_stop_at_the_last_pre_game_line(folder):

@@ -52,4 +52,4 @@ def test_a_flood_of_copies_is_thinned(spark, split_hot_keys):
 
 def test_a_salted_join_equals_a_plain_one(spark, rows, split_hot_keys):
     lookup = spark.range(500).selectExpr("id % 400 AS key", "id AS detail")
-    assert_same_table(salted_join(rows, lookup, "key", "id"), rows.join(lookup, "key"))
+    assert_same_table(salted_join(rows, lookup, ["key"], "id"), rows.join(lookup, "key"))
