@@ -106,13 +106,16 @@ def _spark() -> SparkSession:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(_spark(), args.warehouse, args.initial)
+    warehouse = Warehouse(_spark(), args.warehouse, args.initial)
+    if args.initial:
+        upkeep.take_over(warehouse)
+    return warehouse
 
 
 def _parser() -> argparse.ArgumentParser:
     stored, landed, league = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     stored.add_argument("--warehouse", required=True, help="root folder of the tables")
-    stored.add_argument("--initial", help="folder of <table>.parquet files that tables start as")
+    stored.add_argument("--initial", help="folder of <table>.parquet files to take over, once")
     landed.add_argument("--landed", required=True, help="folder of <input>.parquet files")
     league.add_argument("--league", default=DEFAULT_LEAGUE, help="slug of the sportsbook's league")
 

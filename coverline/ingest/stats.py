@@ -117,7 +117,8 @@ def _merge_logs(
 ) -> None:
     """Store the new halves, then load those keys that have both by now, from this run or others."""
     rows = accepted(league.checked_log_rows(responses, kind.feeds))
-    games = league.log_rows(responses, kind.feeds, ["game_id"]).select("game_id")
+    ids_only = league.log_rows(responses, kind.feeds, ["game_id"])
+    games = ids_only.where("NOT ragged").select("game_id")
     if only_games is not None:
         rows, games = (part.join(only_games, "game_id", "left_semi") for part in (rows, games))
     warehouse.upsert(kind.halves, box_scores.as_halves(rows, kind))

@@ -1,4 +1,4 @@
-"""Occasional jobs on the stored tables: extending the slug lookup, and copying a table."""
+"""Occasional jobs on the stored tables: taking them over, extending the slug lookup, copying."""
 
 from collections.abc import Sequence
 
@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from coverline.feeds.slugs import KNOWN_FIXES
 from coverline.operators.constraints import check, conform, rejected
 from coverline.operators.spec import TableSpec
-from coverline.sources.schemas import SLUG_FIXES
+from coverline.sources.schemas import SLUG_FIXES, STORED_TABLES
 from coverline.sources.warehouse import Warehouse
 
 
+def take_over(warehouse: Warehouse) -> None:
+    """Write each stored table that is still only initial, so that the warehouse stands alone."""
+    for spec in STORED_TABLES:
+        if warehouse.exists(spec) and not warehouse.has_written(spec):
+            warehouse.upsert(spec, warehouse.read(spec).where("false"))
+
+
 def seed_slug_lookup(
     warehouse: Warehouse, fixes: Sequence[tuple[str, str, str]] = KNOWN_FIXES
 ) -> None:

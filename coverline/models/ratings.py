@@ -22,7 +22,7 @@ INITIAL_ELO = 1500
 ELO_SCALE = 400
 
 # Weeks that are planned as one query before the ratings are written out.
-_WEEKS_PER_QUERY = 8
+_WEEKS_PER_QUERY = 4
 
 
 def power_ratings(games: DataFrame, team_logs: DataFrame, tolerance: float = 0.004) -> DataFrame:

@@ -61,11 +61,15 @@ class Warehouse:
         """Whether a write to the table has ever completed."""
         return bool(self._current(spec.name))
 
+    def exists(self, spec: TableSpec) -> bool:
+        """Whether there is anything to read, written or initial."""
+        return self.has_written(spec) or self._at(self.plain_path(spec)).exists()
+
     def read(self, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
         """A table as it is now. Later writes do not show in the returned DataFrame."""
         if versions := self._current(spec.name):
             return self._state(spec, versions).selectExpr(*spec.columns)
-        if missing_ok and not self._at(self.plain_path(spec)).exists():
+        if missing_ok and not self.exists(spec):
             return self._empty(spec)
         return self.spark.read.schema(spec.ddl).parquet(self.plain_path(spec))
 
@@ -86,16 +90,19 @@ class Warehouse:
         return self.key_range(spec, wanted).join(wanted.distinct(), wanted.columns, "left_semi")
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Merge rows into a table by key. Rows without a ``seq`` apply in the order of the calls.
+        """Merge rows into a table by key, in the order of their ``seq``.
+
+        Where that is equal or absent, the later call wins. So a replay after a correction, such as
+        a new slug fix, replaces what the same input gave before.
 
         A small table is rewritten whole. In a large one, a folder is rewritten only once the newer
         ones together have outgrown it, which keeps the number of folders logarithmic and the usual
         cost of a write close to the size of its batch.
         """
         versions, number = self._current(spec.name), self._next_number(spec.name)
-        if merge.SEQ not in rows.columns:
-            rows = rows.withColumn(merge.SEQ, F.expr(f"array({number}L)"))
-        state, first = merge.to_state(rows, spec), number
+        given = merge.SEQ if merge.SEQ in rows.columns else "array()"
+        ordered = rows.withColumn(merge.SEQ, F.expr(f"concat({given}, array({number}L))"))
+        state, first = merge.to_state(ordered, spec), number
         if not versions:
             state = self._initial_state(spec).unionByName(state)
         elif outgrown := self._outgrown(versions):

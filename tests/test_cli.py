@@ -39,6 +39,18 @@ def test_a_days_work(spark, folder, tmp_path, capsys):
     assert capsys.readouterr().out.split() == [f"{root}/team_odds/00000001-00000001"]
 
 
+def test_initial_tables_are_needed_only_once(spark, folder, tmp_path):
+    folder.put(
+        book_payloads=[b.snapshot(1, [b.listing(7, teamShortName2="ONE")], [[]])],
+        slug_fixes=[{"league_slug": "HOOP", "book_slug": "ONE", "team_slug": "T01"}],
+    )
+    places = ["--landed", folder.path, "--warehouse", str(tmp_path / "root")]
+    main(["ingest", "updates", *places, "--initial", folder.path])
+    main(["ingest", "odds", *places])
+    events = Warehouse(spark, places[-1]).read(schemas.BOOK_EVENTS)
+    assert rows_of(events, "home_team_slug") == [("T01",)]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "How often each team beat the spread" in capsys.readouterr().out

@@ -75,6 +75,15 @@ def test_what_cannot_load_is_kept_once_with_its_reasons(folder):
     assert rows_of(warehouse.read(schemas.BOOK_EVENTS), "event_id") == [(1,)]
 
 
+def test_a_replay_applies_a_slug_fix_that_was_added_since(folder):
+    warehouse = folder.warehouse()
+    snapshot = b.snapshot(1, [b.listing(1, teamShortName2="ZZZ")], [[]])
+    for fixes in ([], [("HOOP", "ZZZ", "T01")]):
+        upkeep.seed_slug_lookup(warehouse, fixes)
+        odds.ingest_odds(folder.rows("book_payloads", [snapshot]), warehouse)
+    assert rows_of(warehouse.read(schemas.BOOK_EVENTS), "home_team_slug") == [("T01",)]
+
+
 def test_rejected_updates_are_set_aside(folder):
     warehouse = folder.warehouse()
     updates = [b.update(1, 1, None), b.update(2, 1, side="Neutral"), b.update(3, 1, side="home")]
