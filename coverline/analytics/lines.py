@@ -180,14 +180,6 @@ def hourly_bars(quotes: DataFrame) -> DataFrame:
     )
 
 
-def spread_steps(quotes: DataFrame) -> DataFrame:
-    """Each of some distinct ``home_spread_quotes`` with the line quoted just before it."""
-    timeline = Timeline(quotes, ["event_id"], UPDATE_ORDER)
-    return timeline.annotate(quotes, previous={"old_line": "spread_line"}).selectExpr(
-        "update_id", "event_id", "fetched_at", "old_line", "spread_line AS new_line"
-    )
-
-
 def _with_start(quotes: DataFrame, events: DataFrame) -> DataFrame:
     starts = events.select("event_id", book_time_to_utc("start_date").alias("start_utc"))
     return salted_join(quotes, starts, ["event_id"], spread_by="update_id")

@@ -1,13 +1,17 @@
 """Live views of each event's home spread."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coverline.analytics.lines import home_spread_quotes, hourly_bars, spread_steps
-from coverline.operators.skew import salted_join
+from coverline.analytics.lines import UPDATE_ORDER, home_spread_quotes, hourly_bars
+from coverline.operators.merge import SEQ, sequence
+from coverline.operators.skew import Timeline
 from coverline.operators.spec import TableSpec
 from coverline.scratch import cached
+from coverline.session import run_together
 from coverline.sources.warehouse import Warehouse
 from coverline.streaming.runner import for_each_batch, start
 
@@ -23,14 +27,18 @@ HOURLY_BARS = TableSpec(
 )
 
 _QUOTE_TYPES = {"update_id": "bigint", "event_id": "bigint", "fetched_at": "timestamp_ntz"}
-_QUOTE_KEY = ("event_id", "update_id")
-_QUOTES = TableSpec("home_spread_quotes", _QUOTE_TYPES | {"spread_line": "double"}, _QUOTE_KEY)
+_DATED_QUOTE_TYPES = _QUOTE_TYPES | {"day": "date", "spread_line": "double"}
+_EVENT_DAY = ["event_id", "day"]
+
+# Every quote, sorted by day, and the last quote of each event's day.
+_QUOTES = TableSpec("home_spread_quotes", _DATED_QUOTE_TYPES, key=("day", "update_id"))
+_CLOSES = TableSpec("home_spread_closes", _DATED_QUOTE_TYPES, key=("event_id", "day"))
 
 # A withdrawn alert keeps its row, so that whoever acted on it can find out.
 ALERTS = TableSpec(
     "line_move_alerts",
     _QUOTE_TYPES | {"old_line": "double", "new_line": "double", "withdrawn": "boolean"},
-    _QUOTE_KEY,
+    key=("event_id", "update_id"),
 )
 
 
@@ -61,12 +69,22 @@ def standing_alerts(warehouse: Warehouse) -> DataFrame:
 
 
 def _update_alerts(new_quotes: DataFrame, warehouse: Warehouse, points: float) -> None:
-    warehouse.upsert(_QUOTES, new_quotes)
-    touched = new_quotes.groupBy("event_id").agg(F.expr("min(fetched_at) AS since"))
-    raised = warehouse.key_range(ALERTS, new_quotes).selectExpr("update_id", "true AS raised")
-    with cached(_quotes_to_recheck(warehouse.key_range(_QUOTES, new_quotes), touched)) as quotes:
+    """Store a batch and judge the days that it affects anew, never an event's whole history."""
+    new = new_quotes.withColumn("day", F.to_date("fetched_at"))
+    run_together(
+        warehouse.spark,
+        partial(warehouse.upsert, _QUOTES, new),
+        partial(warehouse.upsert, _CLOSES, new.withColumn(SEQ, sequence(*UPDATE_ORDER))),
+    )
+    days = _affected_days(new, warehouse.key_range(_CLOSES, new))
+    stored = warehouse.key_range(_QUOTES, days).select(*_QUOTES.columns)
+    raised = warehouse.key_range(ALERTS, new).selectExpr("update_id", "true AS raised")
+    with cached(stored.join(days, _EVENT_DAY)) as quotes:
         verdicts = (
-            spread_steps(quotes)
+            Timeline(quotes, _EVENT_DAY, UPDATE_ORDER)
+            .annotate(quotes, previous={"line_before": "spread_line"})
+            .selectExpr("*", "coalesce(line_before, last_close) AS old_line")
+            .withColumnRenamed("spread_line", "new_line")
             .where("old_line IS NOT NULL")
             .withColumn("withdrawn", F.expr("abs(new_line - old_line)") < points)
             .join(raised, "update_id", "left")
@@ -75,13 +93,14 @@ def _update_alerts(new_quotes: DataFrame, warehouse: Warehouse, points: float) -
         warehouse.upsert(ALERTS, verdicts)
 
 
-def _quotes_to_recheck(quotes: DataFrame, touched: DataFrame) -> DataFrame:
-    """Each event's quotes ``since`` its earliest new one, and the last quote before those."""
-    history = salted_join(quotes, touched, ["event_id"], spread_by="update_id")
-    lead_in = (
-        history.where("fetched_at < since")
-        .groupBy("event_id")
-        .agg(F.expr("max(struct(fetched_at, update_id, spread_line)) AS last"))
-        .select("event_id", "last.*")
+def _affected_days(new: DataFrame, closes: DataFrame) -> DataFrame:
+    """Each event's days with a new quote and its next day after each, with the close before."""
+    touched = new.selectExpr(*_EVENT_DAY, "true AS touched").distinct()
+    by_day = Window.partitionBy("event_id").orderBy("day")
+    return (
+        closes.join(touched, _EVENT_DAY, "left")
+        .withColumn("last_close", F.lag("spread_line").over(by_day))
+        .withColumn("follows_touched", F.lag("touched").over(by_day))
+        .where("touched OR follows_touched")
+        .select(*_EVENT_DAY, "last_close")
     )
-    return history.where("fetched_at >= since").select(*_QUOTES.columns).unionByName(lead_in)

@@ -80,17 +80,20 @@ def test_halves_wait_for_each_other_and_can_be_corrected_apart(land, run):
     assert deliver(3, "team_advanced", poss=91) == [(101, 91)]
 
 
-def test_late_quotes_add_alter_and_withdraw_alerts(land, run):
+@pytest.mark.parametrize("hours_apart", [0.5, 50])
+def test_late_quotes_add_alter_and_withdraw_alerts(land, run, hours_apart):
+    def quote(number, place, spread):
+        return b.update(number, place * hours_apart, spread=spread)
+
     def deliver(*updates, crash_after=None):
         stream = land("odds_updates", *updates)
         warehouse = run(lines.stream_move_alerts, stream, crash_after=crash_after)
         return rows_of(lines.standing_alerts(warehouse), "update_id", "old_line", "new_line")
 
-    assert deliver(b.update(1, 1, spread=0), b.update(2, 9, spread=3)) == [(2, 0, 3)]
-    late = b.update(3, 3, spread=-2)
-    assert deliver(late, crash_after="home_spread_quotes") == [(2, -2, 3), (3, 0, -2)]
-    assert deliver(b.update(4, 5, spread=2), b.update(2, 9, spread=3)) == [(3, 0, -2), (4, -2, 2)]
-    assert deliver(b.update(5, 10, spread=5), crash_after="line_move_alerts")[-1] == (5, 3, 5)
+    assert deliver(quote(1, 1, 0), quote(2, 9, 3)) == [(2, 0, 3)]
+    assert deliver(quote(3, 3, -2), crash_after="home_spread_quotes") == [(2, -2, 3), (3, 0, -2)]
+    assert deliver(quote(4, 5, 2), quote(2, 9, 3)) == [(3, 0, -2), (4, -2, 2)]
+    assert deliver(quote(5, 10, 5), crash_after="line_move_alerts")[-1] == (5, 3, 5)
 
 
 def test_bars_count_a_quote_once_across_batches(land, run):
