@@ -41,7 +41,7 @@ def odds_side_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_stored_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored odds that are not the closing line, so that their games are graded wrongly."""
+    """Stored odds that are not the closing line, to see which number a game is graded against."""
     views = Views.of(spark, data_dir)
     closing = lines.opening_closing_lines(views.updates, views.events)
     return quality.stale_stored_odds(views.odds, closing)
