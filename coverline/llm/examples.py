@@ -1,38 +1,54 @@
 """A bounded sample of labelled texts, to fit a classifier on."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coverline.llm.running import stored
 from coverline.llm.words import whole_text
 
 
+class SampleBound(NamedTuple):
+    """The most documents and bytes of text in a sample, and the share of both that label 1 gets."""
+
+    documents: int
+    text_bytes: int
+    share_of_ones: float = 0.5
+
+
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, per_label: int, bytes_per_label: int
+    documents: DataFrame, labels: DataFrame, bound: SampleBound
 ) -> list[tuple[str, int]]:
-    """``(text, label)`` of at most ``per_label`` documents and ``bytes_per_label`` for each label.
+    """``(text, label)`` of some of the documents that ``labels`` (``doc_id, label``) names.
 
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and a document
-    with both counts as 1. The choice and its order follow a hash of the id, so reruns agree. Texts
-    are taken whole or not at all, and none may fill more than a tenth of the bytes.
+    Labels other than 0 and 1 are ignored, and a document with both counts as 1. The choice and its
+    order follow a hash of the id, so reruns agree. Texts are taken whole or not at all, and none
+    may fill more than a tenth of its label's bytes.
     """
+    shares = (1 - bound.share_of_ones, bound.share_of_ones)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     known = (
-        labels.select("doc_id", F.col("label").cast("int"))
+        labels.select("doc_id", F.col("label").try_cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
     )
-    zeros, ones = (known.where(F.col("label") == n).orderBy(order).limit(per_label) for n in (0, 1))
-    so_far = Window.partitionBy("label").orderBy(order)
-    sample = (
-        documents.select("doc_id", whole_text())
+    zeros, ones = (
+        known.where(F.col("label") == label).orderBy(order).limit(int(bound.documents * share))
+        for label, share in enumerate(shares)
+    )
+    room = F.lit([bound.text_bytes * float(share) for share in shares])[F.col("label")]
+    texts = stored(
+        documents.select("doc_id", "text")
         .join(F.broadcast(zeros.union(ones)), "doc_id")
-        .where(F.octet_length("text") <= bytes_per_label // 10)
+        .select("doc_id", "label", whole_text())
+        .where(F.octet_length("text") <= room / 10)
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
-        .withColumn("bytes", F.sum(F.octet_length("text")).over(so_far))
-        .where(F.col("bytes") <= bytes_per_label)
-        .select(*order, "text", "label")
     )
+    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(order))
+    fitting = texts.select("doc_id", (so_far <= room).alias("fits")).where("fits")
+    sample = texts.join(F.broadcast(fitting), "doc_id").select(*order, "text", "label")
     return [(text, label) for _, _, text, label in sorted(sample.collect())]

@@ -5,13 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverline.llm.chats import format_chats
+from coverline.llm.hamming_search import nearest_codes, sign_codes
+from coverline.llm.jaccard_join import JaccardJoin
+from coverline.llm.line_quality import fit_line_model, judge_quality
 from coverline.llm.main_text import extract_main_text
 from coverline.llm.mixing import cyclic_weights, plan_mix
+from coverline.llm.pieces import decode_pieces, encode_pieces
 from coverline.llm.sanitising import ENTITY_KINDS, sanitise
 from coverline.llm.token_files import read_token_files, write_token_files
+from coverline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from coverline.scratch import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_SCORE = 0.5
 BYTE_PAIR_MODEL = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -26,6 +33,17 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """Whether a row's ``doc_id`` belongs to the fifth that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """``doc_id, label`` from one column of the labels, without the held-out documents."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data and revealing terms, and its text without them."""
 
@@ -47,6 +65,59 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return checked_piece_ids(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def checked_piece_ids(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id, ids, n_tokens, round_trip`` for any documents."""
+    model_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return decode_pieces(encode_pieces(documents, model_path), model_path).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies, by five-word shingles at 0.75."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no other one repeats or extends, rendered for training."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out of training."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(documents, toxicity_model(spark, data_dir)).select("row.doc_id", "score")
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The scorer trained on the folder's labelled documents, without the held-out ones."""
+    documents = read_table(spark, data_dir, "documents")
+    return fit_toxicity(documents, training_labels(spark, data_dir, "toxic"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, by their sign bits, to each whose id divides by 20."""
+    codes = sign_codes(read_table(spark, data_dir, "embeddings"))
+    return nearest_codes(codes.where(F.col("vec_id") % 20 == 0), codes)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's repetition counts and boilerplate lines, and whether it is worth keeping."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_line_model(documents, training_labels(spark, data_dir, "quality"))
+    return judge_quality(documents, model)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix of one and a half times the corpus takes each document."""
     documents = read_table(spark, data_dir, "documents")

@@ -38,6 +38,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def seen_once(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value occurs just once, and the distinct values that occur more often."""
+    order = np.argsort(values)
+    ordered = values[order]
+    first = run_starts(ordered)
+    alone = first & np.append(first[1:], True)
+    once = np.ones(len(values), bool)
+    once[order[~alone]] = False
+    return once, ordered[first & ~alone]
+
+
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The Arrow column of these lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
