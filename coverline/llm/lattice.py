@@ -3,95 +3,107 @@
 A word's substrings are exploded and joined to the piece table, which gives the lattice's edges. The
 edges are grouped by word, and ``aggregate`` folds them into the best path.
 
-The scores of a BPE model are ranks of merges, and the path with the best sum of ranks is not the one
-that BPE produces. So a path's cost is instead the sorted list of all merges, as (rank, position),
-that build its pieces, and costs compare like words in a dictionary. BPE always makes the least merge
-that is left, so its path is the least in this order. Adding the same piece to two paths keeps their
-order, so Viterbi finds it.
+The scores of a BPE model are ranks of merges, and the path with the best sum of ranks is not the
+one that BPE produces. So a path's cost is instead the sorted list of all merges, as (rank,
+position), that build its pieces, and costs compare like words in a dictionary. BPE always makes the
+least merge that is left, so its path is the least in this order. Adding the same piece to two paths
+keeps their order, so Viterbi finds it.
+
+A path is one sorted array of numbers that each pack (rank, position, byte number, id). Its ids have
+a rank above all merges: they come last, in order, and make a path lose to one with further merges.
 """
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverline.llm.expressions import let
 from coverline.llm.piece_model import PieceModel
 from coverline.llm.running import stored
+from coverline.session import shuffle_partitions
 
-_POSITIONS = 1 << 16
-# Ends every cost, so that a path loses to one that has the same merges and then more.
-_NO_MORE_MERGES = (1 << 63) - 1
+# The place value of each field of a packed number.
+_BYTE_NUMBER, _POSITION, _RANK = 1 << 22, 1 << 24, 1 << 40
+_IS_ID = 1 << 62
+_CHARS_PER_TASK = 1 << 18
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids`` to rows with a distinct, non-empty ``word``.
+    """Add ``ids`` to rows with a distinct ``word`` of 1 to 65,535 characters.
 
     A word's work grows with the square of its length. The piece table is broadcast: it has one
     short row for each id of the model.
     """
-    pieces = _piece_table(words.sparkSession, model)
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
+    spark = words.sparkSession
+    pieces = _piece_table(spark, model)
     word, end, size = F.col("word"), F.col("end"), F.col("size")
+    characters = words.agg(F.sum(F.length(word))).first()[0] or 0
+    tasks = max(math.ceil(characters / _CHARS_PER_TASK), shuffle_partitions(spark))
+    # Words are dealt out and sorted first, so that grouping their edges needs neither again.
     substrings = (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
+        words.repartition(tasks, word)
+        .sortWithinPartitions(word)
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
+        .withColumn("size", F.explode(F.sequence(F.least(end, F.lit(model.longest)), F.lit(1))))
         .withColumn("piece", F.substring(word, end - size + 1, size))
     )
     edges = substrings.join(F.broadcast(pieces), "piece", "left").where(
-        F.col("ids").isNotNull() | (size == 1)
+        F.col("path").isNotNull() | (size == 1)
     )
-    edge = F.struct(
-        end,
-        (end - size).alias("start"),
-        F.coalesce("ids", _byte_ids(F.col("piece"), model)).alias("ids"),
-        "merges",
+    path = F.coalesce("path", _byte_path(F.col("piece"), model))
+    edge = F.struct(end, (end - size).alias("start"), path.alias("path"))
+    lattices = (
+        edges.select(*words.columns, edge.alias("edge"))
+        .groupBy(words.columns)
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
-    lattices = edges.groupBy(words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    return lattices.select(*words.columns, _best_path(F.col("edges")).alias("ids"))
+    return lattices.select(*words.columns, _best_ids(F.col("edges")).alias("ids"))
+
 
+def _best_ids(edges: Column) -> Column:
+    """Fold edges, sorted by end and start, into the best path to each position in turn.
 
-def _best_path(edges: Column) -> Column:
-    """Fold edges, in order of their ends, into the best path to each position; give the last."""
+    The last edge into a position is that of its single character, which settles the position.
+    """
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+    def state(settled: Column, leading: Column) -> Column:
+        return F.struct(settled.alias("settled"), leading.alias("leading"))
 
     def relax(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        merges = F.transform(edge["merges"], lambda merge: merge + edge["start"])
-        cost = F.coalesce(F.sort_array(F.concat(merges, before["cost"])), before["cost"])
-        return let(
-            path(cost, F.concat(before["ids"], edge["ids"])),
-            lambda new: (
-                F.when(F.size(best) == edge["end"], F.concat(best, F.array(new)))
-                .when(
-                    new["cost"] < best[edge["end"]]["cost"],
-                    F.concat(F.slice(best, 1, edge["end"]), F.array(new)),
-                )
-                .otherwise(best)
-            ),
+        shifted = F.transform(edge["path"], lambda n: n + edge["start"].cast("long") * _POSITION)
+        # Inside a lambda, flatten is markedly cheaper than concat.
+        extended = F.sort_array(F.flatten(F.array(best["settled"][edge["start"]], shifted)))
+        leading = F.least(best["leading"], extended)
+        return F.when(edge["end"] - edge["start"] > 1, state(best["settled"], leading)).otherwise(
+            state(F.array_append(best["settled"], leading), nothing)
         )
 
-    start = F.array(path(F.array(F.lit(_NO_MORE_MERGES)), F.array()))
-    paths = start.cast("array<struct<cost:array<long>,ids:array<int>>>")
-    return F.aggregate(edges, paths, relax, lambda best: F.element_at(best, -1)["ids"])
+    def ids(best: Column) -> Column:
+        packed = F.filter(F.element_at(best["settled"], -1), lambda n: n >= _IS_ID)
+        return F.transform(packed, lambda n: (n % _BYTE_NUMBER).cast("int"))
 
+    nothing = F.lit(None).cast("array<long>")
+    start = state(F.array(F.array()).cast("array<array<long>>"), nothing)
+    return F.aggregate(edges, start, relax, ids)
 
-def _byte_ids(character: Column, model: PieceModel) -> Column:
+
+def _byte_path(character: Column, model: PieceModel) -> Column:
     """The ids of the one to four bytes of a character that the model has no piece for."""
     digits = F.rpad(F.hex(character), 8, "0")
-    values = (F.conv(F.substring(digits, 2 * n + 1, 2), 16, 10).cast("int") for n in range(4))
-    ids = F.array(*(F.lit(model.byte_ids)[value] for value in values))
-    return F.slice(ids, 1, F.octet_length(character))
+    packed = (
+        F.conv(F.substring(digits, 2 * n + 1, 2), 16, 10).cast("long")
+        + (_IS_ID + n * _BYTE_NUMBER + model.first_byte_id)
+        for n in range(4)
+    )
+    return F.slice(F.array(*packed), 1, F.octet_length(character))
 
 
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
-    """``piece, ids, merges``. A single character has null merges."""
-    pieces, ids, merges = zip(*model.pieces(), strict=True)
-    keys = [[rank * _POSITIONS + offset for rank, offset in some] or None for some in merges]
-    table = {
-        "piece": pa.array(pieces),
-        "ids": pa.array([[piece_id] for piece_id in ids], pa.list_(pa.int32())),
-        "merges": pa.array(keys, pa.list_(pa.int64())),
+    """``piece, path``: the path of each piece on its own."""
+    paths = {
+        piece: [*sorted(rank * _RANK + at * _POSITION for rank, at in merges), _IS_ID + piece_id]
+        for piece, piece_id, merges in model.pieces()
     }
-    return stored(spark.createDataFrame(pa.table(table)))
+    table = pa.table({"piece": list(paths), "path": list(paths.values())})
+    return stored(spark.createDataFrame(table))

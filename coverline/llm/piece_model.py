@@ -24,19 +24,22 @@ class PieceModel:
         processor = SentencePieceProcessor(model_proto=serialized)
         ids = range(len(processor))
         pieces = [piece.replace(_SPACE_MARK, " ") for piece in processor.id_to_piece(list(ids))]
-        self.byte_ids = [i for i in ids if processor.is_byte(i)]
+        byte_ids = [i for i in ids if processor.is_byte(i)]
         reserved = {i for i in ids if processor.is_control(i) or processor.is_unknown(i)}
         self._ids = {pieces[i]: i for i in ids if i not in reserved and not processor.is_byte(i)}
-        self._ranks = {piece: -processor.get_score(i) for piece, i in self._ids.items()}
+        scores = {piece: processor.get_score(i) for piece, i in self._ids.items()}
         if (
-            len(self.byte_ids) != 256
-            or not all(rank.is_integer() for rank in self._ranks.values())
+            len(byte_ids) != 256
+            or not all(score.is_integer() for score in scores.values())
             or processor.normalize(_PROBE) != f" {_PROBE}".replace(" ", _SPACE_MARK)
         ):
             raise ValueError("Expected a BPE model with byte fallback and no normalisation.")
 
+        ranks = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
+        self._ranks = {piece: ranks[score] for piece, score in scores.items()}
+        self.first_byte_id, self.longest = byte_ids[0], max(map(len, self._ids))
         surfaces = [b"" if i in reserved else pieces[i].encode() for i in ids]
-        for byte, i in enumerate(self.byte_ids):
+        for byte, i in enumerate(byte_ids):
             surfaces[i] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._starts_word = np.array([piece.startswith(" ") for piece in pieces])
@@ -68,7 +71,7 @@ class PieceModel:
             for piece_id in (
                 [self._ids[symbol]]
                 if symbol in self._ids
-                else (self.byte_ids[byte] for byte in symbol.encode())
+                else (self.first_byte_id + byte for byte in symbol.encode())
             )
         ]
 
@@ -95,7 +98,7 @@ class PieceModel:
             if start >= 0 and ends[start] < len(word):
                 end = ends[ends[start]]
                 if (rank := self._ranks.get(word[start:end])) is not None:
-                    heapq.heappush(waiting, (int(rank), start, end))
+                    heapq.heappush(waiting, (rank, start, end))
 
         for start in range(len(word)):
             offer(start)

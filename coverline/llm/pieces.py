@@ -123,7 +123,7 @@ def _lexicon(texts: DataFrame, serialized: Broadcast, lattice_chars: int) -> Dat
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
     counted = map_batches(texts.select("text"), count, "word string, uses long")
-    words = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+    words = stored(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
     fits = F.length("word") <= lattice_chars
     overlong = map_batches(words.where(~fits), merge, "word string, uses long, ids array<int>")
     return segment_words(words.where(fits), piece_model(serialized.value)).unionByName(overlong)

@@ -53,7 +53,7 @@ def test_decoding_odd_ids(spark, model_path, library):
 def test_a_piece_lists_the_merges_that_build_it(model_path):
     merges = {piece: found for piece, _, found in PieceModel(Path(model_path).read_bytes()).pieces()}
     assert merges["e"] == []
-    assert merges[" the"] == [(2, 0), (6, 2), (13, 0)]
+    assert merges[" the"] == [(0, 0), (4, 2), (11, 0)]
 
 
 def test_no_documents(spark, model_path):
