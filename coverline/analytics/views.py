@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverline.analytics import rosters, schedule, spreads
 from coverline.sources import schemas
-from coverline.sources.bodies import read_payloads
 from coverline.sources.warehouse import Warehouse
 
 
@@ -24,12 +23,12 @@ class Views:
     @cached_property
     def book_payloads(self) -> DataFrame:
         """Landed sportsbook responses."""
-        return read_payloads(self.warehouse, schemas.BOOK_PAYLOADS)
+        return self.warehouse.read(schemas.BOOK_PAYLOADS)
 
     @cached_property
     def stats_payloads(self) -> DataFrame:
         """Landed league responses."""
-        return read_payloads(self.warehouse, schemas.STATS_PAYLOADS)
+        return self.warehouse.read(schemas.STATS_PAYLOADS)
 
     @cached_property
     def updates(self) -> DataFrame:
@@ -89,9 +88,7 @@ class Views:
     @cached_property
     def known_roster(self) -> DataFrame:
         """The roster at those games for which the team's lineup is known."""
-        lineups = rosters.known_lineups(self.appearances)
-        fixtures = schedule.team_games(self.games).join(lineups, schedule.TEAM_GAME, "left_semi")
-        return rosters.roster_at(fixtures, self.appearances)
+        return rosters.known_roster(self.games, self.appearances)
 
     @cached_property
     def shortfall(self) -> DataFrame:

@@ -35,7 +35,7 @@ def _log_feed(
     types = {column: CELL_TYPES[column] for column in key + values}
     cut = [c for c, kind in types.items() if (kind, table.types[c]) == ("double", "int")]
     max_chars = {c: most for c, most in table.max_chars.items() if c in types}
-    return TableSpec(name, types, key, max_chars, max_abs=dict.fromkeys(cut, 2**31 - 1))
+    return TableSpec(name, types, key, max_chars, cut_to_int=tuple(cut))
 
 
 _TEAM_KEY, _PLAYER_KEY = ("game_id", "team_id"), ("game_id", "team_id", "player_id")

@@ -76,5 +76,8 @@ def _rules(spec: TableSpec) -> list[tuple[str, str, str]]:
     return [
         *((f"{name} IS NULL", name, "missing") for name in spec.required),
         *((f"length({name}) > {most}", name, "too_long") for name, most in spec.max_chars.items()),
-        *((f"abs({name}) > {most}", name, "too_large") for name, most in spec.max_abs.items()),
+        *(
+            (f"{name} >= {2**31}D OR {name} <= {-(2**31) - 1}D", name, "too_large")
+            for name in spec.cut_to_int
+        ),
     ]

@@ -11,18 +11,20 @@ class TableSpec:
     When a key is written again, the newest row replaces every column, with two exceptions.
     A ``keep_present`` column may be missing and keeps its newest value that is not.
     A ``keep_first`` column keeps its oldest value.
+
+    A ``cut_to_int`` column is a decimal that must fit 32 bits once it is cut towards zero.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...]
     max_chars: Mapping[str, int] = field(default_factory=dict)
-    max_abs: Mapping[str, int] = field(default_factory=dict)
+    cut_to_int: tuple[str, ...] = ()
     keep_present: tuple[str, ...] = ()
     keep_first: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        named = {*self.key, *self.max_chars, *self.max_abs, *self.keep_present, *self.keep_first}
+        named = {*self.max_chars, *self.key, *self.cut_to_int, *self.keep_present, *self.keep_first}
         if unknown := named - set(self.types):
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}.")
 

@@ -7,7 +7,7 @@ SELECT payload_id, row_pos, feed, fetched_at, if(header = 'MIN', 'mins', lower(h
             WHEN header IN ('TEAM_ID', 'PLAYER_ID') THEN TRY_CAST(cell AS BIGINT)::VARCHAR
             ELSE TRY_CAST(cell AS INT)::VARCHAR END AS value,
        (feed, header) IN (('team_base', 'MIN'), ('player_base', 'TOV'))
-           AND abs(TRY_CAST(value AS DOUBLE)) > 2147483647 AS too_large
+           AND trunc(TRY_CAST(value AS DOUBLE)) NOT BETWEEN -2147483648 AND 2147483647 AS too_large
 FROM (
     SELECT payload_id, row_pos, feed, fetched_at, required, unnest(headers) AS header, unnest(cells) AS cell
     FROM result_set_rows WHERE NOT ragged

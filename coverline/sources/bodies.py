@@ -1,56 +1,29 @@
-"""Reading landed responses and parsing their JSON bodies."""
+"""Parsing the JSON bodies of landed responses."""
+
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from coverline.operators.spec import TableSpec
-from coverline.sources.warehouse import Warehouse
-
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "flawed",
-}
-
-# Spark does not split a scan into smaller parts than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'flawed')"""
 
-
-def read_payloads(landed: Warehouse, spec: TableSpec) -> DataFrame:
-    """Read a table of responses so that all cores share the parsing.
-
-    JSON compresses so well that a few splits can hold a lot of work. Only such a small table is
-    shuffled; a large one is parsed where it is read.
-    """
-    payloads, cores = landed.read(spec), landed.spark.sparkContext.defaultParallelism
-    if landed.size(spec) < cores * _SMALLEST_SPLIT_BYTES:
-        return payloads.repartition(cores)
-    return payloads
+# from_json stops after the first value, so a body is parsed as the first of two entries in a list.
+# No body can close that list or forge its second entry, because none knows this name.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+_FRAMED_BODY = f"""concat('{{"{_SEAL}":[', body, ',{{"{_SEAL}":true}}]}}')"""
 
 
 def with_document(payloads: DataFrame, fields: str) -> DataFrame:
-    """Add ``document``: the ``body`` read as a struct of ``fields``.
+    """Add ``document``: the ``body`` read as a struct of ``fields``, whose leaves must be text.
 
-    It is null unless the body is exactly one well-formed JSON object. Within a well-formed body, a
-    value of the wrong shape becomes null without harming its neighbours.
+    It is null unless the body is exactly one well-formed JSON object, of any size. Within such a
+    body, a value of the wrong shape is missing and changes no other value.
     """
-    # from_json stops after the first value. The frame around the body exposes whatever follows it.
-    framed = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
-    frame = f"values array<struct<{fields}>>, closed boolean"
-    direct = F.from_json(framed, f"{frame}, flawed string", _STRICT_JSON)
-    # from_json drops a whole list for one misshapen entry. The slower variant cast does not.
-    tolerant = F.try_variant_get(F.try_parse_json(framed), "$", f"struct<{frame}>")
-
-    def repaired(parsed: Column) -> Column:
-        return F.when(parsed["flawed"].isNull(), parsed.dropFields("flawed")).otherwise(tolerant)
-
-    def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["closed"] & (F.array_size(values) == 1), values[0])
-
     # Filters are not pushed through a generator, so none of them can repeat the parsing.
-    document = F.explode(F.transform(F.transform(F.array(direct), repaired), only_value))
-    return payloads.withColumn("document", document)
+    return payloads.withColumn("document", F.explode(F.expr(_document_sql(fields))))
 
 
 def unreadable_reason() -> Column:
@@ -64,3 +37,50 @@ def unreadable_reason() -> Column:
 def once_each(parsed: DataFrame) -> DataFrame:
     """Drop redelivered responses. Doing so after parsing keeps raw bodies out of the shuffle."""
     return parsed.dropDuplicates(["payload_id"])
+
+
+@cache
+def _document_sql(fields: str) -> str:
+    """An array of just the document. A flawless body is parsed once, any other entry by entry."""
+    layout = StructType.fromDDL(fields)
+    entry = f"struct<{fields}, {_SEAL} boolean>"
+    kept = ", ".join(f"'{name}', typed.{_SEAL}[0].{name}" for name in layout.names)
+    is_whole = f"""exists(array({_frame_sql("string")}), plain -> plain.flawed IS NULL
+        AND array_size(plain.{_SEAL}) = 2 AND plain.{_SEAL}[1] = '{{"{_SEAL}":true}}')"""
+    return f"""transform(array({_frame_sql(entry)}), typed -> CASE
+        WHEN typed.flawed IS NOT NULL
+        THEN if(body RLIKE r'^\\s*[{{]' AND {is_whole}, {_read_sql("body", layout)}, NULL)
+        WHEN array_size(typed.{_SEAL}) = 2 AND typed.{_SEAL}[0] IS NOT NULL
+         AND typed.{_SEAL}[1].{_SEAL}
+        THEN named_struct({kept}) END)"""
+
+
+def _frame_sql(entry: str) -> str:
+    return f"from_json({_FRAMED_BODY}, '{_SEAL} array<{entry}>, flawed string', {_STRICT_JSON})"
+
+
+def _read_sql(text: str, kind: DataType, depth: int = 0) -> str:
+    """Parse JSON text down to its lists, and then each of their entries on its own.
+
+    Given a whole list to type, from_json would drop it for one misshapen entry.
+    """
+    outer = f"from_json({text}, '{_down_to_lists(kind).simpleString()}', {_STRICT_JSON})"
+    if _down_to_lists(kind) == kind or isinstance(kind, ArrayType):
+        return _finish_sql(outer, kind, depth)
+    return f"transform(array({outer}), v{depth} -> {_finish_sql(f'v{depth}', kind, depth)})[0]"
+
+
+def _finish_sql(value: str, kind: DataType, depth: int) -> str:
+    if _down_to_lists(kind) == kind:
+        return value
+    if isinstance(kind, ArrayType):
+        entry = _read_sql(f"e{depth}", kind.elementType, depth + 1)
+        return f"transform({value}, e{depth} -> {entry})"
+    parts = (f"'{f.name}', {_finish_sql(f'{value}.{f.name}', f.dataType, depth)}" for f in kind)
+    return f"named_struct({', '.join(parts)})"
+
+
+def _down_to_lists(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _down_to_lists(f.dataType)) for f in kind])
+    return ArrayType(StringType()) if isinstance(kind, ArrayType) else kind

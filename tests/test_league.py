@@ -35,6 +35,24 @@ def test_cells_are_found_by_header(folder):
     assert rows_of(quarantined, "payload_id", "reason") == [(3, "bad_headers")]
 
 
+def test_a_cell_is_read_alike_beside_a_row_that_is_no_list(folder):
+    headers, rows = ["GAME_ID", "TEAM_ID", "POSS"], [["01", 1, 98.0], ["01", 2, 97]]
+    tables = {1: rows, 2: [*rows, 5, {"a": []}]}
+    folder.put(
+        stats_payloads=[b.result_set(n, "team_advanced", headers, t) for n, t in tables.items()]
+    )
+    found = rows_of(folder.run(feeds.decode_result_set), "team_id", "poss")
+    assert found == [(1, None)] * 2 + [(2, 97)] * 2
+
+
+def test_minutes_must_fit_an_int_once_they_are_cut(folder):
+    minutes = [2**31 - 0.5, 2**31, -(2**31) - 0.5, -(2**31) - 1]
+    logs = [b.team_log(1, 1, mins=mins) for mins in minutes]
+    folder.put(stats_payloads=[b.log_response(1, "team_base", *logs)])
+    found = rows_of(folder.run(loads.enforce_constraints), "row_pos", "violation")
+    assert found == [(1, "too_large"), (3, "too_large")]
+
+
 def test_a_box_score_takes_the_last_valid_row_of_each_half(folder):
     folder.put(
         stats_payloads=[

@@ -79,6 +79,19 @@ def test_a_misspelt_home_label_lands_on_the_away_side_and_is_reported(folder):
     assert problems == [(1, "bad_price"), (1, "unknown_label")]
 
 
+def test_misshapen_entries_change_no_other_row(folder):
+    def sent(number, *flaws):
+        spread = b.offer(1, "Spread", (HOME, -110.0, 1e1), (AWAY, "+1.50", "2"))
+        spread["outcomes"] += flaws
+        return b.snapshot(number, [b.listing(1), *flaws], [[spread, *flaws], *flaws])
+
+    flawed = sent(2, 7, "text", [[]], {"outcomes": 1, "eventStatus": [], "label": None})
+    folder.put(book_payloads=[sent(1), flawed])
+    outcomes = folder.run(feeds.odds_long).where("outcome_pos < 2")
+    assert rows_of(outcomes, "price_text", "line") == [("+1.50", 2)] * 2 + [("-110.0", 10)] * 2
+    assert rows_of(folder.run(feeds.count_offers)) == [(1, 1, 1, 1, True), (2, 5, 1, 5, True)]
+
+
 def test_only_one_whole_json_object_is_readable(folder):
     good = b.snapshot(0, [b.listing(1)], [])["body"]
     # These bodies are broken on purpose, for the test.
@@ -88,6 +101,9 @@ def test_only_one_whole_json_object_is_readable(folder):
         **dict.fromkeys([" ", "<html>", "null", "3", f"[{good}]", good[:-1]], "bad_json"),
         **dict.fromkeys([good + "}", good + " x", good * 2, f"{good},{good}"], "bad_json"),
         **dict.fromkeys([good.replace('"', "'"), '{"eventGroup": NaN}', good + "]}"], "bad_json"),
+        **dict.fromkeys([good + '],"x":[1', good + '],"closed":true}<html>'], "bad_json"),
+        **dict.fromkeys([json.dumps(good), good + ",{}]}", '{"eventGroup": 1} x'], "bad_json"),
+        '{"x": 1, "x": 2, "eventGroup": {"events": [3, {}]}}': None,
         **dict.fromkeys(["{}", '{"eventGroup": 1}', '{"eventGroup": {"events": {}}}'], "no_list"),
         '{"eventGroup": {"events": []}}': "no_items",
         f"\n{json.dumps(json.loads(good), indent=2)}\r\n": None,
