@@ -1,6 +1,7 @@
 """Small helpers shared by all column expressions."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,3 +29,13 @@ def first_where(items: ColumnOrName, field: str, wanted: Column | str) -> Column
     """The first struct of an array whose ``field`` equals ``wanted``, or null."""
     items = as_column(items)
     return F.get(items, (F.array_position(items[field], wanted) - 1).cast("int"))
+
+
+def count_leading(values: Column, length: int, holds: Callable[[Column], Column]) -> Column:
+    """How many elements meet a condition that only some first ones can, by binary search."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(holds(F.get(values, count + stride - 1)), count + stride).otherwise(count)
+
+    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance) if strides else F.lit(0)

@@ -1,8 +1,9 @@
 """Keeping the schedule and both log tables current from the league's responses."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,28 +26,14 @@ _REJECTS = rejects_of(STATS_PAYLOADS)
 def ingest_stats(payloads: DataFrame, warehouse: Warehouse) -> None:
     """The league run: merge all five feeds into their three tables, parsing each body once."""
     with cached(league.parse_responses(payloads)) as responses:
-        games = checked_games(responses)
-        rejects = game_rejects(games).unionByName(log_rejects(league.checked_log_rows(responses)))
-        run_together(
-            warehouse.spark,
-            *(partial(_merge_logs, responses, kind, warehouse) for kind in box_scores.KINDS),
-            partial(_merge_schedule, games, warehouse),
-            partial(set_aside, responses, STATS_PAYLOADS, warehouse),
-            partial(warehouse.upsert, _REJECTS, rejects),
-        )
+        merge_responses(responses, warehouse)
 
 
 def ingest_schedule(payloads: DataFrame, warehouse: Warehouse) -> None:
     """Merge only the scoreboards. A game that moves keeps its one row, at the new time."""
     scoreboards = league.of_feeds(payloads, league.SCOREBOARD)
     with cached(league.parse_responses(scoreboards)) as responses:
-        games = checked_games(responses)
-        run_together(
-            warehouse.spark,
-            partial(_merge_schedule, games, warehouse),
-            partial(set_aside, responses, STATS_PAYLOADS, warehouse),
-            partial(warehouse.upsert, _REJECTS, game_rejects(games)),
-        )
+        merge_responses(responses, warehouse, kinds=())
 
 
 def ingest_logs(
@@ -56,16 +43,36 @@ def ingest_logs(
     only_games: DataFrame | None = None,
 ) -> None:
     """Merge only team logs, player logs or both, optionally just those of ``only_games``."""
-    feeds = [feed for kind in kinds for feed in kind.feeds]
-    logs = league.of_feeds(payloads, *(feed.name for feed in feeds))
+    logs = league.of_feeds(payloads, *(feed.name for kind in kinds for feed in kind.feeds))
     with cached(league.parse_responses(logs)) as responses:
-        rejects = log_rejects(league.checked_log_rows(responses, feeds))
-        run_together(
-            warehouse.spark,
-            *(partial(_merge_logs, responses, kind, warehouse, only_games) for kind in kinds),
-            partial(set_aside, responses, STATS_PAYLOADS, warehouse),
-            partial(warehouse.upsert, _REJECTS, rejects),
-        )
+        merge_responses(responses, warehouse, schedule=False, kinds=kinds, only_games=only_games)
+
+
+def merge_responses(
+    responses: DataFrame,
+    warehouse: Warehouse,
+    schedule: bool = True,
+    kinds: Sequence[BoxScoreKind] = box_scores.KINDS,
+    only_games: DataFrame | None = None,
+) -> None:
+    """Merge parsed responses into the schedule, the log tables or both, and set aside the rest.
+
+    Each log row is decoded and checked once. A table that gets no row is not written again.
+    """
+    steps, rejects = [partial(set_aside, responses, STATS_PAYLOADS, warehouse)], []
+    if schedule:
+        games = checked_games(responses)
+        steps.append(partial(_merge_schedule, games, warehouse))
+        rejects.append(game_rejects(games))
+    with ExitStack() as held:
+        for kind in kinds:
+            checked = league.checked_log_rows(responses, kind.feeds)
+            of_rejects = {c: F.expr(f"if(valid, NULL, {c})") for c in ("cells", "violations")}
+            rows = held.enter_context(cached(checked.withColumns(of_rejects)))
+            steps.append(partial(_merge_logs, accepted(rows), kind, warehouse, only_games))
+            rejects.append(log_rejects(rows))
+        steps.append(partial(warehouse.upsert, _REJECTS, reduce(DataFrame.unionByName, rejects)))
+        run_together(warehouse.spark, *steps)
 
 
 def backfill_logs(
@@ -110,16 +117,11 @@ def _merge_schedule(checked: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _merge_logs(
-    responses: DataFrame,
-    kind: BoxScoreKind,
-    warehouse: Warehouse,
-    only_games: DataFrame | None = None,
+    rows: DataFrame, kind: BoxScoreKind, warehouse: Warehouse, only_games: DataFrame | None
 ) -> None:
     """Store the new halves, then load those keys that have both by now, from this run or others."""
-    rows = accepted(league.checked_log_rows(responses, kind.feeds))
-    ids_only = league.log_rows(responses, kind.feeds, ["game_id"])
-    games = ids_only.where("NOT ragged").select("game_id")
     if only_games is not None:
-        rows, games = (part.join(only_games, "game_id", "left_semi") for part in (rows, games))
+        rows = rows.join(only_games, "game_id", "left_semi")
     warehouse.upsert(kind.halves, box_scores.as_halves(rows, kind))
-    warehouse.upsert(kind.table, box_scores.paired(warehouse.lookup(kind.halves, games), kind))
+    halves = warehouse.lookup(kind.halves, rows.select("game_id"))
+    warehouse.upsert(kind.table, box_scores.paired(halves, kind))

@@ -6,9 +6,10 @@ therefore does not depend on arrival order, batch boundaries or repeats, and a h
 on the map side before anything is shuffled.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverline.functions.dates import epoch_micros
@@ -17,6 +18,9 @@ from coverline.operators.spec import TableSpec
 SEQ = "seq"
 FIRST_SEQ = "first_seq"
 
+# The seq of a row that replaces whatever is stored, until ``settle`` gives it the stored one.
+_OVERRIDE = f"array({2**63 - 1}L)"
+
 
 class _Contest(NamedTuple):
     """Columns that one row of a key wins together, by the ``max`` or ``min`` of ``seq``."""
@@ -63,21 +67,37 @@ def to_state(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*typed, *sequences)
 
 
+def batch_state(rows: DataFrame, spec: TableSpec, batch_no: int) -> DataFrame:
+    """State in which a later batch wins on equal ``seq``, and rows without one always win."""
+    seq = f"concat({SEQ}, array({batch_no}L))" if SEQ in rows.columns else _OVERRIDE
+    return to_state(rows.withColumn(SEQ, F.expr(seq)), spec)
+
+
 def oldest_state(stored: DataFrame, spec: TableSpec) -> DataFrame:
     """State for rows of unknown age: the empty sequence sorts before every other."""
     return to_state(stored.withColumn(SEQ, F.expr("CAST(array() AS array<bigint>)")), spec)
 
 
+def empty_state(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """State without rows, which the optimiser removes from a plan."""
+    types = {**spec.types, **{contest.seq: "array<bigint>" for contest in _contests(spec)}}
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def fold(state: DataFrame, spec: TableSpec) -> DataFrame:
     """Reduce state to one row per key."""
-    contests = _contests(spec)
-    source = {name: f"by_{c.seq}.{name}" for c in contests for name in (*c.columns, c.seq)}
-    layout = [*spec.columns, *(c.seq for c in contests)]
-    return (
-        state.groupBy(*spec.key)
-        .agg(*(F.expr(f"{c.winner()} AS by_{c.seq}") for c in contests))
-        .selectExpr(*(source.get(name, name) for name in layout))
-    )
+    return _fold(state, spec, lambda contest: f"{contest.winner()}.{contest.seq}")
+
+
+def settle(state: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like ``fold``, but a row that came without a ``seq`` inherits that of the row it replaces."""
+
+    def real_seq(contest: _Contest) -> str:
+        stored = f"{contest.pick}(if({contest.seq} = {_OVERRIDE}, NULL, {contest.seq}))"
+        return f"coalesce({stored}, if(count({contest.seq}) > 0, array(), NULL))"
+
+    return _fold(state, spec, real_seq)
 
 
 def reduced(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -104,6 +124,19 @@ def change_summary(before: DataFrame, after: DataFrame, spec: TableSpec) -> Data
     )
 
 
+def _fold(state: DataFrame, spec: TableSpec, seq: Callable[[_Contest], str]) -> DataFrame:
+    contests = _contests(spec)
+    source = {name: f"by_{c.seq}.{name}" for c in contests for name in c.columns}
+    return (
+        state.groupBy(*spec.key)
+        .agg(
+            *(F.expr(f"{c.winner()} AS by_{c.seq}") for c in contests),
+            *(F.expr(f"{seq(c)} AS {c.seq}") for c in contests),
+        )
+        .selectExpr(*(source.get(name, name) for name in spec.columns), *(c.seq for c in contests))
+    )
+
+
 def _contests(spec: TableSpec) -> list[_Contest]:
     apart = [
         *(_Contest([name], seq_of(name), "max") for name in spec.keep_present),

@@ -1,4 +1,4 @@
-"""Read-only questions to whichever Hadoop file system a path belongs to."""
+"""Small requests to whichever Hadoop file system a path belongs to."""
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,23 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
-    def size(self) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write(self, content: bytes) -> None:
+        """Create a file that must not exist yet, and any folders above it."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def rename(self, target: "Location") -> None:
+        """Give a folder a new name. A folder that is already there keeps its own files."""
+        self._system.mkdirs(target._path.getParent())
+        self._system.rename(self._path, target._path)

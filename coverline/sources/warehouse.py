@@ -1,53 +1,64 @@
 """Parquet tables that can be upserted and replaced safely.
 
-Every write goes to a new folder, ``<table>/<first>-<last>``, named for the range of writes whose
-result it holds. It counts once Spark has marked it with ``_SUCCESS``, and then supersedes the
-folders inside its range. So a job that stops halfway changes nothing, and running readers keep
-their files. Nothing is overwritten or deleted. A table takes one writer at a time.
+A table is partitioned into files by ranges of its key. An upsert merges its batch with just the
+files that its keys fall in, and writes them anew in a folder of its own. It then claims the next
+version by renaming a list of the table's files into place, which only one writer can do; the other
+merges again. So no write is lost, a job that stops halfway changes nothing, and running readers
+keep their files. Nothing is overwritten or deleted.
 """
 
-import re
-from collections.abc import Iterator
-from typing import NamedTuple
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coverline.functions.columns import count_leading
 from coverline.operators import merge
 from coverline.operators.spec import TableSpec
+from coverline.scratch import cached
 from coverline.sources.files import Location
 
-# Up to this size, rewriting a folder costs less than merging it on every read.
-SMALL_FOLDER_BYTES = 16 << 20
+FILE_ROWS = 2_000_000
+_ATTEMPTS = 10
+_FILE_LIST = "files.json"
 
-_FOLDER_NAME = re.compile(r"(\d+)-(\d+)")
 
+class WriteConflict(RuntimeError):
+    """Other writers got ahead of this one every time it tried. Nothing of its batch was stored."""
 
-class _Version(NamedTuple):
-    last: int
-    first: int
+
+class _File(NamedTuple):
+    """The least and greatest value of the first key column, and the path below the table."""
+
+    low: Any
+    high: Any
     path: str
 
 
+class _Version(NamedTuple):
+    number: int
+    files: list[_File]
+
+
 class Warehouse:
-    """The tables under one root folder.
+    """The tables under one root folder, on a file system that renames folders atomically.
 
     Until it is first written, a table reads as ``<initial>/<table>.parquet``. That is how existing
     tables are taken over, and how landed inputs are read. ``initial`` defaults to the root.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        initial: str | None = None,
-        small_folder_bytes: int = SMALL_FOLDER_BYTES,
+        self, spark: SparkSession, root: str, initial: str | None = None, file_rows: int = FILE_ROWS
     ) -> None:
         self.spark = spark
         self._root = root.rstrip("/")
         self._initial = (initial or root).rstrip("/")
-        self._small_folder_bytes = small_folder_bytes
+        self._file_rows = file_rows
 
     def path(self, name: str) -> str:
         """The folder of a table."""
@@ -59,7 +70,7 @@ class Warehouse:
 
     def has_written(self, spec: TableSpec) -> bool:
         """Whether a write to the table has ever completed."""
-        return bool(self._current(spec.name))
+        return self._has_version(spec.name, 1)
 
     def exists(self, spec: TableSpec) -> bool:
         """Whether there is anything to read, written or initial."""
@@ -67,140 +78,165 @@ class Warehouse:
 
     def read(self, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
         """A table as it is now. Later writes do not show in the returned DataFrame."""
-        if versions := self._current(spec.name):
-            return self._state(spec, versions).selectExpr(*spec.columns)
-        if missing_ok and not self.exists(spec):
-            return self._empty(spec)
+        version = self._latest(spec.name)
+        if version.number or (missing_ok and not self._at(self.plain_path(spec)).exists()):
+            return self._scan(spec, version.files).selectExpr(*spec.columns)
         return self.spark.read.schema(spec.ddl).parquet(self.plain_path(spec))
 
-    def key_range(self, spec: TableSpec, wanted: DataFrame) -> DataFrame:
-        """Merged state that includes all rows within the range of ``wanted``'s first key column.
+    def lookup(self, spec: TableSpec, wanted: DataFrame) -> DataFrame:
+        """The merged state of the rows that match ``wanted``, which holds leading key columns.
 
-        Files are sorted by key and ids rise with time, so this skips most of a large table.
+        Only the files that can hold such rows are read.
         """
-        versions = self._current(spec.name)
-        if not versions:
-            return self._initial_state(spec)
-        state = self._state(spec, versions)
-        is_small = self._at(versions[0].path).size() <= self._small_folder_bytes
-        return state if is_small else state.where(_in_key_range(spec, wanted))
-
-    def lookup(self, spec: TableSpec, wanted: DataFrame) -> DataFrame:
-        """The merged state of the rows that match ``wanted``, which holds leading key columns."""
-        return self.key_range(spec, wanted).join(wanted.distinct(), wanted.columns, "left_semi")
+        version = self._latest(spec.name)
+        if version.number:
+            state = self._scan(spec, _files_for(wanted, spec, version.files))
+        else:
+            state = self._initial_state(spec)
+        return state.join(wanted.distinct(), wanted.columns, "left_semi")
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Merge rows into a table by key, in the order of their ``seq``.
-
-        Where that is equal or absent, the later call wins. So a replay after a correction, such as
-        a new slug fix, replaces what the same input gave before.
+        """Merge rows, whose keys must not be null, into a table in the order of their ``seq``.
 
-        A small table is rewritten whole. In a large one, a folder is rewritten only once the newer
-        ones together have outgrown it, which keeps the number of folders logarithmic and the usual
-        cost of a write close to the size of its batch.
+        Where that is equal, the later call wins. So a replay after a correction, such as a new slug
+        fix, replaces what the same input gave before. Rows without a ``seq`` replace the stored
+        ones and take over their place in time, so that newer input still applies.
         """
-        versions, number = self._current(spec.name), self._next_number(spec.name)
-        given = merge.SEQ if merge.SEQ in rows.columns else "array()"
-        ordered = rows.withColumn(merge.SEQ, F.expr(f"concat({given}, array({number}L))"))
-        state, first = merge.to_state(ordered, spec), number
-        if not versions:
-            state = self._initial_state(spec).unionByName(state)
-        elif outgrown := self._outgrown(versions):
-            state, first = self._scan(spec, outgrown).unionByName(state), outgrown[0].first
-        self._write(spec.name, merge.fold(state, spec), first, number)
+        for _ in range(_ATTEMPTS):
+            version = self._latest(spec.name)
+            batch = merge.batch_state(rows, spec, version.number + 1)
+            if version.number:
+                with cached(merge.fold(batch, spec)) as batch:
+                    touched = _files_for(batch, spec, version.files)
+                    if not touched and (version.files or batch.isEmpty()):
+                        return
+                    kept = sorted(set(version.files) - set(touched))
+                    written = self._write(spec, self._scan(spec, touched).unionByName(batch), kept)
+            else:
+                kept, written = [], self._write(spec, self._initial_state(spec).unionByName(batch))
+            if self._claim(spec.name, version.number + 1, kept + written):
+                return
+        raise WriteConflict(self.path(spec.name))
 
     def compact(self, spec: TableSpec) -> None:
-        """Rewrite a table as one folder, which any Parquet reader can use without merging."""
-        versions = self._current(spec.name)
-        if len(versions) > 1:
-            self.publish(spec.name, self._state(spec, versions))
+        """Rewrite a table as one folder of evenly filled files."""
+        version = self._latest(spec.name)
+        if len(version.files) > 1:
+            written = self._write(spec, self._scan(spec, version.files))
+            if not self._claim(spec.name, version.number + 1, written):
+                raise WriteConflict(self.path(spec.name))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that replaces all its earlier versions, and return it as read back."""
-        path = self._write(name, rows, 1, self._next_number(name))
-        return self.spark.read.schema(rows.schema).parquet(path)
+        folder = uuid.uuid4().hex
+        rows.write.parquet(f"{self.path(name)}/{folder}")
+        for _ in range(_ATTEMPTS):
+            if self._claim(name, self._latest(name).number + 1, [_File(None, None, folder)]):
+                return self.spark.read.schema(rows.schema).parquet(f"{self.path(name)}/{folder}")
+        raise WriteConflict(self.path(name))
 
     def published(self, name: str) -> DataFrame:
         """The newest version of a table written by ``publish``."""
-        versions = self._current(name)
-        if len(versions) != 1:
+        if not (paths := self._paths(name, self._latest(name).files)):
             raise FileNotFoundError(f"{self.path(name)} holds no published table.")
-        return self.spark.read.parquet(versions[0].path)
+        return self.spark.read.parquet(*paths)
 
     def stored_schema(self, spec: TableSpec) -> StructType:
         """The table's columns as its files give them, rather than as declared."""
+        version = self._latest(spec.name)
+        paths = self._paths(spec.name, version.files) if version.number else [self.plain_path(spec)]
+        stored = self.spark.read.parquet(*paths) if paths else self._scan(spec, [])
         bookkeeping = set(StructType.fromDDL(merge.state_ddl(spec)).names) - set(spec.columns)
-        return self.spark.read.parquet(*self._paths(spec)).drop(*bookkeeping).schema
-
-    def size(self, spec: TableSpec) -> int:
-        """The bytes that a scan of the whole table reads."""
-        return sum(self._at(path).size() for path in self._paths(spec))
+        return stored.drop(*bookkeeping).schema
 
     def superseded(self) -> Iterator[str]:
-        """The folders that no new reader uses, for a retention job to remove."""
+        """The files and folders that no new reader uses, for a retention job to remove."""
         for name in self._at(self._root).children():
-            if current := self._current(name):
-                finished = (v for v in self._versions(name) if v.last < current[-1].last)
-                yield from (version.path for version in finished if version not in current)
-
-    def _versions(self, name: str) -> list[_Version]:
-        folder = self.path(name)
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, self._at(folder).children()))
-        return sorted(_Version(int(m[2]), int(m[1]), f"{folder}/{m[0]}") for m in matches)
-
-    def _current(self, name: str) -> list[_Version]:
-        """The complete folders that no other covers, oldest first."""
-        current: list[_Version] = []
-        for version in reversed(self._versions(name)):
-            covered = current and version.last >= current[0].first
-            if not covered and self._at(f"{version.path}/_SUCCESS").exists():
-                current.insert(0, version)
-        return current
-
-    def _next_number(self, name: str) -> int:
-        return max((version.last for version in self._versions(name)), default=0) + 1
-
-    def _outgrown(self, versions: list[_Version]) -> list[_Version]:
-        sizes = [self._at(version.path).size() for version in versions]
-        for index, size in enumerate(sizes):
-            if size <= max(self._small_folder_bytes, sum(sizes[index + 1 :])):
-                return versions[index:]
-        return []
-
-    def _write(self, name: str, rows: DataFrame, first: int, last: int) -> str:
-        path = f"{self.path(name)}/{first:08d}-{last:08d}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return path
-
-    def _paths(self, spec: TableSpec) -> list[str]:
-        return [version.path for version in self._current(spec.name)] or [self.plain_path(spec)]
-
-    def _scan(self, spec: TableSpec, versions: list[_Version]) -> DataFrame:
-        return self.spark.read.schema(merge.state_ddl(spec)).parquet(*(v.path for v in versions))
-
-    def _state(self, spec: TableSpec, versions: list[_Version]) -> DataFrame:
-        """Some folders as one. Rows of the oldest outside the others' keys are not shuffled."""
-        oldest = self._scan(spec, versions[:1])
-        if len(versions) == 1:
-            return oldest
-        newer = self._scan(spec, versions[1:])
-        contested = _in_key_range(spec, newer)
-        settled = merge.fold(oldest.where(contested).unionByName(newer), spec)
-        return oldest.where(~contested).unionByName(settled)
+            latest = self._latest(name)
+            earlier = {file for n in range(1, latest.number) for file in self._files(name, n)}
+            unused = self._paths(name, earlier - set(latest.files))
+            yield from sorted(path for path in unused if self._at(path).exists())
+
+    def _write(self, spec: TableSpec, state: DataFrame, kept: Sequence[_File] = ()) -> list[_File]:
+        """Fold state into new files in key order. None of them spans a file that is kept."""
+        folder, leading = uuid.uuid4().hex, F.col(spec.key[0])
+        target = f"{self.path(spec.name)}/{folder}"
+        lows = _bounds(spec, [file.low for file in kept])
+        (
+            merge.settle(state, spec)
+            .withColumn("stretch", count_leading(lows, len(kept), lambda low: low < leading))
+            .orderBy("stretch", *spec.key)
+            .write.option("maxRecordsPerFile", self._file_rows)
+            .parquet(target, partitionBy="stretch")
+        )
+        ranges = (
+            self.spark.read.schema(f"{spec.ddl}, stretch int")
+            .parquet(target)
+            .groupBy("stretch", "_metadata.file_name")
+            .agg(F.min(leading), F.max(leading))
+        )
+        return [
+            _File(*json.loads(json.dumps(ends, default=str)), f"{folder}/stretch={stretch}/{name}")
+            for stretch, name, *ends in ranges.collect()
+        ]
+
+    def _claim(self, name: str, number: int, files: list[_File]) -> bool:
+        """Make these files the table's version ``number``, unless another writer already has."""
+        draft = f"{self.path(name)}/_drafts/{uuid.uuid4().hex}"
+        self._at(f"{draft}/{_FILE_LIST}").write(json.dumps(sorted(files)).encode())
+        self._at(draft).rename(self._at(self._version_path(name, number)))
+        return self._files(name, number) == sorted(files)
+
+    def _latest(self, name: str) -> _Version:
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+        beyond = 1
+        while self._has_version(name, beyond):
+            beyond *= 2
+        number = bisect_left(
+            range(beyond), True, beyond // 2, key=lambda n: not self._has_version(name, n + 1)
+        )
+        return _Version(number, self._files(name, number) if number else [])
+
+    def _has_version(self, name: str, number: int) -> bool:
+        return self._at(self._version_path(name, number)).exists()
+
+    def _files(self, name: str, number: int) -> list[_File]:
+        listed = self._at(f"{self._version_path(name, number)}/{_FILE_LIST}").read()
+        return [_File(*entry) for entry in json.loads(listed)]
+
+    def _version_path(self, name: str, number: int) -> str:
+        return f"{self.path(name)}/_versions/{number:08d}"
+
+    def _paths(self, name: str, files: Sequence[_File] | set[_File]) -> list[str]:
+        return [f"{self.path(name)}/{file.path}" for file in files]
+
+    def _scan(self, spec: TableSpec, files: Sequence[_File]) -> DataFrame:
+        if not files:
+            return merge.empty_state(self.spark, spec)
+        return self.spark.read.schema(merge.state_ddl(spec)).parquet(*self._paths(spec.name, files))
 
     def _initial_state(self, spec: TableSpec) -> DataFrame:
-        return merge.oldest_state(self.read(spec, missing_ok=True), spec)
-
-    def _empty(self, spec: TableSpec) -> DataFrame:
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.types.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        if not self._at(self.plain_path(spec)).exists():
+            return merge.empty_state(self.spark, spec)
+        stored = self.spark.read.schema(spec.ddl).parquet(self.plain_path(spec))
+        return merge.oldest_state(stored, spec)
 
     def _at(self, path: str) -> Location:
         return Location(self.spark, path)
 
 
-def _in_key_range(spec: TableSpec, rows: DataFrame) -> Column:
-    """A filter, which reaches the Parquet scan, for the range of some rows' first key column."""
+def _files_for(rows: DataFrame, spec: TableSpec, files: list[_File]) -> list[_File]:
+    """The files whose range holds some row's first key column. One in a gap takes a neighbour."""
+    if not files:
+        return []
     leading = F.col(spec.key[0])
-    low, high = rows.agg(F.min(leading), F.max(leading)).first()
-    return F.lit(False) if low is None else leading.between(low, high)
+    lows, highs, _ = zip(*files, strict=True)
+    passed = count_leading(_bounds(spec, highs), len(files), lambda high: high < leading)
+    reached = count_leading(_bounds(spec, lows), len(files), lambda low: low <= leading)
+    # There are at most two different spans for each file.
+    spans = rows.select(passed, F.greatest(reached, F.lit(1))).distinct().collect()
+    return sorted({file for start, end in spans for file in files[min(start, end - 1) : end]})
+
+
+def _bounds(spec: TableSpec, values: Sequence) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{spec.types[spec.key[0]]}>")

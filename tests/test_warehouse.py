@@ -1,6 +1,7 @@
 """Upserts give the same table however their rows are split, ordered, repeated or interrupted."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from coverline.operators.spec import TableSpec
-from coverline.sources.warehouse import SMALL_FOLDER_BYTES, Warehouse
+from coverline.session import run_together
+from coverline.sources.warehouse import FILE_ROWS, Warehouse, WriteConflict
 from tests.building import NAN, frame
 from tests.comparing import rows_of
 
@@ -30,16 +32,16 @@ def applied_one_by_one(stored, updates):
     return sorted(table.values())
 
 
-@pytest.mark.parametrize("small_folder_bytes", [0, SMALL_FOLDER_BYTES])
-def test_any_delivery_equals_applying_updates_in_order(spark, tmp_path, small_folder_bytes):
-    chance = random.Random(small_folder_bytes)
+@pytest.mark.parametrize("file_rows", [250, FILE_ROWS])
+def test_any_delivery_equals_applying_updates_in_order(spark, tmp_path, file_rows):
+    chance = random.Random(file_rows)
     stored = [(key, "stored", chance.choice([1.0, NAN]), -1) for key in range(2000)]
     updates = [
         (chance.randrange(1990, 2010), str(n), chance.choice([None, NAN, n / 2]), n, [-(n // 3), n])
         for n in range(100)
     ]
     frame(spark, SPEC.ddl, stored).write.parquet(str(tmp_path / "things.parquet"))
-    warehouse = Warehouse(spark, str(tmp_path), small_folder_bytes=small_folder_bytes)
+    warehouse = Warehouse(spark, str(tmp_path), file_rows=file_rows)
 
     delivered = chance.sample(updates, 100) + chance.sample(updates, 40)
     for start in range(0, len(delivered), 20):
@@ -53,24 +55,67 @@ def test_any_delivery_equals_applying_updates_in_order(spark, tmp_path, small_fo
     assert rows_of(warehouse.published(SPEC.name), *SPEC.columns) == expected
 
 
-def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), small_folder_bytes=0)
+def files_of(rows):
+    return {Path(path).name for path in rows.inputFiles()}
+
+
+def test_a_batch_with_an_old_and_a_new_key_touches_only_their_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), file_rows=250)
     warehouse.upsert(SPEC, frame(spark, SPEC.ddl, [(n, str(n), n / 7, n) for n in range(5000)]))
+    before = files_of(warehouse.read(SPEC))
+    batch = frame(spark, SPEC.ddl, [(1, "again", None, 0), (9000, "new", None, 0)])
+    assert (len(before), len(files_of(warehouse.lookup(SPEC, batch.select("id"))))) == (20, 2)
+
+    warehouse.upsert(SPEC, batch)
+    warehouse.upsert(SPEC, batch.limit(0))
+    assert len(before & files_of(warehouse.read(SPEC))) == 18
+    assert len(list(warehouse.superseded())) == 2
+    assert len(files_of(warehouse.lookup(SPEC, spark.range(2600, 2601)))) == 1
+    assert rows_of(warehouse.read(SPEC).where("id IN (1, 9000)")) == [
+        (1, "again", 1 / 7, 1),
+        (9000, "new", None, 0),
+    ]
+
+
+def test_a_leading_value_may_span_several_files(spark, tmp_path):
+    spec = TableSpec("cells", {"line": "string", "place": "int", "turn": "int"}, ("line", "place"))
+    warehouse, chance, expected = Warehouse(spark, str(tmp_path), file_rows=4), random.Random(1), {}
     for turn in range(8):
-        warehouse.upsert(SPEC, frame(spark, SPEC.ddl, [(1, f"turn {turn}", None, 0)]))
+        count = 30 // (1 + 3 * turn) + 1
+        keys = {(chance.choice("aaZbéc😀"), chance.randrange(9)) for _ in range(count)}
+        warehouse.upsert(spec, frame(spark, spec.ddl, [(*key, turn) for key in keys]))
+        expected |= dict.fromkeys(keys, turn)
+    assert rows_of(warehouse.read(spec)) == sorted((*key, turn) for key, turn in expected.items())
+
+
+def test_writers_that_overlap_all_land(spark, tmp_path):
+    def write(key):
+        Warehouse(spark, str(tmp_path)).upsert(SPEC, frame(spark, SPEC.ddl, [(key, "", None, 0)]))
+
+    run_together(spark, *(partial(write, key) for key in range(4)))
+    assert rows_of(Warehouse(spark, str(tmp_path)).read(SPEC), "id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_compaction_that_was_overtaken_raises_and_loses_nothing(spark, tmp_path, monkeypatch):
+    ours, theirs = (Warehouse(spark, str(tmp_path), file_rows=1) for _ in range(2))
+    ours.upsert(SPEC, frame(spark, SPEC.ddl, [(1, "", None, 0), (2, "", None, 0)]))
+    claim = ours._claim
+
+    def claim_too_late(*arguments):
+        theirs.upsert(SPEC, frame(spark, SPEC.ddl, [(3, "", None, 0)]))
+        return claim(*arguments)
 
-    in_use = set((tmp_path / "things").iterdir()) - set(map(Path, warehouse.superseded()))
-    assert tmp_path / "things" / "00000001-00000001" in in_use
-    assert len(in_use) <= 5
-    assert rows_of(warehouse.read(SPEC).where("id = 1")) == [(1, "turn 7", 1 / 7, 1)]
+    monkeypatch.setattr(ours, "_claim", claim_too_late)
+    with pytest.raises(WriteConflict):
+        ours.compact(SPEC)
+    assert rows_of(ours.read(SPEC), "id") == [(1,), (2,), (3,)]
 
 
 def test_a_write_that_stops_halfway_changes_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.upsert(SPEC, frame(spark, SPEC.ddl, [(1, "kept", 1.0, 1)]))
     lost = frame(spark, WITH_SEQ, [(1, "lost", 2.0, 2, [99])])
-    unmarked = lost.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "things" / "00000001-00000002"))
+    lost.write.parquet(str(tmp_path / "things" / "written-but-never-claimed"))
     with pytest.raises(PySparkException, match="stopped"):
         warehouse.upsert(SPEC, lost.withColumn("newest", F.raise_error("stopped").cast("string")))
     assert rows_of(warehouse.read(SPEC)) == [(1, "kept", 1.0, 1)]
