@@ -54,11 +54,16 @@ def most_missed_players(rates: DataFrame, per_team: int = 3) -> DataFrame:
 
 def beat_rate_by_absences(graded: DataFrame, shortfall: DataFrame) -> DataFrame:
     """The league-wide record by how many regulars a team and its opponent were missing."""
-    out = shortfall.select(*TEAM_GAME, _regulars_out())
-    opponent_out = out.toDF("game_id", "opponent_id", "opponent_regulars_out")
+    side = F.struct("team_id", _regulars_out())
+    out = (
+        shortfall.groupBy("game_id")
+        .agg(F.min(side).alias("a"), F.max(side).alias("b"))
+        .where("a.team_id != b.team_id")
+        .selectExpr("game_id", "stack(2, a, b, b, a) AS (own, other)")
+        .selectExpr("game_id", "own.*", "other.regulars_out AS opponent_regulars_out")
+    )
     return (
         graded.join(out, TEAM_GAME)
-        .join(opponent_out, ["game_id", "opponent_id"])
         .groupBy("regulars_out", "opponent_regulars_out")
         .agg(*beat_record(), F.expr("avg(cover_margin) AS mean_cover_margin"))
     )

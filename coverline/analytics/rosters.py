@@ -1,16 +1,16 @@
 """Who belonged to a team and who played, inferred from the logs since no feed has rosters.
 
-A player belongs to the team of their latest appearance in the season. All windows here run over
-one player's season, which cannot be a hot group: the logs' key gives a player at most one of each
-game's rows, and more data means more players, not longer seasons.
+A player belongs to the team of their latest appearance in the season. Everything that runs along a
+player's or a team's season does so on a ``Timeline``, which splits a very busy one.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.analytics.schedule import GAME_ORDER, TEAM_GAME, TEAM_SEASON, dated_logs
+from coverline.analytics.schedule import GAME_ORDER, TEAM_GAME, TEAM_SEASON, dated_logs, team_games
 from coverline.functions.columns import finite
-from coverline.functions.dates import season_start, week_number
+from coverline.operators.skew import Timeline
+from coverline.scratch import materialize
 
 PLAYER_SEASON = ["season", "player_id"]
 MEMBERSHIP = ["season", "team_id", "player_id"]
@@ -29,6 +29,9 @@ SPELL_COLUMNS = [
 # A regular is a player who got at least half of regulation time in their last game.
 REGULAR_MINUTES = 24
 
+# The most fixtures that one row of a stint is expanded to.
+_RUN = 256
+
 
 def appearances(games: DataFrame, player_logs: DataFrame) -> DataFrame:
     """The logs of scheduled games in which the player took the floor."""
@@ -43,63 +46,70 @@ def roster_at(fixtures: DataFrame, appeared: DataFrame) -> DataFrame:
     team so far this season. The fixtures' own columns are passed on, so whatever is known per game
     is best joined to them first, while there is still one row per team.
 
-    An appearance holds until the player's next one. Both sides are cut into weeks, which makes that
-    range an equi-join on team and week, and divides a busy team's season among many tasks.
+    Appearances are reduced to stints, and each team's fixtures are numbered. A stint then covers a
+    run of numbers, so the join forms exactly the rows that it returns.
     """
-    in_time = Window.partitionBy("player_id", "season").orderBy(*GAME_ORDER)
-    spans = appeared.select(
-        "player_id",
-        *TEAM_SEASON,
-        F.struct(*GAME_ORDER).alias("since"),
-        F.lead(F.struct(*GAME_ORDER)).over(in_time).alias("until"),
-        F.expr("mins AS last_mins"),
-        F.expr("pts AS last_pts"),
-        F.avg("mins").over(membership_window()).alias("mean_mins"),
+    careers = player_timeline(appeared)
+    members = _members(fixtures, _stint_spans(appeared, careers))
+    logged = appeared.selectExpr(
+        *MEMBERSHIP, *GAME_ORDER, "mins AS last_mins", "pts AS last_pts", "false AS is_fixture"
     )
-    season_end = F.add_months(season_start("since.game_et"), 12)
-    last_day = F.coalesce(F.to_date("until.game_et"), season_end)
-    weeks = F.sequence(week_number("since.game_et"), week_number(last_day))
-    game = f"struct({', '.join(GAME_ORDER)})"
+    rows = members.unionByName(logged, allowMissingColumns=True)
+    latest = {name: name for name in ("last_mins", "last_pts")}
     return (
-        spans.withColumn("week", F.explode(weeks))
-        .join(fixtures.withColumn("week", week_number("game_et")), ["team_id", "week", "season"])
-        .where(f"since <= {game} AND (until IS NULL OR {game} < until)")
-        .withColumn("available", F.expr("game_id = since.game_id"))
-        .drop("week", "since", "until")
+        careers.annotate(
+            rows,
+            previous=latest | {"last_game_id": F.expr("if(is_fixture, NULL, game_id)")},
+            earlier_sum={"all_mins": "last_mins", "played": F.expr("int(NOT is_fixture)")},
+            within=["team_id"],
+            then_by=["is_fixture"],
+        )
+        .where("is_fixture")
+        .selectExpr(
+            *fixtures.columns,
+            "player_id",
+            *latest,
+            "all_mins / played AS mean_mins",
+            "game_id = last_game_id AS available",
+        )
     )
 
 
+def player_timeline(rows: DataFrame) -> Timeline:
+    """Orders rows about a player's games within a season."""
+    return Timeline(rows, PLAYER_SEASON, GAME_ORDER)
+
+
 def player_stints(appeared: DataFrame) -> DataFrame:
     """Each unbroken run of a player's appearances for one team within a season."""
-    season = Window.partitionBy("player_id", "season")
-    in_time = season.orderBy(*GAME_ORDER)
-    return (
-        appeared.withColumn("last_team_id", F.lag("team_id").over(in_time))
-        .withColumn("stint_no", F.expr("count_if(NOT team_id <=> last_team_id)").over(in_time))
-        .groupBy("player_id", "season", F.expr("int(stint_no) AS stint_no"), "team_id")
+    careers = player_timeline(appeared)
+    moves = _with_moves(appeared, careers)
+    stints = (
+        careers.annotate(moves, earlier_sum={"earlier_moves": F.expr("int(moved)")})
+        .withColumn("stint_no", F.expr("int(earlier_moves + int(moved))"))
+        .groupBy("player_id", "season", "stint_no", "team_id")
         .agg(
             F.expr("min(game_date) AS first_date"),
             F.expr("max(game_date) AS last_date"),
             F.expr("count(*) AS appearances"),
+            *(F.expr(f"max({name}) FILTER (WHERE moved) AS {name}") for name in GAME_ORDER),
         )
-        .withColumn("next_team_id", F.lead("team_id").over(season.orderBy("stint_no")))
     )
-
-
-def membership_window() -> WindowSpec:
-    """A player's games with one team in one season, in order."""
-    return Window.partitionBy("player_id", "season", "team_id").orderBy(*GAME_ORDER)
+    return careers.annotate(stints, following={"next_team_id": "team_id"}).drop(*GAME_ORDER)
 
 
 def missed_games(roster: DataFrame) -> DataFrame:
     """The absences in a roster. Those of one unbroken run share a ``spell_no``."""
-    in_time = membership_window()
-    return roster.withColumns(
-        {
-            "spell_no": F.count_if("available").over(in_time),
-            "next_date": F.lead("game_date").over(in_time),
-        }
-    ).where("NOT available")
+    return (
+        player_timeline(roster)
+        .annotate(
+            roster,
+            following={"next_date": "game_date"},
+            earlier_sum={"spell_no": F.expr("int(available)")},
+            within=["team_id"],
+        )
+        .where("NOT available")
+    )
 
 
 def absence_spells(roster: DataFrame) -> DataFrame:
@@ -139,3 +149,60 @@ def lineup_shortfall(roster: DataFrame) -> DataFrame:
 def known_lineups(appeared: DataFrame) -> DataFrame:
     """The games and teams with logs. In any other game, everyone only seems to be absent."""
     return appeared.select(*TEAM_GAME).distinct()
+
+
+def known_roster(games: DataFrame, appeared: DataFrame) -> DataFrame:
+    """The roster at those games for which the team's lineup is known."""
+    fixtures = team_games(games).join(known_lineups(appeared), TEAM_GAME, "left_semi")
+    return roster_at(fixtures, appeared)
+
+
+def _with_moves(appeared: DataFrame, careers: Timeline) -> DataFrame:
+    """Add ``moved``: whether an appearance is the first of a stint."""
+    rows = careers.annotate(appeared, previous={"last_team_id": "team_id"})
+    return rows.withColumn("moved", F.expr("NOT team_id <=> last_team_id"))
+
+
+def _stint_spans(appeared: DataFrame, careers: Timeline) -> DataFrame:
+    """Each stint with the game ``since`` which it holds, and that ``until`` which, if it ends."""
+    starts = _with_moves(appeared, careers).where("moved").select(*MEMBERSHIP, *GAME_ORDER)
+    spans = starts.withColumn("since", F.struct(*GAME_ORDER))
+    return careers.annotate(spans, following={"until": "since"})
+
+
+def _members(fixtures: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each fixture with the ``player_id`` of every stint that covers it.
+
+    Both ends of each stint are sorted in among its team's fixtures, which tells how many of those
+    come before them.
+    """
+    never = "struct(TIMESTAMP_NTZ '9999-12-31' AS game_et, '' AS game_id)"
+    ends = spans.selectExpr(
+        *TEAM_SEASON,
+        f"inline(array(since, coalesce(until, {never})))",
+        "struct(player_id, since) AS stint",
+        "false AS is_fixture",
+    )
+    marks = materialize(
+        fixtures.withColumn("is_fixture", F.lit(True)).unionByName(ends, allowMissingColumns=True)
+    )
+    numbered = Timeline(marks, TEAM_SEASON, GAME_ORDER).annotate(
+        marks, earlier_sum={"fixture_no": F.expr("int(is_fixture)")}, then_by=["is_fixture"]
+    )
+    # A long stint is expanded in two steps, with a shuffle between them to divide the work.
+    covered = (
+        numbered.where("NOT is_fixture")
+        .groupBy(*TEAM_SEASON, "stint")
+        .agg(F.expr("min(fixture_no) AS first_no"), F.expr("max(fixture_no) - 1 AS last_no"))
+        .where("first_no <= last_no")
+        .withColumn("run", F.expr(f"explode(sequence(first_no DIV {_RUN}, last_no DIV {_RUN}))"))
+        .repartition(*TEAM_SEASON, "run")
+        .selectExpr(
+            *TEAM_SEASON,
+            "stint.player_id",
+            f"""explode(sequence(greatest(first_no, run * {_RUN}),
+                                 least(last_no, (run + 1) * {_RUN} - 1))) AS fixture_no""",
+        )
+    )
+    members = numbered.where("is_fixture").join(covered, [*TEAM_SEASON, "fixture_no"])
+    return members.select(*fixtures.columns, "player_id", "is_fixture")

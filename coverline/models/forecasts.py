@@ -5,10 +5,10 @@ Features use only what was known at tip-off, so the scored rows are an honest te
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.analytics.rosters import membership_window
+from coverline.analytics.rosters import player_timeline
 from coverline.analytics.schedule import (
     GAME_ORDER,
     TEAM_GAME,
@@ -91,18 +91,22 @@ def availability(roster: DataFrame, first_day: date) -> DataFrame:
     since it is how they became known. Role and time out are weighed apart for players who missed
     the last game: a starter who did is probably hurt, while a reserve probably is not.
     """
-    in_time = membership_window()
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    history = {
-        "was_out": F.expr("lag(int(NOT available))").over(in_time),
-        "was_out_before": F.expr("lag(int(NOT available), 2, 0)").over(in_time),
-        "role": F.expr("lag(ln(1 + mean_mins))").over(in_time),
-        "share": F.expr("avg(int(available))").over(earlier),
-        "last_played": F.expr("max(if(available, game_date, NULL))").over(earlier),
-    }
     key = [*TEAM_GAME, "player_id", "available"]
-    examples = roster.withColumns(history).where("was_out IS NOT NULL")
-    past, future = _split(examples.select(*key, "game_date", *history), first_day)
+    careers = player_timeline(roster)
+    latest = {
+        "was_out": F.expr("int(NOT available)"),
+        "role": F.expr("ln(1 + mean_mins)"),
+        "last_played": F.expr("if(available, game_date, NULL)"),
+    }
+    counts = {"played": F.expr("int(available)"), "listed": F.lit(1)}
+    history = careers.annotate(roster, previous=latest, earlier_sum=counts, within=["team_id"])
+    examples = (
+        careers.annotate(history, previous={"was_out_before": "was_out"}, within=["team_id"])
+        .where("listed > 0")
+        .fillna({"was_out_before": 0})
+        .selectExpr(*key, "game_date", *latest, "was_out_before", "played / listed AS share")
+    )
+    past, future = _split(examples, first_day)
     signals = ["role", "share", "was_out_before"]
     time_out = "ln(1 + coalesce(datediff(game_date, last_played), 0))"
     features = [*signals, *(f"was_out * {signal}" for signal in ("1", time_out, *signals))]

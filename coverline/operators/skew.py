@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from coverline.functions.columns import ColumnOrName, as_column
+from coverline.functions.columns import ColumnOrName, as_column, count_leading
 from coverline.session import shuffle_partitions
 
 # A session setting: keys with fewer rows than this are never worth splitting.
@@ -71,7 +71,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     cut_type = probes.schema["place"].dataType
     sorted_cuts = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type))
     place = F.expr(f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})")
-    slice_no = F.when(is_hot, _count_up_to(sorted_cuts, len(cuts), place))
+    slice_no = F.when(is_hot, count_leading(sorted_cuts, len(cuts), lambda cut: cut <= place))
     return HotKeys(is_hot, slice_no, many_copies=len(set(cuts)) < len(cuts))
 
 
@@ -113,12 +113,16 @@ class Timeline:
         previous: Outputs | None = None,
         following: Outputs | None = None,
         earlier_sum: Outputs | None = None,
+        within: Sequence[str] = (),
+        then_by: Sequence[str] = (),
     ) -> DataFrame:
         """Add columns, each given as ``{new name: value}``.
 
         ``previous`` is the last non-null value among earlier rows, ``following`` the first among
         later rows, and ``earlier_sum`` the sum over earlier rows, which is 0 for the first.
+        ``within`` names further keys, and ``then_by`` columns that break ties in the order.
         """
+        keys, order = [*self._keys, *within], [*self._order, *then_by]
         previous, following, sums = previous or {}, following or {}, earlier_sum or {}
         inputs = {name: as_column(c) for name, c in {**previous, **following, **sums}.items()}
 
@@ -132,10 +136,10 @@ class Timeline:
 
         rows = rows.withColumns(inputs)
         if self._hot is None:
-            return rows.withColumns(along(Window.partitionBy(*self._keys).orderBy(*self._order)))
+            return rows.withColumns(along(Window.partitionBy(*keys).orderBy(*order)))
 
-        sliced, slice_key = rows.withColumn(_SLICE, self._hot.slice_no), [*self._keys, _SLICE]
-        place = f"struct({', '.join(self._order)})"
+        sliced, slice_key = rows.withColumn(_SLICE, self._hot.slice_no), [*keys, _SLICE]
+        place = f"struct({', '.join(order)})"
         ends = [*((c, "max_by") for c in previous), *((c, "min_by") for c in following)]
         carried = (
             sliced.where(self._hot.is_hot)
@@ -144,25 +148,14 @@ class Timeline:
                 *(F.expr(f"{by}({c}, if({c} IS NULL, NULL, {place})) AS {c}") for c, by in ends),
                 *(F.expr(f"sum({c}) AS {c}") for c in sums),
             )
-            .withColumns(along(Window.partitionBy(*self._keys).orderBy(_SLICE)))
+            .withColumns(along(Window.partitionBy(*keys).orderBy(_SLICE)))
             .select(*slice_key, F.struct(*inputs).alias("_carried"))
         )
         completed = {c: F.expr(f"coalesce({c}, _carried.{c})") for c, _ in ends}
         completed |= {c: F.expr(f"{c} + coalesce(_carried.{c}, 0)") for c in sums}
         return (
-            sliced.withColumns(along(Window.partitionBy(*slice_key).orderBy(*self._order)))
-            .join(F.broadcast(carried), slice_key, "left")
+            sliced.withColumns(along(Window.partitionBy(*slice_key).orderBy(*order)))
+            .join(carried if within else F.broadcast(carried), slice_key, "left")
             .withColumns(completed)
             .selectExpr(*rows.columns)
         )
-
-
-def _count_up_to(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-
-    def advance(count: Column, stride: Column) -> Column:
-        fits = F.get(sorted_values, count + stride - 1) <= value
-        return F.when(fits, count + stride).otherwise(count)
-
-    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -1,5 +1,7 @@
 """Forecasts beat a constant on held-out games, and never see the game that they forecast."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -65,6 +67,23 @@ def test_results_from_a_tip_off_on_do_not_change_forecasts_up_to_it(folder, mode
     assert_same_table(forecasts(), before)
 
 
+def test_who_plays_from_a_game_on_does_not_change_forecasts_up_to_it(folder):
+    def forecasts(plays_late):
+        logs = [
+            b.player_log(n, 1, player, 5 * player + n % 3)
+            for n in range(40)
+            for player in range(1, 8)
+            if player == 1 or (plays_late if n >= 30 else (n * player) % 7 < 5)
+        ]
+        folder.put(league_games=[b.game(n, day=n) for n in range(40)], player_game_logs=logs)
+        found = folder.run(fits.player_availability_model, first_day=date(2023, 1, 24))
+        return found.where("game_id <= '0030'").drop("available").toArrow()
+
+    before = forecasts(plays_late=True)
+    assert before.num_rows == 77 and len(before["p_available"].unique()) > 10
+    assert_same_table(forecasts(plays_late=False), before)
+
+
 def test_without_earlier_seasons_there_is_still_a_forecast(folder):
     folder.put(
         league_games=[b.game(1), b.game(2, day=2)],
