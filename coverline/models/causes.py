@@ -20,14 +20,12 @@ from coverline.analytics.rosters import (
     SPELL_COLUMNS,
     absence_spells,
     missed_games,
+    player_timeline,
 )
 from coverline.analytics.schedule import TEAM_GAME
 from coverline.functions.betting import beat_record
 from coverline.scratch import materialize
 
-# Missing this many games in a row and never playing for the team again counts as a release.
-RELEASE_GAMES = 10
-
 _SPELL = [*MEMBERSHIP, "spell_no"]
 _ROLES, _MINUTES_PER_ROLE = 8, 4
 _ROLE = f"int(least(mean_mins / {_MINUTES_PER_ROLE}, {_ROLES - 1}))"
@@ -50,12 +48,36 @@ class AbsenceRates:
         return np.column_stack([start, further_game, end])
 
 
+def without_stray_teams(appeared: DataFrame, games: DataFrame) -> DataFrame:
+    """Appearances, with each one that was sent under the opposing team given back to its own.
+
+    Such a log would look like a trade. It is a stint of one game, against the team of the player's
+    appearance just before or after, for which they play more often that season.
+    """
+    sides = games.selectExpr("game_id", "home_team_id", "away_team_id")
+    played = appeared.groupBy(*MEMBERSHIP).agg(F.expr("count(*) AS for_team"))
+    for_opponent = played.toDF("season", "opponent_id", "player_id", "for_opponent")
+    stray = """opponent_id IN (before, after) AND NOT (team_id <=> before OR team_id <=> after)
+               AND for_opponent > for_team"""
+    return (
+        player_timeline(appeared)
+        .annotate(appeared, previous={"before": "team_id"}, following={"after": "team_id"})
+        .join(sides, "game_id")
+        .withColumn("opponent_id", F.expr("if(team_id = home_team_id, away_team_id, home_team_id)"))
+        .join(played, MEMBERSHIP)
+        .join(for_opponent, ["season", "opponent_id", "player_id"], "left")
+        .withColumn("team_id", F.expr(f"if({stray}, opponent_id, team_id)"))
+        .select(appeared.columns)
+    )
+
+
 def absence_causes(roster: DataFrame, appeared: DataFrame) -> DataFrame:
     """One row per absence spell, with its likely ``cause`` and the chance that it was an injury.
 
     ``roster`` holds only games with known lineups. The cause is ``release`` if the player did not
-    come back and either joined another team that season or stayed away for good. Otherwise it is
-    ``injury`` if that is the likelier kind, or else ``rest`` for a regular and ``benching``.
+    come back and played for another team later that season. Otherwise it is ``injury`` if that is
+    the likelier kind, or else ``rest`` for a regular and ``benching``. An absence that never ends
+    is no release by itself, however long it is.
     """
     returned = F.col("return_date").isNotNull()
     spells = materialize(absence_spells(roster).withColumn("returned", returned))
@@ -64,18 +86,14 @@ def absence_causes(roster: DataFrame, appeared: DataFrame) -> DataFrame:
     played = roster.where("available").groupBy(F.expr(f"{_ROLE} AS role")).count()
     rates = fit_absence_rates(lengths.toPandas(), played.toPandas())
 
-    last_seen = F.max("game_date")
-    last_in_season = appeared.groupBy(*PLAYER_SEASON).agg(last_seen.alias("seen_anywhere"))
-    last_for_team = appeared.groupBy("team_id", "player_id").agg(last_seen.alias("seen_here"))
+    last_in_season = appeared.groupBy(*PLAYER_SEASON).agg(F.expr("max(game_date) AS seen_anywhere"))
     cause = f"""CASE
         WHEN NOT returned AND seen_anywhere > first_date THEN 'release'
-        WHEN seen_here <= first_date AND games_missed >= {RELEASE_GAMES} THEN 'release'
         WHEN p_injury >= 0.5 THEN 'injury'
         WHEN mean_mins >= {REGULAR_MINUTES} THEN 'rest' ELSE 'benching' END"""
     return (
         spells.withColumn("p_injury", _injury_chance(rates))
         .join(last_in_season, PLAYER_SEASON)
-        .join(last_for_team, ["team_id", "player_id"])
         .selectExpr(*SPELL_COLUMNS, "spell_no", "mean_mins", "p_injury", f"{cause} AS cause")
     )
 

@@ -24,12 +24,11 @@ def fit_probability(
     Unless both outcomes occur in ``training``, that is a smoothed share of true labels.
     """
     examples = _examples(training, label, features)
-    rows, hits = examples.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
+    rows, hits = examples.selectExpr("count(*)", "sum(label)").fillna(0).first()
     if hits in (0, rows):
         return F.lit((hits + 1) / (rows + 2))
-    model = GeneralizedLinearRegression(
-        family="binomial", regParam=shrinkage, weightCol="count", tol=1e-3
-    ).fit(examples)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=shrinkage, tol=1e-3)
+    model = regression.fit(examples)
     log_odds = _weighted_sum(model.intercept, model.coefficients, features)
     held = f"least(greatest({log_odds}, {-_MAX_LOG_ODDS}D), {_MAX_LOG_ODDS}D)"
     return F.expr(f"round(1 / (1 + exp(-{held})), {_DIGITS})")
@@ -44,16 +43,14 @@ def fit_value(training: DataFrame, label: str, features: Sequence[str], shrinkag
     lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         return F.lit(lowest or 0.0)
-    model = LinearRegression(regParam=shrinkage, weightCol="count", solver="normal").fit(examples)
+    model = LinearRegression(regParam=shrinkage, solver="normal").fit(examples)
     return F.round(F.expr(_weighted_sum(model.intercept, model.coefficients, features)), _DIGITS)
 
 
 def _examples(rows: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    """Examples that agree to two decimals, counted, so that a fit's passes read far fewer rows."""
-    values = ", ".join(f"rint(100 * ({feature})) / 100" for feature in features)
+    values = ", ".join(f"double({feature})" for feature in features)
     examples = rows.selectExpr(f"double({label}) AS label", f"array({values}) AS values")
-    counted = materialize(examples.groupBy("label", "values").count())
-    return counted.withColumn("features", array_to_vector(F.col("values")))
+    return materialize(examples).withColumn("features", array_to_vector(F.col("values")))
 
 
 def _weighted_sum(intercept: float, weights: Sequence[float], features: Sequence[str]) -> str:

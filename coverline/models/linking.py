@@ -11,7 +11,7 @@ from coverline.analytics.matching import event_game_pairs, rematch_moved_events
 from coverline.functions.dates import hours_between
 from coverline.functions.naming import jaccard, letter_pairs, nickname, plain_letters
 from coverline.models.learning import fit_probability
-from coverline.operators.skew import Timeline
+from coverline.operators.skew import salted_join
 from coverline.scratch import materialize
 
 # From the first confidence on a link can be trusted; below the second it is not worth a look.
@@ -31,10 +31,14 @@ _FEATURES = [
 ]
 
 
-def link_leftover_events(events: DataFrame, games: DataFrame, max_days: int = 14) -> DataFrame:
+def link_leftover_events(
+    events: DataFrame, games: DataFrame, max_days: int = 14, training_events: int = 5000
+) -> DataFrame:
     """One row per event that the rules leave unmatched, with its likeliest unmatched game.
 
-    ``verdict`` is ``accept``, ``review`` or ``none``; with ``none`` no game is proposed.
+    Every unmatched game that shares a clue with the event and starts within ``max_days`` of it is
+    scored. ``verdict`` is ``accept``, ``review`` or ``none``; with ``none`` no game is proposed.
+    The model learns from at most ``training_events`` linked events, chosen by a hash of their id.
     """
     pair = ["event_id", "game_id"]
     rematched = rematch_moved_events(events, games).select(*pair).dropna()
@@ -42,7 +46,8 @@ def link_leftover_events(events: DataFrame, games: DataFrame, max_days: int = 14
     listed = materialize(_described(events, "event", "start_date"))
     played = materialize(_described(games, "game", "game_et"))
 
-    examples = _candidates(listed.join(links, "event_id", "left_semi"), played, max_days)
+    linked = listed.join(links, "event_id", "left_semi").orderBy(F.xxhash64("event_id"), "event_id")
+    examples = _candidates(materialize(linked.limit(training_events)), played, max_days)
     labelled = examples.join(links.withColumn("linked", F.lit(True)), pair, "left")
     confidence = fit_probability(labelled, "linked IS TRUE", _FEATURES, shrinkage=0.001)
 
@@ -87,19 +92,26 @@ def _described(rows: DataFrame, kind: str, time: str) -> DataFrame:
 
 
 def _candidates(listed: DataFrame, played: DataFrame, max_days: int) -> DataFrame:
-    """Each event with the games that share a clue and come just before or after it.
+    """Each event with all games that share a clue and start within ``max_days`` of it.
 
-    Events and games are merged in time under each clue, so a common clue costs a sort and never a
-    product of the two.
+    Time is cut into periods of that length and an event asks in three, which makes the window an
+    equi-join. The events of a very common clue are dealt over all partitions.
     """
-    event_clues = listed.selectExpr("event_id", "event.time", "explode(clues) AS clue")
-    game_clues = played.selectExpr("game_id", "game.time", "explode(clues) AS clue")
-    clues = event_clues.unionByName(game_clues, allowMissingColumns=True)
+
+    def by_clue(rows: DataFrame, kind: str, reach: int) -> DataFrame:
+        period = f"floor(unix_date(to_date({kind}.time)) / {max(max_days, 1):d})"
+        return rows.withColumn("clue", F.explode("clues")).selectExpr(
+            f"{kind}_id",
+            f"{kind}.time AS {kind}_time",
+            "clue",
+            f"explode(sequence({period} - {reach}, {period} + {reach})) AS period",
+        )
+
+    asking, offered = by_clue(listed, "event", reach=1), by_clue(played, "game", reach=0)
     pairs = (
-        Timeline(clues, ["clue"], ["time", "game_id", "event_id"])
-        .annotate(clues, previous={"before": "game_id"}, following={"after": "game_id"})
-        .selectExpr("event_id", "explode(array(before, after)) AS game_id")
-        .dropna()
+        salted_join(asking, offered, ["clue", "period"], spread_by="event_id")
+        .where(F.abs(hours_between("event_time", "game_time")) <= 24 * max_days)
+        .select("event_id", "game_id")
         .distinct()
     )
     return (
@@ -113,7 +125,6 @@ def _candidates(listed: DataFrame, played: DataFrame, max_days: int) -> DataFram
             _likeness("names").alias("name_likeness"),
             _likeness("nicknames").alias("nickname_likeness"),
         )
-        .where(F.abs("hours_moved") <= 24 * max_days)
     )
 
 

@@ -1,5 +1,6 @@
 """Ratings of teams from their results, and of players from the games they missed."""
 
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, Window
@@ -79,6 +80,7 @@ def elo_ratings(games: DataFrame, team_logs: DataFrame, k_factor: float = 20) ->
 
     Weeks must follow one another, but seasons are independent. So each step plays the same week of
     all seasons for all teams at once, and no amount of data needs more steps than a year has weeks.
+    Every few weeks their rows are written out, and only the ratings are carried on.
     """
     meetings = materialize(
         both_sides(with_team_stats(games, team_logs))
@@ -93,16 +95,15 @@ def elo_ratings(games: DataFrame, team_logs: DataFrame, k_factor: float = 20) ->
     )
     weeks = sorted(row.week for row in meetings.select("week").distinct().collect())
     entry = "struct<week_start date, games bigint, rating_before double, rating_after double>"
-    teams = (
-        meetings.select(*TEAM_SEASON)
-        .distinct()
-        .selectExpr("*", f"{INITIAL_ELO}D AS rating", f"CAST(array() AS array<{entry}>) AS history")
-    )
-    for stretch in batched(weeks, _WEEKS_PER_QUERY):
+    teams = meetings.select(*TEAM_SEASON).distinct().selectExpr("*", f"{INITIAL_ELO}D AS rating")
+    written = []
+    for stretch in list(batched(weeks, _WEEKS_PER_QUERY)) or [()]:
+        teams = teams.withColumn("unwritten", F.expr(f"CAST(array() AS array<{entry}>)"))
         for week in stretch:
             teams = _play_week(teams, meetings.where(f"week = {week}"), k_factor)
         teams = materialize(teams)
-    return teams.selectExpr(*TEAM_SEASON, "inline(history)")
+        written.append(teams.selectExpr(*TEAM_SEASON, "inline(unwritten)"))
+    return reduce(DataFrame.union, written)
 
 
 def _play_week(teams: DataFrame, meetings: DataFrame, k_factor: float) -> DataFrame:
@@ -111,10 +112,10 @@ def _play_week(teams: DataFrame, meetings: DataFrame, k_factor: float) -> DataFr
         teams.join(meetings, TEAM_SEASON, "left")
         .selectExpr(
             "season",
-            """stack(2, team_id, rating, history, NULL,
+            """stack(2, team_id, rating, unwritten, NULL,
                         opponent_id, NULL, NULL,
                         struct(week_start, games, opponent_score AS score, rating AS against))
-               AS (team_id, rating, history, met)""",
+               AS (team_id, rating, unwritten, met)""",
         )
         .where("team_id IS NOT NULL")
         .withColumn("rating", F.expr("max(rating)").over(Window.partitionBy(*TEAM_SEASON)))
@@ -125,10 +126,10 @@ def _play_week(teams: DataFrame, meetings: DataFrame, k_factor: float) -> DataFr
         max(rating) + {k_factor} * coalesce(sum(met.score - {expected}), 0) AS rating_after)"""
     return (
         messages.groupBy(*TEAM_SEASON)
-        .agg(F.expr(f"{week} AS week"), F.expr("any_value(history, true) AS history"))
+        .agg(F.expr(f"{week} AS week"), F.expr("any_value(unwritten, true) AS unwritten"))
         .selectExpr(
             *TEAM_SEASON,
             "week.rating_after AS rating",
-            "if(week.games IS NULL, history, array_append(history, week)) AS history",
+            "if(week.games IS NULL, unwritten, array_append(unwritten, week)) AS unwritten",
         )
     )

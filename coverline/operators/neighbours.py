@@ -14,6 +14,7 @@ from coverline.scratch import materialize
 
 _SITE = ["group", "vector"]
 _CELL = ["group", "cell"]
+_VISITS_PER_SHIFT = 4096
 
 
 def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataFrame:
@@ -32,7 +33,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataF
     if levels:
         nearby = found.selectExpr(*_SITE, f"get(nearest, {k}).distance AS nearby")
         visits = sites.join(nearby, _SITE).selectExpr(*_SITE, "least(reach, nearby) AS reach")
-        found = _search(_cells_in_reach(visits, levels), sites, wanted)
+        found = _search(materialize(_cells_in_reach(visits, levels)), sites, wanted)
 
     closest = (
         _first(found.selectExpr(*_SITE, "inline(nearest)"), wanted, "distance", "neighbour_id")
@@ -114,6 +115,7 @@ def _cells_in_reach(sites: DataFrame, levels: list[DataFrame]) -> DataFrame:
 def _search(visits: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
     """For each visit, the ``nearest`` points among the sites of the visited cell.
 
+    A cell takes its visitors in shifts of bounded size, so a popular one does not fill a task.
     The functions are nested so that they travel with the task, and executors need no install.
     """
     match = pa.struct([("distance", pa.float64()), ("neighbour_id", pa.int64())])
@@ -146,5 +148,12 @@ def _search(visits: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
     group_type = sites.schema["group"].dataType.simpleString()
     schema = f"""group {group_type}, vector array<double>,
                  nearest array<struct<distance double, neighbour_id bigint>>"""
-    visitors = visits.selectExpr(*(f"{name} AS {name}" for name in (*_SITE, "cell")))
-    return visitors.groupBy(*_CELL).cogroup(sites.groupBy(*_CELL)).applyInArrow(search_cell, schema)
+    shifts = materialize(
+        visits.groupBy(*_CELL).agg(F.expr(f"int(ceil(count(*) / {_VISITS_PER_SHIFT})) AS shifts"))
+    )
+    visitors = visits.join(shifts, _CELL).selectExpr(
+        *(f"{name} AS {name}" for name in (*_SITE, "cell")), "pmod(hash(vector), shifts) AS shift"
+    )
+    hosts = sites.join(shifts, _CELL).selectExpr("*", "explode(sequence(0, shifts - 1)) AS shift")
+    meetings = visitors.groupBy(*_CELL, "shift").cogroup(hosts.groupBy(*_CELL, "shift"))
+    return meetings.applyInArrow(search_cell, schema)

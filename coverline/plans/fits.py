@@ -4,6 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverline.analytics.rosters import MEMBERSHIP, known_roster
+from coverline.analytics.schedule import GAME_ORDER
 from coverline.analytics.views import Views
 from coverline.models import causes, forecasts, linking, profiles, ratings
 from coverline.plans.players import player_season_rates
@@ -66,20 +68,24 @@ def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absence_cause_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each absence spell as an injury, rest, benching or release."""
-    views = Views.of(spark, data_dir)
-    roster = materialize(views.known_roster)
-    return causes.absence_causes(roster, views.appearances).drop("spell_no")
+    _, spells = _explained_absences(Views.of(spark, data_dir))
+    return spells.drop("spell_no")
 
 
 def beat_rate_by_absence_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beat rates of short-handed teams, by why their players were out."""
     views = Views.of(spark, data_dir)
-    roster = materialize(views.known_roster)
-    spells = causes.absence_causes(roster, views.appearances)
-    return causes.beat_rate_by_cause(views.graded, roster, spells)
+    return causes.beat_rate_by_cause(views.graded, *_explained_absences(views))
 
 
-def fuzzy_event_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_event_matching(spark: SparkSession, data_dir: str, max_days: int = 14) -> DataFrame:
     """The likeliest game, with a confidence, for each event that no rule matches."""
     views = Views.of(spark, data_dir)
-    return linking.link_leftover_events(views.events, views.games)
+    return linking.link_leftover_events(views.events, views.games, max_days)
+
+
+def _explained_absences(views: Views) -> tuple[DataFrame, DataFrame]:
+    needed = views.appearances.select(*MEMBERSHIP, *GAME_ORDER, "game_date", "mins", "pts")
+    appeared = materialize(causes.without_stray_teams(needed, views.games))
+    roster = materialize(known_roster(views.games, appeared))
+    return roster, causes.absence_causes(roster, appeared)

@@ -20,7 +20,10 @@ def test_planted_causes_of_absence_are_recovered(folder):
                 planted[player, number] = "rest" if regular else "benching"
             elif number >= hurt_until:
                 logs.append(b.player_log(number, 1, player, 32 if regular else 6))
-    logs += [b.player_log(0, 1, 100), b.player_log(0, 1, 101), b.player_log(3, 2, 101)]
+    # Player 100 never comes back, 101 is traded, and one log of 102 is sent under the opponent.
+    logs.append(b.player_log(0, 1, 100))
+    logs += [b.player_log(n, team, 101) for n, team in ((0, 1), (1, 1), (3, 2), (4, 2))]
+    logs += [b.player_log(n, team, 102) for n, team in ((0, 1), (1, 1), (9, 2))]
     folder.put(
         league_games=[b.game(n, day=n) for n in range(100)],
         player_game_logs=logs,
@@ -31,7 +34,8 @@ def test_planted_causes_of_absence_are_recovered(folder):
 
     spells = folder.run(fits.absence_cause_inference).collect()
     found = {(spell.player_id, int(spell.first_game_id)): spell.cause for spell in spells}
-    assert found[100, 1] == found[101, 1] == "release"
+    assert [spell for spell in found if found[spell] == "release"] == [(101, 2)]
+    assert found[100, 1] == found[102, 2] == "injury"
     for cause in ("injury", "rest", "benching"):
         verdicts = [found[spell] for spell in found if planted.get(spell) == cause]
         assert verdicts.count(cause) >= 0.8 * len(verdicts) > 0
@@ -61,3 +65,24 @@ def test_disguised_events_find_their_games_and_strays_find_none(folder, medium):
     assert (found.game_id[truth.index] == truth).mean() >= 0.9
     assert (found.verdict[strays.index] != "accept").mean() >= 0.9
     assert found.confidence.between(0, 1).all()
+
+
+def test_a_game_that_moved_past_other_games_of_both_teams_is_found(folder):
+    chance = random.Random(0)
+    names = {
+        n: " ".join("".join(chance.sample("abcdefghijklmnop", 7)) for _ in "12") for n in range(40)
+    }
+
+    def named(row, number, home, away, day, **changes):
+        titles = {"home_team_name": names[home], "away_team_name": names[away]}
+        return row(number, home, away, day, **titles | changes)
+
+    pairs = [(n, *chance.sample(range(4, 40), 2), n / 4) for n in range(200)]
+    stray = named(b.event, 900, 0, 1, 0, home_team_slug="???", home_team_name=names[0][:-1])
+    later = [(901, 0, 2, 3), (902, 3, 1, 5), (903, 0, 1, 9)]
+    folder.put(
+        book_events=[stray, *(named(b.event, *pair[:3], pair[3] + pair[0] % 7) for pair in pairs)],
+        league_games=[named(b.game, *pair) for pair in pairs + later],
+    )
+    found = folder.run(fits.fuzzy_event_matching).where("event_id = 900").first()
+    assert (found.game_id, found.hours_moved) == ("0903", 9 * 24)
