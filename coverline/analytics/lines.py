@@ -41,14 +41,12 @@ def home_spread_quotes(updates: DataFrame) -> DataFrame:
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each key's last update as a whole row, and how many different updates it had.
-
-    Counting apart keeps the values out of the one shuffle that needs a row per update.
-    """
+    """Each key's last update as a whole row, and how many different updates it had."""
     keyed = updates.where("event_id IS NOT NULL AND team_type IS NOT NULL")
-    latest = keyed.groupBy(*SIDE).agg(F.max(F.struct(*UPDATE_ORDER, *ODDS_VALUES)).alias("last"))
-    versions = keyed.groupBy(*SIDE).agg(F.expr("count(DISTINCT update_id) AS versions"))
-    return latest.join(versions, SIDE).select(
+    distinct = keyed.select(*SIDE, *UPDATE_ORDER, *ODDS_VALUES).distinct()
+    last = F.max(F.struct(*UPDATE_ORDER, *ODDS_VALUES)).alias("last")
+    latest = distinct.groupBy(*SIDE).agg(last, F.expr("count(*) AS versions"))
+    return latest.select(
         *SIDE,
         "last.update_id",
         "last.fetched_at",
@@ -166,17 +164,13 @@ def quote_gaps(updates: DataFrame, min_hours: float = 6) -> DataFrame:
 
 
 def hourly_bars(quotes: DataFrame) -> DataFrame:
-    """Open, high, low and close of ``home_spread_quotes`` per event and hour, batch or stream."""
-    return (
-        quotes.dropDuplicates(["update_id"])
-        .groupBy("event_id", hour_start("fetched_at").alias("hour_start"))
-        .agg(
-            F.expr("count(*) AS quotes"),
-            F.expr(f"{_by_update_order('min_by', 'spread_line')} AS open_line"),
-            F.expr("max(spread_line) AS high_line"),
-            F.expr("min(spread_line) AS low_line"),
-            F.expr(f"{_by_update_order('max_by', 'spread_line')} AS close_line"),
-        )
+    """Open, high, low and close of distinct ``home_spread_quotes`` per event and hour."""
+    return quotes.groupBy("event_id", hour_start("fetched_at").alias("hour_start")).agg(
+        F.expr("count(*) AS quotes"),
+        F.expr(f"{_by_update_order('min_by', 'spread_line')} AS open_line"),
+        F.expr("max(spread_line) AS high_line"),
+        F.expr("min(spread_line) AS low_line"),
+        F.expr(f"{_by_update_order('max_by', 'spread_line')} AS close_line"),
     )
 
 

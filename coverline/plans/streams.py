@@ -1,20 +1,17 @@
 """Queries that replay landed tables through a streaming job and return the table it kept."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coverline.operators.spec import TableSpec
 from coverline.plans.common import odds_overview, scratch_warehouse, stats_overview
-from coverline.session import changed_settings, shuffle_partitions
 from coverline.sources.schemas import (
     BOOK_EVENTS,
     BOOK_PAYLOADS,
     LEAGUE_GAMES,
     ODDS_UPDATES,
-    PLAYER_GAME_LOGS,
     STATS_PAYLOADS,
     TEAM_GAME_LOGS,
     TEAM_ODDS,
@@ -23,75 +20,56 @@ from coverline.sources.warehouse import Warehouse
 from coverline.streaming import games, health, ingest, lines
 from coverline.streaming.sources import replay
 
-# Less Parquet than this does not repay the fixed cost of one more state store.
-_MIN_PARTITION_BYTES = 512 << 10
-
 
 def stream_ingest_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds with their events, after the snapshots have streamed in."""
-    job, stored = ingest.stream_snapshots, [TEAM_ODDS, BOOK_EVENTS]
-    return odds_overview(_run(spark, data_dir, job, [BOOK_PAYLOADS], stored))
+    return odds_overview(_run(spark, data_dir, ingest.stream_snapshots, BOOK_PAYLOADS))
 
 
 def stream_ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per game, after the league's responses have streamed in."""
-    job, stored = ingest.stream_league_responses, [LEAGUE_GAMES, TEAM_GAME_LOGS, PLAYER_GAME_LOGS]
-    return stats_overview(_run(spark, data_dir, job, [STATS_PAYLOADS], stored))
+    return stats_overview(_run(spark, data_dir, ingest.stream_league_responses, STATS_PAYLOADS))
 
 
 def stream_upsert_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds table, after the updates have streamed in."""
-    warehouse = _run(spark, data_dir, ingest.stream_odds_updates, [ODDS_UPDATES], [TEAM_ODDS])
+    warehouse = _run(spark, data_dir, ingest.stream_odds_updates, ODDS_UPDATES)
     return warehouse.read(TEAM_ODDS)
 
 
 def stream_event_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs found while events and games stream in side by side."""
-    warehouse = _run(spark, data_dir, games.stream_links, [BOOK_EVENTS, LEAGUE_GAMES])
+    warehouse = _run(spark, data_dir, games.stream_links, BOOK_EVENTS, LEAGUE_GAMES)
     return games.streamed_links(warehouse)
 
 
 def stream_team_beat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's season record, after the final scores have streamed in."""
-    stored = [LEAGUE_GAMES, BOOK_EVENTS, TEAM_ODDS]
-    warehouse = _run(spark, data_dir, games.stream_beat_rates, [TEAM_GAME_LOGS], stored)
+    warehouse = _run(spark, data_dir, games.stream_beat_rates, TEAM_GAME_LOGS)
     return warehouse.read(games.BEAT_RATES, missing_ok=True)
 
 
 def stream_hourly_line_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars of each home spread, after the updates have streamed in."""
-    warehouse = _run(spark, data_dir, lines.stream_hourly_bars, [ODDS_UPDATES])
+    warehouse = _run(spark, data_dir, lines.stream_hourly_bars, ODDS_UPDATES)
     return warehouse.read(lines.HOURLY_BARS, missing_ok=True)
 
 
 def stream_line_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on jumps of two points that stand after the updates have streamed in."""
-    return lines.standing_alerts(_run(spark, data_dir, lines.stream_move_alerts, [ODDS_UPDATES]))
+    return lines.standing_alerts(_run(spark, data_dir, lines.stream_move_alerts, ODDS_UPDATES))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league feed's daily health, after its responses have streamed in."""
-    warehouse = _run(spark, data_dir, health.stream_feed_health, [STATS_PAYLOADS])
+    warehouse = _run(spark, data_dir, health.stream_feed_health, STATS_PAYLOADS)
     return warehouse.read(health.FEED_HEALTH, missing_ok=True)
 
 
 def _run(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[..., StreamingQuery],
-    streamed: Sequence[TableSpec],
-    stored: Sequence[TableSpec] = (),
+    spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *streamed: TableSpec
 ) -> Warehouse:
-    """Run a job to the end of the ``streamed`` tables, and return the warehouse that it wrote.
-
-    Spark never coalesces a stream's state partitions. A replay knows how much it will ever read,
-    from those tables and the ``stored`` ones, and takes no more partitions than that can fill.
-    """
+    """Run a job to the end of the ``streamed`` tables, and return the warehouse that it wrote."""
     landed, warehouse = Warehouse(spark, data_dir), scratch_warehouse(spark, data_dir)
-    streams = [replay(landed, spec) for spec in streamed]
-    fillable = math.ceil(sum(map(landed.size, [*streamed, *stored])) / _MIN_PARTITION_BYTES)
-    partitions = max(1, min(fillable, shuffle_partitions(spark)))
-    with changed_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        query = job(*streams, warehouse)
-    query.awaitTermination()
+    job(*(replay(landed, spec) for spec in streamed), warehouse).awaitTermination()
     return warehouse

@@ -1,14 +1,18 @@
 """Live links between the feeds, and live records against the spread."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverline.analytics import spreads
-from coverline.analytics.matching import event_game_pairs
-from coverline.analytics.schedule import dated_games
+from coverline.analytics.matching import MATCH_KEY, dated_events
+from coverline.analytics.schedule import TEAM_GAME, dated_games
 from coverline.analytics.views import Views
+from coverline.functions.betting import grade_of
+from coverline.functions.columns import finite
 from coverline.operators.spec import TableSpec
 from coverline.scratch import cached
+from coverline.sources.schemas import TEAM_GAME_LOGS
 from coverline.sources.warehouse import Warehouse
 from coverline.streaming.runner import for_each_batch, start
 
@@ -24,10 +28,22 @@ _SCORES = TableSpec(
     key=("game_id", "team_id"),
 )
 
+_SPREADS = TableSpec(
+    "game_spreads",
+    {
+        "game_id": "string",
+        **dict.fromkeys(("team_id", "opponent_id"), "bigint"),
+        "season": "string",
+        "spread_line": "double",
+    },
+    key=("game_id", "team_id"),
+)
+
+# Season and team are one leading column, so that a lookup reads only those teams' seasons.
 _GRADES = TableSpec(
     "spread_grades",
-    {"season": "string", "team_id": "bigint", "game_id": "string", "grade": "string"},
-    key=("season", "team_id", "game_id"),
+    {**dict.fromkeys(("team_season", "game_id", "season", "grade"), "string"), "team_id": "bigint"},
+    key=("team_season", "game_id"),
 )
 
 BEAT_RATES = TableSpec(
@@ -42,10 +58,23 @@ BEAT_RATES = TableSpec(
 
 
 def stream_links(
-    events: DataFrame, games: DataFrame, warehouse: Warehouse, every: str | None = None
+    events: DataFrame,
+    games: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    shares: int = 8,
 ) -> StreamingQuery:
-    """Append each pair of event and game exactly once, as soon as both streams have delivered."""
-    pairs = event_game_pairs(events, dated_games(games)).select(*_LINKS.columns)
+    """Append each pair of event and game exactly once, as soon as both streams have delivered.
+
+    The events of a day and home team are dealt into ``shares``, and each game goes to all of them,
+    so a game that is listed again and again does not fill one state partition. ``shares`` must stay
+    the same across restarts.
+    """
+    share = F.pmod(F.hash("event_id"), F.lit(shares)).alias("share")
+    every_share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
+    listed = dated_events(events).select("event_id", *MATCH_KEY, share)
+    scheduled = dated_games(games).select("game_id", *MATCH_KEY, every_share)
+    pairs = listed.join(scheduled, [*MATCH_KEY, "share"]).select(*_LINKS.columns)
     writer = pairs.writeStream.format("parquet").option("path", warehouse.path(_LINKS.name))
     return start(writer, warehouse, _LINKS.name, every)
 
@@ -60,8 +89,12 @@ def stream_beat_rates(
 ) -> StreamingQuery:
     """Keep each team's season record current as scores arrive, one team's log at a time.
 
-    The schedule, events and odds are the warehouse's.
+    Games are graded against the warehouse's schedule, events and odds as they are when the stream
+    starts. Those are joined once, and a batch looks up only its own games and teams.
     """
+    views, unplayed = Views(warehouse), warehouse.read(TEAM_GAME_LOGS, missing_ok=True).limit(0)
+    sides = spreads.priced_sides(views.games, views.events, views.odds, unplayed)
+    warehouse.upsert(_SPREADS, sides)
     writer = for_each_batch(team_logs, lambda batch: _update_beat_rates(batch, warehouse))
     return start(writer, warehouse, BEAT_RATES.name, every)
 
@@ -72,10 +105,17 @@ def _update_beat_rates(new_logs: DataFrame, warehouse: Warehouse) -> None:
     Recounting from grades kept by game, instead of adding to counters, makes a replay harmless.
     """
     warehouse.upsert(_SCORES, new_logs)
-    played, views = new_logs.select("game_id"), Views(warehouse)
-    games = views.games.join(played, "game_id", "left_semi")
-    sides = spreads.priced_sides(games, views.events, views.odds, warehouse.lookup(_SCORES, played))
-    with cached(spreads.graded_sides(sides).select(*_GRADES.columns)) as graded:
+    played = new_logs.select("game_id")
+    scores = warehouse.lookup(_SCORES, played).select(*_SCORES.columns)
+    cover_margin = F.expr("bigint(pts) - opponent_pts") + finite("spread_line")
+    sides = (
+        warehouse.lookup(_SPREADS, played)
+        .join(scores, TEAM_GAME)
+        .join(scores.toDF("game_id", "opponent_id", "opponent_pts"), ["game_id", "opponent_id"])
+        .withColumn("team_season", F.concat_ws(" ", "season", "team_id"))
+        .withColumn("grade", grade_of(cover_margin))
+    )
+    with cached(sides.where("grade IS NOT NULL").select(*_GRADES.columns)) as graded:
         warehouse.upsert(_GRADES, graded)
-        records = warehouse.lookup(_GRADES, graded.select(*BEAT_RATES.key))
+        records = warehouse.lookup(_GRADES, graded.select("team_season"))
         warehouse.upsert(BEAT_RATES, spreads.team_beat_rate(records))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coverline.analytics.lines import UPDATE_ORDER, home_spread_quotes, hourly_bars
+from coverline.functions.dates import hour_start
 from coverline.operators.merge import SEQ, sequence
 from coverline.operators.skew import Timeline
 from coverline.operators.spec import TableSpec
-from coverline.scratch import cached
+from coverline.scratch import cached, materialize
 from coverline.session import run_together
 from coverline.sources.warehouse import Warehouse
 from coverline.streaming.runner import for_each_batch, start
@@ -23,15 +24,22 @@ HOURLY_BARS = TableSpec(
         "quotes": "bigint",
         **dict.fromkeys(("open_line", "high_line", "low_line", "close_line"), "double"),
     },
-    key=("event_id", "hour_start"),
+    key=("hour_start", "event_id"),
 )
 
 _QUOTE_TYPES = {"update_id": "bigint", "event_id": "bigint", "fetched_at": "timestamp_ntz"}
 _DATED_QUOTE_TYPES = _QUOTE_TYPES | {"day": "date", "spread_line": "double"}
 _EVENT_DAY = ["event_id", "day"]
 
-# Every quote, sorted by day, and the last quote of each event's day.
-_QUOTES = TableSpec("home_spread_quotes", _DATED_QUOTE_TYPES, key=("day", "update_id"))
+# Every quote behind the bars, sorted by hour.
+_HOURLY_QUOTES = TableSpec(
+    "hourly_line_quotes",
+    _QUOTE_TYPES | {"hour_start": "timestamp_ntz", "spread_line": "double"},
+    key=("hour_start", "event_id", "update_id"),
+)
+
+# Every quote behind the alerts, sorted by day, and the last quote of each event's day.
+_QUOTES = TableSpec("home_spread_quotes", _DATED_QUOTE_TYPES, key=("day", "event_id", "update_id"))
 _CLOSES = TableSpec("home_spread_closes", _DATED_QUOTE_TYPES, key=("event_id", "day"))
 
 # A withdrawn alert keeps its row, so that whoever acted on it can find out.
@@ -45,9 +53,9 @@ ALERTS = TableSpec(
 def stream_hourly_bars(
     updates: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the hourly bars current. Each batch writes only the bars that it changed."""
-    bars = hourly_bars(home_spread_quotes(updates))
-    writer = for_each_batch(bars, lambda changed: warehouse.upsert(HOURLY_BARS, changed))
+    """Keep the hourly bars current. A batch reads and writes only the hours that it falls in."""
+    quotes = home_spread_quotes(updates)
+    writer = for_each_batch(quotes, lambda batch: _update_bars(batch, warehouse))
     return start(writer, warehouse, HOURLY_BARS.name, every)
 
 
@@ -68,6 +76,14 @@ def standing_alerts(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(ALERTS, missing_ok=True).where("NOT withdrawn").drop("withdrawn")
 
 
+def _update_bars(new_quotes: DataFrame, warehouse: Warehouse) -> None:
+    """Recomputing bars from stored quotes makes repeats and replays harmless."""
+    new = new_quotes.withColumn("hour_start", hour_start("fetched_at"))
+    warehouse.upsert(_HOURLY_QUOTES, new)
+    quotes = warehouse.lookup(_HOURLY_QUOTES, new.select(*HOURLY_BARS.key))
+    warehouse.upsert(HOURLY_BARS, hourly_bars(quotes))
+
+
 def _update_alerts(new_quotes: DataFrame, warehouse: Warehouse, points: float) -> None:
     """Store a batch and judge the days that it affects anew, never an event's whole history."""
     new = new_quotes.withColumn("day", F.to_date("fetched_at"))
@@ -76,9 +92,10 @@ def _update_alerts(new_quotes: DataFrame, warehouse: Warehouse, points: float) -
         partial(warehouse.upsert, _QUOTES, new),
         partial(warehouse.upsert, _CLOSES, new.withColumn(SEQ, sequence(*UPDATE_ORDER))),
     )
-    days = _affected_days(new, warehouse.key_range(_CLOSES, new))
-    stored = warehouse.key_range(_QUOTES, days).select(*_QUOTES.columns)
-    raised = warehouse.key_range(ALERTS, new).selectExpr("update_id", "true AS raised")
+    events = new.select("event_id")
+    days = materialize(_affected_days(new, warehouse.lookup(_CLOSES, events)))
+    stored = warehouse.lookup(_QUOTES, days.select(*_EVENT_DAY)).select(*_QUOTES.columns)
+    raised = warehouse.lookup(ALERTS, events).selectExpr("update_id", "true AS raised")
     with cached(stored.join(days, _EVENT_DAY)) as quotes:
         verdicts = (
             Timeline(quotes, _EVENT_DAY, UPDATE_ORDER)

@@ -53,7 +53,12 @@ def test_nothing_depends_on_a_table_being_small(plan_of, query):
     "query", [feeds.odds_wide, feeds.sportsbook_events, feeds.player_box_scores]
 )
 def test_each_body_is_parsed_once(plan_of, query):
-    assert plan_of(query).count("from_json(") == 1
+    (parsing_step,) = (step for step in plan_of(query).splitlines() if "from_json(" in step)
+    assert "Generate" in parsing_step
+
+
+def test_the_log_of_updates_is_scanned_once_for_its_latest_rows(plan_of):
+    assert plan_of(markets.latest_odds_update).count("FileScan") == 1
 
 
 def test_filters_and_projections_reach_the_scans(plan_of):

@@ -27,13 +27,26 @@ class CrashingWarehouse(Warehouse):
             raise OSError("simulated crash")
 
 
+class CountingWarehouse(Warehouse):
+    """Keeps tables in small files, and counts how many of them are opened."""
+
+    def __init__(self, folder):
+        super().__init__(folder.spark, str(folder.root / "warehouse"), folder.path, file_rows=40)
+        self.files_read = 0
+
+    def _scan(self, spec, files):
+        self.files_read += len(files)
+        return super()._scan(spec, files)
+
+
 @pytest.fixture
 def land(spark, tmp_path):
     """Put one more file into a table's landing folder, and return the folder as a stream."""
 
     def add(table, *rows):
         landing = tmp_path / "landing" / table
-        b.write_rows(landing / f"{len(list(landing.glob('*')))}.parquet", table, list(rows))
+        b.write_rows(landing / ".draft", table, list(rows))
+        (landing / ".draft").rename(landing / f"{len(list(landing.glob('*')))}.parquet")
         return watch_folder(spark, str(landing), b.SPECS[table])
 
     return add
@@ -133,3 +146,33 @@ def test_a_game_is_graded_once_when_its_second_score_arrives(folder, land, run):
     second = land("team_game_logs", b.team_log(1, 2, 100))
     run(games.stream_beat_rates, second, crash_after=games.BEAT_RATES.name)
     assert rows_of(warehouse.read(games.BEAT_RATES)) == [("2022-23", 1, 1, 1, 0, 0, 1.0)]
+
+
+@pytest.mark.parametrize("job", [lines.stream_hourly_bars, lines.stream_move_alerts])
+def test_one_late_quote_reads_a_few_files_of_a_long_history(folder, land, job):
+    history = [b.update(n, 5 * n, event_id=n // 10, spread=n % 3) for n in range(1200)]
+    job(land("odds_updates", *history), CountingWarehouse(folder)).awaitTermination()
+    warehouse = CountingWarehouse(folder)
+    job(land("odds_updates", b.update(5000, 51, spread=9)), warehouse).awaitTermination()
+    assert 0 < warehouse.files_read <= 8
+
+
+def test_one_score_reads_a_few_files_of_a_long_history(folder, land):
+    teams = {n: (2 * (n % 50), 2 * (n % 50) + 1) for n in range(600)}
+    folder.put(
+        league_games=[b.game(n, *pair, day=n // 50) for n, pair in teams.items()],
+        book_events=[b.event(n, *pair, day=n // 50) for n, pair in teams.items()],
+        team_odds=[b.odds(n, side, 1) for n in teams for side in ("Home", "Away")],
+    )
+    last, *earlier = (b.team_log(n, team) for n, pair in teams.items() for team in pair)
+    warehouse = CountingWarehouse(folder)
+    query = games.stream_beat_rates(land("team_game_logs", *earlier), warehouse, every="1 second")
+    try:
+        query.processAllAvailable()
+        warehouse.files_read = 0
+        land("team_game_logs", last)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 0 < warehouse.files_read <= 8
+    assert rows_of(warehouse.read(games.BEAT_RATES), "covers") == [(12,)] * 100
