@@ -4,14 +4,14 @@ The feeds share no id. An event and a game are the same if they have the same ho
 same day, each by its own stored clock.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.functions.dates import LEAGUE_ZONE, book_time_to_utc, season_of, utc_to_zone
-from coverline.operators.skew import salted_join
 
 MATCH_KEY = ["game_date", "home_team_slug"]
 CROSSWALK_FUNCTION = "team_event_crosswalk"
+_SHARES = 1024
 
 
 def dated_events(events: DataFrame) -> DataFrame:
@@ -20,28 +20,36 @@ def dated_events(events: DataFrame) -> DataFrame:
 
 
 def event_game_pairs(events: DataFrame, games: DataFrame) -> DataFrame:
-    """Every matching event and dated game. Either side may be a stream."""
+    """Every matching event and dated game."""
     listed = dated_events(events).select("event_id", *MATCH_KEY)
     return listed.join(games.select("game_id", *MATCH_KEY), MATCH_KEY)
 
 
-def chosen_events(events: DataFrame) -> DataFrame:
+def chosen_events(events: DataFrame, *more: Column) -> DataFrame:
     """Per day and home slug, how many events there are and which counts: the one listed last.
 
     Joining games to this instead of to the events keeps a relisted game from multiplying.
+    ``more`` are further aggregates.
     """
     return (
         dated_events(events)
         .groupBy(*MATCH_KEY)
-        .agg(F.expr("max(event_id) AS event_id"), F.expr("count(*) AS events_for_game"))
+        .agg(F.expr("max(event_id) AS event_id"), F.expr("count(*) AS events_for_game"), *more)
     )
 
 
 def event_crosswalk(events: DataFrame, games: DataFrame) -> DataFrame:
-    """All pairs of event and game, marking the one event that counts for a relisted game."""
-    chosen = chosen_events(events).withColumnRenamed("event_id", "chosen_id")
+    """All pairs of event and game, marking the one event that counts for a relisted game.
+
+    Events are dealt into shares, and a game goes to just those that hold one of its events. That
+    splits a game that is listed again and again, and replicates no other.
+    """
+    dealt = events.withColumn("share", F.pmod(F.hash("event_id"), F.lit(_SHARES)))
+    chosen = chosen_events(dealt, F.collect_set("share").alias("shares"))
+    wanted = games.join(chosen.withColumnRenamed("event_id", "chosen_id"), MATCH_KEY)
     return (
-        salted_join(dated_events(events), games.join(chosen, MATCH_KEY), MATCH_KEY, "event_id")
+        dated_events(dealt)
+        .join(wanted.withColumn("share", F.explode("shares")), [*MATCH_KEY, "share"])
         .withColumn("is_chosen", F.expr("event_id = chosen_id"))
         .select("event_id", "game_id", "game_date", "events_for_game", "is_chosen")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coverline.analytics.matching import MATCH_KEY, chosen_events
 from coverline.analytics.schedule import TEAM_GAME, team_games
+from coverline.functions.betting import implied_probability
 from coverline.functions.columns import finite
 from coverline.operators.constraints import require_schema
 from coverline.operators.spec import TableSpec
@@ -162,28 +163,38 @@ def game_completeness(
         .agg(F.expr("count(*) AS spread_sides"))
     )
     listings = chosen_events(events).join(spreads, "event_id", "left")
+    found = log_coverage(games, team_logs, player_logs).join(listings, MATCH_KEY, "left")
+    status = """CASE WHEN matched_events = 0 THEN 'no_event'
+                     WHEN spread_sides < 2 THEN 'no_spread'
+                     WHEN logged_sides < 2 THEN 'no_score'
+                     WHEN lineup_sides < 2 THEN 'no_lineup' ELSE 'complete' END"""
+    return found.selectExpr(
+        "game_id",
+        "coalesce(events_for_game, 0) AS matched_events",
+        "event_id",
+        "int(coalesce(spread_sides, 0)) AS spread_sides",
+        "logged_sides",
+        "lineup_sides",
+    ).withColumn("status", F.expr(status))
+
+
+def log_coverage(games: DataFrame, team_logs: DataFrame, player_logs: DataFrame) -> DataFrame:
+    """Add how many of a game's two sides have a team log, and how many a player who played."""
     evidence = (
         team_logs.selectExpr(*TEAM_GAME, "1 AS logged", "0 AS lined_up")
         .union(player_logs.where(finite("mins") > 0).selectExpr(*TEAM_GAME, "0", "1"))
         .groupBy(*TEAM_GAME)
         .agg(F.max("logged"), F.max("lined_up"))
     )
-    found = games.join(listings, MATCH_KEY, "left")
+    found = games
     for side in ("home", "away"):
         key = ["game_id", f"{side}_team_id"]
         found = found.join(evidence.toDF(*key, f"{side}_logged", f"{side}_lined_up"), key, "left")
-    status = """CASE WHEN matched_events = 0 THEN 'no_event'
-                     WHEN spread_sides < 2 THEN 'no_spread'
-                     WHEN logged_sides < 2 THEN 'no_score'
-                     WHEN lineup_sides < 2 THEN 'no_lineup' ELSE 'complete' END"""
     return found.selectExpr(
-        "game_id",
-        "coalesce(events_for_game, 0) AS matched_events",
-        "event_id",
-        "int(coalesce(spread_sides, 0)) AS spread_sides",
+        *games.columns,
         "coalesce(home_logged, 0) + coalesce(away_logged, 0) AS logged_sides",
         "coalesce(home_lined_up, 0) + coalesce(away_lined_up, 0) AS lineup_sides",
-    ).withColumn("status", F.expr(status))
+    )
 
 
 def refetch_windows(games: DataFrame, team_logs: DataFrame, player_logs: DataFrame) -> DataFrame:
@@ -215,7 +226,14 @@ def refetch_windows(games: DataFrame, team_logs: DataFrame, player_logs: DataFra
 
 
 def stale_stored_odds(odds: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stored values that are missing or differ from the closing ones in the log of updates."""
+    """Stored values that are missing or differ from the closing ones in the log of updates.
+
+    ``difference`` is how far apart they are, to rank them by: in points, or for a moneyline in
+    percentage points of implied probability. It is null for a missing value.
+    """
+    chances = implied_probability("stored_value") - implied_probability("closing_value")
+    points = F.col("stored_value") - F.col("closing_value")
+    difference = F.abs(F.when(F.col("market") == "moneyline", 100 * chances).otherwise(points))
     markets = """stack(3, 'spread', spread_line, close_spread,
                           'moneyline', odds_moneyline, close_moneyline,
                           'total', total_points_line, close_total)
@@ -225,6 +243,7 @@ def stale_stored_odds(odds: DataFrame, lines: DataFrame) -> DataFrame:
         .selectExpr(*TEAM_ODDS.key, markets)
         .withColumn("stored_value", finite("stored_value"))
         .where("closing_value IS NOT NULL AND stored_value IS DISTINCT FROM closing_value")
+        .withColumn("difference", difference)
     )
 
 

@@ -25,7 +25,7 @@ def games_between(
 ) -> DataFrame:
     """The games of a range of days, both included, optionally within one season."""
     in_range = dated_games(games).where(F.col("game_date").between(first_day, last_day))
-    return in_range if season is None else in_range.where(F.col("season") == season)
+    return in_range.where(F.col("season") == season) if season else in_range
 
 
 def dated_logs(logs: DataFrame, games: DataFrame) -> DataFrame:

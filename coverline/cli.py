@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 from coverline.analytics.views import Views
 from coverline.feeds.slugs import KNOWN_FIXES
-from coverline.feeds.sportsbook import DEFAULT_LEAGUE
-from coverline.ingest import odds, runs, stats, upkeep
+from coverline.feeds.sportsbook import DEFAULTS, BookSettings
+from coverline.ingest import odds, repair, runs, stats, upkeep
 from coverline.plans.catalog import named_queries
 from coverline.session import build_session
+from coverline.sources import landing
 from coverline.sources.schemas import BOOK_PAYLOADS, ODDS_UPDATES, STATS_PAYLOADS, STORED_TABLES
 from coverline.sources.warehouse import Warehouse
 from coverline.streaming import ingest as streams
@@ -20,6 +21,13 @@ from coverline.streaming.sources import watch_folder
 
 _TABLES = {spec.name: spec for spec in STORED_TABLES}
 
+# The parameters that named queries take, and how each is read.
+_QUERY_PARAMETERS = {
+    **dict.fromkeys(("team", "season", "category", "zone"), str),
+    **dict.fromkeys(("first_day", "last_day", "run_date"), date.fromisoformat),
+    **dict.fromkeys(("subcategory", "max_days", "min_games"), int),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
@@ -31,19 +39,33 @@ def _ingest(args: argparse.Namespace) -> None:
     """Merge landed input into the warehouse."""
     warehouse, landed = _warehouse(args), Views.of(_spark(), args.landed)
     if args.feeds == "odds":
-        odds.ingest_odds(landed.book_payloads, warehouse, args.league)
+        odds.ingest_odds(landed.book_payloads, warehouse, _settings(args))
     elif args.feeds == "stats":
         stats.ingest_stats(landed.stats_payloads, warehouse)
     elif args.feeds == "updates":
         odds.apply_odds_updates(landed.updates, warehouse)
     else:
-        runs.ingest_all(landed.book_payloads, landed.stats_payloads, warehouse, args.league).show()
+        payloads = landed.book_payloads, landed.stats_payloads
+        runs.ingest_all(*payloads, warehouse, _settings(args)).show()
+
+
+def _ingest_files(args: argparse.Namespace) -> None:
+    """Merge a folder of raw JSON responses into the warehouse, at once or as they land."""
+    warehouse, settings = _warehouse(args), _settings(args)
+    if args.stream:
+        files = landing.watch_response_files(_spark(), args.folder, args.feed, args.files_per_batch)
+        query = streams.stream_responses(files, warehouse, args.every, settings, args.stream)
+        query.awaitTermination()
+    else:
+        files = landing.read_response_files(_spark(), args.folder, args.feed)
+        runs.ingest_responses(files, warehouse, settings)
 
 
 def _beat_rates(args: argparse.Namespace) -> None:
     """Ingest both feeds and publish beat rates with and without each player."""
     warehouse, landed = _warehouse(args), Views.of(_spark(), args.landed)
-    runs.feeds_to_beat_rates(landed.book_payloads, landed.stats_payloads, warehouse, args.league)
+    payloads = landed.book_payloads, landed.stats_payloads
+    runs.feeds_to_beat_rates(*payloads, warehouse, _settings(args))
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -52,13 +74,20 @@ def _backfill(args: argparse.Namespace) -> None:
     stats.backfill_logs(payloads, _warehouse(args), args.run_date, args.first_day, args.last_day)
 
 
+def _repair(args: argparse.Namespace) -> None:
+    """Backfill the days whose games lack logs, and show the days that must still be requested."""
+    warehouse = _warehouse(args)
+    repair.repair_logs(Views.of(_spark(), args.landed).stats_payloads, warehouse, args.run_date)
+    warehouse.published(repair.DAYS_TO_REQUEST).orderBy("game_date").show()
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Merge Parquet files into the warehouse as they land in a folder."""
     warehouse = _warehouse(args)
     spec = {"odds": BOOK_PAYLOADS, "stats": STATS_PAYLOADS, "updates": ODDS_UPDATES}[args.feeds]
     files = watch_folder(_spark(), args.folder, spec, args.files_per_batch)
     if args.feeds == "odds":
-        query = streams.stream_snapshots(files, warehouse, args.every, args.league)
+        query = streams.stream_snapshots(files, warehouse, args.every, _settings(args))
     elif args.feeds == "stats":
         query = streams.stream_league_responses(files, warehouse, args.every)
     else:
@@ -88,7 +117,11 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query, and show or write its result."""
-    result = named_queries()[args.name](_spark(), args.data)
+    query = named_queries()[args.name]
+    given = {name: getattr(args, name) for name in _QUERY_PARAMETERS if name in args}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} does not take {', '.join(map(_option, sorted(unknown)))}.")
+    result = query(_spark(), args.data, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -99,6 +132,16 @@ def _list(_: argparse.Namespace) -> None:
     """List the named queries."""
     for name, query in sorted(named_queries().items()):
         print(f"{name:32}{inspect.getdoc(query)}")
+        if parameters := list(inspect.signature(query).parameters.values())[2:]:
+            print(" " * 32 + " ".join(f"[{_option(p.name)} {p.default}]" for p in parameters))
+
+
+def _option(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
+def _settings(args: argparse.Namespace) -> BookSettings:
+    return BookSettings(args.league, args.category, args.subcategory, args.zone)
 
 
 def _spark() -> SparkSession:
@@ -113,11 +156,17 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, landed, league = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, landed, book, watched = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="root folder of the tables")
     stored.add_argument("--initial", help="folder of <table>.parquet files to take over, once")
     landed.add_argument("--landed", required=True, help="folder of <input>.parquet files")
-    league.add_argument("--league", default=DEFAULT_LEAGUE, help="slug of the sportsbook's league")
+    book.add_argument("--league", default=DEFAULTS.league, help="slug of the sportsbook's league")
+    book.add_argument("--category", default=DEFAULTS.category, help="name of the offer category")
+    book.add_argument("--subcategory", type=int, default=DEFAULTS.subcategory, help="its id")
+    book.add_argument("--zone", help="time zone of start times; default: UTC minus five hours")
+    watched.add_argument("--folder", required=True, help="where the files land")
+    watched.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
+    watched.add_argument("--files-per-batch", type=int)
 
     parser = argparse.ArgumentParser(prog="coverline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -127,21 +176,25 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(command=run)
         return command
 
-    ingest = add("ingest", _ingest, landed, stored, league)
+    ingest = add("ingest", _ingest, landed, stored, book)
     ingest.add_argument("feeds", choices=["odds", "stats", "both", "updates"])
 
-    add("beat-rates", _beat_rates, landed, stored, league)
+    files = add("ingest-files", _ingest_files, watched, stored, book)
+    files.add_argument("--feed", help="league feed of plainly named files; default: sportsbook")
+    files.add_argument("--stream", metavar="NAME", help="read only files that are new to this name")
+
+    add("beat-rates", _beat_rates, landed, stored, book)
 
     backfill = add("backfill", _backfill, landed, stored)
     backfill.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     for bound in ("--first-day", "--last-day"):
         backfill.add_argument(bound, type=date.fromisoformat, help="default: day before run date")
 
-    stream = add("stream", _stream, stored, league)
+    mend = add("repair", _repair, landed, stored)
+    mend.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+
+    stream = add("stream", _stream, watched, stored, book)
     stream.add_argument("feeds", choices=["odds", "stats", "updates"])
-    stream.add_argument("--folder", required=True, help="where the files land")
-    stream.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
-    stream.add_argument("--files-per-batch", type=int)
 
     seed = add("seed-slugs", _seed_slugs, stored)
     seed.add_argument("--fix", nargs=3, action="append", metavar=("LEAGUE", "BOOK", "TEAM"))
@@ -156,6 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="a warehouse or a folder of Parquet tables")
     query.add_argument("--output", help="new folder for the result as Parquet")
+    for name, read in _QUERY_PARAMETERS.items():
+        query.add_argument(_option(name), type=read, default=argparse.SUPPRESS)
 
     add("list", _list)
     return parser

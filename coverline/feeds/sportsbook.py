@@ -5,11 +5,13 @@ a position within a snapshot is resolved inside its own row, so unnesting needs
 values never mix between snapshots.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.functions.columns import first_where
-from coverline.functions.dates import utc_to_book_time
+from coverline.functions.dates import utc_to_book_time, utc_to_zone
 from coverline.functions.parsing import (
     MATCHUP_SEPARATOR,
     exact_int,
@@ -49,18 +51,31 @@ _SNAPSHOT_FIELDS = """
 """
 
 
-def parse_snapshots(
-    payloads: DataFrame,
-    category: str = GAME_LINES_CATEGORY,
-    subcategory: int = GAME_LINES_SUBCATEGORY,
-) -> DataFrame:
+@dataclass(frozen=True)
+class BookSettings:
+    """Which lines to read from a snapshot, and how to label and time its events.
+
+    ``zone`` names the time zone of stored start times. Without one they are UTC minus five hours.
+    """
+
+    league: str = DEFAULT_LEAGUE
+    category: str = GAME_LINES_CATEGORY
+    subcategory: int = GAME_LINES_SUBCATEGORY
+    zone: str | None = None
+
+
+DEFAULTS = BookSettings()
+
+
+def parse_snapshots(payloads: DataFrame, settings: BookSettings = DEFAULTS) -> DataFrame:
     """One row per payload, with its ``events`` and the ``offer_groups`` of one subcategory.
 
     Only the first category and subcategory that match are used; later ones hold alternate lines.
     ``reason`` says why a payload is unusable, and only such a payload keeps its ``body``.
     """
-    lines = first_where("document.eventGroup.offerCategories", "name", category)
-    main = first_where(lines["offerSubcategoryDescriptors"], "subcategoryId", str(subcategory))
+    lines = first_where("document.eventGroup.offerCategories", "name", settings.category)
+    descriptors = lines["offerSubcategoryDescriptors"]
+    main = first_where(descriptors, "subcategoryId", str(settings.subcategory))
     no_events = F.expr(
         "CASE WHEN events IS NULL THEN 'no_list' WHEN array_size(events) = 0 THEN 'no_items' END"
     )
@@ -82,9 +97,10 @@ def parse_snapshots(
     )
 
 
-def listed_events(snapshots: DataFrame) -> DataFrame:
+def listed_events(snapshots: DataFrame, zone: str | None = None) -> DataFrame:
     """Every entry of each snapshot's event list, typed. A field that does not parse is null."""
     away_name, home_name = split_matchup("event.nameIdentifier")
+    utc = parse_wall_clock("event.startDate")
     return snapshots.selectExpr(
         "payload_id", "fetched_at", "posexplode(events) AS (event_pos, event)"
     ).select(
@@ -92,7 +108,7 @@ def listed_events(snapshots: DataFrame) -> DataFrame:
         "event_pos",
         "fetched_at",
         parse_id("event.eventId").alias("event_id"),
-        utc_to_book_time(parse_wall_clock("event.startDate")).alias("start_date"),
+        (utc_to_zone(utc, zone) if zone else utc_to_book_time(utc)).alias("start_date"),
         F.expr("event.teamShortName1 AS away_team_slug"),
         F.expr("event.teamShortName2 AS home_team_slug"),
         away_name.alias("away_team_name"),
@@ -102,13 +118,13 @@ def listed_events(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def upcoming_events(snapshots: DataFrame, league: str = DEFAULT_LEAGUE) -> DataFrame:
+def upcoming_events(snapshots: DataFrame, settings: BookSettings = DEFAULTS) -> DataFrame:
     """The listed events that are games between two teams and have not begun."""
     return (
-        listed_events(snapshots)
+        listed_events(snapshots, settings.zone)
         .where("upcoming")
         .drop("game_state", "upcoming")
-        .withColumn("league_slug", F.lit(league))
+        .withColumn("league_slug", F.lit(settings.league))
     )
 
 

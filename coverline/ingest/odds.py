@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from coverline.feeds import slugs, sportsbook
+from coverline.feeds.sportsbook import DEFAULTS, BookSettings
 from coverline.ingest.quarantine import as_rejects, record_of, rejects_of, set_aside
 from coverline.operators.constraints import accepted, check
 from coverline.operators.merge import SEQ, sequence
@@ -28,33 +29,33 @@ SPORTSBOOK_TABLES = (TEAM_ODDS, BOOK_EVENTS)
 def ingest_odds(
     payloads: DataFrame,
     warehouse: Warehouse,
-    league: str = sportsbook.DEFAULT_LEAGUE,
+    settings: BookSettings = DEFAULTS,
     tables: Sequence[TableSpec] = SPORTSBOOK_TABLES,
 ) -> None:
     """The sportsbook run: merge the snapshots, and report slugs that could not be translated."""
     run_together(
         warehouse.spark,
-        partial(merge_snapshots, payloads, warehouse, league, tables),
-        partial(report_ambiguous_slugs, warehouse, league),
+        partial(merge_snapshots, payloads, warehouse, settings, tables),
+        partial(report_ambiguous_slugs, warehouse, settings.league),
     )
 
 
 def merge_snapshots(
     payloads: DataFrame,
     warehouse: Warehouse,
-    league: str = sportsbook.DEFAULT_LEAGUE,
+    settings: BookSettings = DEFAULTS,
     tables: Sequence[TableSpec] = SPORTSBOOK_TABLES,
 ) -> None:
     """Merge snapshots into the odds table, the events table or both, parsing each body once.
 
     Only upcoming games are read, so the stored odds stop at a game's last pre-game line.
     """
-    with cached(sportsbook.parse_snapshots(payloads)) as snapshots:
+    with cached(sportsbook.parse_snapshots(payloads, settings)) as snapshots:
         steps = [partial(set_aside, snapshots, BOOK_PAYLOADS, warehouse)]
         if TEAM_ODDS in tables:
             steps.append(partial(_merge_odds, snapshots, warehouse))
         if BOOK_EVENTS in tables:
-            steps.append(partial(_merge_events, snapshots, warehouse, league))
+            steps.append(partial(_merge_events, snapshots, warehouse, settings))
         run_together(warehouse.spark, *steps)
 
 
@@ -83,10 +84,10 @@ def apply_odds_updates(updates: DataFrame, warehouse: Warehouse) -> None:
     )
 
 
-def checked_events(snapshots: DataFrame, fixes: DataFrame, league: str) -> DataFrame:
+def checked_events(snapshots: DataFrame, fixes: DataFrame, settings: BookSettings) -> DataFrame:
     """Upcoming events with translated slugs, checked against the events table."""
-    events = sportsbook.upcoming_events(snapshots, league)
-    return check(slugs.translate_slugs(events, fixes, league), BOOK_EVENTS)
+    events = sportsbook.upcoming_events(snapshots, settings)
+    return check(slugs.translate_slugs(events, fixes, settings.league), BOOK_EVENTS)
 
 
 def event_rejects(checked: DataFrame) -> DataFrame:
@@ -101,9 +102,9 @@ def _merge_odds(snapshots: DataFrame, warehouse: Warehouse) -> None:
     warehouse.upsert(TEAM_ODDS, odds.withColumn(SEQ, sequence("fetched_at", "payload_id")))
 
 
-def _merge_events(snapshots: DataFrame, warehouse: Warehouse, league: str) -> None:
+def _merge_events(snapshots: DataFrame, warehouse: Warehouse, settings: BookSettings) -> None:
     fixes = warehouse.read(SLUG_FIXES, missing_ok=True)
-    checked = checked_events(sportsbook.with_offers(snapshots), fixes, league)
+    checked = checked_events(sportsbook.with_offers(snapshots), fixes, settings)
     valid = accepted(checked).withColumn(SEQ, sequence("fetched_at", "payload_id", "event_pos"))
     run_together(
         warehouse.spark,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from coverline.analytics.absences import beat_rate_by_availability
 from coverline.analytics.views import Views
 from coverline.feeds.league import checked_log_rows, parse_responses
-from coverline.feeds.sportsbook import DEFAULT_LEAGUE, parse_snapshots
+from coverline.feeds.sportsbook import DEFAULTS, BookSettings, parse_snapshots
 from coverline.ingest import odds, stats
 from coverline.ingest.quarantine import quarantine_of, set_aside
 from coverline.operators.constraints import accepted
@@ -26,23 +26,32 @@ def ingest_all(
     book_payloads: DataFrame,
     stats_payloads: DataFrame,
     warehouse: Warehouse,
-    league: str = DEFAULT_LEAGUE,
+    settings: BookSettings = DEFAULTS,
 ) -> DataFrame:
     """The full scheduled run. Returns what it inserted and changed in each of the five tables."""
     before = [(spec, warehouse.read(spec, missing_ok=True)) for spec in MERGED_TABLES]
-    _ingest_both(book_payloads, stats_payloads, warehouse, league)
+    _ingest_both(book_payloads, stats_payloads, warehouse, settings)
     changes = [change_summary(old, warehouse.read(spec), spec) for spec, old in before]
     return reduce(DataFrame.unionByName, changes)
 
 
+def ingest_responses(
+    responses: DataFrame, warehouse: Warehouse, settings: BookSettings = DEFAULTS
+) -> None:
+    """Merge both sources' responses, as ``read_response_files`` gives them, into all tables."""
+    with cached(responses) as read_once:
+        book, league = read_once.where("feed IS NULL"), read_once.where("feed IS NOT NULL")
+        _ingest_both(book, league, warehouse, settings)
+
+
 def feeds_to_beat_rates(
     book_payloads: DataFrame,
     stats_payloads: DataFrame,
     warehouse: Warehouse,
-    league: str = DEFAULT_LEAGUE,
+    settings: BookSettings = DEFAULTS,
 ) -> DataFrame:
     """Ingest both feeds, then publish each team's beat rate with and without each player."""
-    _ingest_both(book_payloads, stats_payloads, warehouse, league)
+    _ingest_both(book_payloads, stats_payloads, warehouse, settings)
     views = Views(warehouse)
     report = beat_rate_by_availability(views.graded, views.appearances)
     return warehouse.publish(BEAT_RATE_REPORT, report)
@@ -68,7 +77,7 @@ def validate_all(
     book_payloads: DataFrame,
     stats_payloads: DataFrame,
     warehouse: Warehouse,
-    league: str = DEFAULT_LEAGUE,
+    settings: BookSettings = DEFAULTS,
 ) -> DataFrame:
     """A dry run: publish the rows that would load and those that would not, and merge nothing.
 
@@ -78,7 +87,8 @@ def validate_all(
         cached(once_each(parse_snapshots(book_payloads).drop("offer_groups"))) as snapshots,
         cached(once_each(parse_responses(stats_payloads))) as responses,
     ):
-        events = odds.checked_events(snapshots, warehouse.read(SLUG_FIXES, missing_ok=True), league)
+        fixes = warehouse.read(SLUG_FIXES, missing_ok=True)
+        events = odds.checked_events(snapshots, fixes, settings)
         games, log_rows = stats.checked_games(responses), checked_log_rows(responses)
         rejects = (
             odds.event_rejects(events)
@@ -98,10 +108,13 @@ def validate_all(
 
 
 def _ingest_both(
-    book_payloads: DataFrame, stats_payloads: DataFrame, warehouse: Warehouse, league: str
+    book_payloads: DataFrame,
+    stats_payloads: DataFrame,
+    warehouse: Warehouse,
+    settings: BookSettings,
 ) -> None:
     run_together(
         warehouse.spark,
-        partial(odds.ingest_odds, book_payloads, warehouse, league),
+        partial(odds.ingest_odds, book_payloads, warehouse, settings),
         partial(stats.ingest_stats, stats_payloads, warehouse),
     )

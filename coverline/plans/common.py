@@ -1,8 +1,10 @@
 """What the named queries that write have in common."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coverline.analytics.quality import game_totals
+from coverline.analytics.matching import MATCH_KEY, dated_events
+from coverline.analytics.quality import game_totals, log_totals
 from coverline.analytics.views import Views
 from coverline.scratch import new_folder
 from coverline.sources.warehouse import Warehouse
@@ -24,3 +26,27 @@ def stats_overview(warehouse: Warehouse) -> DataFrame:
     """The three league tables, summed up per game."""
     views = Views(warehouse)
     return game_totals(views.games, views.team_logs, views.player_logs)
+
+
+def events_overview(warehouse: Warehouse) -> DataFrame:
+    """Each event with its home lines, its first matching game, and that game's logged points."""
+    views = Views(warehouse)
+    first_games = views.games.groupBy(*MATCH_KEY).agg(F.expr("min(game_id) AS game_id"))
+    return (
+        dated_events(views.events)
+        .join(views.odds.where("team_type = 'Home'"), "event_id", "left")
+        .join(first_games, MATCH_KEY, "left")
+        .join(log_totals(views.team_logs, "team_{}", ["pts"]), "game_id", "left")
+        .join(log_totals(views.player_logs, "player_{}", ["pts"]), "game_id", "left")
+        .selectExpr(
+            "event_id",
+            "start_date",
+            "away_team_slug",
+            "home_team_slug",
+            "spread_line",
+            "total_points_line",
+            "game_id",
+            "coalesce(team_pts, 0) AS team_pts",
+            "coalesce(player_pts, 0) AS player_pts",
+        )
+    )

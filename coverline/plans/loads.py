@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverline.analytics.quality import log_totals
 from coverline.analytics.views import Views
-from coverline.feeds import box_scores, slugs
-from coverline.ingest import odds, runs, stats, upkeep
-from coverline.plans.common import odds_overview, scratch_warehouse, stats_overview
+from coverline.feeds import box_scores, slugs, sportsbook
+from coverline.functions.dates import LEAGUE_ZONE
+from coverline.ingest import odds, repair, runs, stats, upkeep
+from coverline.plans.common import events_overview, odds_overview, scratch_warehouse, stats_overview
+from coverline.scratch import new_folder
+from coverline.sources import landing
 from coverline.sources.schemas import BOOK_EVENTS, LEAGUE_GAMES, SLUG_FIXES, TEAM_ODDS
 from coverline.sources.warehouse import Warehouse
 
@@ -64,6 +67,24 @@ def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.ingest_all(landed.book_payloads, landed.stats_payloads, warehouse)
 
 
+def ingest_response_files(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = sportsbook.GAME_LINES_CATEGORY,
+    subcategory: int = sportsbook.GAME_LINES_SUBCATEGORY,
+    zone: str | None = LEAGUE_ZONE,
+) -> DataFrame:
+    """Save the responses as raw files, build all tables from those, and list the events."""
+    landed, warehouse = Views.of(spark, data_dir), scratch_warehouse(spark)
+    folder = new_folder(spark, "responses")
+    payloads = landed.stats_payloads.unionByName(landed.book_payloads, allowMissingColumns=True)
+    landing.write_response_files(payloads, folder)
+    warehouse.upsert(SLUG_FIXES, landed.slug_fixes)
+    settings = sportsbook.BookSettings(category=category, subcategory=subcategory, zone=zone)
+    runs.ingest_responses(landing.read_response_files(spark, folder), warehouse, settings)
+    return events_overview(warehouse)
+
+
 def feeds_to_beat_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed responses to each team's beat rate with and without each player."""
     landed, warehouse = _open(spark, data_dir)
@@ -93,6 +114,14 @@ def backfill_game_logs(
     )
 
 
+def repair_missing_logs(
+    spark: SparkSession, data_dir: str, run_date: date = date(2024, 9, 1)
+) -> DataFrame:
+    """Backfill the days of played games that lack logs, and tell why any game is still short."""
+    landed, warehouse = _open(spark, data_dir)
+    return repair.repair_logs(landed.stats_payloads, warehouse, run_date)
+
+
 def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside empty and unreadable responses, and list them with their reasons."""
     landed, warehouse = _open(spark, data_dir)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.analytics import absences, lines, production, rosters, schedule, teammates
+from coverline.analytics import absences, backtest, lines, production, rosters, schedule, teammates
 from coverline.analytics.views import Views
 
 
@@ -72,6 +72,12 @@ def line_move_by_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     return absences.line_move_by_absences(views.graded, views.shortfall, moves)
 
 
+def backtest_availability_bets(spark: SparkSession, data_dir: str, min_games: int = 5) -> DataFrame:
+    """What betting on the absences of both teams, as known before each game, would have paid."""
+    views = Views.of(spark, data_dir)
+    return backtest.availability_bets(views.sides, views.appearances, min_games)
+
+
 def teammate_pair_beat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A team's beat rate with both, one or neither of two players."""
     views = Views.of(spark, data_dir)

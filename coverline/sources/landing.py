@@ -1,14 +1,20 @@
-"""Raw responses as files: an archive in folders by feed and day, and loose response files."""
+"""Raw responses as files: an archive in folders by feed and day, and one file per response."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import AbstractContextManager
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverline.session import default_settings, shuffle_partitions
 from coverline.sources.files import Location
+from coverline.sources.schemas import STATS_PAYLOADS
 
-_ARCHIVE_SCHEMA = (
-    "payload_id bigint, fetched_at timestamp_ntz, body string, feed string, fetch_date date"
-)
+_ARCHIVE_SCHEMA = f"{STATS_PAYLOADS.ddl}, fetch_date date"
 _FOLDERS = ["feed", "fetch_date"]
 _IDENTITY = [*_FOLDERS, "payload_id"]
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -16,6 +22,10 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # The defaults would cut times to milliseconds and refuse the body of a long backfill.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": 2**31 - 1}
 
+_FILE_NAME = r"^(\d{8}T\d{6}\.\d{6})_(-?\d+)_([\d-]*)_([\d-]*)_(sportsbook|league-.*)\.json"
+# Spark's readers skip files of no length, so an empty response gets a companion with this suffix.
+_EMPTY_MARK = ".empty"
+
 
 def archive_payloads(payloads: DataFrame, folder: str) -> None:
     """Append the payloads that the archive lacks, as JSON lines under ``feed=…/fetch_date=…``.
@@ -24,16 +34,14 @@ def archive_payloads(payloads: DataFrame, folder: str) -> None:
     files per day and still splits a day that is too large for one task.
     """
     spark = payloads.sparkSession
-    new = payloads.selectExpr(
-        "payload_id", "fetched_at", "body", "feed", "to_date(fetched_at) AS fetch_date"
-    )
+    new = _with_all_columns(payloads).withColumn("fetch_date", F.to_date("fetched_at"))
     if Location(spark, folder).exists():
         first_day, last_day = new.agg(F.min("fetch_date"), F.max("fetch_date")).first()
         held = read_archive(spark, folder).where(F.col("fetch_date").between(first_day, last_day))
         new = new.join(held, _IDENTITY, "left_anti")
     (
-        new.dropDuplicates(_IDENTITY)
-        .repartitionByRange(shuffle_partitions(spark), *_IDENTITY)
+        new.repartitionByRange(shuffle_partitions(spark), *_IDENTITY)
+        .dropDuplicates(_IDENTITY)
         .write.partitionBy(*_FOLDERS)
         .options(**_JSON_OPTIONS)
         .json(folder, mode="append")
@@ -43,22 +51,92 @@ def archive_payloads(payloads: DataFrame, folder: str) -> None:
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archived payloads, ready for ingestion. Filters on feed and fetch_date skip whole folders."""
     reader = spark.read.schema(_ARCHIVE_SCHEMA).options(**_JSON_OPTIONS)
-    # Left alone, Spark starts a task for every day's folder just to list it.
-    with default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    with _few_listing_tasks(spark):
         return reader.json(folder, mode="FAILFAST")
 
 
-def read_response_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
+def write_response_files(payloads: DataFrame, folder: str) -> None:
+    """Save each distinct response that has a body as one file that holds exactly that body.
+
+    A null ``feed`` stands for the sportsbook. All else about a response is in its file's name,
+    ``<day>/<fetch time>_<id>_<first day>_<last day>_<sportsbook or league-feed>.json``. A file
+    appears whole or not at all, and writing it again changes nothing. The folder is any path or URI
+    that the executors can reach with PyArrow.
+    """
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(folder)
+        for batch in batches:
+            for number, feed, time, first, last, body in zip(*batch.to_pydict().values()):
+                escaped = quote(feed or "", safe="").replace("~", "%7E").replace("%", "~")
+                source = "sportsbook" if feed is None else f"league-{escaped}"
+                name = f"{time:%Y%m%dT%H%M%S.%f}_{number}_{first or ''}_{last or ''}_{source}.json"
+                day = f"{root}/{time.date()}"
+                system.create_dir(day)
+                contents = {name: body} if body else {name: "", name + _EMPTY_MARK: "\n"}
+                for file, content in contents.items():
+                    draft = f"{day}/.{uuid4().hex}"
+                    with system.open_output_stream(draft) as stream:
+                        stream.write(content.encode())
+                    system.move(draft, f"{day}/{file}")
+            yield batch.select(["payload_id"])
+
+    system, root = FileSystem.from_uri(folder)
+    system.create_dir(root)
+    responses = _with_all_columns(payloads).where("body IS NOT NULL")
+    distinct = responses.dropDuplicates(["feed", "payload_id"])
+    distinct.mapInArrow(save, "payload_id bigint").write.save(format="noop", mode="append")
+
+
+def read_response_files(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
     """Payloads from files that each hold one response exactly as it was fetched.
 
-    A file's modification time stands for the fetch time, and with its path gives the id.
+    Files are described by the names that ``write_response_files`` gives. Any other file is of the
+    league's ``feed``, or without one of the sportsbook; its modification time stands for the fetch
+    time, and with its path gives the id. The sportsbook's responses have a null ``feed``.
     """
-    modified = "_metadata.file_modification_time"
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path", modified).alias("payload_id"),
-        F.lit(feed).alias("feed"),
-        F.expr(
-            f"timestampadd(MICROSECOND, unix_micros({modified}), TIMESTAMP_NTZ '1970-01-01')"
-        ).alias("fetched_at"),
-        F.col("value").alias("body"),
+    with _few_listing_tasks(spark):
+        return _described(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), feed)
+
+
+def watch_response_files(
+    spark: SparkSession, folder: str, feed: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """``read_response_files`` as a stream. No file is too old to be picked up."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.options(maxFileAge="36500d", **limit)
+    return _described(reader.text(folder, wholetext=True, recursiveFileLookup=True), feed)
+
+
+def _described(files: DataFrame, feed: str | None) -> DataFrame:
+    name, modified = F.col("_metadata.file_name"), "_metadata.file_modification_time"
+
+    def part(number: int) -> Column:
+        return F.nullif(F.regexp_extract(name, _FILE_NAME, number), F.lit(""))
+
+    named_time = F.to_timestamp_ntz(part(1), F.lit("yyyyMMdd'T'HHmmss.SSSSSS"))
+    file_time = f"timestampadd(MICROSECOND, unix_micros({modified}), TIMESTAMP_NTZ '1970-01-01')"
+    league_feed = F.url_decode(F.translate(F.regexp_replace(part(5), "^league-", ""), "~", "%"))
+    source = F.when(part(5).isNull(), feed).when(part(5) != "sportsbook", league_feed)
+    return files.select(
+        F.coalesce(part(2).try_cast("bigint"), F.xxhash64("_metadata.file_path", modified)),
+        source,
+        F.coalesce(named_time, F.expr(file_time)),
+        part(3).try_cast("date"),
+        part(4).try_cast("date"),
+        F.when(name.endswith(_EMPTY_MARK), "").otherwise(F.col("value")),
+    ).toDF(*STATS_PAYLOADS.columns)
+
+
+def _with_all_columns(payloads: DataFrame) -> DataFrame:
+    return payloads.selectExpr(
+        *(
+            name if name in payloads.columns else f"CAST(NULL AS {kind}) AS {name}"
+            for name, kind in STATS_PAYLOADS.types.items()
+        )
     )
+
+
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Left alone, Spark starts a task for every day's folder just to list it."""
+    return default_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})

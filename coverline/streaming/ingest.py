@@ -7,8 +7,9 @@ place and a batch that is replayed after a stop changes nothing. All state lives
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from coverline.feeds.sportsbook import DEFAULT_LEAGUE
+from coverline.feeds.sportsbook import DEFAULTS, BookSettings
 from coverline.ingest.odds import apply_odds_updates, merge_snapshots, report_ambiguous_slugs
+from coverline.ingest.runs import ingest_responses
 from coverline.ingest.stats import ingest_stats
 from coverline.sources.warehouse import Warehouse
 from coverline.streaming.runner import for_each_batch, start
@@ -18,11 +19,11 @@ def stream_snapshots(
     payloads: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    league: str = DEFAULT_LEAGUE,
+    settings: BookSettings = DEFAULTS,
 ) -> StreamingQuery:
     """Keep the odds and events tables current as sportsbook snapshots land."""
-    report_ambiguous_slugs(warehouse, league)
-    writer = for_each_batch(payloads, lambda batch: merge_snapshots(batch, warehouse, league))
+    report_ambiguous_slugs(warehouse, settings.league)
+    writer = for_each_batch(payloads, lambda batch: merge_snapshots(batch, warehouse, settings))
     return start(writer, warehouse, "snapshots", every)
 
 
@@ -34,6 +35,18 @@ def stream_league_responses(
     return start(writer, warehouse, "league_responses", every)
 
 
+def stream_responses(
+    responses: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    settings: BookSettings = DEFAULTS,
+    name: str = "response_files",
+) -> StreamingQuery:
+    """Keep all five tables current as raw response files land. Each folder needs its own name."""
+    writer = for_each_batch(responses, lambda batch: ingest_responses(batch, warehouse, settings))
+    return start(writer, warehouse, name, every)
+
+
 def stream_odds_updates(
     updates: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

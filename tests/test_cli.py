@@ -1,8 +1,14 @@
 """The command line, from an empty warehouse to a report."""
 
+from datetime import datetime
+
+import pytest
+
 from coverline.cli import main
+from coverline.ingest.quarantine import quarantine_of
 from coverline.ingest.runs import BEAT_RATE_REPORT
 from coverline.sources import schemas
+from coverline.sources.landing import write_response_files
 from coverline.sources.warehouse import Warehouse
 from tests import building as b
 from tests.comparing import rows_of
@@ -36,7 +42,42 @@ def test_a_days_work(spark, folder, tmp_path, capsys):
     main(["copy", "book_events", "--warehouse", root, "--target", mirror])
     assert Warehouse(spark, mirror).read(schemas.BOOK_EVENTS).count() == 1
     main(["compact", "--warehouse", root])
-    assert capsys.readouterr().out.split() == [f"{root}/team_odds/00000001-00000001"]
+    (superseded,) = capsys.readouterr().out.split()
+    assert rows_of(spark.read.parquet(superseded), "spread_line") == [(-4,), (4,)]
+
+
+@pytest.mark.parametrize("how", [[], ["--stream", "raw", "--files-per-batch", "2"]])
+def test_raw_files_are_ingested_with_the_given_settings(spark, folder, tmp_path, how):
+    full, half = ([[b.spread_offer(7, line)]] for line in (-4, -2))
+    categories = [b.category(full), b.category(half, "Half", 9)]
+    events = [b.listing(7, startDate="2023-07-05T04:30:00Z")]
+    snapshot = b.payload(1, {"eventGroup": {"events": events, "offerCategories": categories}})
+    payloads = [snapshot, b.scoreboard(1, b.announced("0001")), b.payload(2, "", "team_base")]
+    raw, root = str(tmp_path / "raw"), str(tmp_path / "root")
+    write_response_files(folder.rows("stats_payloads", payloads), raw)
+
+    settings = ["--category", "Half", "--subcategory", "9", "--zone", "America/New_York"]
+    main(["ingest-files", "--folder", raw, "--warehouse", root, *settings, *how])
+    read = Warehouse(spark, root).read
+    assert rows_of(read(schemas.TEAM_ODDS), "spread_line") == [(-2,), (2,)]
+    assert rows_of(read(schemas.BOOK_EVENTS), "start_date") == [(datetime(2023, 7, 5, 0, 30),)]
+    assert rows_of(read(schemas.LEAGUE_GAMES), "game_id") == [("0001",)]
+    assert rows_of(read(quarantine_of(schemas.STATS_PAYLOADS)), "reason") == [("no_body",)]
+
+
+def test_a_query_takes_its_own_parameters_only(spark, folder, capsys):
+    folder.put(
+        book_events=[b.event(77)],
+        league_games=[b.game(1), b.game(2, day=40)],
+        player_game_logs=[b.player_log(1, 1, 555), b.player_log(2, 1, 666)],
+    )
+    main(["query", "team_event_crosswalk", "--data", folder.path, "--team", "T02"])
+    days = ["--first-day", "2023-02-01", "--last-day", "2023-02-28"]
+    main(["query", "filter_date_window", "--data", folder.path, *days])
+    shown = capsys.readouterr().out
+    assert "|77" in shown and "|666" in shown and "|555" not in shown
+    with pytest.raises(SystemExit, match="does not take --team"):
+        main(["query", "grade_spreads", "--data", folder.path, "--team", "T02"])
 
 
 def test_initial_tables_are_needed_only_once(spark, folder, tmp_path):

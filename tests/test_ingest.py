@@ -9,7 +9,7 @@ from coverline.analytics.quality import table_health
 from coverline.analytics.views import Views
 from coverline.feeds.box_scores import PLAYERS
 from coverline.functions.naming import camel_case_columns
-from coverline.ingest import odds, runs, stats, upkeep
+from coverline.ingest import odds, repair, runs, stats, upkeep
 from coverline.ingest.quarantine import quarantine_of, rejects_of
 from coverline.plans.catalog import sql_definitions
 from coverline.plans.common import odds_overview
@@ -22,7 +22,7 @@ from tests.comparing import assert_same_table, rows_of, run_sql
 
 def test_runs_over_any_split_of_the_payloads_end_alike_and_a_rerun_changes_nothing(spark, folder):
     unruly.fill(folder, seed=2)
-    landed, warehouse = Views.of(spark, folder.path), folder.warehouse(small_folder_bytes=0)
+    landed, warehouse = Views.of(spark, folder.path), folder.warehouse(file_rows=200)
     for part in range(3):
         in_part = F.pmod(F.hash("payload_id"), 3) == part
         book, league = landed.book_payloads.where(in_part), landed.stats_payloads.where(in_part)
@@ -154,6 +154,53 @@ def test_a_copy_matches_columns_by_name_and_overwrites_by_key(folder):
         upkeep.copy_table(events.drop("start_date"), schemas.BOOK_EVENTS, target)
 
 
+def test_a_copy_replaces_an_ingested_row_until_a_newer_snapshot_comes(folder):
+    warehouse = folder.warehouse()
+
+    def home_after_snapshot(number, home):
+        snapshot = b.snapshot(number, [b.listing(1, home)], [[]])
+        odds.ingest_odds(folder.rows("book_payloads", [snapshot]), warehouse)
+        return warehouse.read(schemas.BOOK_EVENTS).first().home_team_slug
+
+    assert home_after_snapshot(5, home=1) == "T01"
+    copied = folder.rows("book_events", [b.event(1, home=7)])
+    upkeep.copy_table(copied, schemas.BOOK_EVENTS, warehouse)
+    assert home_after_snapshot(4, home=8) == "T07"
+    assert home_after_snapshot(6, home=9) == "T09"
+
+
+def test_a_repair_backfills_short_days_and_says_what_is_still_missing(folder):
+    def logs(*games, **values):
+        team = [b.team_log(n, t, **values) for n in games for t in (1, 2)]
+        return team, [b.player_log(n, t, t) for n in games for t in (1, 2)]
+
+    days = {1: 1, 2: 2, 3: 3, 4: 4, 5: 1, 6: 6, 7: 99}
+    stored_teams, stored_players = logs(5, 6, pts=50)
+    warehouse = folder.put(
+        league_games=[b.game(n, day=day) for n, day in days.items()],
+        team_game_logs=stored_teams,
+        player_game_logs=stored_players,
+    ).warehouse()
+    payloads = [
+        b.log_response(1, "team_base", *logs(1, 3, 5, 6)[0], b.team_log(4, 1, wl="Won")),
+        b.log_response(2, "team_advanced", *logs(1, 5, 6)[0]),
+        b.log_response(3, "player_base", *logs(1)[1]),
+        b.log_response(4, "player_advanced", *logs(1)[1]),
+    ]
+    landed = folder.rows("stats_payloads", payloads)
+    report = repair.repair_logs(landed, warehouse, run_date=date(2023, 2, 1))
+    assert rows_of(report.drop("game_date")) == [
+        ("0001", 2, 2, "repaired"),
+        ("0002", 0, 0, "not_landed"),
+        ("0003", 0, 0, "unpaired"),
+        ("0004", 0, 0, "unusable"),
+    ]
+    scores = warehouse.read(schemas.TEAM_GAME_LOGS).where("team_id = 1")
+    assert rows_of(scores, "game_id", "pts") == [("0001", 100), ("0005", 100), ("0006", 50)]
+    wanted = [(date(2023, 1, day), "2022-23", 1) for day in (6, 7, 8)]
+    assert rows_of(warehouse.published(repair.DAYS_TO_REQUEST)) == wanted
+
+
 def test_reading_back_notices_a_wrong_column_type(folder):
     warehouse = folder.warehouse()
     events = folder.rows("book_events", [b.event(1)])

@@ -1,9 +1,10 @@
 """Responses survive the trip through files."""
 
 import os
-from datetime import UTC
+from datetime import UTC, date
 
-from coverline.feeds.sportsbook import FEED, parse_snapshots, upcoming_events
+from coverline.feeds.sportsbook import parse_snapshots, upcoming_events
+from coverline.sources import landing
 from coverline.sources.landing import archive_payloads, read_archive, read_response_files
 from tests import building as b
 from tests.comparing import rows_of
@@ -13,16 +14,33 @@ def test_archiving_keeps_every_payload_exactly_and_once(spark, folder, tmp_path)
     # The bodies are made up to be awkward.
     bodies = [None, "", ' {"a":\r\n"ñ \U0001f3c0\\n"}\n', "\x00\t<html>"]
     payloads = [b.payload(n, body, "odd/feed=1", 30 * n + 1e-7) for n, body in enumerate(bodies)]
+    payloads = [payload | {"date_from": date(2023, 1, 2)} for payload in payloads]
     archive = str(tmp_path / "archive")
     archive_payloads(folder.rows("stats_payloads", payloads[:3] * 2), archive)
     archive_payloads(folder.rows("stats_payloads", payloads[1:]), archive)
 
-    columns = "payload_id", "feed", "fetched_at", "body"
+    columns = "payload_id", "feed", "fetched_at", "date_from", "body"
     expected = [tuple(payload[name] for name in columns) for payload in payloads]
     assert rows_of(read_archive(spark, archive), *columns) == expected
     assert len(list((tmp_path / "archive").glob("feed=*/fetch_date=*"))) == 4
 
 
+def test_response_files_hold_exactly_their_bodies(spark, folder, tmp_path):
+    # The feeds and bodies are made up to be awkward.
+    sent = {
+        None: '\ufeff{"a":\r\n"ñ \U0001f3c0"}\n', "sportsbook": "", "_odd/ ~%:.é+": "x", "": None
+    }
+    payloads = [b.payload(-n, body, feed, n + 1e-7) for n, (feed, body) in enumerate(sent.items())]
+    rows = folder.rows("stats_payloads", [p | {"date_to": date(2023, 1, 2)} for p in payloads])
+    for _ in range(2):
+        landing.write_response_files(rows.union(rows), str(tmp_path / "raw"))
+
+    bodies = sorted(path.read_bytes().decode() for path in (tmp_path / "raw").rglob("*.json"))
+    assert bodies == sorted(list(sent.values())[:3])
+    found = read_response_files(spark, str(tmp_path / "raw"))
+    assert rows_of(found) == rows_of(rows.where("body IS NOT NULL"))
+
+
 def test_loose_response_files_can_be_decoded(spark, tmp_path):
     response = tmp_path / "day" / "response.json"
     response.parent.mkdir()
@@ -30,5 +48,5 @@ def test_loose_response_files_can_be_decoded(spark, tmp_path):
     fetched = b.at(1).replace(tzinfo=UTC).timestamp()
     os.utime(response, (fetched, fetched))
 
-    events = upcoming_events(parse_snapshots(read_response_files(spark, str(tmp_path), FEED)))
+    events = upcoming_events(parse_snapshots(read_response_files(spark, str(tmp_path))))
     assert rows_of(events, "event_id", "fetched_at") == [(7, b.at(1))]
