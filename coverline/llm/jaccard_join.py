@@ -23,6 +23,7 @@ from coverline.llm.components import connected_components, relabel
 from coverline.llm.partenum import PartEnum
 from coverline.llm.running import Batches, map_batches, stored
 from coverline.llm.shingles import count_private_shingles, shingle_sets
+from coverline.llm.variants import candidates_among_variants
 from coverline.llm.words import chunks, whole_text
 
 _BYTES_PER_WORD = 6
@@ -55,12 +56,12 @@ class JaccardJoin:
 
         Near copies are never expanded into all their pairs. Each set is first checked against the
         most central set of its buckets, which joins a group of any size with linear work. After
-        that, only pairs from different components are checked, and all of them are.
+        that, every link between two of those components is searched for.
         """
         centres = stored(self._buckets.groupBy("signature").agg(self._most_central().alias("b")))
         spokes = self._buckets.select("signature", _entry().alias("a")).join(centres, "signature")
-        rough = stored(connected_components(stored(self._checked(spokes))))
-        bridges = self._checked(self._pairs_across(rough))
+        rough = stored(connected_components(stored(self._checked(self._plausible(spokes)))))
+        bridges = self._checked(self._candidates_across(rough))
         bridges = stored(relabel(relabel(bridges, "a", rough), "b", rough))
 
         classes = self._members.withColumn("component_id", F.col("set_id"))
@@ -76,7 +77,7 @@ class JaccardJoin:
         links, so use ``classes`` where the groups are all that matters.
         """
         a, b = (self._buckets.select("signature", _entry().alias(side)) for side in "ab")
-        return self._checked(a.join(b, "signature").where(F.col("a.set_id") < F.col("b.set_id")))
+        return self._checked(self._plausible(a.join(b, "signature").where("a.set_id < b.set_id")))
 
     def link_counts(self) -> DataFrame:
         """``doc_id, n_links``: with how many other documents each one links, copies included."""
@@ -185,41 +186,41 @@ class JaccardJoin:
             .select(F.explode("signatures").alias("signature"), "set_id", "size", "shared")
         )
 
-    def _pairs_across(self, components: DataFrame) -> DataFrame:
-        """The pairs of each bucket that lie in different components.
+    def _candidates_across(self, components: DataFrame) -> DataFrame:
+        """Pairs that hold a link between any two components that have one.
 
-        A bucket's largest component stands on one side of the join only, so it never meets itself.
+        A large group has outliers that share its buckets but link with few of its sets, or none.
+        So each component joins the family of the one that it meets most in its buckets, and a
+        family is searched by the differences of its sets. Only pairs from different families are
+        taken from the buckets, where the largest family never meets itself.
         """
-        labelled = self._buckets.withColumn("component", F.col("set_id"))
-        labelled = stored(relabel(labelled, "component", components))
-        parts = labelled.groupBy("signature", "component").agg(
-            F.count("*").alias("members"), F.min("size").alias("size"), F.max("shared").alias("shared")
-        )
-        mixed = stored(
-            parts.groupBy("signature")
-            .agg(
-                F.count("*").alias("parts"),
-                F.max_by("component", "members").alias("largest"),
-                F.struct(F.min("size").alias("size"), F.max("shared").alias("shared")).alias("ideal"),
-            )
-            .where(F.col("parts") > 1)
-        )
-        contested = stored(labelled.join(mixed, "signature"))
-        outside = contested.where(F.col("component") != F.col("largest"))
-        outside = outside.where(self._may_link(_entry(), F.col("ideal")))
-        a = outside.select("signature", _entry().alias("a"), F.col("component").alias("own"))
-        b = contested.select("signature", _entry().alias("b"), "component", "largest")
-        apart = (F.col("component") == F.col("largest")) | (F.col("own") < F.col("component"))
-        return a.join(b, "signature").where(apart)
-
-    def _checked(self, pairs: DataFrame) -> DataFrame:
-        """``a, b, similarity`` of those pairs of bucket entries that link."""
-        candidates = stored(
-            pairs.where(F.col("a.set_id") != F.col("b.set_id"))
-            .where(self._may_link(F.col("a"), F.col("b")))
-            .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-            .distinct()
+        entries = relabel(self._buckets.withColumn("component", F.col("set_id")), "component", components)
+        entries = _mixed_buckets(stored(entries), "component")
+        families = stored(
+            entries.groupBy("component", "largest.label")
+            .agg(F.sum("largest.count").alias("meetings"))
+            .groupBy("component")
+            .agg(F.max(F.struct("meetings", "label"))["label"].alias("family"))
         )
+        entries = stored(entries.drop("largest").join(families, "component"))
+        members = entries.select("family", "component", "set_id").distinct()
+        members = stored(members.join(self._sets.select("set_id", "shingles"), "set_id"))
+
+        entries = _mixed_buckets(entries, "family").withColumn("inside", F.expr("family = largest.label"))
+        entry = F.struct("set_id", "size", "shared", "family", "inside")
+        a, b = (entries.select("signature", entry.alias(side)) for side in "ab")
+        strangers = a.where("NOT a.inside").join(b, "signature").where("b.inside OR a.family < b.family")
+        return self._plausible(strangers).union(candidates_among_variants(members, self._threshold))
+
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        """The ids of those pairs of bucket entries whose shared shingles could be enough."""
+        overlap, sizes = F.least("a.shared", "b.shared"), F.expr("a.size + b.size")
+        possible = pairs.where(F.expr("a.set_id != b.set_id") & self._suffices(overlap, sizes))
+        return possible.select("a.set_id", "b.set_id").toDF("a", "b")
+
+    def _checked(self, candidates: DataFrame) -> DataFrame:
+        """``a, b, similarity`` of the candidates that link."""
+        candidates = stored(candidates.distinct())
         for side in "ab":
             sets = self._sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}"))
             candidates = candidates.join(sets, side)
@@ -239,9 +240,6 @@ class JaccardJoin:
         room = F.col("shared") * (t.numerator + t.denominator) - F.col("size") * 2 * t.numerator
         return F.max(F.struct(room.alias("room"), _entry().alias("entry")))["entry"]
 
-    def _may_link(self, a: Column, b: Column) -> Column:
-        return self._suffices(F.least(a["shared"], b["shared"]), a["size"] + b["size"])
-
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         t = self._threshold
         return overlap * (t.numerator + t.denominator) >= sizes * t.numerator
@@ -264,5 +262,17 @@ def keep_one_per_class(documents: DataFrame, threshold: float = 0.75, width: int
     )
 
 
+def _mixed_buckets(entries: DataFrame, label: str) -> DataFrame:
+    """The entries of buckets with several labels, with the ``largest`` of those and its count."""
+    mixed = stored(
+        entries.groupBy("signature", F.col(label).alias("label"))
+        .count()
+        .groupBy("signature")
+        .agg(F.count("*").alias("labels"), F.max(F.struct("count", "label")).alias("largest"))
+        .where("labels > 1")
+    )
+    return stored(entries.join(mixed.drop("labels"), "signature"))
+
+
 def _entry() -> Column:
     return F.struct("set_id", "size", "shared")

@@ -14,6 +14,7 @@ from coverline.llm.components import connected_components
 from coverline.llm.jaccard_join import JaccardJoin
 from coverline.llm.partenum import PartEnum
 from coverline.llm.queries import near_duplicate_classes
+from coverline.llm.variants import candidates_among_variants
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, invented_words, words_of
 
@@ -54,6 +55,7 @@ def tangled_texts():
             for _ in range(chance.randint(0, 1 + length // 40)):
                 words[chance.randrange(0, len(words), 5)] = chance.choice(spare)
             texts.append(" ".join(words))
+    texts += edited_copies(150, 6)
     chain = invented_words(chance, 400)
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 340, 7)]
     passage = invented_words(chance, 60)
@@ -89,6 +91,28 @@ def test_links_and_members_hold_every_link(tangled):
     assert rows_of(join.link_counts()) == [(n, degrees[n]) for n in sets]
 
 
+def edited_copies(count, most_edits, least_edits=0):
+    chance = random.Random(count)
+    base, spare = invented_words(chance, 100), invented_words(chance, 2)
+    for _ in range(count):
+        words = list(base)
+        for _ in range(chance.randint(least_edits, most_edits)):
+            place = chance.randrange(0, len(words), 4)
+            words[place : place + chance.randint(0, 1)] = chance.sample(spare, chance.randint(0, 1))
+        yield " ".join(words)
+
+
+@pytest.mark.parametrize("least_edits", [0, 4])
+def test_variants_are_connected_from_a_small_share_of_their_pairs(spark, least_edits):
+    sets = dict(enumerate(map(shingles_of, sorted(set(edited_copies(500, 7, least_edits))))))
+    rows = [(0, n, n, list(map(hash, shingles))) for n, shingles in sets.items()]
+    members = spark.createDataFrame(rows, "family long, component long, set_id long, shingles array<long>")
+    candidates = set(rows_of(candidates_among_variants(members, Fraction(3, 4))))
+    links = [(a, b) for a, b in candidates if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert least_reachable(sets, links) == least_reachable(sets, all_links(sets))
+    assert len(candidates) < 0.1 * len(sets) ** 2 / 2
+
+
 def test_other_settings_and_repeated_or_null_ids(spark):
     texts = ["a b c", "b c d", "a only here", "c d e", "c d e", "x y z", "a b c"]
     join = JaccardJoin(documents(spark, texts, [1, 2, 2, 3, 3, 4, None]), threshold=0.5, width=1)
