@@ -8,7 +8,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from coverline.llm import ragged
-from coverline.llm.words import byte_pairs, cut_texts, utf8_bytes
+from coverline.llm.words import Words, byte_pairs, cut_texts, utf8_bytes
 
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_LENGTH = 32
@@ -52,7 +52,7 @@ class TextEncoder:
             lists = pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
             ids, offsets = ragged.from_lists(lists)
             return ids.to_numpy(), offsets
-        words = cut_texts(texts, self._may_cut)
+        words = Words.of(*cut_texts(texts, self._may_cut))
         distinct = words.vocabulary.to_numpy(zero_copy_only=False)
         spellings = list(map(self._known.get, distinct))
         missing = [index for index, spelling in enumerate(spellings) if spelling is None]
@@ -62,7 +62,8 @@ class TextEncoder:
             for index, ids in zip(some, self._spell(distinct[some], word_bytes[some]), strict=True):
                 spellings[index] = ids
         data, offsets = utf8_bytes(pa.array(spellings, pa.large_binary()))
-        return words.spell(ragged.to_lists(data.view(np.uint32), offsets // 4))
+        lists = ragged.to_lists(data.view(np.uint32), offsets // 4)
+        return ragged.expand(words.codes, words.offsets, lists)
 
     def _spell(self, words: np.ndarray, word_bytes: np.ndarray) -> list[bytes]:
         encoding = self._tokenizer.encode(

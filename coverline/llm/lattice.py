@@ -37,22 +37,25 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """
     spark = words.sparkSession
     pieces = _piece_table(spark, model)
+    letters = pieces.where(F.length("piece") == 1).selectExpr("piece AS last", "path[0] AS letter")
     word, end, size = F.col("word"), F.col("end"), F.col("size")
     characters = words.agg(F.sum(F.length(word))).first()[0] or 0
     tasks = max(math.ceil(characters / _CHARS_PER_TASK), shuffle_partitions(spark))
     # Words are dealt out and sorted first, so that grouping their edges needs neither again.
-    substrings = (
+    positions = (
         words.repartition(tasks, word)
         .sortWithinPartitions(word)
         .withColumn("end", F.explode(F.sequence(F.lit(1), F.length(word))))
-        .withColumn("size", F.explode(F.sequence(F.least(end, F.lit(model.longest)), F.lit(1))))
-        .withColumn("piece", F.substring(word, end - size + 1, size))
+        .withColumn("last", F.substring(word, end, 1))
+        .join(F.broadcast(letters), "last", "left")
     )
-    edges = substrings.join(F.broadcast(pieces), "piece", "left").where(
-        F.col("path").isNotNull() | (size == 1)
-    )
-    path = F.coalesce("path", _byte_path(F.col("piece"), model))
-    edge = F.struct(end, (end - size).alias("start"), path.alias("path"))
+    substrings = positions.withColumn(
+        "size", F.explode(F.sequence(F.least(end, F.lit(model.longest)), F.least(end, F.lit(2))))
+    ).withColumn("piece", F.substring(word, end - size + 1, size))
+    # The edge of a single character rides on the row of the shortest substring that it ends.
+    edges = substrings.join(F.broadcast(pieces), "piece", "left").where("path IS NOT NULL OR size <= 2")
+    alone = F.when(size <= 2, _letter_path(F.col("last"), F.col("letter"), end - 1, model))
+    edge = F.struct(end, (end - size).cast("long").alias("start"), "path", alone.alias("alone"))
     lattices = (
         edges.select(*words.columns, edge.alias("edge"))
         .groupBy(words.columns)
@@ -64,19 +67,22 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 def _best_ids(edges: Column) -> Column:
     """Fold edges, sorted by end and start, into the best path to each position in turn.
 
-    The last edge into a position is that of its single character, which settles the position.
+    The last edge into a position brings that of its character ``alone``, and settles the position.
     """
 
     def state(settled: Column, leading: Column) -> Column:
         return F.struct(settled.alias("settled"), leading.alias("leading"))
 
     def relax(best: Column, edge: Column) -> Column:
-        shifted = F.transform(edge["path"], lambda n: n + edge["start"].cast("long") * _POSITION)
-        # Inside a lambda, flatten is markedly cheaper than concat.
-        extended = F.sort_array(F.flatten(F.array(best["settled"][edge["start"]], shifted)))
-        leading = F.least(best["leading"], extended)
-        return F.when(edge["end"] - edge["start"] > 1, state(best["settled"], leading)).otherwise(
-            state(F.array_append(best["settled"], leading), nothing)
+        def after(start: Column, path: Column) -> Column:
+            # Inside a lambda, flatten is markedly cheaper than concat.
+            return F.flatten(F.array(best["settled"][start], path))
+
+        shifted = F.transform(edge["path"], lambda n: n + edge["start"] * _POSITION)
+        rivals = best["leading"], F.sort_array(after(edge["start"], shifted))
+        winner = F.least(*rivals, after(edge["end"] - 1, edge["alone"]))
+        return F.when(edge["alone"].isNull(), state(best["settled"], F.least(*rivals))).otherwise(
+            state(F.array_append(best["settled"], winner), nothing)
         )
 
     def ids(best: Column) -> Column:
@@ -88,15 +94,16 @@ def _best_ids(edges: Column) -> Column:
     return F.aggregate(edges, start, relax, ids)
 
 
-def _byte_path(character: Column, model: PieceModel) -> Column:
-    """The ids of the one to four bytes of a character that the model has no piece for."""
-    digits = F.rpad(F.hex(character), 8, "0")
-    packed = (
+def _letter_path(character: Column, packed_id: Column, at: Column, model: PieceModel) -> Column:
+    """A character's own id if it has one, or else the ids of its one to four bytes."""
+    place, digits = at.cast("long") * _POSITION, F.rpad(F.hex(character), 8, "0")
+    of_bytes = (
         F.conv(F.substring(digits, 2 * n + 1, 2), 16, 10).cast("long")
-        + (_IS_ID + n * _BYTE_NUMBER + model.first_byte_id)
+        + (place + _IS_ID + n * _BYTE_NUMBER + model.first_byte_id)
         for n in range(4)
     )
-    return F.slice(F.array(*packed), 1, F.octet_length(character))
+    fallback = F.slice(F.array(*of_bytes), 1, F.octet_length(character))
+    return F.when(packed_id.isNull(), fallback).otherwise(F.array(packed_id + place))
 
 
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from coverline.llm import ragged
-from coverline.llm.words import Words, byte_pairs, cut_texts, utf8_bytes
+from coverline.llm.words import byte_pairs, cut_texts, utf8_bytes
 
 _SPACE_MARK = "▁"
 # A text that any normalisation or folding of white space would change.
@@ -42,6 +42,7 @@ class PieceModel:
         for byte, i in enumerate(byte_ids):
             surfaces[i] = bytes([byte])
         self._surfaces = pa.array(surfaces, pa.large_binary())
+        self._visible = np.array([False, *map(bool, surfaces), False])
         self._starts_word = np.array([piece.startswith(" ") for piece in pieces])
         self._cuts = np.tile((np.arange(256) & 0xC0) != 0x80, 256)
         for left, right in {pair for piece in self._ids for pair in zip(piece, piece[1:])}:
@@ -57,8 +58,8 @@ class PieceModel:
             if len(symbols) == 1:
                 yield piece, piece_id, merges
 
-    def split(self, texts: pa.Array) -> Words:
-        """Cut texts wherever no piece can span the gap. The words can then be encoded apart."""
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Words that can be encoded apart, as no piece spans them, and each text's offset."""
         texts = pc.replace_substring(texts, _SPACE_MARK, " ")
         spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return cut_texts(spaced, lambda data: self._cuts[byte_pairs(data)])
@@ -79,8 +80,7 @@ class PieceModel:
         """The text of each list of ids. Control, unknown, null and out-of-range ids give nothing."""
         values, offsets = ragged.from_lists(id_lists)
         ids = values.fill_null(-1).to_numpy()
-        sizes = np.append(np.diff(utf8_bytes(self._surfaces)[1]), 0)
-        visible = sizes[np.clip(ids, -1, len(self._surfaces))] > 0
+        visible = self._visible.take(ids + 1, mode="clip")
         ids, offsets = ids[visible], ragged.offsets_of(ragged.sums(visible, offsets))
         data, starts = utf8_bytes(self._surfaces.take(ids))
         texts = [

@@ -5,10 +5,11 @@ words are broadcast, and the ids of all others reach their documents through a j
 """
 
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,19 +19,25 @@ from coverline.llm import ragged
 from coverline.llm.lattice import segment_words
 from coverline.llm.piece_model import piece_model
 from coverline.llm.running import Batches, map_batches, stored
-from coverline.llm.words import Words, chunks, whole_text
+from coverline.llm.words import Words, WordTable, chunks, whole_text
 
 _KEY = ["key_id", "text_hash"]
 _CHUNK_BYTES = 1 << 22
+_SPARK_HASH_SEED = 42
 _BROADCAST_WORD_CHARS = 32
 
 
+class _Common(NamedTuple):
+    words: WordTable
+    ids: pa.ListArray
+
+
 def encode_pieces(
     documents: DataFrame, model_path: str, broadcast_words: int = 1 << 18, lattice_chars: int = 128
 ) -> DataFrame:
-    """``doc_id, text_hash, ids`` for each row of ``doc_id, text``: the ids that SentencePiece gives.
+    """``doc_id, ids, round_trip`` for each row of ``doc_id, text``, with SentencePiece's own ids.
 
-    ``text_hash`` is the text's ``xxhash64``, to check a decoded text against. At most
+    ``round_trip`` tells whether the ids decode to the text, as compared by a 64-bit hash. At most
     ``broadcast_words`` short words are broadcast. A word of more than ``lattice_chars`` characters
     is merged directly, because its lattice grows with the square of its length. Neither bound
     changes an id.
@@ -46,33 +53,31 @@ def encode_pieces(
     lexicon = stored(_lexicon(texts, serialized, lattice_chars))
     common = spark.sparkContext.broadcast(_commonest(lexicon, broadcast_words))
 
-    def coded(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
-        """The words, and for each its row in the common table counted from 1, or else 0."""
-        words = piece_model(serialized.value).split(batch["text"])
-        rows = pc.index_in(words.vocabulary, common.value["word"]).fill_null(-1).to_numpy() + 1
-        return words, rows[words.codes]
-
     def list_rare(batches: Batches) -> Batches:
-        for batch in chunks(batches, size=_CHUNK_BYTES):
-            words, rows = coded(batch)
-            rare = words.vocabulary.take(words.codes[rows == 0]).cast(pa.string())
-            offsets = ragged.offsets_of(ragged.sums(rows == 0, words.offsets))
+        for batch in chunks(batches, size=_CHUNK_BYTES // 8):
+            words, offsets = piece_model(serialized.value).split(batch["text"])
+            is_rare = common.value.words.find(words) == 0
+            rare = words.filter(is_rare).cast(pa.string())
+            offsets = ragged.offsets_of(ragged.sums(is_rare, offsets))
             yield batch.select(_KEY).append_column("words", ragged.to_lists(rare, offsets))
 
     def outline(batches: Batches) -> Batches:
-        for batch in chunks(batches, size=_CHUNK_BYTES):
-            words, rows = coded(batch)
-            packed = _pack(np.split(rows, words.offsets[1:-1]))
+        for batch in chunks(batches, size=_CHUNK_BYTES // 8):
+            words, offsets = piece_model(serialized.value).split(batch["text"])
+            packed = _pack(np.split(common.value.words.find(words), offsets[1:-1]))
             yield batch.drop_columns("text").append_column("outline", packed)
 
     def fill_in(batches: Batches) -> Batches:
-        for batch in chunks(batches, "outline", _CHUNK_BYTES // 4):
+        for batch in chunks(batches, "outline", _CHUNK_BYTES // 8):
             rows, offsets = _unpack(batch["outline"])
-            known = common.value["ids"]
+            known = common.value.ids
             rows[rows == 0] = len(known) + 1 + np.arange(np.count_nonzero(rows == 0))
             spellings = pa.concat_arrays([known, batch["rare_ids"].flatten().cast(known.type)])
-            ids = ragged.to_lists(*Words(None, rows - 1, offsets).spell(spellings))
-            yield batch.select(["doc_id", "text_hash"]).append_column("ids", ids)
+            ids = ragged.to_lists(*ragged.expand(rows - 1, offsets, spellings))
+            decoded = piece_model(serialized.value).decode(ids).cast(pa.binary()).to_pylist()
+            hashes = [xxhash.xxh64_intdigest(text, _SPARK_HASH_SEED) for text in decoded]
+            same = np.array(hashes, np.uint64).view(np.int64) == batch["text_hash"].to_numpy()
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": same})
 
     rare = (
         map_batches(texts, list_rare, "key_id int, text_hash long, words array<string>")
@@ -87,7 +92,7 @@ def encode_pieces(
     )
     keyed = texts.drop("text").schema.toDDL()
     outlines = map_batches(texts, outline, f"{keyed}, outline binary")
-    encoded = f"{texts.select('doc_id', 'text_hash').schema.toDDL()}, ids array<int>"
+    encoded = f"{texts.select('doc_id').schema.toDDL()}, ids array<int>, round_trip boolean"
     return map_batches(outlines.join(rare_ids, _KEY, "left"), fill_in, encoded)
 
 
@@ -113,7 +118,7 @@ def _lexicon(texts: DataFrame, serialized: Broadcast, lattice_chars: int) -> Dat
 
     def count(batches: Batches) -> Batches:
         for batch in chunks(batches, size=_CHUNK_BYTES):
-            words = piece_model(serialized.value).split(batch["text"])
+            words = Words.of(*piece_model(serialized.value).split(batch["text"]))
             uses = np.bincount(words.codes, minlength=len(words.vocabulary))
             yield pa.record_batch({"word": words.vocabulary.cast(pa.string()), "uses": uses})
 
@@ -129,18 +134,17 @@ def _lexicon(texts: DataFrame, serialized: Broadcast, lattice_chars: int) -> Dat
     return segment_words(words.where(fits), piece_model(serialized.value)).unionByName(overlong)
 
 
-def _commonest(lexicon: DataFrame, most: int) -> dict[str, pa.Array]:
+def _commonest(lexicon: DataFrame, most: int) -> _Common:
     """The words and ids of as many of the highest use counts as fit within ``most`` words."""
     short = lexicon.where(F.length("word") <= _BROADCAST_WORD_CHARS)
     # A corpus of n words has fewer than sqrt(2 n) different counts, so this window stays small.
     so_far = F.sum("count").over(Window.orderBy(F.desc("uses")))
     counts = short.groupBy("uses").count().select("uses", so_far.alias("words"))
     too_rare = counts.where(F.col("words") > most).agg(F.max("uses")).first()[0] or 0
-    table = short.where(F.col("uses") > too_rare).select("word", "ids").toArrow()
-    return {
-        "word": table["word"].combine_chunks().cast(pa.large_string()),
-        "ids": table["ids"].combine_chunks().cast(pa.list_(pa.int32())),
-    }
+    # Frequent words get small row numbers, which compress better.
+    table = short.where(F.col("uses") > too_rare).toArrow().sort_by([("uses", "descending")])
+    ids = table["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+    return _Common(WordTable(table["word"].combine_chunks()), ids)
 
 
 def _pack(outlines: list[np.ndarray]) -> pa.Array:

@@ -57,3 +57,9 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def from_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The elements and offsets of an Arrow column. A null list is empty."""
     return lists.flatten(), offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
+def expand(codes: np.ndarray, offsets: np.ndarray, lists: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Replace each code by the elements of that row of ``lists``; gives new values and offsets."""
+    values, starts = from_lists(lists.take(codes))
+    return values.to_numpy(), starts[offsets]

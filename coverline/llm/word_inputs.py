@@ -14,7 +14,14 @@ import pyarrow.compute as pc
 
 from coverline.llm import ragged
 from coverline.llm.gru import sigmoid
-from coverline.llm.words import Words, from_utf8_bytes, hash_strings, split_words, utf8_bytes
+from coverline.llm.words import (
+    Words,
+    eight_byte_runs,
+    from_utf8_bytes,
+    hash_strings,
+    split_words,
+    utf8_bytes,
+)
 
 EMBEDDING_ROWS = 1 << 15
 _BUCKET_BITS = 21
@@ -91,7 +98,7 @@ def buckets_of(vocabulary: pa.Array) -> Buckets:
     """Hash words and their n-grams. A space marks the start and the end of a word."""
     space, nothing = (pa.scalar(text, vocabulary.type) for text in (" ", ""))
     data, offsets = utf8_bytes(pc.binary_join_element_wise(space, vocabulary, space, nothing))
-    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,)).copy()
+    eight_bytes = eight_byte_runs(data)[:-1].copy()
     bytes_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
     shift = np.uint64(64 - _BUCKET_BITS)
     grams = np.empty((len(_GRAM_BYTES), len(data)), np.int32)

@@ -27,6 +27,8 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """Text ``i`` consists of the words ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
@@ -35,14 +37,43 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def of(cls, words: pa.Array, offsets: np.ndarray) -> "Words":
+        """Number the distinct words."""
+        coded = words.dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word of every text."""
         return hash_strings(self.vocabulary)[self.codes]
 
-    def spell(self, spellings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Replace each word by its list in ``spellings``; gives the values and offsets by text."""
-        values, offsets = ragged.from_lists(spellings.take(self.codes))
-        return values.to_numpy(), offsets[self.offsets]
+
+class WordTable:
+    """Finds many words at once in a fixed list, without building a hash table for each batch.
+
+    Of the few words that share a slot only the first is found, so put frequent words first.
+    """
+
+    def __init__(self, words: pa.Array) -> None:
+        self._words = pa.concat_arrays([pa.array([""], pa.large_string()), words.cast("large_string")])
+        self._slot_bits = len(words).bit_length() + 3
+        slots, first = np.unique(self._slots(words), return_index=True)
+        self._rows = np.zeros(1 << self._slot_bits, np.int32)
+        self._rows[slots] = first + 1
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the list, counted from 1, or 0 if it is not found."""
+        rows = self._rows.take(self._slots(words))
+        return rows * pc.equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
+        """A hash of each word's first and last eight bytes."""
+        data, offsets = utf8_bytes(words)
+        eights, lengths = eight_byte_runs(data), np.diff(offsets)
+        mixed = eights[offsets[:-1]] & _FIRST_BYTES.take(lengths, mode="clip")
+        long = np.flatnonzero(lengths > 8)
+        mixed[long] ^= scramble(eights[offsets[long + 1] - 8])
+        return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -82,11 +113,11 @@ def split_words(texts: pa.Array) -> Words:
     """The runs of characters other than ASCII white space."""
     parts, offsets = ragged.from_lists(pc.ascii_split_whitespace(texts))
     filled = pc.binary_length(parts).to_numpy() > 0
-    return _coded(parts.filter(filled), ragged.offsets_of(filled)[offsets])
+    return Words.of(parts.filter(filled), ragged.offsets_of(filled)[offsets])
 
 
-def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> Words:
-    """Cut texts into parts that together hold every byte.
+def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """Parts that together hold every byte of the texts, and the offset of each text in them.
 
     ``may_cut`` takes ``n`` bytes and tells for the ``n - 1`` gaps between them where to cut.
     """
@@ -95,7 +126,7 @@ def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> W
     cuts[1:-1] = may_cut(data)
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
-    return _coded(from_utf8_bytes(data, bounds), np.searchsorted(bounds, offsets))
+    return from_utf8_bytes(data, bounds), np.searchsorted(bounds, offsets)
 
 
 def byte_pairs(data: np.ndarray) -> np.ndarray:
@@ -103,6 +134,11 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
     return (data[:-1].astype(np.uint16) << 8) | data[1:]
 
 
+def eight_byte_runs(data: np.ndarray) -> np.ndarray:
+    """For each byte, and the end, the eight bytes from there on as one little-endian number."""
+    return np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -127,8 +163,3 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
         windows *= np.uint64(0xBF58476D1CE4E5B9)
         windows ^= windows >> np.uint64(29)
     return windows
-
-
-def _coded(words: pa.Array, offsets: np.ndarray) -> Words:
-    coded = words.dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), offsets)

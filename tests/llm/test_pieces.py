@@ -34,12 +34,14 @@ def awkward_texts(library):
 
 @pytest.mark.parametrize("bounds", [{}, {"broadcast_words": 30, "lattice_chars": 9}])
 def test_ids_are_the_librarys_and_decode_back(spark, model_path, library, bounds):
-    texts = [*awkward_texts(library), "twice over", "twice over", "same id", "no id"]
+    texts = [*awkward_texts(library), "marked▁space", "twice over", "twice over", "same id", "no id"]
     ids = [*range(len(texts) - 4), -1, -1, -1, None]
     encoded = encode_pieces(documents(spark, texts, ids), model_path, **bounds)
     rows = decode_pieces(encoded, model_path).collect()
-    wanted = [(n, library.encode(text or ""), text or "") for n, text in zip(ids, texts, strict=True)]
+    pairs = zip(ids, (text or "" for text in texts), strict=True)
+    wanted = [(n, library.encode(text), text.replace("▁", " ")) for n, text in pairs]
     assert sorted(((r.doc_id, r.ids, r.text) for r in rows), key=repr) == sorted(wanted, key=repr)
+    assert [row.text for row in rows if not row.round_trip] == ["marked space"]
 
 
 def test_decoding_odd_ids(spark, model_path, library):
