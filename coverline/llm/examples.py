@@ -1,8 +1,10 @@
 """A bounded sample of labelled texts, to fit a classifier on."""
 
+from bisect import bisect_right
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverline.llm.running import stored
@@ -48,7 +50,12 @@ def labelled_sample(
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
     )
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(order))
-    fitting = texts.select("doc_id", (so_far <= room).alias("fits")).where("fits")
-    sample = texts.join(F.broadcast(fitting), "doc_id").select(*order, "text", "label")
+    sizes = sorted(texts.select(*order, "label", F.octet_length("text")).collect())
+    fitting = F.lit(False)
+    for label, share in enumerate(shares):
+        own = [(draw, size) for draw, _, its_label, size in sizes if its_label == label]
+        count = bisect_right(list(accumulate(size for _, size in own)), bound.text_bytes * share)
+        if count:
+            fitting |= (F.col("label") == label) & (order[0] <= own[count - 1][0])
+    sample = texts.where(fitting).select(*order, "text", "label")
     return [(text, label) for _, _, text, label in sorted(sample.collect())]
