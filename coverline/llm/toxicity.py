@@ -1,9 +1,9 @@
 """Scoring documents for toxicity with a recurrent network that is trained here.
 
 A bidirectional GRU with attention pooling scores every overlapping window of a text, from word and
-character inputs. The document's logit grows with the log of its windows' summed toxicity, so a toxic
-passage counts wherever it lies. Only labels of whole documents are needed: the gradient finds the
-windows and the words.
+character inputs. The document's logit grows with the log of its windows' summed toxicity, so a
+toxic passage counts wherever it lies. Only labels of whole documents are needed: the gradient finds
+the windows and the words.
 """
 
 from collections.abc import Sequence
@@ -167,7 +167,9 @@ def loss_gradients(
     logits = pooled @ weights["pooling"]
     by_logit = (gru.sigmoid(logits) - labels) / len(labels)
     by_mass = by_logit * weights["pooling"][0] * np.exp(-pooled[:, 0])
-    by_window = np.repeat(by_mass, np.diff(offsets)) * gru.sigmoid(window_logits)
+    counts = np.diff(offsets)
+    slopes = gru.sigmoid(window_logits) / np.repeat(counts, counts) + (window_logits > 0)
+    by_window = np.repeat(by_mass, counts) * slopes
     by_weight, by_input = gru.backward(weights, trace, by_window.astype(vectors.dtype))
     by_weight["pooling"] += by_logit @ pooled
     inside = windows != gru.PADDING
@@ -176,9 +178,14 @@ def loss_gradients(
 
 
 def _pooled(window_logits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """By document: the log of its windows' summed toxicity, the log of their number, and 1."""
-    mass = ragged.sums(np.logaddexp(0, window_logits), offsets, np.float64) + _LEAST_MASS
+    """By document: the log of its windows' toxicity, the log of their number, and 1.
+
+    Only windows with a positive logit add up. The others enter through a mean, so that the faint
+    suspicions of a very long clean text never amount to a verdict.
+    """
     counts = np.maximum(np.diff(offsets), 1)
+    mean = ragged.sums(np.logaddexp(0, window_logits), offsets, np.float64) / counts
+    mass = mean + ragged.sums(np.maximum(window_logits, 0), offsets, np.float64) + _LEAST_MASS
     return np.column_stack([np.log(mass), np.log(counts) / 4, np.ones(len(mass))])
 
 
