@@ -1,8 +1,9 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
-The first pass judges each block alone, by its link density, length and stop-word density. The second
-lets the blocks that this leaves open inherit from their nearest decided neighbours (Pomikálek,
-2011). What the markup says about a block, such as ``<nav>`` or ``<article>``, enters both passes.
+The first pass judges each block alone, by its link density, length and stop-word density. The
+second lets the blocks that this leaves open inherit from their nearest decided neighbours
+(Pomikálek, 2011). What the markup says about a block, such as ``<nav>`` or ``<article>``, enters
+both passes.
 """
 
 import re
@@ -69,12 +70,13 @@ class Label(Enum):
 
 
 class Block(NamedTuple):
-    """The text between two block boundaries."""
+    """The text between two block boundaries. For a paragraph, also where its parent starts."""
 
     text: str
     link_density: float = 0.0
     heading: bool = False
     region: Region = Region.UNMARKED
+    paragraph_of: tuple[int, int] | None = None
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,7 @@ def inherit(judged: list[tuple[Block, Label]], edge: Label) -> list[Label]:
     """The second pass. ``edge`` stands for the neighbours beyond the first and the last block.
 
     A near-good block needs one good neighbour, or a page without any good block. A short one needs
-    two; one is enough inside an article, or after a heading.
+    two; one is enough inside an article, for a heading, or for a sibling of a good paragraph.
     """
     labels = [label for _, label in judged]
     nothing_better = Label.GOOD not in labels
@@ -146,11 +148,13 @@ def inherit(judged: list[tuple[Block, Label]], edge: Label) -> list[Label]:
         _verdict(nothing_better or Label.GOOD in around) if label is Label.NEAR_GOOD else label
         for label, around in zip(labels, _neighbours(labels, edge), strict=True)
     ]
-    for index, (before, after) in enumerate(_neighbours(labels, edge)):
+    blocks = [block for block, _ in judged]
+    parents = {b.paragraph_of for b, label in zip(blocks, labels) if label is Label.GOOD} - {None}
+    for index, (block, (before, after)) in enumerate(zip(blocks, _neighbours(labels, edge))):
         if labels[index] is Label.SHORT:
-            block = judged[index][0]
             sides = (before is Label.GOOD or block.heading, after is Label.GOOD)
-            labels[index] = _verdict(any(sides) if block.region is Region.ARTICLE else all(sides))
+            amid_text = block.region is Region.ARTICLE or block.paragraph_of in parents
+            labels[index] = _verdict(any(sides) if amid_text else all(sides))
     return labels
 
 
@@ -196,15 +200,22 @@ def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Regio
     return Region.ARTICLE if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)) else outer
 
 
+class _Element(NamedTuple):
+    tag: str
+    region: Region
+    position: tuple[int, int]
+    paragraph_of: tuple[int, int] | None
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack = [("", Region.UNMARKED)]
+        self._stack = [_Element("", Region.UNMARKED, (0, 0), None)]
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._place: tuple[bool, Region] | None = None
+        self._place: tuple | None = None
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -213,12 +224,16 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self._parts.append(" ")
             self._after_break = True
-        if tag in _BLOCKS and (self._stack[-1][1] is not Region.UNSEEN or self._stack[-1][0] == "p"):
+        innermost = self._stack[-1]
+        if tag in _BLOCKS and (innermost.region is not Region.UNSEEN or innermost.tag == "p"):
             self._close("p")
-        if tag in _ENDED_BY_SIBLING and self._stack[-1][0] == tag:
+        if tag in _ENDED_BY_SIBLING and self._stack[-1].tag == tag:
             self._close(tag)
         if tag not in _VOID:
-            self._stack.append((tag, _region(tag, dict(attrs), self._stack[-1][1])))
+            outer = self._stack[-1]
+            region = _region(tag, dict(attrs), outer.region)
+            paragraph_of = outer.position if tag == "p" else outer.paragraph_of
+            self._stack.append(_Element(tag, region, self.getpos(), paragraph_of))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -227,7 +242,7 @@ class _BlockReader(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        region = self._stack[-1][1]
+        region = self._stack[-1].region
         if region in (Region.UNSEEN, Region.FURNITURE):
             return
         heading = any(map(self._open.get, _HEADINGS))
@@ -237,7 +252,7 @@ class _BlockReader(HTMLParser):
             region = Region.ARTICLE
         self._parts.append(data)
         if visible := data.strip():
-            self._place = self._place or (heading, region)
+            self._place = self._place or (heading, region, self._stack[-1].paragraph_of)
             self._link_chars += len(visible) if self._open["a"] else 0
             self._after_break = False
 
@@ -255,5 +270,5 @@ class _BlockReader(HTMLParser):
         """End the innermost open element of this name, and all that were left open inside it."""
         closed = None
         while self._open[tag] and closed != tag:
-            closed = self._stack.pop()[0]
+            closed = self._stack.pop().tag
             self._open[closed] -= 1

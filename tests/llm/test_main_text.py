@@ -7,8 +7,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from coverline.llm.__main__ import main
 from coverline.llm.main_text import extract_main_text, main_text
-from coverline.llm.queries import page_texts
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, with_clashes
 
@@ -19,10 +19,10 @@ LINKS = '<div><a href="/">Home</a> <a href="/news">News</a></div>'
 def test_an_unmarked_page_is_judged_by_its_blocks():
     keywords = "cheap flights hotels cars tickets deals offers coupons bargains discounts sales"
     page = (
-        f"<div>Site name</div>{LINKS}<h2>Title</h2><p>{FIRST}<p>Short.<p>{SECOND}"
+        f"<div>Site name</div>{LINKS}<h2>Title</h2><p>{FIRST}<p>Short.<p>{SECOND}<p>End."
         f"<div>Print</div><div>{keywords}</div><div>Between</div>{LINKS}<div>© {THIRD}</div>"
     )
-    assert main_text(page).split("\n") == ["Title", FIRST, "Short.", SECOND]
+    assert main_text(page).split("\n") == ["Title", FIRST, "Short.", SECOND, "End."]
 
 
 @pytest.mark.parametrize(
@@ -51,7 +51,8 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture, wrapper):
 def test_an_article_keeps_short_and_wordless_blocks():
     page = (
         f"<title>Tab</title><p>{THIRD}<article><header><h1>Head</h1>By someone</header>"
-        "<p><b>one &amp;lt;\n two<br>th<i>re</i>e<br> <br>&#x1F600; caf&eacute;<p>1 | 2 | 3</article>"
+        "<p><b>one &amp;lt;\n two<br>th<i>re</i>e<br> <br>&#x1F600; caf&eacute;"
+        "<p>1 | 2 | 3</article>"
     )
     assert main_text(page) == "Head\none &lt; two three\n😀 café\n1 | 2 | 3"
 
@@ -77,10 +78,11 @@ def test_odd_pages(spark):
     assert extract_main_text(given.limit(0)).collect() == []
 
 
-def test_the_query_gives_each_pages_article(spark, medium):
+def test_the_command_gives_each_pages_article(spark, medium, tmp_path):
     wanted = []
     for page in pq.read_table(f"{medium}/pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", article))
         wanted.append((page["page_id"], "\n".join(filter(None, blocks))))
-    assert rows_of(page_texts(spark, medium), "page_id", "text") == sorted(wanted)
+    main(["page_texts", "--data", medium, "--output", str(tmp_path / "texts")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "texts")), "page_id", "text") == sorted(wanted)
