@@ -4,8 +4,9 @@ A service that logs the whole conversation after every reply stores each one man
 snapshot a prefix of the next. Rolling hashes over the turns identify those prefixes, an anti-join
 keeps the conversations that nothing extends, and only those are rendered.
 
-Everything here is built-in Spark expressions. Texts are shuffled once, for rendering. A conversation
-is handled in parts of a bounded range of turn numbers, so an endless one does not fill a task.
+Everything here is built-in Spark expressions. Texts are shuffled once, for rendering. A
+conversation is handled in parts of a bounded range of turn numbers, so an endless one does not fill
+a task.
 """
 
 from typing import NamedTuple
@@ -23,7 +24,7 @@ _LAST_TURN = (1 << 63) - 1
 
 
 class ChatTemplate(NamedTuple):
-    """A turn reads ``start + role + after_role + text + end + after_turn``. The default is ChatML."""
+    """A turn reads ``start + role + after_role + text + end + after_turn``; ChatML by default."""
 
     start: str = "<|im_start|>"
     after_role: str = "\n"

@@ -81,7 +81,8 @@ def backward(weights: Weights, trace: Trace, by_logit: np.ndarray) -> tuple[Weig
     for d, way in enumerate(_DIRECTIONS):
         gradients["heads"][d] = (trace.states[d].mT @ by_head).sum(axis=0)
         by_state = (by_head @ weights["heads"][d].T)[way]
-        by_gate, gradients["recurrent"][d] = _unroll(trace.steps[d], weights["recurrent"][d], by_state)
+        by_gate, by_recurrent = _unroll(trace.steps[d], weights["recurrent"][d], by_state)
+        gradients["recurrent"][d] = by_recurrent
         by_gate = by_gate[way]
         gradients["gate_bias"][d] = by_gate.sum(axis=0).sum(axis=1, keepdims=True)
         gradients["input"][d] = (trace.inputs[:, None].mT @ by_gate).sum(axis=0)

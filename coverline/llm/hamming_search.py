@@ -1,10 +1,10 @@
 """Exact nearest neighbours of binary codes by multi-index hashing (Norouzi et al., 2012).
 
 A code is cut into ``m`` segments of 16 bits, each with a table of its own. A code within distance
-``m * r + j`` of a query differs from it by at most ``r`` bits in one of the first ``j + 1`` segments,
-or by at most ``r - 1`` in a later one. So the search probes one segment after another at a growing
-radius, checks what it finds on the whole code, and stops once that covered distance reaches the
-distance of the k-th best.
+``m * r + j`` of a query differs from it by at most ``r`` bits in one of the first ``j + 1``
+segments, or by at most ``r - 1`` in a later one. So the search probes one segment after another at
+a growing radius, checks what it finds on the whole code, and stops once that covered distance
+reaches the distance of the k-th best.
 
 Equal codes are indexed once and asked once. The index is sharded by a hash of the code, blocks of
 queries visit every shard, and the best of each shard are merged.

@@ -53,7 +53,8 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         "size", F.explode(F.sequence(F.least(end, F.lit(model.longest)), F.least(end, F.lit(2))))
     ).withColumn("piece", F.substring(word, end - size + 1, size))
     # The edge of a single character rides on the row of the shortest substring that it ends.
-    edges = substrings.join(F.broadcast(pieces), "piece", "left").where("path IS NOT NULL OR size <= 2")
+    matched = substrings.join(F.broadcast(pieces), "piece", "left")
+    edges = matched.where("path IS NOT NULL OR size <= 2")
     alone = F.when(size <= 2, _letter_path(F.col("last"), F.col("letter"), end - 1, model))
     edge = F.struct(end, (end - size).cast("long").alias("start"), "path", alone.alias("alone"))
     lattices = (

@@ -91,7 +91,8 @@ def _chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Line numbers by (place in chain, chain), and which of those places hold a line."""
     counts = -(-np.diff(offsets) // _CHAIN_LINES)
     numbers = ragged.ranges(np.zeros_like(counts), counts)
-    lines = np.repeat(offsets[:-1], counts) + _CHAIN_LINES * numbers + np.arange(_CHAIN_LINES)[:, None]
+    firsts = np.repeat(offsets[:-1], counts) + _CHAIN_LINES * numbers
+    lines = firsts + np.arange(_CHAIN_LINES)[:, None]
     filled = lines < np.repeat(offsets[1:], counts)
     return lines * filled, filled
 

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by balanced sampling with the cube method.
 
-A source that should give ``r`` times its words gives each document ``floor(r)`` times, and once more
-with probability ``r - floor(r)``. The flight phase moves those probabilities at random, but only in
-directions that change neither the expected words nor the expected documents, until nearly all are 0
-or 1. The landing phase rounds the last few (Deville and Tillé, 2004).
+A source that should give ``r`` times its words gives each document ``floor(r)`` times, and once
+more with probability ``r - floor(r)``. The flight phase moves those probabilities at random, but
+only in directions that change neither the expected words nor the expected documents, until nearly
+all are 0 or 1. The landing phase rounds the last few (Deville and Tillé, 2004).
 
 Flights run on blocks of bounded size, and what the blocks leave undecided flies again in fewer
 blocks. So no task holds a whole source, and a source has one landing however large it is.

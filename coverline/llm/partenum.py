@@ -1,10 +1,10 @@
 """PartEnum signatures for sets (Arasu, Ganti and Kaushik, 2006).
 
-Two sets of similarity ``t`` or more have similar sizes and differ in few elements. Sets are put into
-bands by size. Within a band, the domain is hashed into partitions and each partition into cells; a
-signature is what a set holds in one subset of one partition's cells, and all subsets are enumerated.
-One differing element spoils a fixed number of signatures, and a band has more signatures than the
-differences of two similar sets can spoil. So similar sets always share one.
+Two sets of similarity ``t`` or more have similar sizes and differ in few elements. Sets are put
+into bands by size. Within a band, the domain is hashed into partitions and each partition into
+cells; a signature is what a set holds in one subset of one partition's cells, and all subsets are
+enumerated. One differing element spoils a fixed number of signatures, and a band has more
+signatures than the differences of two similar sets can spoil. So similar sets always share one.
 """
 
 import math
@@ -21,7 +21,7 @@ from coverline.llm.words import scramble
 
 @dataclass(frozen=True)
 class PartEnum:
-    """The scheme for a threshold: ``cells`` per partition, of which a signature takes ``chosen``."""
+    """The scheme for a threshold. A signature takes ``chosen`` of a partition's ``cells``."""
 
     threshold: Fraction
     cells: int = 3

@@ -77,7 +77,7 @@ class PieceModel:
         ]
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids. Control, unknown, null and out-of-range ids give nothing."""
+        """The text of each list. Control, unknown, null and out-of-range ids give nothing."""
         values, offsets = ragged.from_lists(id_lists)
         ids = values.fill_null(-1).to_numpy()
         visible = self._visible.take(ids + 1, mode="clip")

@@ -11,7 +11,7 @@ from coverline.llm.jaccard_join import JaccardJoin
 from coverline.llm.line_quality import fit_line_model, judge_quality
 from coverline.llm.main_text import extract_main_text
 from coverline.llm.mixing import cyclic_weights, plan_mix
-from coverline.llm.pieces import decode_pieces, encode_pieces
+from coverline.llm.pieces import encode_pieces
 from coverline.llm.sanitising import ENTITY_KINDS, sanitise
 from coverline.llm.token_files import read_token_files, write_token_files
 from coverline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -89,9 +89,11 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether its label was held out of training."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_toxicity(documents, toxicity_model(spark, data_dir)).select("row.doc_id", "score")
+    scored = score_toxicity(documents, toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("row.doc_id", "score").select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

@@ -3,21 +3,21 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from coverline.scratch import materialize, shared_folder
+from coverline.scratch import materialize, new_folder
 from coverline.session import changed_settings
+from coverline.sources.files import Location
 
 Batches = Iterator[pa.RecordBatch]
 
 _PACKAGE = __name__.partition(".")[0]
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_shipped_to: set[str] = set()
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -38,22 +38,15 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable in the session's Python workers."""
-    _ship_once(spark.sparkContext, shared_folder(spark))
-
-
-@cache
-def _ship_once(context: SparkContext, folder: str) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_modules(archive, files(_PACKAGE), _PACKAGE)
-    target = f"{folder.rstrip('/')}/{_PACKAGE}-{context.applicationId}.zip"
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(target)
-    stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(target)
+    context = spark.sparkContext
+    if context.applicationId not in _shipped_to:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_modules(archive, files(_PACKAGE), _PACKAGE)
+        target = f"{new_folder(spark, _PACKAGE)}.zip"
+        Location(spark, target).write(content.getvalue())
+        context.addPyFile(target)
+        _shipped_to.add(context.applicationId)
 
 
 def _add_modules(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:

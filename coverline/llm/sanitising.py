@@ -1,8 +1,8 @@
 """Removing personal data, and the terms that would give it away again.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are the protected entities. Masking
-one is not enough when other words of the document point to it. Over ``N`` documents, an entity ``e``
-carries ``IC(e) = log(N / n_e)`` of information, and a term ``t`` discloses
+one is not enough when other words of the document point to it. Over ``N`` documents, an entity
+``e`` carries ``IC(e) = log(N / n_e)`` of information, and a term ``t`` discloses
 ``PMI(e, t) = log(N n_et / (n_e n_t))`` of it (Sánchez and Batet, 2016). A term that discloses too
 large a share is generalised to its stem, or removed if the stem discloses too much as well.
 
@@ -234,7 +234,8 @@ def _rewritten(text: Column, spans: Column, fill: Callable[[Column, Column], Col
 
         def step(done: Column, span: Column) -> Column:
             uncovered = (span["end"] - F.greatest(span["start"], done["end"])).cast("int")
-            more = F.concat(done["text"], between(done["end"], span["start"]), fill(span, uncovered))
+            gap = between(done["end"], span["start"])
+            more = F.concat(done["text"], gap, fill(span, uncovered))
             return F.when(uncovered > 0, state(more, span["end"])).otherwise(done)
 
         def block_step(done: Column, first: Column) -> Column:

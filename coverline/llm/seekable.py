@@ -101,7 +101,8 @@ class TokenFileReader:
             frame = self.documents["frame"][position]
             if frame != loaded:
                 loaded, ids = frame, self._ids(frame, decompressor)
-            start, end = self.starts[position : position + 2] - self._plain_at[frame] // self._id_bytes
+            before_frame = self._plain_at[frame] // self._id_bytes
+            start, end = self.starts[position : position + 2] - before_frame
             yield ids[start:end]
 
     def _ids(self, frame: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:

@@ -55,7 +55,7 @@ class WordTable:
     """
 
     def __init__(self, words: pa.Array) -> None:
-        self._words = pa.concat_arrays([pa.array([""], pa.large_string()), words.cast("large_string")])
+        self._words = pa.concat_arrays([pa.array([""], words.type), words]).cast(pa.large_string())
         self._slot_bits = len(words).bit_length() + 3
         slots, first = np.unique(self._slots(words), return_index=True)
         self._rows = np.zeros(1 << self._slot_bits, np.int32)
@@ -73,7 +73,8 @@ class WordTable:
         mixed = eights[offsets[:-1]] & _FIRST_BYTES.take(lengths, mode="clip")
         long = np.flatnonzero(lengths > 8)
         mixed[long] ^= scramble(eights[offsets[long + 1] - 8])
-        return ((mixed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self._slot_bits)).view(np.int64)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -116,7 +117,9 @@ def split_words(texts: pa.Array) -> Words:
     return Words.of(parts.filter(filled), ragged.offsets_of(filled)[offsets])
 
 
-def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+def cut_texts(
+    texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]
+) -> tuple[pa.Array, np.ndarray]:
     """Parts that together hold every byte of the texts, and the offset of each text in them.
 
     ``may_cut`` takes ``n`` bytes and tells for the ``n - 1`` gaps between them where to cut.

@@ -12,7 +12,7 @@ CLASHING = "row score spans size copies chance count ids word place part code n_
 
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None, **columns) -> DataFrame:
-    """Documents with these texts, numbered from 0 unless ``ids`` are given, and clashing columns."""
+    """Documents numbered from 0 unless ``ids`` are given, with clashing columns added."""
     table = {
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
         "text": pa.array(texts, pa.string()),

@@ -9,7 +9,9 @@ from tests.llm.corpus import with_clashes
 
 
 def turns_of(spark, rows):
-    return with_clashes(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    return with_clashes(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    )
 
 
 def test_only_conversations_that_nothing_extends_stay(spark):

@@ -11,7 +11,9 @@ from tests.llm.corpus import with_clashes
 
 
 def codes_of(spark, rows):
-    return sign_codes(with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<float>")))
+    return sign_codes(
+        with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    )
 
 
 def compare_all(vectors, query_ids, k):
@@ -26,7 +28,9 @@ def compare_all(vectors, query_ids, k):
 
 @pytest.mark.parametrize("segments", [1, 4, 7])
 def test_an_index_returns_all_codes_up_to_the_kth_distance(segments):
-    codes = np.random.default_rng(segments).integers(1 << 16, size=(3000, segments), dtype=np.uint16)
+    codes = np.random.default_rng(segments).integers(
+        1 << 16, size=(3000, segments), dtype=np.uint16
+    )
     index = MultiIndex(codes[20:])
     for query in codes[:20]:
         distances = np.bitwise_count(codes[20:] ^ query).sum(axis=1)
@@ -39,7 +43,9 @@ def test_shards_ties_copies_and_odd_vectors(spark):
     chance = np.random.default_rng(0)
     vectors = {n: chance.normal(size=21).tolist() for n in range(200)}
     vectors |= {n: vectors[0] for n in range(200, 300)}
-    vectors |= {300: [None, float("nan"), *vectors[5][2:]], 305: [1.0], 306: [-1.0], 310: [1.0] * 999}
+    vectors |= {
+        300: [None, float("nan"), *vectors[5][2:]], 305: [1.0], 306: [-1.0], 310: [1.0] * 999
+    }
     rows = [*vectors.items(), (5, vectors[5]), (315, None), (320, []), (None, vectors[0])]
     codes = codes_of(spark, rows)
     found = nearest_codes(codes.where("vec_id % 5 = 0"), codes, 4, shard_codes=50, block_queries=16)

@@ -106,9 +106,13 @@ def edited_copies(count, most_edits, least_edits=0):
 def test_variants_are_connected_from_a_small_share_of_their_pairs(spark, least_edits):
     sets = dict(enumerate(map(shingles_of, sorted(set(edited_copies(500, 7, least_edits))))))
     rows = [(0, n, n, list(map(hash, shingles))) for n, shingles in sets.items()]
-    members = spark.createDataFrame(rows, "family long, component long, set_id long, shingles array<long>")
+    members = spark.createDataFrame(
+        rows, "family long, component long, set_id long, shingles array<long>"
+    )
     candidates = set(rows_of(candidates_among_variants(members, Fraction(3, 4))))
-    links = [(a, b) for a, b in candidates if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    links = [
+        (a, b) for a, b in candidates if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
+    ]
     assert least_reachable(sets, links) == least_reachable(sets, all_links(sets))
     assert len(candidates) < 0.1 * len(sets) ** 2 / 2
 

@@ -47,7 +47,8 @@ def test_viterbi_and_marginals_match_a_list_of_all_labellings(seed):
     features = chance.normal(size=(1 + seed, 3))
     scores = features @ field.weights
     scored = scored_labellings(field, scores)
-    assert tuple(field.decode(features, np.array([0, 0, len(scores)]))) == max(scored, key=scored.get)
+    decoded = field.decode(features, np.array([0, 0, len(scores)]))
+    assert tuple(decoded) == max(scored, key=scored.get)
 
     padded = np.append(scores, [5, -5])[:, None]
     content, _ = field.marginals(padded, np.arange(len(padded))[:, None] < len(scores))
@@ -93,7 +94,9 @@ def test_training_overrules_a_rule():
 
 
 def test_no_documents(spark):
-    model = fit_line_model(documents(spark, []), spark.createDataFrame([], "doc_id long, label int"))
+    model = fit_line_model(
+        documents(spark, []), spark.createDataFrame([], "doc_id long, label int")
+    )
     assert judge_quality(documents(spark, []), model).collect() == []
 
 

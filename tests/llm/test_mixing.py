@@ -13,7 +13,9 @@ from tests.llm.corpus import documents
 
 
 def by_source(rows):
-    return {source: [row for row in rows if row.source == source] for source in {r.source for r in rows}}
+    return {
+        source: [row for row in rows if row.source == source] for source in {r.source for r in rows}
+    }
 
 
 def test_a_flight_keeps_both_totals_and_every_expectation():
@@ -36,7 +38,12 @@ def test_capped_sources_pass_their_excess_on(spark):
         source: (rows[0].source_size, rows[0].target, sum(row.taken for row in rows))
         for source, rows in by_source(plan_mix(given, weights).collect()).items()
     }
-    assert found == {"Z": (100, 200, 200), "a": (400, 600, 600), "é": (300, 300, 300), None: (200, 400, 400)}
+    assert found == {
+        "Z": (100, 200, 200),
+        "a": (400, 600, 600),
+        "é": (300, 300, 300),
+        None: (200, 400, 400),
+    }
 
 
 def test_a_source_of_many_blocks_is_balanced_and_reruns_agree(spark):
@@ -68,7 +75,8 @@ def test_odd_rows_are_taken_whole(spark):
         (3, 2, 8),
         (5, 1, 0),
     ]
-    assert Counter(apply_mix(given, plan).collect()) == Counter(given.where("source = 's'").collect() * 2)
+    weighted = given.where("source = 's'").collect()
+    assert Counter(apply_mix(given, plan).collect()) == Counter(weighted * 2)
 
 
 def test_no_documents(spark):

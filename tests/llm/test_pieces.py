@@ -34,7 +34,9 @@ def awkward_texts(library):
 
 @pytest.mark.parametrize("bounds", [{}, {"broadcast_words": 30, "lattice_chars": 9}])
 def test_ids_are_the_librarys_and_decode_back(spark, model_path, library, bounds):
-    texts = [*awkward_texts(library), "marked▁space", "twice over", "twice over", "same id", "no id"]
+    texts = [
+        *awkward_texts(library), "marked▁space", "twice over", "twice over", "same id", "no id"
+    ]
     ids = [*range(len(texts) - 4), -1, -1, -1, None]
     encoded = encode_pieces(documents(spark, texts, ids), model_path, **bounds)
     rows = decode_pieces(encoded, model_path).collect()
@@ -47,23 +49,29 @@ def test_ids_are_the_librarys_and_decode_back(spark, model_path, library, bounds
 def test_decoding_odd_ids(spark, model_path, library):
     hello = library.encode("hello world")
     lists = [None, [], [1, *hello, 2], [-5, None, *hello, 10**6], [3 + 0xFF], library.encode("a▁b")]
-    rows = spark.createDataFrame([(n, ids, "old") for n, ids in enumerate(lists)], "n int, ids array<int>, text string")
+    given = [(n, ids, "old") for n, ids in enumerate(lists)]
+    rows = spark.createDataFrame(given, "n int, ids array<int>, text string")
     texts = [row.text for row in decode_pieces(rows, model_path).orderBy("n").collect()]
     assert texts == ["", "", "hello world", "hello world", "�", "a b"]
 
 
 def test_a_piece_lists_the_merges_that_build_it(model_path):
-    merges = {piece: found for piece, _, found in PieceModel(Path(model_path).read_bytes()).pieces()}
+    merges = {
+        piece: found for piece, _, found in PieceModel(Path(model_path).read_bytes()).pieces()
+    }
     assert merges["e"] == []
     assert merges[" the"] == [(0, 0), (4, 2), (11, 0)]
 
 
 def test_no_documents(spark, model_path):
-    assert decode_pieces(encode_pieces(documents(spark, []), model_path), model_path).collect() == []
+    encoded = encode_pieces(documents(spark, []), model_path)
+    assert decode_pieces(encoded, model_path).collect() == []
 
 
 def test_the_query_encodes_every_document(spark, data_root, library):
     folder = data_root / "sf0.001"
     given = pq.read_table(folder / "documents.parquet").to_pylist()
-    found = {row.doc_id: (row.ids, row.round_trip) for row in piece_ids(spark, str(folder)).collect()}
+    found = {
+        row.doc_id: (row.ids, row.round_trip) for row in piece_ids(spark, str(folder)).collect()
+    }
     assert found == {row["doc_id"]: (library.encode(row["text"]), True) for row in given}

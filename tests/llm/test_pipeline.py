@@ -24,7 +24,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, monkeypatch)
     chance = random.Random(1)
     clean = [prose(chance, 60) for _ in range(100)]
     toxic = [f"{prose(chance, 30)} grobnik {prose(chance, 30)} grobnak" for _ in range(30)]
-    odd = [clean[0], clean[1] + " More.", "Write to kim@example.org", None, "", prose(chance, 20_000)]
+    odd = [
+        clean[0], clean[1] + " More.", "Write to kim@example.org", None, "", prose(chance, 20_000)
+    ]
     texts = [*clean, *toxic, *odd, clean[2], "no id"]
     sources = [chance.choice(["a", "b", None]) for _ in texts]
     docs = documents(spark, texts, [*range(136), 2, None], source=sources)

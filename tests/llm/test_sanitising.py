@@ -24,7 +24,9 @@ def plain_spans(text):
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: all(int(n) <= 255 for n in v.split("."))),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and passes_luhn(digits(v))
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15),
     }
     found = [
@@ -42,7 +44,8 @@ def by_id(result):
 
 def test_entities_are_those_of_the_plain_patterns(spark):
     chance = random.Random(1)
-    parts = "a é 😀 _ @ . - + ( ) 1 25 256 0000000000007 x@y.z 10.0.0.1 4111111111111111 +4930".split()
+    parts = "a é 😀 _ @ . - + ( ) 1 25 256 0000000000007".split()
+    parts += ["x@y.z", "10.0.0.1", "4111111111111111", "+4930"]
     texts = ["".join(chance.choices([*parts, " ", "\n"], k=25)) for _ in range(400)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111 7", "999.1.1.1.1"]
     found = by_id(sanitise(documents(spark, texts), min_support=10**6))

@@ -42,7 +42,9 @@ def model():
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
-    weights = {name: value.astype(float) for name, value in gru.initial_weights(3, 4, chance).items()}
+    weights = {
+        name: value.astype(float) for name, value in gru.initial_weights(3, 4, chance).items()
+    }
     weights["pooling"] = np.array([1.5, -0.5, 0.2])
     vectors = chance.normal(size=(6, 3))
     windows, offsets = overlapping_windows(
@@ -100,7 +102,9 @@ def test_the_sample_keeps_its_bounds_and_does_not_vary(spark):
 
 
 def test_held_out_accuracy(spark, large):
-    truth = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{large}/labels.parquet").to_pylist()}
+    truth = {
+        row["doc_id"]: row["toxic"] for row in pq.read_table(f"{large}/labels.parquet").to_pylist()
+    }
     rows = toxicity_scores(spark, large).collect()
     held_out = {row.doc_id for row in rows if zlib.crc32(str(row.doc_id).encode()) % 5 == 0}
     assert held_out == {row.doc_id for row in rows if row.held_out}
