@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
-folder. All but the last return the columns of the documents.
+Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
+data folder. All but the last return the columns of the documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
