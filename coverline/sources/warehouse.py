@@ -102,18 +102,21 @@ class Warehouse:
         fix, replaces what the same input gave before. Rows without a ``seq`` replace the stored
         ones and take over their place in time, so that newer input still applies.
         """
+        fold = merge.fold if merge.SEQ in rows.columns else merge.settle
         for _ in range(_ATTEMPTS):
             version = self._latest(spec.name)
             batch = merge.batch_state(rows, spec, version.number + 1)
             if version.number:
-                with cached(merge.fold(batch, spec)) as batch:
+                with cached(batch):
                     touched = _files_for(batch, spec, version.files)
                     if not touched and (version.files or batch.isEmpty()):
                         return
                     kept = sorted(set(version.files) - set(touched))
-                    written = self._write(spec, self._scan(spec, touched).unionByName(batch), kept)
+                    merged = fold(self._scan(spec, touched).unionByName(batch), spec)
+                    written = self._write(spec, merged, kept)
             else:
-                kept, written = [], self._write(spec, self._initial_state(spec).unionByName(batch))
+                merged = fold(self._initial_state(spec).unionByName(batch), spec)
+                kept, written = [], self._write(spec, merged)
             if self._claim(spec.name, version.number + 1, kept + written):
                 return
         raise WriteConflict(self.path(spec.name))
@@ -158,13 +161,12 @@ class Warehouse:
             yield from sorted(path for path in unused if self._at(path).exists())
 
     def _write(self, spec: TableSpec, state: DataFrame, kept: Sequence[_File] = ()) -> list[_File]:
-        """Fold state into new files in key order. None of them spans a file that is kept."""
+        """Write state as new files in key order. None of them spans a file that is kept."""
         folder, leading = uuid.uuid4().hex, F.col(spec.key[0])
         target = f"{self.path(spec.name)}/{folder}"
         lows = _bounds(spec, [file.low for file in kept])
         (
-            merge.settle(state, spec)
-            .withColumn("stretch", count_leading(lows, len(kept), lambda low: low < leading))
+            state.withColumn("stretch", count_leading(lows, len(kept), lambda low: low < leading))
             .orderBy("stretch", *spec.key)
             .write.option("maxRecordsPerFile", self._file_rows)
             .parquet(target, partitionBy="stretch")
