@@ -11,9 +11,9 @@ from coverline.llm.running import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for both ends of every link ``a, b``. A component's id is its least node.
 
-    In each round every node moves to the neighbour with the lowest hash, and links within a group
-    vanish. This randomised contraction takes a logarithmic number of rounds even on a long chain.
-    A hash serves two rounds, which is what a star needs however many points it has.
+    In each step every node moves to the neighbour with the lowest hash, and links within a group
+    vanish. This randomised contraction takes a logarithmic number of steps even on a long chain.
+    A hash serves two steps, which is what a star needs however many points it has.
     """
     groups = None
     links = links.select("a", "b")
