@@ -195,14 +195,14 @@ class JaccardJoin:
         taken from the buckets, where the largest family never meets itself.
         """
         entries = relabel(self._buckets.withColumn("component", F.col("set_id")), "component", components)
-        entries = _mixed_buckets(stored(entries), "component")
+        entries = _mixed_buckets(entries, "component")
         families = stored(
             entries.groupBy("component", "largest.label")
             .agg(F.sum("largest.count").alias("meetings"))
             .groupBy("component")
             .agg(F.max(F.struct("meetings", "label"))["label"].alias("family"))
         )
-        entries = stored(entries.drop("largest").join(families, "component"))
+        entries = entries.drop("largest").join(families, "component")
         members = entries.select("family", "component", "set_id").distinct()
         members = stored(members.join(self._sets.select("set_id", "shingles"), "set_id"))
 

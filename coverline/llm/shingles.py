@@ -7,11 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coverline.llm import ragged
 from coverline.llm.running import Batches, map_batches
-from coverline.llm.words import chunks, split_words, window_hashes
+from coverline.llm.words import chunks, scramble, split_words, window_hashes
 
 _SHARD_SHINGLES = 1 << 20
 _PACKED_SHINGLES = 1 << 20
@@ -60,12 +59,15 @@ def count_private_shingles(sets: DataFrame, width: int, expected_shingles: int)
             owners = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
             yield _packs(shingles, owners, shards)
 
+    def tally(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _tallies(_private_owners(packs), groups=math.ceil(shards / 4))
+
     return (
         map_batches(sets.select("doc_id", column), pack, _PACKS)
         .groupBy("shard")
-        .applyInArrow(_private_in_shard, "doc_id long, private long")
-        .groupBy("doc_id")
-        .agg(F.sum("private").alias("private"))
+        .applyInArrow(tally, "group long, owners array<long>, counts array<long>")
+        .groupBy("group")
+        .applyInArrow(_totals, "doc_id long, private long")
     )
 
 
@@ -97,7 +99,8 @@ def _packs(shingles: np.ndarray, owners: np.ndarray, shards: int) -> pa.RecordBa
     return pa.record_batch(columns)
 
 
-def _private_in_shard(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _private_owners(packs: Batches) -> np.ndarray:
+    """The owner of each key that a shard has received just once."""
     keys, owners, repeated = [], [], np.zeros(0, np.int32)
     for batch in packs:
         flat = {name: batch[name].flatten().to_numpy() for name in batch.column_names[1:]}
@@ -106,5 +109,20 @@ def _private_in_shard(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         repeated = np.union1d(repeated, flat["repeated"])
     owners = np.concatenate(owners)
     once, _ = ragged.seen_once(np.concatenate([*keys, repeated]))
-    doc_ids, counts = np.unique(owners[once[: len(owners)]], return_counts=True)
-    yield pa.record_batch({"doc_id": doc_ids, "private": counts})
+    return owners[once[: len(owners)]]
+
+
+def _tallies(owners: np.ndarray, groups: int) -> pa.RecordBatch:
+    """One row per group of owners, with how often each of them occurs."""
+    owners, counts = np.unique(owners, return_counts=True)
+    group = (scramble(owners) % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    present, starts = np.unique(group[order], return_index=True)
+    lists = (ragged.to_lists(v[order], np.append(starts, len(order))) for v in (owners, counts))
+    return pa.record_batch([present, *lists], ["group", "owners", "counts"])
+
+
+def _totals(tallies: pa.Table) -> pa.Table:
+    owners, counts = (pc.list_flatten(tallies[name]) for name in ("owners", "counts"))
+    summed = pa.table({"doc_id": owners, "n": counts}).group_by("doc_id", use_threads=False)
+    return summed.aggregate([("n", "sum")]).rename_columns({"n_sum": "private"})

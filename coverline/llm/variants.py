@@ -53,10 +53,10 @@ def _against_consensus(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The consensus holds the shingles of more than half a family: under twice an average set."""
     p, q = threshold.as_integer_ratio()
     consensus = stored(
-        members.select("family", F.explode("shingles").alias("shingle"))
-        .groupBy("family", "shingle")
+        members.join(stored(members.groupBy("family").count()), "family")
+        .select("family", "count", F.explode("shingles").alias("shingle"))
+        .groupBy("family", "count", "shingle")
         .agg(F.count("*").alias("holders"))
-        .join(members.groupBy("family").count(), "family")
         .where("2 * holders > count")
         .groupBy("family")
         .agg(F.collect_list("shingle").alias("consensus"))
