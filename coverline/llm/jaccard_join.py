@@ -48,7 +48,7 @@ class JaccardJoin:
         self._buckets = stored(self._rarest_signatures())
 
     def members(self) -> DataFrame:
-        """``doc_id, n_shingles, set_id``; ``set_id`` is the least id with the same non-empty set."""
+        """``doc_id, n_shingles, set_id``, with the least id of an equal, non-empty set."""
         return self._members
 
     def classes(self) -> DataFrame:
@@ -73,8 +73,8 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """``a, b, similarity`` for every link between two different sets, by ``set_id``, ``a < b``.
 
-        With ``members`` this is the whole join. A group of ``n`` near copies has about ``n * n / 2``
-        links, so use ``classes`` where the groups are all that matters.
+        With ``members`` this is the whole join. A group of ``n`` near copies has about
+        ``n * n / 2`` links, so use ``classes`` where the groups are all that matters.
         """
         a, b = (self._buckets.select("signature", _entry().alias(side)) for side in "ab")
         return self._checked(self._plausible(a.join(b, "signature").where("a.set_id < b.set_id")))
@@ -82,8 +82,8 @@ class JaccardJoin:
     def link_counts(self) -> DataFrame:
         """``doc_id, n_links``: with how many other documents each one links, copies included."""
         copies = stored(self._members.groupBy("set_id").agg(F.count("*").alias("copies")))
-        ends = (F.struct(F.col(x).alias("linked"), F.col(y).alias("set_id")) for x, y in ("ab", "ba"))
-        near = self.links().select(F.inline(F.array(*ends))).join(copies, "set_id")
+        ends = self.links().selectExpr("stack(2, a, b, b, a) AS (linked, set_id)")
+        near = ends.join(copies, "set_id")
         counts = copies.union(near.select("linked", "copies")).groupBy("set_id")
         counts = stored(counts.agg((F.sum("copies") - 1).alias("n_links")))
         return self._members.join(counts, "set_id").select("doc_id", "n_links")
@@ -109,7 +109,8 @@ class JaccardJoin:
                 shingles, offsets = shingle_sets(batch["text"], width)
                 sizes = np.diff(offsets)
                 shared = sizes - batch["private"].fill_null(0).to_numpy()
-                hopeful = (shared * threshold.denominator >= sizes * threshold.numerator) & (sizes > 0)
+                enough = shared * threshold.denominator >= sizes * threshold.numerator
+                hopeful = enough & (sizes > 0)
                 fingerprints = [
                     xxhash.xxh3_128_digest(shingles[start : start + size]) if kept else None
                     for start, size, kept in zip(offsets, sizes, hopeful, strict=False)
@@ -194,8 +195,8 @@ class JaccardJoin:
         family is searched by the differences of its sets. Only pairs from different families are
         taken from the buckets, where the largest family never meets itself.
         """
-        entries = relabel(self._buckets.withColumn("component", F.col("set_id")), "component", components)
-        entries = _mixed_buckets(entries, "component")
+        entries = self._buckets.withColumn("component", F.col("set_id"))
+        entries = _mixed_buckets(relabel(entries, "component", components), "component")
         families = stored(
             entries.groupBy("component", "largest.label")
             .agg(F.sum("largest.count").alias("meetings"))
@@ -206,10 +207,11 @@ class JaccardJoin:
         members = entries.select("family", "component", "set_id").distinct()
         members = stored(members.join(self._sets.select("set_id", "shingles"), "set_id"))
 
-        entries = _mixed_buckets(entries, "family").withColumn("inside", F.expr("family = largest.label"))
-        entry = F.struct("set_id", "size", "shared", "family", "inside")
+        entries = _mixed_buckets(entries, "family")
+        entry = F.expr("struct(set_id, size, shared, family, family = largest.label AS inside)")
         a, b = (entries.select("signature", entry.alias(side)) for side in "ab")
-        strangers = a.where("NOT a.inside").join(b, "signature").where("b.inside OR a.family < b.family")
+        apart = "NOT a.inside AND (b.inside OR a.family < b.family)"
+        strangers = a.join(b, "signature").where(apart)
         return self._plausible(strangers).union(candidates_among_variants(members, self._threshold))
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
@@ -222,7 +224,7 @@ class JaccardJoin:
         """``a, b, similarity`` of the candidates that link."""
         candidates = stored(candidates.distinct())
         for side in "ab":
-            sets = self._sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"of_{side}"))
+            sets = self._sets.select("set_id", "shingles").toDF(side, f"of_{side}")
             candidates = candidates.join(sets, side)
         overlaps = candidates.select(
             "a",

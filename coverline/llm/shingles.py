@@ -83,7 +83,9 @@ def _packs(shingles: np.ndarray, owners: np.ndarray, shards: int) -> pa.RecordBa
     order, shard = by_shard(shingles[once])
     keys, owners = shingles[once][order].astype(np.int32), owners[once][order]
     again_order, again_shard = by_shard(again)
-    present = np.union1d(shard[ragged.run_starts(shard)], again_shard[ragged.run_starts(again_shard)])
+    present = np.union1d(
+        shard[ragged.run_starts(shard)], again_shard[ragged.run_starts(again_shard)]
+    )
     runs = np.flatnonzero(ragged.run_starts(shard) | ragged.run_starts(owners))
 
     def lists(values: np.ndarray, of_shard: np.ndarray) -> pa.ListArray:

@@ -1,8 +1,8 @@
 """Finding the last links within a large group of near copies without comparing all its pairs.
 
-Signatures cannot tell such sets apart, since they all hold most of the same shingles. So each set is
-described by how it differs from the group's consensus. For a threshold ``p / q``, let a set's cost
-be ``q`` for each shingle it lacks and ``p`` for each it adds. Then two sets link exactly if
+Signatures cannot tell such sets apart, since they all hold most of the same shingles. So each set
+is described by how it differs from the group's consensus. For a threshold ``p / q``, let a set's
+cost be ``q`` for each shingle it lacks and ``p`` for each it adds. Then two sets link exactly if
 
     (p + q) * differences in common  >=  both costs - (q - p) * size of the consensus
 
@@ -38,7 +38,9 @@ def candidates_among_variants(members: DataFrame, threshold: Fraction) -> DataFr
     # If this is the rarest difference that two sets share, ``reach`` bounds the left side above.
     commonest = Window.partitionBy("set_id").orderBy(F.desc("count"), "difference")
     reach = F.row_number().over(commonest).cast("long") * sum(threshold.as_integer_ratio())
-    ranked = stored(rows.join(counts, key).withColumns({"reach": reach, "inside": near_hub | with_hub}))
+    ranked = stored(
+        rows.join(counts, key).withColumns({"reach": reach, "inside": near_hub | with_hub})
+    )
     pairs = (
         ranked.where("NOT inside AND reach >= cost + hub.cost - budget")
         .alias("a")
