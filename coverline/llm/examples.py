@@ -1,15 +1,21 @@
 """A bounded sample of labelled texts, to fit a classifier on."""
 
+import pickle
+import zlib
 from bisect import bisect_right
+from collections.abc import Callable
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverline.llm.running import stored
+from coverline.llm.running import Batches, map_batches, stored
 from coverline.llm.words import whole_text
 
+Examples = list[tuple[str, int]]
+
 
 class SampleBound(NamedTuple):
     """The most documents and bytes of text in a sample, and the share of both that label 1 gets."""
@@ -19,10 +25,8 @@ class SampleBound(NamedTuple):
     share_of_ones: float = 0.5
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, bound: SampleBound
-) -> list[tuple[str, int]]:
-    """``(text, label)`` of some of the documents that ``labels`` (``doc_id, label``) names.
+def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """``text, label`` of some of the documents in ``labels``, as one ordered partition.
 
     Labels other than 0 and 1 are ignored, and a document with both counts as 1. The choice and its
     order follow a hash of the id, so reruns agree. Texts are taken whole or not at all, and none
@@ -57,5 +61,15 @@ def labelled_sample(
         count = bisect_right(list(accumulate(size for _, size in own)), bound.text_bytes * share)
         if count:
             fitting |= (F.col("label") == label) & (order[0] <= own[count - 1][0])
-    sample = texts.where(fitting).select(*order, "text", "label")
-    return [(text, label) for _, _, text, label in sorted(sample.collect())]
+    return texts.where(fitting).repartition(1).sortWithinPartitions(order).select("text", "label")
+
+
+def fit_in_task[Model](sample: DataFrame, fit: Callable[[Examples], Model]) -> Model:
+    """Fit a model where its sample lies, so that only the model comes back."""
+
+    def run(batches: Batches) -> Batches:
+        examples = [pair for batch in batches for pair in zip(*batch.to_pydict().values())]
+        yield pa.record_batch({"model": [zlib.compress(pickle.dumps(fit(examples)), 1)]})
+
+    fitted = map_batches(sample, run, "model binary").collect()
+    return pickle.loads(zlib.decompress(fitted[0].model)) if fitted else fit([])

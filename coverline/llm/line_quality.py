@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverline.llm import ragged
-from coverline.llm.examples import SampleBound, labelled_sample
+from coverline.llm.examples import Examples, SampleBound, fit_in_task, labelled_sample
 from coverline.llm.line_crf import LineCrf
 from coverline.llm.running import Batches, map_batches
 from coverline.llm.words import (
@@ -125,7 +125,10 @@ def fit_line_model(
     Every line takes its document's label. Training sees a sample within ``bound``. Unless
     both labels occur there is nothing to learn, and the rules stand.
     """
-    examples = labelled_sample(documents, labels, bound)
+    return fit_in_task(labelled_sample(documents, labels, bound), _fit_to_documents)
+
+
+def _fit_to_documents(examples: Examples) -> LineCrf:
     if len({label for _, label in examples}) < 2:
         return RULE_MODEL
     fitted = fit_to_lines([(text, [label] * (text.count("\n") + 1)) for text, label in examples])

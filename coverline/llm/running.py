@@ -32,8 +32,14 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library, whether or not executors have it installed."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # A worker outlives its task, and would keep the memory of its hungriest one.
+        pa.default_memory_pool().release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -8,6 +8,7 @@ the windows and the words.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverline.llm import gru, ragged
-from coverline.llm.examples import SampleBound, labelled_sample
+from coverline.llm.examples import SampleBound, fit_in_task, labelled_sample
 from coverline.llm.running import Batches, map_batches
 from coverline.llm.shingles import shingle_sets
 from coverline.llm.word_inputs import (
@@ -81,7 +82,7 @@ def fit_toxicity(
     Null labels and texts without words are ignored. With only one label the model gives that label
     to everything, and with none it calls everything clean.
     """
-    return train(labelled_sample(documents, labels, bound), training)
+    return fit_in_task(labelled_sample(documents, labels, bound), partial(train, training=training))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,6 +106,7 @@ def train(examples: Sequence[tuple[str, int]], training: Training = Training())
     """Train on ``(text, label)`` pairs. Of a group of near copies only the first is used."""
     examples = _without_near_copies(examples)
     words = plain_words(pa.array([text for text, _ in examples], pa.large_string()))
+    pa.default_memory_pool().release_unused()
     labels = np.array([label for _, label in examples], int)
     random = np.random.default_rng(training.seed)
     weights = gru.initial_weights(2 * training.embedding + 2, training.units, random)
@@ -193,8 +195,8 @@ def _draw_batch(
     by_label: list[np.ndarray], lengths: np.ndarray, training: Training, random: np.random.Generator
 ) -> np.ndarray:
     """Whole documents, one toxic to three clean, until they fill a step's windows."""
-    rounds = training.windows_per_step // 4
-    drawn = np.stack([random.choice(by_label[label], rounds) for label in (1, 0, 0, 0)], axis=1)
+    fours = training.windows_per_step // 4
+    drawn = np.stack([random.choice(by_label[label], fours) for label in (1, 0, 0, 0)], axis=1)
     before = ragged.offsets_of((1 + lengths[drawn] // training.stride).sum(axis=1))[:-1]
     return drawn[before < training.windows_per_step].ravel()
 

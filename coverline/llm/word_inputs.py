@@ -6,6 +6,7 @@ evidence lets a small network learn from a few labelled documents (Wang and Mann
 """
 
 import string
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ from coverline.llm.words import (
 EMBEDDING_ROWS = 1 << 15
 _BUCKET_BITS = 21
 _GRAM_BYTES = (3, 5, 6, 8)
+_WORDS_AT_ONCE = 1 << 13
 # Before the counts, the log odds that a bucket marks label 1, and how often one that does is right.
 _MARKER_LOG_ODDS = -8.0
 _MARKER_PRECISION = 0.8
@@ -67,7 +69,7 @@ class Buckets(NamedTuple):
 
     def evidence(self, by_bucket: np.ndarray) -> np.ndarray:
         """Two columns: the evidence of each word, and of its most telling n-gram."""
-        by_byte = by_bucket.take(self.grams).max(axis=0)
+        by_byte = reduce(np.maximum, map(by_bucket.take, self.grams))
         strongest = np.maximum.reduceat(by_byte, self.offsets[:-1])
         return np.column_stack([by_bucket[self.words], strongest])
 
@@ -98,14 +100,16 @@ def buckets_of(vocabulary: pa.Array) -> Buckets:
     """Hash words and their n-grams. A space marks the start and the end of a word."""
     space, nothing = (pa.scalar(text, vocabulary.type) for text in (" ", ""))
     data, offsets = utf8_bytes(pc.binary_join_element_wise(space, vocabulary, space, nothing))
-    eight_bytes = eight_byte_runs(data)[:-1].copy()
-    bytes_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-    shift = np.uint64(64 - _BUCKET_BITS)
+    eights, shift = eight_byte_runs(data), np.uint64(64 - _BUCKET_BITS)
     grams = np.empty((len(_GRAM_BYTES), len(data)), np.int32)
-    for row, size in zip(grams, _GRAM_BYTES, strict=True):
-        gram = eight_bytes & np.uint64((1 << 8 * size) - 1)
-        row[:] = (gram * np.uint64(0x9E3779B97F4A7C15)) >> shift
-        row *= bytes_left >= size
+    for first in range(0, len(vocabulary), _WORDS_AT_ONCE):
+        some = offsets[first : first + _WORDS_AT_ONCE + 1]
+        eight_bytes = eights[some[0] : some[-1]].copy()
+        bytes_left = np.repeat(some[1:], np.diff(some)) - np.arange(some[0], some[-1])
+        for row, size in zip(grams[:, some[0] : some[-1]], _GRAM_BYTES, strict=True):
+            gram = eight_bytes & np.uint64((1 << 8 * size) - 1)
+            row[:] = (gram * np.uint64(0x9E3779B97F4A7C15)) >> shift
+            row *= bytes_left >= size
     return Buckets((hash_strings(vocabulary) >> shift).astype(np.int32), grams, offsets)
 
 

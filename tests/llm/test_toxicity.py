@@ -95,10 +95,10 @@ def test_without_both_labels_the_model_is_constant(spark, labels, toxic):
 def test_the_sample_keeps_its_bounds_and_does_not_vary(spark):
     given = documents(spark, [f"{n:010}" for n in range(200)])
     labels = spark.createDataFrame([(n, n % 2) for n in range(200)] * 2, "doc_id long, label int")
-    by_count = labelled_sample(given, labels, SampleBound(40, 10**6, share_of_ones=0.25))
+    by_count = labelled_sample(given, labels, SampleBound(40, 10**6, share_of_ones=0.25)).collect()
     by_bytes = labelled_sample(given.repartition(5), labels, SampleBound(200, 400, 0.25))
     assert sorted(label for _, label in by_count) == [0] * 30 + [1] * 10
-    assert by_bytes == by_count
+    assert by_bytes.collect() == by_count
 
 
 def test_held_out_accuracy(spark, large):
