@@ -73,7 +73,8 @@ def write_token_files(
     ordered = (
         documents.select(F.col("doc_id").cast("long"), whole_text())
         .where(F.col("doc_id").isNotNull())
-        .orderBy("doc_id", "text")
+        .repartitionByRange("doc_id")
+        .sortWithinPartitions("doc_id", "text")
     )
     # File names sort as their documents do, and the manifest has one short row for each file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
