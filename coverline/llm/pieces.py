@@ -54,7 +54,7 @@ def encode_pieces(
     common = spark.sparkContext.broadcast(_commonest(lexicon, broadcast_words))
 
     def list_rare(batches: Batches) -> Batches:
-        for batch in chunks(batches, size=_CHUNK_BYTES // 8):
+        for batch in chunks(_without_repeats(batches), size=_CHUNK_BYTES // 8):
             words, offsets = piece_model(serialized.value).split(batch["text"])
             is_rare = common.value.words.find(words) == 0
             rare = words.filter(is_rare).cast(pa.string())
@@ -79,16 +79,13 @@ def encode_pieces(
             same = np.array(hashes, np.uint64).view(np.int64) == batch["text_hash"].to_numpy()
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": same})
 
-    rare = (
-        map_batches(texts, list_rare, "key_id int, text_hash long, words array<string>")
-        .dropDuplicates(_KEY)
-        .select(*_KEY, F.posexplode("words").alias("place", "word"))
-    )
+    listed = map_batches(texts, list_rare, "key_id int, text_hash long, words array<string>")
+    rare = listed.select(*_KEY, F.posexplode("words").alias("place", "word"))
     rare_ids = stored(
         rare.join(lexicon, "word")
         .repartition(*_KEY)
         .groupBy(*_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("rare_ids"))
+        .agg(F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"].alias("rare_ids"))
     )
     keyed = texts.drop("text").schema.toDDL()
     outlines = map_batches(texts, outline, f"{keyed}, outline binary")
@@ -147,6 +144,16 @@ def _commonest(lexicon: DataFrame, most: int) -> _Common:
     return _Common(WordTable(table["word"].combine_chunks()), ids)
 
 
+def _without_repeats(batches: Batches) -> Batches:
+    """A task's rows with each key once, so that a much repeated row does not crowd a later task."""
+    seen = set()
+    for batch in batches:
+        keys = zip(*(batch[name].to_pylist() for name in _KEY), strict=True)
+        new = {key: row for row, key in enumerate(keys) if key not in seen}
+        seen.update(new)
+        yield batch if len(new) == len(batch) else batch.take(np.array(list(new.values()), int))
+
+
 def _pack(outlines: list[np.ndarray]) -> pa.Array:
     """Compress each document's row numbers; byte by byte they shrink to a third of the text."""
     compress = zstandard.ZstdCompressor(level=1).compress
