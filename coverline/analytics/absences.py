@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverline.analytics.lines import SIDE
-from coverline.analytics.rosters import MEMBERSHIP, roster_at
+from coverline.analytics.rosters import roster_counts
 from coverline.analytics.schedule import TEAM_GAME, TEAM_SEASON
 from coverline.functions.betting import beat_record, share_won
 from coverline.functions.probability import hypergeometric_cdf
@@ -16,16 +16,9 @@ MANY_REGULARS_OUT = 3
 def beat_rate_by_availability(graded: DataFrame, appeared: DataFrame) -> DataFrame:
     """Each team's record against the spread with and without each of its players, per season."""
     counted = {"games": "true", "covers": "cover_margin > 0", "losses": "cover_margin < 0"}
-    counts = [
-        F.expr(f"count_if({lineup} AND {result}) AS {name}_{case}")
-        for case, lineup in (("with", "available"), ("without", "NOT available"))
-        for name, result in counted.items()
-    ]
     rates = {f"rate_{c}": share_won(f"covers_{c}", f"losses_{c}") for c in ("with", "without")}
     return (
-        roster_at(graded, appeared)
-        .groupBy(*MEMBERSHIP)
-        .agg(*counts)
+        roster_counts(graded, appeared, counted)
         .withColumns(rates)
         .withColumn("rate_gap", F.expr("rate_with - rate_without"))
     )

@@ -4,6 +4,8 @@ A player belongs to the team of their latest appearance in the season. Everythin
 player's or a team's season does so on a ``Timeline``, which splits a very busy one.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ REGULAR_MINUTES = 24
 
 # The most fixtures that one row of a stint is expanded to.
 _RUN = 256
+# Where a stint ends that lasts out its season.
+_NEVER = "struct(TIMESTAMP_NTZ '9999-12-31' AS game_et, '' AS game_id)"
 
 
 def appearances(games: DataFrame, player_logs: DataFrame) -> DataFrame:
@@ -75,6 +79,40 @@ def roster_at(fixtures: DataFrame, appeared: DataFrame) -> DataFrame:
     )
 
 
+def roster_counts(
+    fixtures: DataFrame, appeared: DataFrame, conditions: Mapping[str, str]
+) -> DataFrame:
+    """Count the rows that ``roster_at`` would give each member of a team, without forming them.
+
+    ``conditions`` names SQL conditions on a fixture. Each gives ``<name>_with``, the fixtures that
+    meet it and in which the player took part, and ``<name>_without``, those that they missed.
+
+    What a stint covers is the difference between running counts at its two ends: the player's own
+    for the games played, and the team's for all games. So the logs are sorted once, and only two
+    rows for each stint go further.
+    """
+    conditions = {"fixtures": "true", **conditions}
+    flags = (f"if({condition}, 1, 0) AS {name}" for name, condition in conditions.items())
+    flagged = materialize(fixtures.selectExpr(*TEAM_SEASON, *GAME_ORDER, *flags))
+    ends = _stint_ends(appeared, flagged, list(conditions)).withColumn("is_fixture", F.lit(False))
+    marks = ends.unionByName(
+        flagged.withColumn("is_fixture", F.lit(True)), allowMissingColumns=True
+    )
+    team_counts = {f"team_{name}": name for name in conditions}
+    return (
+        Timeline(flagged, TEAM_SEASON, GAME_ORDER)
+        .annotate(marks, earlier_sum=team_counts, then_by=["is_fixture"])
+        .where("NOT is_fixture")
+        .groupBy(*MEMBERSHIP)
+        .agg(
+            *(F.expr(f"sum(sign * own_{n}) AS {n}_with") for n in conditions),
+            *(F.expr(f"sum(sign * (team_{n} - own_{n})) AS {n}_without") for n in conditions),
+        )
+        .where("fixtures_with + fixtures_without > 0")
+        .drop("fixtures_with", "fixtures_without")
+    )
+
+
 def player_timeline(rows: DataFrame) -> Timeline:
     """Orders rows about a player's games within a season."""
     return Timeline(rows, PLAYER_SEASON, GAME_ORDER)
@@ -170,16 +208,38 @@ def _stint_spans(appeared: DataFrame, careers: Timeline) -> DataFrame:
     return careers.annotate(spans, following={"until": "since"})
 
 
+def _stint_ends(appeared: DataFrame, flagged: DataFrame, flags: list[str]) -> DataFrame:
+    """The game at which each stint starts, with ``sign`` -1, and that before which it ends, with 1.
+
+    ``own_<flag>`` sums a fixture's flag over the player's appearances before that game.
+    """
+    played = appeared.join(flagged.select(*TEAM_GAME, *flags), TEAM_GAME, "left")
+    steps = player_timeline(appeared).annotate(
+        played.select(*MEMBERSHIP, *GAME_ORDER, *flags).fillna(0, flags),
+        previous={"last_team_id": "team_id"},
+        following={"next_team_id": "team_id", "next_game": F.struct(*GAME_ORDER)},
+        earlier_sum={f"own_{flag}": flag for flag in flags},
+    )
+    both_ends = f"""stack(2, -1, last_team_id, struct(game_et, game_id),
+                             1, next_team_id, coalesce(next_game, {_NEVER}))
+                    AS (sign, other_team_id, place)"""
+    counts = (f"own_{flag} + if(sign > 0, {flag}, 0) AS own_{flag}" for flag in flags)
+    return (
+        steps.selectExpr("*", both_ends)
+        .where("NOT team_id <=> other_team_id")
+        .selectExpr(*MEMBERSHIP, "place.*", "sign", *counts)
+    )
+
+
 def _members(fixtures: DataFrame, spans: DataFrame) -> DataFrame:
     """Each fixture with the ``player_id`` of every stint that covers it.
 
     Both ends of each stint are sorted in among its team's fixtures, which tells how many of those
     come before them.
     """
-    never = "struct(TIMESTAMP_NTZ '9999-12-31' AS game_et, '' AS game_id)"
     ends = spans.selectExpr(
         *TEAM_SEASON,
-        f"inline(array(since, coalesce(until, {never})))",
+        f"inline(array(since, coalesce(until, {_NEVER})))",
         "struct(player_id, since) AS stint",
         "false AS is_fixture",
     )

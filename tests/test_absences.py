@@ -3,7 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from coverline.analytics.rosters import MEMBERSHIP, roster_at, roster_counts
+from coverline.analytics.schedule import team_games
+from coverline.analytics.views import Views
 from coverline.plans import players, teams
 from coverline.plans.catalog import sql_definitions
 from tests import building as b
@@ -108,3 +112,24 @@ def test_a_team_with_most_games_and_a_player_with_most_logs(folder, split_hot_ke
         player_game_logs=[*logs, b.player_log(0, 1, 11), b.player_log(700, 3, 11)],
     )
     assert_same_table(folder.run(query), run_sql(sql_definitions()[query.__name__], folder.path))
+
+
+def test_counts_from_stint_ends_are_those_of_the_whole_roster(spark, folder, split_hot_keys):
+    numbers = range(900)
+    logs = [b.player_log(n, 2 if n % 97 > 90 else 1, 10, n % 40) for n in numbers if n % 5]
+    folder.put(
+        league_games=[b.game(n, 1, 2 + n % 3, day=n // 2 / 100) for n in numbers],
+        player_game_logs=[*logs, b.player_log(0, 1, 11), b.player_log(700, 9, 11)],
+    )
+    views = Views.of(spark, folder.path)
+    fixtures = team_games(views.games).where("int(game_id) % 7 > 0")
+    even = "int(game_id) % 2 = 0"
+    wanted = (
+        roster_at(fixtures, views.appearances)
+        .groupBy(*MEMBERSHIP)
+        .agg(
+            F.expr(f"count_if(available AND {even}) AS even_with"),
+            F.expr(f"count_if(NOT available AND {even}) AS even_without"),
+        )
+    )
+    assert_same_table(roster_counts(fixtures, views.appearances, {"even": even}), wanted)
