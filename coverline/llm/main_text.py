@@ -32,7 +32,7 @@ _UNSEEN = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template textarea
     title video""".split()
 )
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 
 # Words in a class, id or role that name page furniture, and names that mark the article.
@@ -56,6 +56,7 @@ class Region(Enum):
     UNMARKED = auto()
     ARTICLE = auto()
     ARTICLE_HEADER = auto()
+    FORM = auto()
     FURNITURE = auto()
     UNSEEN = auto()
 
@@ -195,8 +196,12 @@ def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Regio
     words = {word for name in names for word in re.findall("[a-z]+", name)}
     if outer is Region.FURNITURE or tag in _FURNITURE or words & _FURNITURE_WORDS:
         return Region.FURNITURE
+    # Some sites wrap the whole page in a form, so unlike other furniture it may hold the article.
+    if tag == "form":
+        return Region.FORM
     if tag == "header" or "header" in words:
-        return Region.FURNITURE if outer is Region.UNMARKED else Region.ARTICLE_HEADER
+        of_article = outer in (Region.ARTICLE, Region.ARTICLE_HEADER)
+        return Region.ARTICLE_HEADER if of_article else Region.FURNITURE
     return Region.ARTICLE if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)) else outer
 
 
@@ -243,7 +248,7 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         region = self._stack[-1].region
-        if region in (Region.UNSEEN, Region.FURNITURE):
+        if region in (Region.UNSEEN, Region.FURNITURE, Region.FORM):
             return
         heading = any(map(self._open.get, _HEADINGS))
         if region is Region.ARTICLE_HEADER:

@@ -48,6 +48,14 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture, wrapper):
     assert main_text(page) == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("article", ["<article>{}</article>", '<div id="post-body">{}</div>'])
+def test_a_form_around_the_whole_page_keeps_its_article(article):
+    inner = article.format(f"<h1>Title</h1><p>{FIRST}</p>")
+    teaser = f"<aside><article>{SECOND}</article></aside>"
+    page = f"<form><header><h1>Site</h1></header>{inner}{teaser}<label>{THIRD}</label></form>"
+    assert main_text(page) == f"Title\n{FIRST}"
+
+
 def test_an_article_keeps_short_and_wordless_blocks():
     page = (
         f"<title>Tab</title><p>{THIRD}<article><header><h1>Head</h1>By someone</header>"
