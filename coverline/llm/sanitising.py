@@ -5,6 +5,7 @@ one is not enough when other words of the document point to it. Over ``N`` docum
 ``e`` carries ``IC(e) = log(N / n_e)`` of information, and a term ``t`` discloses
 ``PMI(e, t) = log(N n_et / (n_e n_t))`` of it (Sánchez and Batet, 2016). A term that discloses too
 large a share is generalised to its stem, or removed if the stem discloses too much as well.
+PMI overrates pairs that were seldom seen, so their ``n_et`` is discounted; every pair is scored.
 
 Everything here is built-in Spark expressions. Documents without personal data are never shuffled.
 """
@@ -87,9 +88,11 @@ def sanitise(documents: DataFrame, max_disclosure: float = 0.9, min_support: int
     and a term becomes its stem, like ``zan*``, or ``<REMOVED>``. Spans of different kinds may
     overlap, and then all that they cover goes.
 
-    A term is revealing if it discloses at least ``max_disclosure`` of an entity's information and
-    they meet in at least ``min_support`` different texts, since one text and its copies show no
-    association. It is replaced in the documents that hold that entity.
+    A term is revealing if it discloses at least ``max_disclosure`` of an entity's information. It
+    is replaced in the documents that hold that entity. Their meetings count in full from
+    ``min_support`` different texts on, and at a discount below that. The larger the corpus, the
+    more it says that a term occurs nowhere else: by default, a term and an entity that occur only
+    in the same one document are enough from about 250 documents on.
 
     Rows without an entity keep their text, a null one included, and have no spans. Repeated rows
     stay repeated, texts of any length are searched whole, and no rows give no rows.
@@ -118,28 +121,23 @@ def _term_spans(
         .groupBy("text_key", "entity")
         .agg(F.count("*").alias("copies"))
     )
-    entities = stored(_supported_entities(mentions, min_support))
+    entities = stored(_entity_counts(mentions))
     by_text = mentions.join(entities, "entity").groupBy("text_key", "copies")
     blanked = _rewritten(F.col("text"), F.col("spans"), lambda _, n: F.repeat(F.lit(" "), n))
+    held = F.collect_list(F.struct("entity", "n_e", "entity_texts")).alias("held")
     texts = stored(
         holders.groupBy("text_key")
         .agg(F.any_value("text").alias("text"), F.any_value("spans").alias("spans"))
-        .join(by_text.agg(F.collect_list(F.struct("entity", "n_e")).alias("held")), "text_key")
+        .join(by_text.agg(held), "text_key")
         .select("text_key", "copies", "held", blanked.alias("text"))
     )
     revealing = stored(_revealing_terms(corpus, texts, max_disclosure, min_support))
 
-    occurrences = (
-        texts.select("text_key", F.explode("held.entity").alias("entity"), "text")
-        .select("text_key", "entity", F.inline(_matches(F.col("text"), _TERM)))
-        .withColumn("term", F.lower("value"))
-    )
-    found = stored(occurrences.join(revealing, ["entity", "term"], "left_semi"))
-    held = texts.select("text_key", F.explode("held.entity").alias("entity"))
-    telling_stems = (
-        held.join(revealing.where(F.col("term").endswith("*")), "entity")
-        .select("text_key", F.col("term").alias("stem"), F.lit(_REMOVED).alias("removed"))
-        .distinct()
+    occurrences = texts.select("text_key", F.inline(_matches(F.col("text"), _TERM)))
+    occurrences = occurrences.withColumn("term", F.lower("value"))
+    found = stored(occurrences.join(revealing, ["text_key", "term"], "left_semi"))
+    telling_stems = revealing.where(F.col("term").endswith("*")).select(
+        "text_key", F.col("term").alias("stem"), F.lit(_REMOVED).alias("removed")
     )
     span = _span(F.struct("start", "end", "value"), "term", F.coalesce("removed", "stem"))
     return stored(
@@ -150,8 +148,8 @@ def _term_spans(
     )
 
 
-def _supported_entities(mentions: DataFrame, min_support: int) -> DataFrame:
-    """``entity, n_e`` of the entities in enough texts.
+def _entity_counts(mentions: DataFrame) -> DataFrame:
+    """``entity, n_e, entity_texts``: in how many documents and different texts an entity occurs.
 
     Entities that occur in just the same texts have the same counts with every term, so one stands
     for them all. A long list of addresses then costs as much as a single address.
@@ -160,37 +158,48 @@ def _supported_entities(mentions: DataFrame, min_support: int) -> DataFrame:
         mentions.groupBy("entity")
         .agg(
             F.sum("copies").alias("n_e"),
-            F.count("*").alias("n_texts"),
+            F.count("*").alias("entity_texts"),
             *(F.bit_xor(F.xxhash64(F.lit(n), "text_key")).alias(f"texts_{n}") for n in (0, 1)),
         )
-        .where(F.col("n_texts") >= min_support)
-        .groupBy("n_e", "texts_0", "texts_1")
+        .groupBy("n_e", "entity_texts", "texts_0", "texts_1")
         .agg(F.min("entity").alias("entity"))
-        .select("entity", "n_e")
+        .select("entity", "n_e", "entity_texts")
     )
 
 
 def _revealing_terms(
     corpus: DataFrame, texts: DataFrame, max_disclosure: float, min_support: int
 ) -> DataFrame:
-    """``entity, term`` where the term, or stem, discloses too much of the entity."""
+    """``text_key, term`` where the term, or stem, discloses too much of an entity of the text."""
     terms = F.explode(_terms_and_stems(F.col("text"))).alias("term")
     frequencies = corpus.select(terms).groupBy("term").agg(F.count("*").alias("n_t"))
-    together = (
-        texts.select("copies", F.inline("held"), "text")
-        .select("copies", "entity", "n_e", terms)
-        .groupBy("entity", "n_e", "term")
-        .agg(F.sum("copies").alias("n_et"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= min_support)
+    meetings = texts.select("text_key", "copies", "held", terms).select(
+        "text_key", "copies", "term", F.inline("held")
+    )
+    together = meetings.groupBy("entity", "n_e", "entity_texts", "term").agg(
+        F.sum("copies").alias("n_et"), F.count("*").alias("shared_texts")
     )
     information = F.log(F.lit(corpus.count()) / F.col("n_e"))
+    weight = _weight(F.col("shared_texts"), F.col("entity_texts"), min_support)
     # Blanking an entity can cut a term out of a longer one, which the corpus count has not seen.
-    mutual = information + F.log(F.col("n_et") / F.greatest("n_t", "n_et"))
-    return (
+    mutual = information + F.log(weight * F.col("n_et") / F.greatest("n_t", "n_et"))
+    pairs = stored(
         together.join(frequencies, "term", "left")
         .where(F.try_divide(mutual, information) >= max_disclosure)
         .select("entity", "term")
     )
+    revealing = meetings.join(pairs, ["entity", "term"], "left_semi")
+    return revealing.select("text_key", "term").distinct()
+
+
+def _weight(shared_texts: Column, entity_texts: Column, min_support: int) -> Column:
+    """The part of a pair's count that is believed, above 0 and at most 1. Copies add nothing.
+
+    It is the geometric mean of two shares: of the texts that full belief takes, and of as many of
+    those as the entity has. So a term counts less if the entity's other texts lack it.
+    """
+    wanted = F.lit(float(max(min_support, 1)))
+    return F.least(shared_texts / F.sqrt(wanted * F.least(entity_texts, wanted)), F.lit(1.0))
 
 
 def _entity_spans(text: Column) -> Column:

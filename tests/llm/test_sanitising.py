@@ -81,6 +81,22 @@ def test_the_threshold_is_a_share_of_the_information(spark, max_disclosure, repl
     assert found[3].text == "harbour"
 
 
+def test_entities_in_one_or_two_texts_have_revealing_terms(spark):
+    once = ["ask Quillfeather at the harbour, q@example.org"]
+    copied = ["ask Wrenmoor at +1 (202) 555-0100"] * 2
+    twice = ["Zanzibar street 10.1.1.1", "10.1.1.1 at Zanzibar street"]
+    others = ["harbour", *["ask at the zany street"] * 994]
+    found = by_id(sanitise(documents(spark, once + copied + twice + others)))
+    assert [found[n].text for n in range(1000)] == [
+        "ask <REMOVED> at the harbour, <EMAIL>",
+        *["ask <REMOVED> at <PHONE>"] * 2,
+        "zan* street <IP>",
+        "<IP> at zan* street",
+        *others,
+    ]
+    assert list(map(tuple, found[0].spans)) == [("term", 4, 16), ("email", 33, 46)]
+
+
 def test_long_texts_overlaps_and_repeated_rows(spark):
     addresses = " ".join(f"u{n}@example.org" for n in range(5000))
     texts = ["a" * 300_000 + " @ " + "7" * 300_000 + " 10.0.0.1", "x@y" + ".z" * 50_000, addresses]
