@@ -112,12 +112,14 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page."""
+    """The main text of one page. An article mark speaks for its blocks, not against the others."""
     judged = [(block, judge_alone(block, rules)) for block in read_blocks(html)]
-    article = [pair for pair in judged if pair[0].region is Region.ARTICLE]
-    marked = any(label is not Label.BAD for _, label in article)
-    judged = article if marked else judged
-    labels = inherit(judged, edge=Label.GOOD if marked else Label.BAD)
+    labels = inherit(judged, edge=Label.BAD)
+    # The ends of the article count as good neighbours for the blocks inside it.
+    article = {n: pair for n, pair in enumerate(judged) if pair[0].region is Region.ARTICLE}
+    for n, label in zip(article, inherit(list(article.values()), edge=Label.GOOD), strict=True):
+        if label is Label.GOOD:
+            labels[n] = label
     kept = (block for (block, _), label in zip(judged, labels, strict=True) if label is Label.GOOD)
     return "\n".join(block.text for block in kept)
 

@@ -62,7 +62,15 @@ def test_an_article_keeps_short_and_wordless_blocks():
         "<p><b>one &amp;lt;\n two<br>th<i>re</i>e<br> <br>&#x1F600; caf&eacute;"
         "<p>1 | 2 | 3</article>"
     )
-    assert main_text(page) == "Head\none &lt; two three\n😀 café\n1 | 2 | 3"
+    assert main_text(page) == f"{THIRD}\nHead\none &lt; two three\n😀 café\n1 | 2 | 3"
+
+
+@pytest.mark.parametrize("teaser", ["Read this next.", f"{THIRD} {THIRD} {THIRD}"], ids=len)
+@pytest.mark.parametrize("mark", ["<article>{}</article>", '<div id="post-body">{}</div>'])
+def test_a_story_outside_the_marked_region_stays(mark, teaser):
+    story = f"<div><h2>Title</h2><p>{FIRST}<p>Short.<p>{SECOND}</div>"
+    page = f"<div>Site name</div>{LINKS}{story}{LINKS}{mark.format(teaser)}<div>Print</div>"
+    assert main_text(page).split("\n") == ["Title", FIRST, "Short.", SECOND, teaser]
 
 
 def test_odd_pages(spark):
