@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from coverline.analytics.schedule import GAME_ORDER, TEAM_GAME, TEAM_SEASON, dated_logs, team_games
 from coverline.functions.columns import finite
-from coverline.operators.skew import Timeline
+from coverline.operators.skew import Timeline, shuffled
 from coverline.scratch import materialize
 
 PLAYER_SEASON = ["season", "player_id"]
@@ -264,5 +264,5 @@ def _members(fixtures: DataFrame, spans: DataFrame) -> DataFrame:
                                  least(last_no, (run + 1) * {_RUN} - 1))) AS fixture_no""",
         )
     )
-    members = numbered.where("is_fixture").join(covered, [*TEAM_SEASON, "fixture_no"])
+    members = numbered.where("is_fixture").join(shuffled(covered), [*TEAM_SEASON, "fixture_no"])
     return members.select(*fixtures.columns, "player_id", "is_fixture")

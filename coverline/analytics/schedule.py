@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverline.functions.dates import season_of
-from coverline.operators.skew import Timeline
+from coverline.operators.skew import Timeline, shuffled
 from coverline.scratch import checkpoint
 
 GAME_ORDER = ["game_et", "game_id"]
@@ -30,7 +30,8 @@ def games_between(
 
 def dated_logs(logs: DataFrame, games: DataFrame) -> DataFrame:
     """The logs of the given dated games, with the time, date and season that logs lack."""
-    return logs.join(games.select("game_id", "game_et", "game_date", "season"), "game_id")
+    dates = games.select("game_id", "game_et", "game_date", "season")
+    return logs.join(shuffled(dates), "game_id")
 
 
 def team_games(games: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def with_team_stats(
         logs = team_logs.selectExpr(
             "game_id", f"team_id AS {team}", f"struct({', '.join(stats)}) AS {side}"
         )
-        games = games.join(logs, ["game_id", team], how)
+        games = games.join(shuffled(logs), ["game_id", team], how)
     return games
 
 

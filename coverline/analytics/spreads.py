@@ -22,6 +22,7 @@ from coverline.functions.betting import (
 )
 from coverline.functions.columns import finite
 from coverline.functions.probability import binomial_quantile
+from coverline.operators.skew import shuffled
 from coverline.sources.schemas import ODDS_VALUES
 
 GRADE_COLUMNS = [
@@ -45,10 +46,10 @@ def priced_sides(
 
     This is the one place where the feeds are joined; the reports below filter and aggregate it.
     """
-    listed = games.join(chosen_events(events), MATCH_KEY, "left")
+    listed = games.join(shuffled(chosen_events(events)), MATCH_KEY, "left")
     return (
         both_sides(with_team_stats(listed, team_logs, how="left"))
-        .join(odds, ["event_id", "team_type"], "left")
+        .join(shuffled(odds), ["event_id", "team_type"], "left")
         .selectExpr(
             "game_id",
             "team_id",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coverline.analytics.rosters import roster_at
 from coverline.analytics.schedule import TEAM_SEASON, season_timeline, team_games
 from coverline.functions.betting import share_won
+from coverline.operators.skew import shuffled
 from coverline.scratch import checkpoint
 
 _BLOCK = [*TEAM_SEASON, "block"]
@@ -34,7 +35,7 @@ def pair_beat_rate(graded: DataFrame, appeared: DataFrame, games: DataFrame) ->
                  AS (lineup, shared)"""
     return (
         masks.alias("a")
-        .join(masks.alias("b"), _BLOCK)
+        .join(shuffled(masks.alias("b")), _BLOCK)
         .where("a.player_id < b.player_id")
         .selectExpr(
             *TEAM_SEASON,

@@ -75,6 +75,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return HotKeys(is_hot, slice_no, many_copies=len(set(cuts)) < len(cuts))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join between tables that both grow, so that neither is broadcast.
+
+    Spark judges a table by its compressed files, and a few megabytes of those can become hundreds
+    in a hash table that the driver builds and every task holds. A sort-merge join spills instead.
+    """
+    return rows.hint("merge")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
     """Inner join that deals a hot key's rows over all partitions by their ``spread_by`` value.
 
