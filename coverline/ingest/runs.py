@@ -12,8 +12,8 @@ from coverline.ingest import odds, stats
 from coverline.ingest.quarantine import quarantine_of, set_aside
 from coverline.operators.constraints import accepted
 from coverline.operators.merge import change_summary
-from coverline.scratch import cached
-from coverline.session import run_together
+from coverline.scratch import cached, staged
+from coverline.session import run_together, task_count
 from coverline.sources.bodies import once_each
 from coverline.sources.schemas import BOOK_PAYLOADS, MERGED_TABLES, SLUG_FIXES, STATS_PAYLOADS
 from coverline.sources.warehouse import Warehouse
@@ -39,7 +39,8 @@ def ingest_responses(
     responses: DataFrame, warehouse: Warehouse, settings: BookSettings = DEFAULTS
 ) -> None:
     """Merge both sources' responses, as ``read_response_files`` gives them, into all tables."""
-    with cached(responses) as read_once:
+    # Spark's own reader would start a task for every few dozen files.
+    with staged(responses.coalesce(task_count(warehouse.spark))) as read_once:
         book, league = read_once.where("feed IS NULL"), read_once.where("feed IS NOT NULL")
         _ingest_both(book, league, warehouse, settings)
 

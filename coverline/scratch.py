@@ -7,6 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverline.sources.files import temporary_folder
+
+# A row group is the least that one task can be given to read.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, which every machine of the cluster can reach.
@@ -46,6 +51,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet for the length of a block. They cannot be read after it.
+
+    A cache keeps the partitions that made it, however many or swollen they are, and each reader
+    fetches all their columns. Files are compressed, read by column and divided anew by size.
+    """
+    spark = rows.sparkSession
+    with temporary_folder(spark, shared_folder(spark)) as path:
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, mode="append")
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed."""

@@ -33,6 +33,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or its cores if those are more."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply some settings for the length of a block."""

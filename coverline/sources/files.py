@@ -1,5 +1,9 @@
 """Small requests to whichever Hadoop file system a path belongs to."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +18,10 @@ class Location:
         """Whether anything is there."""
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, which names the file system even if the path did not."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def children(self) -> list[str]:
         """The names directly inside a folder; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
@@ -39,3 +47,15 @@ class Location:
         """Give a folder a new name. A folder that is already there keeps its own files."""
         self._system.mkdirs(target._path.getParent())
         self._system.rename(self._path, target._path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove just that one after the block."""
+    path = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
+    made = Location(spark, path)
+    made._system.mkdirs(made._path)
+    try:
+        yield path
+    finally:
+        made._system.delete(made._path, True)

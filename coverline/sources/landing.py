@@ -1,16 +1,18 @@
 """Raw responses as files: an archive in folders by feed and day, and one file per response."""
 
+import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverline.session import default_settings, shuffle_partitions
+from coverline.scratch import materialize
+from coverline.session import default_settings, shuffle_partitions, task_count
 from coverline.sources.files import Location
 from coverline.sources.schemas import STATS_PAYLOADS
 
@@ -25,6 +27,9 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStrin
 _FILE_NAME = r"^(\d{8}T\d{6}\.\d{6})_(-?\d+)_([\d-]*)_([\d-]*)_(sportsbook|league-.*)\.json"
 # Spark's readers skip files of no length, so an empty response gets a companion with this suffix.
 _EMPTY_MARK = ".empty"
+_SAVED_NAME = re.compile(f"{_FILE_NAME}({re.escape(_EMPTY_MARK)})?", re.ASCII)
+_ORIGIN = ["_metadata.file_path", "_metadata.file_name", "_metadata.file_modification_time"]
+_BATCH_BYTES = 4 * 2**20
 
 
 def archive_payloads(payloads: DataFrame, folder: str) -> None:
@@ -66,13 +71,16 @@ def write_response_files(payloads: DataFrame, folder: str) -> None:
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(folder)
+        days = set()
         for batch in batches:
             for number, feed, time, first, last, body in zip(*batch.to_pydict().values()):
                 escaped = quote(feed or "", safe="").replace("~", "%7E").replace("%", "~")
                 source = "sportsbook" if feed is None else f"league-{escaped}"
                 name = f"{time:%Y%m%dT%H%M%S.%f}_{number}_{first or ''}_{last or ''}_{source}.json"
                 day = f"{root}/{time.date()}"
-                system.create_dir(day)
+                if day not in days:
+                    system.create_dir(day)
+                    days.add(day)
                 contents = {name: body} if body else {name: "", name + _EMPTY_MARK: "\n"}
                 for file, content in contents.items():
                     draft = f"{day}/.{uuid4().hex}"
@@ -94,9 +102,16 @@ def read_response_files(spark: SparkSession, folder: str, feed: str | None = Non
     Files are described by the names that ``write_response_files`` gives. Any other file is of the
     league's ``feed``, or without one of the sportsbook; its modification time stands for the fetch
     time, and with its path gives the id. The sportsbook's responses have a null ``feed``.
+
+    A folder as ``write_response_files`` leaves it is listed and read by the executors, and the
+    driver sees only its days. Any other goes to Spark's reader, which knows compressed files and
+    all of Hadoop's file systems, but keeps the list of files on the driver.
     """
+    if (paths := _saved_paths(spark, folder)) is not None:
+        return _described(_read_saved(paths, Location(spark, folder).uri()), feed)
     with _few_listing_tasks(spark):
-        return _described(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), feed)
+        files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _described(files.select("value", *_ORIGIN), feed)
 
 
 def watch_response_files(
@@ -105,11 +120,68 @@ def watch_response_files(
     """``read_response_files`` as a stream. No file is too old to be picked up."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = spark.readStream.options(maxFileAge="36500d", **limit)
-    return _described(reader.text(folder, wholetext=True, recursiveFileLookup=True), feed)
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _described(files.select("value", *_ORIGIN), feed)
+
+
+def _saved_paths(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The ``file_path`` and ``file_name`` of each saved response, if the folder has only those."""
+
+    def entries(system: FileSystem, path: str) -> list[FileInfo]:
+        found = system.get_file_info(FileSelector(path))
+        return [entry for entry in found if not entry.base_name.startswith(".")]
+
+    def is_saved(file: FileInfo) -> bool:
+        named = file.is_file and _SAVED_NAME.fullmatch(file.base_name)
+        return bool(named) and -(2**63) <= int(named[2]) < 2**63
+
+    def list_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(uri)
+        for day in (day for batch in batches for day in batch["day"].to_pylist()):
+            if files := [entry for entry in entries(system, day) if entry.size != 0]:
+                columns = zip(*((file.path, file.base_name, is_saved(file)) for file in files))
+                yield pa.record_batch(list(columns), names=["file_path", "file_name", "saved"])
+
+    uri = Location(spark, folder).uri()
+    try:
+        days = entries(*FileSystem.from_uri(uri))
+    except (pa.ArrowException, OSError):
+        return None
+    if not days or any(day.type != FileType.Directory for day in days):
+        return None
+    listed = materialize(
+        spark.createDataFrame(pa.table({"day": [day.path for day in days]}))
+        .repartition(min(len(days), task_count(spark)))
+        .mapInArrow(list_days, "file_path string, file_name string, saved boolean")
+    )
+    return listed.drop("saved") if listed.where("NOT saved").isEmpty() else None
+
+
+def _read_saved(paths: DataFrame, uri: str) -> DataFrame:
+    """Add each file's content as ``value``. A task holds only a few megabytes of it at a time."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = FileSystem.from_uri(uri)
+        for batch in batches:
+            bodies, size = [], 0
+            for end, path in enumerate(batch["file_path"].to_pylist(), 1):
+                with system.open_input_file(path) as file:
+                    bodies.append(file.read())
+                size += len(bodies[-1])
+                if size >= _BATCH_BYTES or end == len(batch):
+                    yield batch[end - len(bodies) : end].append_column("value", pa.array(bodies))
+                    bodies, size = [], 0
+
+    return (
+        paths.repartitionByRange(task_count(paths.sparkSession), "file_path")
+        .mapInArrow(read, "file_path string, file_name string, value binary")
+        .withColumn("value", F.col("value").cast("string"))
+        .withColumn("file_modification_time", F.lit(None).cast("timestamp"))
+    )
 
 
 def _described(files: DataFrame, feed: str | None) -> DataFrame:
-    name, modified = F.col("_metadata.file_name"), "_metadata.file_modification_time"
+    name, modified = F.col("file_name"), "file_modification_time"
 
     def part(number: int) -> Column:
         return F.nullif(F.regexp_extract(name, _FILE_NAME, number), F.lit(""))
@@ -119,7 +191,7 @@ def _described(files: DataFrame, feed: str | None) -> DataFrame:
     league_feed = F.url_decode(F.translate(F.regexp_replace(part(5), "^league-", ""), "~", "%"))
     source = F.when(part(5).isNull(), feed).when(part(5) != "sportsbook", league_feed)
     return files.select(
-        F.coalesce(part(2).try_cast("bigint"), F.xxhash64("_metadata.file_path", modified)),
+        F.coalesce(part(2).try_cast("bigint"), F.xxhash64("file_path", modified)),
         source,
         F.coalesce(named_time, F.expr(file_time)),
         part(3).try_cast("date"),

@@ -1,10 +1,15 @@
 """What one machine or task holds must not grow with the tables."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from coverline.analytics.views import Views
 from coverline.plans import players
+from coverline.scratch import staged
 from tests import building as b
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -32,3 +37,13 @@ def test_teammates_are_paired_without_a_broadcast(league, plan_of):
     views = league.run(Views.of)
     for step in (views.graded, views.roster, league.run(players.teammate_pair_beat_rate)):
         assert "Broadcast" not in plan_of(step)
+
+
+def test_staged_rows_remove_only_their_own_files_even_after_a_failure(spark):
+    with staged(spark.range(2)) as kept:
+        with pytest.raises(OSError, match="stopped"), staged(spark.range(3)) as dropped:
+            own_folder = Path(urlparse(dropped.inputFiles()[0]).path).parent
+            assert own_folder.exists()
+            raise OSError("stopped")
+        assert not own_folder.exists()
+        assert rows_of(kept) == [(0,), (1,)]

@@ -1,5 +1,6 @@
 """Responses survive the trip through files."""
 
+import gzip
 import os
 from datetime import UTC, date
 
@@ -50,3 +51,25 @@ def test_loose_response_files_can_be_decoded(spark, tmp_path):
 
     events = upcoming_events(parse_snapshots(read_response_files(spark, str(tmp_path))))
     assert rows_of(events, "event_id", "fetched_at") == [(7, b.at(1))]
+
+
+def test_many_saved_responses_are_read_in_few_tasks(spark, folder, tmp_path):
+    # The bodies are made up. The long ones fill more than one batch of a task.
+    bodies = ["ñ" * 3_000_000 if n % 500 == 3 else str(n) for n in range(2000)]
+    rows = folder.rows("stats_payloads", [b.payload(n, body) for n, body in enumerate(bodies)])
+    landing.write_response_files(rows, str(tmp_path / "raw"))
+    (tmp_path / "raw" / "2023-01-04" / ".draft").write_text("unfinished")
+
+    found = read_response_files(spark, str(tmp_path / "raw"))
+    assert found.rdd.getNumPartitions() <= max(8, spark.sparkContext.defaultParallelism)
+    assert not [path for path in found.inputFiles() if path.endswith(".json")]
+    assert rows_of(found) == rows_of(rows)
+
+
+def test_a_loose_file_among_saved_responses_is_read_too(spark, folder, tmp_path):
+    raw = tmp_path / "raw"
+    landing.write_response_files(folder.rows("stats_payloads", [b.payload(1, "saved")]), str(raw))
+    (raw / "2023-01-04" / "loose.json.gz").write_bytes(gzip.compress(b"loose"))
+
+    found = read_response_files(spark, str(raw), "scoreboard")
+    assert rows_of(found, "feed", "body") == [(None, "saved"), ("scoreboard", "loose")]
