@@ -100,7 +100,8 @@ def beat_rate_by_rest(graded: DataFrame, games: DataFrame, full_rest_days: int =
         .where("last_played IS NOT NULL")
         .selectExpr(*TEAM_GAME, f"{rest} AS rest_days")
     )
-    return graded.join(rested, TEAM_GAME).groupBy("team_type", "rest_days").agg(*beat_record())
+    with_rest = graded.join(shuffled(rested), TEAM_GAME)
+    return with_rest.groupBy("team_type", "rest_days").agg(*beat_record())
 
 
 def rolling_team_form(graded: DataFrame, games: DataFrame, recent: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from coverline.analytics.views import Views
-from coverline.plans import players
+from coverline.plans import players, teams
 from coverline.scratch import staged
 from tests import building as b
 from tests.comparing import rows_of
@@ -47,3 +47,7 @@ def test_staged_rows_remove_only_their_own_files_even_after_a_failure(spark):
             raise OSError("stopped")
         assert not own_folder.exists()
         assert rows_of(kept) == [(0,), (1,)]
+
+
+def test_days_of_rest_are_joined_without_a_broadcast(league, plan_of):
+    assert "Broadcast" not in plan_of(league.run(teams.beat_rate_by_rest))
