@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from coverline.functions.columns import count_leading
 from coverline.operators import merge
 from coverline.operators.spec import TableSpec
-from coverline.scratch import cached
+from coverline.scratch import staged
 from coverline.sources.files import Location
 
 FILE_ROWS = 2_000_000
@@ -107,7 +107,7 @@ class Warehouse:
             version = self._latest(spec.name)
             batch = merge.batch_state(rows, spec, version.number + 1)
             if version.number:
-                with cached(batch):
+                with staged(batch) as batch:
                     touched = _files_for(batch, spec, version.files)
                     if not touched and (version.files or batch.isEmpty()):
                         return

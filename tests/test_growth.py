@@ -6,8 +6,10 @@ from urllib.parse import urlparse
 import pytest
 
 from coverline.analytics.views import Views
+from coverline.ingest.odds import apply_odds_updates
 from coverline.plans import players, teams
 from coverline.scratch import staged
+from coverline.sources.schemas import TEAM_ODDS
 from tests import building as b
 from tests.comparing import rows_of
 
@@ -24,6 +26,15 @@ def league(folder):
     )
 
 
+@pytest.fixture
+def no_cache(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A cached partition grows with all that its task produced.")
+
+    for method in ("cache", "persist"):
+        monkeypatch.setattr(type(spark.range(0)), method, refuse)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):
@@ -51,3 +62,10 @@ def test_staged_rows_remove_only_their_own_files_even_after_a_failure(spark):
 
 def test_days_of_rest_are_joined_without_a_broadcast(league, plan_of):
     assert "Broadcast" not in plan_of(league.run(teams.beat_rate_by_rest))
+
+
+def test_later_batches_of_updates_merge_without_a_cache(folder, no_cache):
+    warehouse = folder.warehouse()
+    for updates in ([b.update(0, 0, total=200)], [b.update(n, n, spread=n) for n in range(1, 500)]):
+        apply_odds_updates(folder.rows("odds_updates", updates), warehouse)
+    assert rows_of(warehouse.read(TEAM_ODDS)) == [(1, "Home", None, None, 499, 200)]
