@@ -213,7 +213,7 @@ def _stint_ends(appeared: DataFrame, flagged: DataFrame, flags: list[str]) -> Da
 
     ``own_<flag>`` sums a fixture's flag over the player's appearances before that game.
     """
-    played = appeared.join(flagged.select(*TEAM_GAME, *flags), TEAM_GAME, "left")
+    played = appeared.join(shuffled(flagged.select(*TEAM_GAME, *flags)), TEAM_GAME, "left")
     steps = player_timeline(appeared).annotate(
         played.select(*MEMBERSHIP, *GAME_ORDER, *flags).fillna(0, flags),
         previous={"last_team_id": "team_id"},

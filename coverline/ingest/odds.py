@@ -11,7 +11,7 @@ from coverline.ingest.quarantine import as_rejects, record_of, rejects_of, set_a
 from coverline.operators.constraints import accepted, check
 from coverline.operators.merge import SEQ, sequence
 from coverline.operators.spec import TableSpec
-from coverline.scratch import cached
+from coverline.scratch import staged
 from coverline.session import run_together
 from coverline.sources.schemas import (
     BOOK_EVENTS,
@@ -50,7 +50,7 @@ def merge_snapshots(
 
     Only upcoming games are read, so the stored odds stop at a game's last pre-game line.
     """
-    with cached(sportsbook.parse_snapshots(payloads, settings)) as snapshots:
+    with staged(sportsbook.parse_snapshots(payloads, settings)) as snapshots:
         steps = [partial(set_aside, snapshots, BOOK_PAYLOADS, warehouse)]
         if TEAM_ODDS in tables:
             steps.append(partial(_merge_odds, snapshots, warehouse))

@@ -15,7 +15,7 @@ from coverline.functions.dates import bound_or_day_before
 from coverline.ingest.quarantine import as_rejects, record_of, rejects_of, set_aside
 from coverline.operators.constraints import accepted, check
 from coverline.operators.merge import SEQ, sequence
-from coverline.scratch import cached
+from coverline.scratch import cached, staged
 from coverline.session import run_together
 from coverline.sources.schemas import LEAGUE_GAMES, STATS_PAYLOADS
 from coverline.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ _REJECTS = rejects_of(STATS_PAYLOADS)
 
 def ingest_stats(payloads: DataFrame, warehouse: Warehouse) -> None:
     """The league run: merge all five feeds into their three tables, parsing each body once."""
-    with cached(league.parse_responses(payloads)) as responses:
+    with staged(league.parse_responses(payloads)) as responses:
         merge_responses(responses, warehouse)
 
 
@@ -68,7 +68,7 @@ def merge_responses(
         for kind in kinds:
             checked = league.checked_log_rows(responses, kind.feeds)
             of_rejects = {c: F.expr(f"if(valid, NULL, {c})") for c in ("cells", "violations")}
-            rows = held.enter_context(cached(checked.withColumns(of_rejects)))
+            rows = held.enter_context(staged(checked.withColumns(of_rejects)))
             steps.append(partial(_merge_logs, accepted(rows), kind, warehouse, only_games))
             rejects.append(log_rejects(rows))
         steps.append(partial(warehouse.upsert, _REJECTS, reduce(DataFrame.unionByName, rejects)))

@@ -1,5 +1,6 @@
 """What one machine or task holds must not grow with the tables."""
 
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -7,7 +8,7 @@ import pytest
 
 from coverline.analytics.views import Views
 from coverline.ingest.odds import apply_odds_updates
-from coverline.plans import players, teams
+from coverline.plans import loads, players, teams
 from coverline.scratch import staged
 from coverline.sources.schemas import TEAM_ODDS
 from tests import building as b
@@ -35,6 +36,21 @@ def no_cache(spark, monkeypatch):
         monkeypatch.setattr(type(spark.range(0)), method, refuse)
 
 
+@pytest.fixture
+def landed(folder, no_cache):
+    """One game's responses, in a session that refuses to cache them or anything else."""
+    logs = {
+        "team": [b.team_log(1, 1, 110), b.team_log(1, 2)],
+        "player": [b.player_log(1, 1, 7), b.player_log(1, 2, 8)],
+    }
+    halves = enumerate(product(logs, ["base", "advanced"]), 2)
+    responses = [b.log_response(n, f"{kind}_{half}", *logs[kind]) for n, (kind, half) in halves]
+    return folder.put(
+        book_payloads=[b.snapshot(1, [b.listing(1)], [[b.spread_offer(1, -1.5)]])],
+        stats_payloads=[b.scoreboard(1, b.announced("0001")), *responses],
+    )
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows):
@@ -69,3 +85,8 @@ def test_later_batches_of_updates_merge_without_a_cache(folder, no_cache):
     for updates in ([b.update(0, 0, total=200)], [b.update(n, n, spread=n) for n in range(1, 500)]):
         apply_odds_updates(folder.rows("odds_updates", updates), warehouse)
     assert rows_of(warehouse.read(TEAM_ODDS)) == [(1, "Home", None, None, 499, 200)]
+
+
+def test_feeds_become_beat_rates_without_a_cache(landed):
+    report = landed.run(loads.feeds_to_beat_rates)
+    assert rows_of(report, "player_id", "covers_with", "losses_with") == [(7, 1, 0), (8, 0, 1)]
