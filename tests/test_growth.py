@@ -90,3 +90,13 @@ def test_later_batches_of_updates_merge_without_a_cache(folder, no_cache):
 def test_feeds_become_beat_rates_without_a_cache(landed):
     report = landed.run(loads.feeds_to_beat_rates)
     assert rows_of(report, "player_id", "covers_with", "losses_with") == [(7, 1, 0), (8, 0, 1)]
+
+
+def test_both_feeds_load_without_a_cache(landed):
+    assert rows_of(landed.run(loads.ingest_all_feeds), "table_name", "inserted") == [
+        ("book_events", 1),
+        ("league_games", 1),
+        ("player_game_logs", 2),
+        ("team_game_logs", 2),
+        ("team_odds", 2),
+    ]
