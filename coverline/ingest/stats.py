@@ -32,7 +32,7 @@ def ingest_stats(payloads: DataFrame, warehouse: Warehouse) -> None:
 def ingest_schedule(payloads: DataFrame, warehouse: Warehouse) -> None:
     """Merge only the scoreboards. A game that moves keeps its one row, at the new time."""
     scoreboards = league.of_feeds(payloads, league.SCOREBOARD)
-    with cached(league.parse_responses(scoreboards)) as responses:
+    with staged(league.parse_responses(scoreboards)) as responses:
         merge_responses(responses, warehouse, kinds=())
 
 

@@ -100,3 +100,9 @@ def test_both_feeds_load_without_a_cache(landed):
         ("team_game_logs", 2),
         ("team_odds", 2),
     ]
+
+
+def test_league_responses_load_without_a_cache(landed):
+    totals = landed.run(loads.ingest_stats)
+    assert rows_of(totals, "game_id", "team_pts", "player_pts") == [("0001", 210, 20)]
+    assert rows_of(landed.run(loads.ingest_schedule), "game_et") == [(b.TIP_OFF,)]
