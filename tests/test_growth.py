@@ -106,3 +106,7 @@ def test_league_responses_load_without_a_cache(landed):
     totals = landed.run(loads.ingest_stats)
     assert rows_of(totals, "game_id", "team_pts", "player_pts") == [("0001", 210, 20)]
     assert rows_of(landed.run(loads.ingest_schedule), "game_et") == [(b.TIP_OFF,)]
+
+
+def test_flat_stakes_are_settled_without_a_broadcast(league, plan_of):
+    assert "Broadcast" not in plan_of(league.run(teams.flat_stake_returns))
