@@ -8,6 +8,7 @@ from coverline.analytics.rosters import roster_counts
 from coverline.analytics.schedule import TEAM_GAME, TEAM_SEASON
 from coverline.functions.betting import beat_record, share_won
 from coverline.functions.probability import hypergeometric_cdf
+from coverline.operators.skew import shuffled
 
 # Teams that miss this many regulars or more are reported together.
 MANY_REGULARS_OUT = 3
@@ -85,7 +86,8 @@ def line_move_by_absences(graded: DataFrame, shortfall: DataFrame, lines: DataFr
 def team_game_facts(sides: DataFrame, shortfall: DataFrame) -> DataFrame:
     """One wide row per team and game with its odds, score, grade and absences."""
     absences = shortfall.select(*TEAM_GAME, "absent_players", "absent_regulars")
-    return sides.drop("game_et", "margin", "cover_margin").join(absences, TEAM_GAME, "left")
+    facts = sides.drop("game_et", "margin", "cover_margin")
+    return facts.join(shuffled(absences), TEAM_GAME, "left")
 
 
 def _regulars_out() -> Column:

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from coverline.analytics.absences import team_game_facts
 from coverline.analytics.views import Views
 from coverline.ingest.odds import apply_odds_updates
 from coverline.plans import loads, players, teams
@@ -110,3 +111,10 @@ def test_league_responses_load_without_a_cache(landed):
 
 def test_flat_stakes_are_settled_without_a_broadcast(league, plan_of):
     assert "Broadcast" not in plan_of(league.run(teams.flat_stake_returns))
+
+
+def test_game_facts_are_gathered_without_a_broadcast(league, plan_of):
+    views = league.run(Views.of)
+    facts = team_game_facts(views.sides, views.shortfall)
+    assert {row.team_id: row.absent_players for row in facts.collect()} == {1: 0, 2: None}
+    assert "Broadcast" not in plan_of(facts)
