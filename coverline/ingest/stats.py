@@ -15,7 +15,7 @@ from coverline.functions.dates import bound_or_day_before
 from coverline.ingest.quarantine import as_rejects, record_of, rejects_of, set_aside
 from coverline.operators.constraints import accepted, check
 from coverline.operators.merge import SEQ, sequence
-from coverline.scratch import cached, staged
+from coverline.scratch import staged
 from coverline.session import run_together
 from coverline.sources.schemas import LEAGUE_GAMES, STATS_PAYLOADS
 from coverline.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def ingest_logs(
 ) -> None:
     """Merge only team logs, player logs or both, optionally just those of ``only_games``."""
     logs = league.of_feeds(payloads, *(feed.name for kind in kinds for feed in kind.feeds))
-    with cached(league.parse_responses(logs)) as responses:
+    with staged(league.parse_responses(logs)) as responses:
         merge_responses(responses, warehouse, schedule=False, kinds=kinds, only_games=only_games)
 
 

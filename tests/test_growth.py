@@ -118,3 +118,9 @@ def test_game_facts_are_gathered_without_a_broadcast(league, plan_of):
     facts = team_game_facts(views.sides, views.shortfall)
     assert {row.team_id: row.absent_players for row in facts.collect()} == {1: 0, 2: None}
     assert "Broadcast" not in plan_of(facts)
+
+
+def test_a_backfill_runs_without_a_cache(landed):
+    day = b.TIP_OFF.date()
+    counts = landed.run(loads.backfill_game_logs, first_day=day, last_day=day)
+    assert rows_of(counts, "game_id", "team_rows_after", "player_rows_after") == [("0001", 2, 2)]
