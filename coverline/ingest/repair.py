@@ -10,7 +10,7 @@ from coverline.analytics.schedule import dated_games
 from coverline.feeds import box_scores, league
 from coverline.ingest.stats import ingest_schedule, merge_responses
 from coverline.operators.spec import TableSpec
-from coverline.scratch import cached, materialize
+from coverline.scratch import materialize, staged
 from coverline.sources.schemas import LEAGUE_GAMES
 from coverline.sources.warehouse import Warehouse
 
@@ -43,7 +43,7 @@ def repair_logs(payloads: DataFrame, warehouse: Warehouse, run_date: date) -> Da
     days = warehouse.read(_PLANNED_DAYS).where(F.col("run_date") == run_date)
 
     logs = league.of_feeds(payloads, *league.LOG_FEED_NAMES)
-    with cached(league.parse_responses(logs)) as responses:
+    with staged(league.parse_responses(logs)) as responses:
         only_games = played.join(days, "game_date", "left_semi")
         merge_responses(responses, warehouse, schedule=False, only_games=only_games)
         report = warehouse.publish(REPAIR_REPORT, _explained(coverage(short), responses))

@@ -124,3 +124,8 @@ def test_a_backfill_runs_without_a_cache(landed):
     day = b.TIP_OFF.date()
     counts = landed.run(loads.backfill_game_logs, first_day=day, last_day=day)
     assert rows_of(counts, "game_id", "team_rows_after", "player_rows_after") == [("0001", 2, 2)]
+
+
+def test_a_repair_runs_without_a_cache(landed):
+    report = landed.run(loads.repair_missing_logs)
+    assert rows_of(report, "game_id", "status") == [("0001", "repaired")]
