@@ -127,40 +127,25 @@ def log_rows(
     does not parse, or that the row's feed does not require, is null. ``ragged`` marks a row whose
     ``cells`` do not line up with the headers; its columns mean nothing.
     """
-    senders = {name: [repr(feed.name) for feed in feeds if name in feed.types] for name in columns}
-    positions = {
-        name: f"""if(feed IN ({", ".join(sent_by)}),
-                     int(array_position(headers, '{_header(name)}')) - 1, NULL) AS {name}_at"""
-        for name, sent_by in senders.items()
-        if sent_by
-    }
-    typed = ", ".join(
-        f"{parse_sql(f'get(cells, {name}_at)', CELL_TYPES[name])} AS {name}" for name in positions
-    )
-    # Typing rows before they are exploded keeps later filters from repeating the casts.
-    rows = f"""inline(transform(row_set, (cells, row_pos) -> struct(
-        payload_id, row_pos AS row_pos, feed, fetched_at, {typed},
-        array_size(cells) IS DISTINCT FROM array_size(headers) AS ragged, cells AS cells)))"""
-    return (
-        of_feeds(responses, *(feed.name for feed in feeds))
-        .where("reason IS NULL")
-        .selectExpr("*", *positions.values())
-        .selectExpr(rows)
-    )
+    usable = of_feeds(responses, *(feed.name for feed in feeds)).where("reason IS NULL")
+    return _typed_rows(usable, feeds, columns)
 
 
 def checked_log_rows(responses: DataFrame, feeds: Sequence[TableSpec] = LOG_FEEDS) -> DataFrame:
     """``log_rows``, each checked against what its own feed requires."""
+    return _checked(log_rows(responses, feeds), feeds)
 
-    def by_feed(if_ragged: str, rule: Callable[[TableSpec], Column]) -> Column:
-        result = F.when(F.col("ragged"), F.expr(if_ragged))
-        for feed in feeds:
-            result = result.when(F.expr(f"feed = '{feed.name}'"), rule(feed))
-        return result
 
-    ragged = "array(struct('*' AS column_name, 'ragged' AS violation))"
-    checks = {"valid": by_feed("false", is_valid), "violations": by_feed(ragged, violations)}
-    return log_rows(responses, feeds).withColumns(checks).drop("ragged")
+def unpack_logs(responses: DataFrame, feeds: Sequence[TableSpec] = LOG_FEEDS) -> DataFrame:
+    """``checked_log_rows`` and the unusable responses of those feeds, from one pass over both.
+
+    An unusable response stays one row, with its ``reason`` and ``body``. Only rejects keep their
+    ``cells``, which are costly to store.
+    """
+    usable_rows = F.expr("if(reason IS NULL, row_set, NULL)")
+    logs = of_feeds(responses, *(feed.name for feed in feeds)).withColumn("row_set", usable_rows)
+    rows = _checked(_typed_rows(logs, feeds, CELL_TYPES, "reason", "body"), feeds)
+    return rows.withColumn("cells", F.expr("if(valid, NULL, cells)"))
 
 
 def header_catalogue(responses: DataFrame) -> DataFrame:
@@ -199,6 +184,42 @@ def request_windows(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _typed_rows(
+    responses: DataFrame, feeds: Sequence[TableSpec], columns: Iterable[str], *carried: str
+) -> DataFrame:
+    senders = {name: [repr(feed.name) for feed in feeds if name in feed.types] for name in columns}
+    positions = {
+        name: f"""if(feed IN ({", ".join(sent_by)}),
+                     int(array_position(headers, '{_header(name)}')) - 1, NULL) AS {name}_at"""
+        for name, sent_by in senders.items()
+        if sent_by
+    }
+    typed = [f"{parse_sql(f'get(cells, {c}_at)', CELL_TYPES[c])} AS {c}" for c in positions]
+    ragged = "array_size(cells) IS DISTINCT FROM width AS ragged"
+    # The generator keeps later filters from repeating the casts. Unlike a lambda, it is compiled.
+    row = f"inline(array(struct({', '.join([*typed, ragged])})))"
+    return (
+        responses.selectExpr("*", "array_size(headers) AS width", *positions.values())
+        .selectExpr("*", "posexplode_outer(row_set) AS (row_pos, cells)")
+        .selectExpr("payload_id", "row_pos", "feed", "fetched_at", row, "cells", *carried)
+    )
+
+
+def _checked(rows: DataFrame, feeds: Sequence[TableSpec]) -> DataFrame:
+    def by_feed(if_ragged: str, rule: Callable[[TableSpec], Column]) -> Column:
+        result = F.when(F.col("ragged"), F.expr(if_ragged))
+        for feed in feeds:
+            result = result.when(F.expr(f"feed = '{feed.name}'"), rule(feed))
+        return result
+
+    ragged = "array(struct('*' AS column_name, 'ragged' AS violation))"
+    return (
+        rows.withColumn("valid", by_feed("false", is_valid))
+        .withColumn("violations", F.when(~F.col("valid"), by_feed(ragged, violations)))
+        .drop("ragged")
+    )
+
+
 def _header(column: str) -> str:
     return "MIN" if column == "mins" else column.upper()
 

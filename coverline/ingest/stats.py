@@ -18,22 +18,20 @@ from coverline.operators.merge import SEQ, sequence
 from coverline.scratch import staged
 from coverline.session import run_together
 from coverline.sources.schemas import LEAGUE_GAMES, STATS_PAYLOADS
-from coverline.sources.warehouse import Warehouse
+from coverline.sources.warehouse import Rereadable, Warehouse
 
 _REJECTS = rejects_of(STATS_PAYLOADS)
 
 
 def ingest_stats(payloads: DataFrame, warehouse: Warehouse) -> None:
     """The league run: merge all five feeds into their three tables, parsing each body once."""
-    with staged(league.parse_responses(payloads)) as responses:
-        merge_responses(responses, warehouse)
+    merge_responses(league.parse_responses(payloads), warehouse)
 
 
 def ingest_schedule(payloads: DataFrame, warehouse: Warehouse) -> None:
     """Merge only the scoreboards. A game that moves keeps its one row, at the new time."""
     scoreboards = league.of_feeds(payloads, league.SCOREBOARD)
-    with staged(league.parse_responses(scoreboards)) as responses:
-        merge_responses(responses, warehouse, kinds=())
+    merge_responses(league.parse_responses(scoreboards), warehouse, kinds=())
 
 
 def ingest_logs(
@@ -44,8 +42,8 @@ def ingest_logs(
 ) -> None:
     """Merge only team logs, player logs or both, optionally just those of ``only_games``."""
     logs = league.of_feeds(payloads, *(feed.name for kind in kinds for feed in kind.feeds))
-    with staged(league.parse_responses(logs)) as responses:
-        merge_responses(responses, warehouse, schedule=False, kinds=kinds, only_games=only_games)
+    responses = league.parse_responses(logs)
+    merge_responses(responses, warehouse, schedule=False, kinds=kinds, only_games=only_games)
 
 
 def merge_responses(
@@ -57,20 +55,24 @@ def merge_responses(
 ) -> None:
     """Merge parsed responses into the schedule, the log tables or both, and set aside the rest.
 
-    Each log row is decoded and checked once. A table that gets no row is not written again.
+    Each response is parsed once, and its log rows are decoded and checked in the same pass. A
+    table that gets no row is not written again.
     """
-    steps, rejects = [partial(set_aside, responses, STATS_PAYLOADS, warehouse)], []
-    if schedule:
-        games = checked_games(responses)
-        steps.append(partial(_merge_schedule, games, warehouse))
-        rejects.append(game_rejects(games))
+    is_log = F.col("feed").isin([feed.name for kind in kinds for feed in kind.feeds])
     with ExitStack() as held:
+        others = held.enter_context(staged(responses.where(~is_log.eqNullSafe(True))))
+        judged, steps, rejects = others, [], []
+        if schedule:
+            games = checked_games(others)
+            steps.append(partial(_merge_schedule, games, warehouse))
+            rejects.append(game_rejects(games))
         for kind in kinds:
-            checked = league.checked_log_rows(responses, kind.feeds)
-            of_rejects = {c: F.expr(f"if(valid, NULL, {c})") for c in ("cells", "violations")}
-            rows = held.enter_context(staged(checked.withColumns(of_rejects)))
+            unpacked = held.enter_context(staged(league.unpack_logs(responses, kind.feeds)))
+            judged = judged.unionByName(unpacked, allowMissingColumns=True)
+            rows = unpacked.where("reason IS NULL")
             steps.append(partial(_merge_logs, accepted(rows), kind, warehouse, only_games))
             rejects.append(log_rejects(rows))
+        steps.append(partial(set_aside, judged, STATS_PAYLOADS, warehouse))
         steps.append(partial(warehouse.upsert, _REJECTS, reduce(DataFrame.unionByName, rejects)))
         run_together(warehouse.spark, *steps)
 
@@ -113,7 +115,7 @@ def log_rejects(checked: DataFrame) -> DataFrame:
 
 def _merge_schedule(checked: DataFrame, warehouse: Warehouse) -> None:
     order = sequence("fetched_at", "payload_id", "game_pos")
-    warehouse.upsert(LEAGUE_GAMES, accepted(checked).withColumn(SEQ, order))
+    warehouse.upsert(LEAGUE_GAMES, Rereadable(accepted(checked).withColumn(SEQ, order)))
 
 
 def _merge_logs(
@@ -122,6 +124,6 @@ def _merge_logs(
     """Store the new halves, then load those keys that have both by now, from this run or others."""
     if only_games is not None:
         rows = rows.join(only_games, "game_id", "left_semi")
-    warehouse.upsert(kind.halves, box_scores.as_halves(rows, kind))
+    warehouse.upsert(kind.halves, Rereadable(box_scores.as_halves(rows, kind)))
     halves = warehouse.lookup(kind.halves, rows.select("game_id"))
-    warehouse.upsert(kind.table, box_scores.paired(halves, kind))
+    warehouse.upsert(kind.table, Rereadable(box_scores.paired(halves, kind)))

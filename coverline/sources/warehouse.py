@@ -11,6 +11,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,12 @@ class WriteConflict(RuntimeError):
     """Other writers got ahead of this one every time it tried. Nothing of its batch was stored."""
 
 
+class Rereadable(NamedTuple):
+    """Rows that are cheap to read again and come out the same, so an upsert need not copy them."""
+
+    rows: DataFrame
+
+
 class _File(NamedTuple):
     """The least and greatest value of the first key column, and the path below the table."""
 
@@ -95,19 +102,21 @@ class Warehouse:
             state = self._initial_state(spec)
         return state.join(wanted.distinct(), wanted.columns, "left_semi")
 
-    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
+    def upsert(self, spec: TableSpec, rows: DataFrame | Rereadable) -> None:
         """Merge rows, whose keys must not be null, into a table in the order of their ``seq``.
 
         Where that is equal, the later call wins. So a replay after a correction, such as a new slug
         fix, replaces what the same input gave before. Rows without a ``seq`` replace the stored
         ones and take over their place in time, so that newer input still applies.
         """
+        rereadable = isinstance(rows, Rereadable)
+        rows, hold = (rows.rows, nullcontext) if rereadable else (rows, staged)
         fold = merge.fold if merge.SEQ in rows.columns else merge.settle
         for _ in range(_ATTEMPTS):
             version = self._latest(spec.name)
             batch = merge.batch_state(rows, spec, version.number + 1)
             if version.number:
-                with staged(batch) as batch:
+                with hold(batch) as batch:
                     touched = _files_for(batch, spec, version.files)
                     if not touched and (version.files or batch.isEmpty()):
                         return
@@ -115,8 +124,10 @@ class Warehouse:
                     merged = fold(self._scan(spec, touched).unionByName(batch), spec)
                     written = self._write(spec, merged, kept)
             else:
-                merged = fold(self._initial_state(spec).unionByName(batch), spec)
-                kept, written = [], self._write(spec, merged)
+                stored = self._initial_state(spec)
+                apart = self._uncontested(spec, stored, batch) if rereadable else F.lit(False)
+                merged = fold(stored.where(~apart).unionByName(batch), spec)
+                kept, written = [], self._write(spec, merged.unionByName(stored.where(apart)))
             if self._claim(spec.name, version.number + 1, kept + written):
                 return
         raise WriteConflict(self.path(spec.name))
@@ -166,8 +177,9 @@ class Warehouse:
         target = f"{self.path(spec.name)}/{folder}"
         lows = _bounds(spec, [file.low for file in kept])
         (
-            state.withColumn("stretch", count_leading(lows, len(kept), lambda low: low < leading))
-            .orderBy("stretch", *spec.key)
+            state.repartitionByRange(*spec.key)
+            .withColumn("stretch", count_leading(lows, len(kept), lambda low: low < leading))
+            .sortWithinPartitions("stretch", *spec.key)
             .write.option("maxRecordsPerFile", self._file_rows)
             .parquet(target, partitionBy="stretch")
         )
@@ -223,6 +235,21 @@ class Warehouse:
         stored = self.spark.read.schema(spec.ddl).parquet(self.plain_path(spec))
         return merge.oldest_state(stored, spec)
 
+    def _uncontested(self, spec: TableSpec, stored: DataFrame, batch: DataFrame) -> Column:
+        """A test for initial rows that need no merging, because they lie outside the batch's keys.
+
+        No row passes if the table may repeat a key.
+        """
+        if not self._at(self.plain_path(spec)).exists():
+            return F.lit(False)
+        if stored.groupBy(F.xxhash64(*spec.key)).count().where("count > 1").count():
+            return F.lit(False)
+        leading, kind = F.col(spec.key[0]), spec.types[spec.key[0]]
+        ends = batch.select(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        if ends[0] is None:
+            return F.lit(True)
+        return leading.isNotNull() & ~leading.between(*(F.lit(end).cast(kind) for end in ends))
+
     def _at(self, path: str) -> Location:
         return Location(self.spark, path)
 
@@ -235,8 +262,9 @@ def _files_for(rows: DataFrame, spec: TableSpec, files: list[_File]) -> list[_Fi
     lows, highs, _ = zip(*files, strict=True)
     passed = count_leading(_bounds(spec, highs), len(files), lambda high: high < leading)
     reached = count_leading(_bounds(spec, lows), len(files), lambda low: low <= leading)
+    values = rows.select(leading).distinct()
     # There are at most two different spans for each file.
-    spans = rows.select(passed, F.greatest(reached, F.lit(1))).distinct().collect()
+    spans = values.select(passed, F.greatest(reached, F.lit(1))).distinct().collect()
     return sorted({file for start, end in spans for file in files[min(start, end - 1) : end]})
 
 

@@ -9,9 +9,11 @@ import pytest
 from coverline.analytics.absences import team_game_facts
 from coverline.analytics.views import Views
 from coverline.ingest.odds import apply_odds_updates
+from coverline.ingest.stats import ingest_stats
+from coverline.operators import merge
 from coverline.plans import loads, players, teams
 from coverline.scratch import staged
-from coverline.sources.schemas import TEAM_ODDS
+from coverline.sources.schemas import TEAM_GAME_LOGS, TEAM_ODDS
 from tests import building as b
 from tests.comparing import rows_of
 
@@ -129,3 +131,41 @@ def test_a_backfill_runs_without_a_cache(landed):
 def test_a_repair_runs_without_a_cache(landed):
     report = landed.run(loads.repair_missing_logs)
     assert rows_of(report, "game_id", "status") == [("0001", "repaired")]
+
+
+def team_responses(folder, number, log):
+    """Both halves of one team's box score."""
+    feeds = enumerate(["team_base", "team_advanced"], 2 * number)
+    return folder.rows("stats_payloads", [b.log_response(n, feed, log) for n, feed in feeds])
+
+
+def test_a_later_batch_keeps_one_typed_copy_of_its_log_rows(folder, monkeypatch):
+    raw, typed, warehouse = [], [], folder.warehouse()
+
+    def counted(rows):
+        if "row_set" in rows.columns:
+            raw.append(rows.where("row_set IS NOT NULL").count())
+        if "poss" in rows.columns:
+            typed.append(rows.count())
+        return staged(rows)
+
+    ingest_stats(team_responses(folder, 1, b.team_log(1, 1, 90)), warehouse)
+    for module in ("ingest.stats", "sources.warehouse"):
+        monkeypatch.setattr(f"coverline.{module}.staged", counted)
+    ingest_stats(team_responses(folder, 2, b.team_log(1, 1, 91)), warehouse)
+    assert rows_of(warehouse.read(TEAM_GAME_LOGS), "pts") == [(91,)]
+    assert (sum(raw), sum(typed)) == (0, 2)
+
+
+def test_a_first_batch_is_not_merged_with_the_whole_history(folder, monkeypatch):
+    merged, fold = {}, merge.fold
+
+    def counted(state, spec):
+        merged[spec.name] = state.count()
+        return fold(state, spec)
+
+    warehouse = folder.put(team_game_logs=[b.team_log(n, 1) for n in range(50)]).warehouse()
+    monkeypatch.setattr(merge, "fold", counted)
+    ingest_stats(team_responses(folder, 1, b.team_log(40, 1, 110)), warehouse)
+    assert rows_of(warehouse.read(TEAM_GAME_LOGS), "pts") == [(100,)] * 49 + [(110,)]
+    assert merged[TEAM_GAME_LOGS.name] == 2

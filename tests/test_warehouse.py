@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coverline.operators.spec import TableSpec
 from coverline.session import run_together
-from coverline.sources.warehouse import FILE_ROWS, Warehouse, WriteConflict
+from coverline.sources.warehouse import FILE_ROWS, Rereadable, Warehouse, WriteConflict
 from tests.building import NAN, frame
 from tests.comparing import rows_of
 
@@ -55,6 +55,20 @@ def test_any_delivery_equals_applying_updates_in_order(spark, tmp_path, file_row
     assert rows_of(warehouse.published(SPEC.name), *SPEC.columns) == expected
 
 
+@pytest.mark.parametrize(
+    ("keys", "repeats"), [([3, 5], []), ([], []), ([3, 20], [(8, "twice", 1.0, 7)])]
+)
+def test_rereadable_rows_leave_the_same_state(spark, tmp_path, keys, repeats):
+    stored = [(key, "stored", NAN, None) for key in (None, *range(10))] + repeats
+    frame(spark, SPEC.ddl, stored).write.parquet(str(tmp_path / "things.parquet"))
+    copied, reread = (Warehouse(spark, str(tmp_path / root), str(tmp_path)) for root in "ab")
+    for turn, batch_keys in enumerate([keys, [0, 3]]):
+        batch = frame(spark, WITH_SEQ, [(key, "new", 2.0, turn, [turn]) for key in batch_keys])
+        copied.upsert(SPEC, batch)
+        reread.upsert(SPEC, Rereadable(batch))
+        assert rows_of(reread.published(SPEC.name)) == rows_of(copied.published(SPEC.name))
+
+
 def files_of(rows):
     return {Path(path).name for path in rows.inputFiles()}
 
