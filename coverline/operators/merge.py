@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coverline.functions.dates import epoch_micros
 from coverline.operators.spec import TableSpec
+from coverline.session import partitions_for
 
 SEQ = "seq"
 FIRST_SEQ = "first_seq"
@@ -114,6 +115,8 @@ def change_summary(before: DataFrame, after: DataFrame, spec: TableSpec) -> Data
     )
     old = before.selectExpr(*spec.key, f"struct({values}) AS old")
     new = after.selectExpr(*spec.key, f"struct({values}) AS new")
+    if partitions := partitions_for(old.union(new)):
+        old, new = (side.repartition(partitions, *spec.key) for side in (old, new))
     return new.join(old, list(spec.key), "left").selectExpr(
         f"'{spec.name}' AS table_name",
         "count(old) AS rows_before",

@@ -1,11 +1,16 @@
 """The Spark session that the command line uses, and running independent jobs side by side."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A session setting: about the most rows of a stored table that a load shuffles to one task.
+ROWS_PER_TASK = "spark.coverline.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = "1000000"
 
 # No result depends on these settings; the library also runs in a session built elsewhere.
 _SETTINGS = {
@@ -38,6 +43,18 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
+def partitions_for(rows: DataFrame) -> int | None:
+    """The partitions that a shuffle of ``rows`` needs, or None if the session's own will do.
+
+    The rows are counted, which costs little for a scan of Parquet.
+    """
+    spark = rows.sparkSession
+    usual = shuffle_partitions(spark)
+    per_task = int(spark.conf.get(ROWS_PER_TASK, _DEFAULT_ROWS_PER_TASK))
+    multiple = math.ceil(rows.count() / (usual * per_task))
+    return usual * multiple if multiple > 1 else None
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply some settings for the length of a block."""

@@ -22,6 +22,7 @@ from coverline.functions.columns import count_leading
 from coverline.operators import merge
 from coverline.operators.spec import TableSpec
 from coverline.scratch import staged
+from coverline.session import partitions_for
 from coverline.sources.files import Location
 
 FILE_ROWS = 2_000_000
@@ -121,13 +122,15 @@ class Warehouse:
                     if not touched and (version.files or batch.isEmpty()):
                         return
                     kept = sorted(set(version.files) - set(touched))
-                    merged = fold(self._scan(spec, touched).unionByName(batch), spec)
-                    written = self._write(spec, merged, kept)
+                    stored = self._scan(spec, touched)
+                    merged = fold(stored.unionByName(batch), spec)
+                    written = self._write(spec, merged, partitions_for(stored), kept)
             else:
                 stored = self._initial_state(spec)
                 apart = self._uncontested(spec, stored, batch) if rereadable else F.lit(False)
                 merged = fold(stored.where(~apart).unionByName(batch), spec)
-                kept, written = [], self._write(spec, merged.unionByName(stored.where(apart)))
+                whole = merged.unionByName(stored.where(apart))
+                kept, written = [], self._write(spec, whole, partitions_for(stored))
             if self._claim(spec.name, version.number + 1, kept + written):
                 return
         raise WriteConflict(self.path(spec.name))
@@ -136,7 +139,8 @@ class Warehouse:
         """Rewrite a table as one folder of evenly filled files."""
         version = self._latest(spec.name)
         if len(version.files) > 1:
-            written = self._write(spec, self._scan(spec, version.files))
+            stored = self._scan(spec, version.files)
+            written = self._write(spec, stored, partitions_for(stored))
             if not self._claim(spec.name, version.number + 1, written):
                 raise WriteConflict(self.path(spec.name))
 
@@ -171,13 +175,16 @@ class Warehouse:
             unused = self._paths(name, earlier - set(latest.files))
             yield from sorted(path for path in unused if self._at(path).exists())
 
-    def _write(self, spec: TableSpec, state: DataFrame, kept: Sequence[_File] = ()) -> list[_File]:
+    def _write(
+        self, spec: TableSpec, state: DataFrame, partitions: int | None, kept: Sequence[_File] = ()
+    ) -> list[_File]:
         """Write state as new files in key order. None of them spans a file that is kept."""
         folder, leading = uuid.uuid4().hex, F.col(spec.key[0])
         target = f"{self.path(spec.name)}/{folder}"
         lows = _bounds(spec, [file.low for file in kept])
+        by_key = (partitions, *spec.key) if partitions else spec.key
         (
-            state.repartitionByRange(*spec.key)
+            state.repartitionByRange(*by_key)
             .withColumn("stretch", count_leading(lows, len(kept), lambda low: low < leading))
             .sortWithinPartitions("stretch", *spec.key)
             .write.option("maxRecordsPerFile", self._file_rows)

@@ -13,6 +13,7 @@ from coverline.ingest.stats import ingest_stats
 from coverline.operators import merge
 from coverline.plans import loads, players, teams
 from coverline.scratch import staged
+from coverline.session import changed_settings
 from coverline.sources.schemas import TEAM_GAME_LOGS, TEAM_ODDS
 from tests import building as b
 from tests.comparing import rows_of
@@ -169,3 +170,16 @@ def test_a_first_batch_is_not_merged_with_the_whole_history(folder, monkeypatch)
     ingest_stats(team_responses(folder, 1, b.team_log(40, 1, 110)), warehouse)
     assert rows_of(warehouse.read(TEAM_GAME_LOGS), "pts") == [(100,)] * 49 + [(110,)]
     assert merged[TEAM_GAME_LOGS.name] == 2
+
+
+@pytest.mark.parametrize(("stored", "tasks"), [(160, 16), (320, 32)])
+def test_larger_tables_are_written_and_compared_by_more_tasks(folder, plan_of, stored, tasks):
+    warehouse = folder.put(team_game_logs=[b.team_log(n, 1) for n in range(stored)]).warehouse()
+    before = warehouse.read(TEAM_GAME_LOGS)
+    with changed_settings(folder.spark, {"spark.coverline.rowsPerTask": "10"}):
+        warehouse.upsert(TEAM_GAME_LOGS, folder.rows("team_game_logs", [b.team_log(7, 1, 110)]))
+        after = warehouse.read(TEAM_GAME_LOGS)
+        summary = merge.change_summary(before, after, TEAM_GAME_LOGS)
+    assert len(after.inputFiles()) == tasks
+    assert plan_of(summary).count(f", {2 * tasks}), REPARTITION_BY_NUM") == 2
+    assert rows_of(summary) == [("team_game_logs", stored, 0, 1, stored - 1, stored)]
